@@ -31,12 +31,12 @@ def split_records(text: Column) -> Column:
 
 
 def split_cells(record: Column) -> Column:
-    """The cells of a record, still in their quotes. Records without quotes skip the pattern."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL_AND_COMMA), 1)
-    return F.when(record.contains(_QUOTE), quoted).otherwise(F.split(record, ","))
+    """The texts of a record's cells. A record without quotes, the usual case, is simply split."""
+    still_quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL_AND_COMMA), 1)
+    return F.when(record.contains(_QUOTE), F.transform(still_quoted, _unquote)).otherwise(F.split(record, ","))
 
 
-def unquote(cell: Column) -> Column:
+def _unquote(cell: Column) -> Column:
     """The text of a cell: the enclosing quotes go and doubled ones become single."""
     inner = F.substr(cell, F.lit(2), F.length(cell) - 2)
     is_quoted = cell.startswith(_QUOTE) & cell.endswith(_QUOTE)
@@ -45,6 +45,6 @@ def unquote(cell: Column) -> Column:
 
 def header_layout(header: Column, headers: Mapping[str, str]) -> Column:
     """A struct of the header's ``width`` and each wanted column's position from 0, or -1 if absent."""
-    names = F.transform(split_cells(header), unquote)
+    names = split_cells(header)
     positions = [(F.array_position(names, text) - 1).cast("int").alias(name) for name, text in headers.items()]
     return F.struct(F.array_size(names).alias("width"), *positions)

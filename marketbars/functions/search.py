@@ -1,17 +1,29 @@
-"""Binary search in a constant array."""
+"""Binary search among constants."""
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
-def count_below(ascending: Column, size: int, value: Column) -> Column:
-    """How many of the ``size`` items of an ascending array are strictly below ``value``.
 
-    Items may be of any ordered type, structs included. A row costs about log2(size) comparisons.
-    """
-    strides = F.lit([1 << bit for bit in reversed(range(max(size, 1).bit_length()))])
+def as_boundary(columns: Sequence[str]) -> Column:
+    """A row's values in the form that ``with_boundaries_below`` takes."""
+    return F.to_json(F.struct(*columns), _MICROSECONDS)
 
-    def advance(below: Column, stride: Column) -> Column:
-        return F.when(F.get(ascending, below + stride - 1) < value, below + stride).otherwise(below)
 
-    return F.aggregate(strides, F.lit(0), advance)
+def with_boundaries_below(rows: DataFrame, name: str, columns: Sequence[str], ascending: Sequence[str]) -> DataFrame:
+    """Add the number of boundaries that sort strictly before each row's ``columns``.
+
+    Each step of the search is a projection that holds only the boundaries it can meet. That keeps
+    the search in generated code, and every boundary in the plan just once.
+    """
+    boundaries_type = ArrayType(rows.select(*columns).schema)
+    rows = rows.withColumns({"_position": F.struct(*columns), name: F.lit(0)})
+    for step in reversed(range(len(ascending).bit_length())):
+        middles = ",".join(ascending[2**step - 1 :: 2 ** (step + 1)])
+        middle = F.get(F.from_json(F.lit(f"[{middles}]"), boundaries_type, _MICROSECONDS), name)
+        rows = rows.withColumn(name, 2 * F.col(name) + F.when(middle < F.col("_position"), 1).otherwise(0))
+    return rows.drop("_position")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear on arguments that are thousands of characters long.
 _DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
-_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
 INFINITY = float("inf")
 
 

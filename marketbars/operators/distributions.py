@@ -7,7 +7,6 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.functions.search import count_below
 from marketbars.operators.ranking import exact_quantiles, value_counts
 from marketbars.storage import materialize
 
@@ -44,7 +43,7 @@ def daily_drift(training: DataFrame, accepted: DataFrame, feature: str, bins: in
         return (asked - trained) * F.log(asked / trained)
 
     return (
-        days.withColumn("bin_no", count_below(F.lit(edges), len(edges), F.col(feature)))
+        days.withColumn("bin_no", sum((F.col(feature) > edge).cast("int") for edge in edges))
         .groupBy("request_date")
         .agg(requests.alias("requests"), sum(map(divergence, range(bins))).alias("psi"))
     )

@@ -1,8 +1,6 @@
 """Rolling features of cleaned bars."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -10,44 +8,11 @@ from pyspark.sql import functions as F
 from marketbars.functions.file_names import ticker_of
 from marketbars.operators.cleaning import all_present
 from marketbars.operators.ranking import last_rows, top_rows
+from marketbars.operators.rolling import Rolling, add_rolling
 from marketbars.operators.series import Series
 from marketbars.schema import FEATURE_SOURCES, FEATURES, NUMBERS, SERIES_ORDER, WINDOW_BARS
 from marketbars.storage import materialize
 
-
-@dataclass(frozen=True)
-class Rolling:
-    """A statistic of ``source`` over a bar and the ``size - 1`` bars before it.
-
-    It is null with fewer than ``min_present`` values, which by default is the whole window.
-    """
-
-    source: str
-    size: int = WINDOW_BARS
-    min_present: int | None = None
-    statistic: Literal["mean", "median"] = "mean"
-
-    def __post_init__(self):
-        if self.statistic not in ("mean", "median"):
-            raise ValueError(f"unknown statistic {self.statistic!r}")
-        if not 1 <= self._needed <= self.size:
-            raise ValueError(f"a window of {self.size} bars cannot require {self._needed} values")
-
-    @property
-    def _needed(self) -> int:
-        return self.size if self.min_present is None else self.min_present
-
-    def over(self, window: WindowSpec, skip: int = 0) -> Column:
-        """The statistic for the window that ends ``skip`` bars before the current one."""
-        frame = window.rowsBetween(1 - self.size - skip, -skip)
-        present = F.count(self.source).over(frame)
-        if self.statistic == "mean":
-            return F.when(present >= self._needed, F.avg(self.source).over(frame))
-        ascending = F.sort_array(F.collect_list(self.source).over(frame))
-        lower, upper = (F.get(ascending, (place / 2).cast("int")) for place in (present - 1, present))
-        return F.when(present >= self._needed, (lower + upper) / 2)
-
-
 MODEL_FEATURES = {name: Rolling(source) for name, source in FEATURE_SOURCES.items()}
 
 
@@ -58,7 +23,7 @@ def symbol_series(bars: DataFrame, order: Sequence[str] = SERIES_ORDER) -> Serie
 def roll(series: Series, features: Mapping[str, Rolling] = MODEL_FEATURES) -> Series:
     """Add rolling statistics to a series. All of them share one shuffle and one sort."""
     return series.with_window(
-        lambda window: {name: rolling.over(window) for name, rolling in features.items()},
+        lambda rows, window: add_rolling(rows, window, features),
         preceding=max(rolling.size for rolling in features.values()) - 1,
     )
 
@@ -70,13 +35,15 @@ def with_features(
     return roll(symbol_series(bars, order), features).rows
 
 
-def is_training_row() -> Column:
-    """Whether a bar has all six numbers and both features, which rules out the warm-up bars."""
-    return all_present(*NUMBERS, *FEATURES)
+def training_rows(featured: DataFrame) -> DataFrame:
+    """The bars that have all six numbers and both features, which rules out the warm-up bars."""
+    return featured.where(all_present(*NUMBERS, *FEATURES))
 
 
-def training_rows(featured: DataFrame) -> DataFrame:
-    return featured.where(is_training_row())
+def training_series(bars: DataFrame) -> Series:
+    """``training_rows`` straight from cleaned bars. Numbers that are only tested skip the shuffle."""
+    tested = bars.withColumn("has_numbers", all_present(*NUMBERS))
+    return roll(symbol_series(tested)).where(F.col("has_numbers") & all_present(*FEATURES))
 
 
 def with_prior_day_features(bars: DataFrame) -> DataFrame:
@@ -86,11 +53,9 @@ def with_prior_day_features(bars: DataFrame) -> DataFrame:
     measured on them are real forecast errors.
     """
 
-    def at_start_of_day(window: WindowSpec) -> dict[str, Column]:
-        previous_date = F.lag("trade_date").over(window)
-        means = [rolling.over(window, skip=1).alias(name) for name, rolling in MODEL_FEATURES.items()]
-        known = F.struct(previous_date.alias("feature_date"), *means)
-        return {"known": F.when(previous_date < F.col("trade_date"), known)}
+    def at_start_of_day(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        previous = add_rolling(rows, window, MODEL_FEATURES).withColumn("known", F.lag(_dated_features()).over(window))
+        return previous.withColumn("known", F.when(F.col("known.feature_date") < F.col("trade_date"), F.col("known")))
 
     filled = symbol_series(bars).with_window(at_start_of_day, preceding=WINDOW_BARS).fill_forward("known")
     return filled.rows.select(*bars.columns, "known.*")
@@ -102,14 +67,22 @@ def with_features_as_of(rows: DataFrame, bars: DataFrame, row_id: str) -> DataFr
     Rows and bars are merged into one timeline per symbol, in which a row precedes the bars of its
     own day, and features are carried forward. No row is ever paired with more than one bar.
     """
-    known = F.struct(F.col("trade_date").alias("feature_date"), *FEATURES).alias("known")
-    history = with_features(bars).select("symbol", *SERIES_ORDER, F.lit(True).alias("is_bar"), known)
+    order = ("trade_date", "is_bar", *SERIES_ORDER[1:])
     lookups = rows.withColumns({"is_bar": F.lit(False), "bar_id": F.col(row_id)})
-    timeline = history.unionByName(lookups, allowMissingColumns=True)
-    filled = symbol_series(timeline, ("trade_date", "is_bar", *SERIES_ORDER[1:])).fill_forward("known")
+
+    def timeline(history: DataFrame, *carried: Column) -> DataFrame:
+        marked = history.withColumn("is_bar", F.lit(True)).select("symbol", *order, *carried)
+        return marked.unionByName(lookups, allowMissingColumns=True)
+
+    featured = timeline(with_features(bars), _dated_features().alias("known"))
+    filled = Series.of(featured, ["symbol"], order, sized_like=timeline(bars)).fill_forward("known")
     return filled.rows.where(~F.col("is_bar")).select(*rows.columns, "known.*")
 
 
+def _dated_features() -> Column:
+    return F.struct(F.col("trade_date").alias("feature_date"), *FEATURES)
+
+
 def with_calendar_features(bars: DataFrame, days: int = 30) -> DataFrame:
     """Add ``window_rows`` and both means over the last ``days`` calendar days of complete bars.
 

@@ -1,11 +1,12 @@
 """Running a caller's own pandas calculation on each symbol's ordered bars."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from marketbars.operators.features import symbol_series
 from marketbars.operators.series import BLOCK, MAX_BLOCK_ROWS, Series
 from marketbars.schema import SERIES_ORDER
 
+# Summaries are broadcast, one per block, so each has to be small.
+MAX_SUMMARY_CHARS = 2_000
+
 
 @dataclass(frozen=True)
 class Carry:
@@ -48,21 +52,18 @@ def apply_to_symbols(
         _require_short_symbols(bars, max_whole_rows)
     series = symbol_series(bars, order) if carry else Series.uncut(bars, ["symbol"], order)
     columns = list(columns or bars.columns)
-    placed = series.with_window(lambda window: {"_place": F.row_number().over(window)}).blocked
-    placed = placed.select(*dict.fromkeys([*columns, *series.block_key, "_place"]))
-
-    def in_order(block: pd.DataFrame) -> pd.DataFrame:
-        return block.sort_values("_place", ignore_index=True)[columns]
-
-    if not series.is_cut:
-        return placed.groupBy("symbol").applyInPandas(lambda block: calculation(in_order(block)), schema)
+    blocks = series.with_window(lambda rows, window: rows.withColumn("_is_first", F.row_number().over(window) == 1))
+    blocks = blocks.blocked.select(*dict.fromkeys([*columns, *series.block_key]), "_is_first")
+    if series.is_cut:
+        carried = _summaries_of_earlier_blocks(blocks.where(series.is_long), columns, carry)
+        blocks = blocks.join(F.broadcast(carried), ["symbol", BLOCK], "left")
+        blocks = blocks.withColumn("_summary", F.when(F.col("_is_first"), F.col("_summary")))
 
-    def resume(block: pd.DataFrame, earlier: pd.DataFrame) -> pd.DataFrame:
-        return calculation(in_order(block), *map(json.loads, earlier["summary"]))
+    def calculate(block: pd.DataFrame) -> pd.DataFrame:
+        summary = block["_summary"].iloc[0] if "_summary" in block else None
+        return calculation(block[columns]) if summary is None else calculation(block[columns], json.loads(summary))
 
-    carried = _summaries_of_earlier_blocks(placed.where(series.is_long), carry, in_order)
-    blocks = placed.groupBy("symbol", BLOCK)
-    return blocks.cogroup(carried.groupBy("symbol", BLOCK)).applyInPandas(resume, schema)
+    return _map_blocks(blocks, calculate, schema)
 
 
 def _require_short_symbols(bars: DataFrame, limit: int) -> None:
@@ -74,20 +75,48 @@ def _require_short_symbols(bars: DataFrame, limit: int) -> None:
         )
 
 
-def _summaries_of_earlier_blocks(
-    long_bars: DataFrame, carry: Carry, in_order: Callable[[pd.DataFrame], pd.DataFrame]
-) -> DataFrame:
+def _summaries_of_earlier_blocks(long_blocks: DataFrame, columns: list[str], carry: Carry) -> DataFrame:
     """For every block but a symbol's first, the combined summary of the blocks before it."""
-    schema = f"symbol string, {BLOCK} int, summary string"
+    schema = f"symbol string, {BLOCK} int, _summary string"
 
     def summarize(block: pd.DataFrame) -> pd.DataFrame:
-        summary = json.dumps(carry.summarize(in_order(block)))
-        return block[["symbol", BLOCK]].head(1).assign(summary=summary)
+        return block[["symbol", BLOCK]].head(1).assign(_summary=_as_text(carry.summarize(block[columns])))
 
     def hand_on(summaries: pd.DataFrame) -> pd.DataFrame:
         summaries = summaries.sort_values(BLOCK)
-        so_far = accumulate(map(json.loads, summaries["summary"].iloc[:-1]), carry.combine)
-        return summaries.iloc[1:].assign(summary=[json.dumps(summary) for summary in so_far])
+        so_far = accumulate(map(json.loads, summaries["_summary"].iloc[:-1]), carry.combine)
+        return summaries.iloc[1:].assign(_summary=[_as_text(summary) for summary in so_far])
+
+    return _map_blocks(long_blocks, summarize, schema).groupBy("symbol").applyInPandas(hand_on, schema)
+
+
+def _as_text(summary: Any) -> str:
+    text = json.dumps(summary)
+    if len(text) > MAX_SUMMARY_CHARS:
+        raise ValueError(f"a summary takes {len(text)} characters as JSON; the limit is {MAX_SUMMARY_CHARS}")
+    return text
+
+
+def _map_blocks(blocks: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType | str) -> DataFrame:
+    """Apply ``function`` to each block of sorted partitions, in which ``_is_first`` marks the starts.
+
+    Unlike ``applyInPandas``, this keeps the order of the rows and converts many short symbols at once.
+    """
 
-    per_block = long_bars.groupBy("symbol", BLOCK).applyInPandas(summarize, schema)
-    return per_block.groupBy("symbol").applyInPandas(hand_on, schema)
+    def apply_to_whole_blocks(frames: list[pd.DataFrame]) -> pd.DataFrame:
+        rows = pd.concat(frames, ignore_index=True)
+        bounds = pairwise([*np.flatnonzero(rows["_is_first"]), len(rows)])
+        return pd.concat([function(rows.iloc[start:end].reset_index(drop=True)) for start, end in bounds])
+
+    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting = []
+        for batch in batches:
+            starts = np.flatnonzero(batch["_is_first"])
+            if waiting and len(starts):
+                yield apply_to_whole_blocks([*waiting, batch.iloc[: starts[-1]]])
+                waiting, batch = [], batch.iloc[starts[-1] :]
+            waiting.append(batch)
+        if waiting:
+            yield apply_to_whole_blocks(waiting)
+
+    return blocks.mapInPandas(apply, schema)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from marketbars.functions.values import is_present, nan_to_null, parse_date
 from marketbars.operators.cleaning import all_present, clean_bars, rejected_rows
 from marketbars.operators.features import symbol_series
+from marketbars.operators.rolling import count_in_last
 from marketbars.schema import FEATURE_SOURCES, NUMBERS, PRICES, RAW_COLUMNS, WINDOW_BARS
 from marketbars.storage import materialize
 
@@ -109,9 +110,10 @@ def merged_series(bars: DataFrame) -> DataFrame:
     )
     merged_bars = bars.join(materialize(merged_symbols, "merged-symbols"), "symbol")
 
-    def mixes_files(window: WindowSpec) -> dict[str, Column]:
-        switches_file = F.col("source_file") != F.lag("source_file").over(window)
-        return {"is_mixed": F.max(switches_file).over(window.rowsBetween(2 - WINDOW_BARS, 0))}
+    def mixes_files(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        switch = F.when(F.col("source_file") != F.lag("source_file").over(window), True)
+        is_mixed = count_in_last(WINDOW_BARS - 1, "switch", window) > 0
+        return rows.withColumn("switch", switch).withColumn("is_mixed", is_mixed)
 
     marked = symbol_series(merged_bars).with_window(mixes_files, preceding=WINDOW_BARS - 1).rows
     days = marked.groupBy("symbol", "file_count", "trade_date").agg(
@@ -158,15 +160,14 @@ def market_day_gaps(bars: DataFrame) -> DataFrame:
 def row_funnel(rows: DataFrame) -> DataFrame:
     """Per symbol, how many raw rows end at each of ``FUNNEL_STAGES``. The stages add up to ``raw_rows``."""
 
-    def stage_of_bar(window: WindowSpec) -> dict[str, Column]:
-        frame = window.rowsBetween(1 - WINDOW_BARS, 0)
-        has_features = F.min(all_present(*FEATURE_SOURCES.values())).over(frame)
+    def stage_of_bar(bars: DataFrame, window: WindowSpec) -> DataFrame:
+        usable_bars = count_in_last(WINDOW_BARS, F.when(all_present(*FEATURE_SOURCES.values()), True), window)
         stage = (
-            F.when(F.count("*").over(frame) < WINDOW_BARS, "warm_up")
-            .when(has_features & F.col("is_complete"), "training_rows")
+            F.when(F.row_number().over(window) < WINDOW_BARS, "warm_up")
+            .when((usable_bars == WINDOW_BARS) & F.col("is_complete"), "training_rows")
             .otherwise("incomplete")
         )
-        return {"stage": stage}
+        return bars.withColumn("stage", stage)
 
     bars = clean_bars(rows).withColumn("is_complete", all_present(*NUMBERS))
     kept = symbol_series(bars).with_window(stage_of_bar, preceding=WINDOW_BARS - 1).rows

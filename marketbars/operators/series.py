@@ -18,9 +18,8 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from marketbars.functions.search import count_below
+from marketbars.functions.search import as_boundary, with_boundaries_below
 from marketbars.schema import SEED
 
 BLOCK = "_block"
@@ -37,7 +36,6 @@ MAX_BLOCKS = 50_000
 
 _SIZING_SAMPLES_PER_BLOCK = 100
 _CUT_SAMPLES_PER_BLOCK = 40
-_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True, eq=False)
@@ -67,8 +65,8 @@ class Series:
         long_ids, block_rows = _find_long_series(measured, key)
         if not long_ids:
             return cls.uncut(rows, key, order)
-        is_long, block = _choose_cuts(measured, key, order, long_ids, block_rows)
-        return cls(rows.withColumn(BLOCK, F.when(is_long, block).otherwise(0)), (*key,), (*order,), is_long)
+        is_long, cuts = _choose_cuts(measured, key, order, long_ids, block_rows)
+        return cls(with_boundaries_below(rows, BLOCK, [*key, *order], cuts), (*key,), (*order,), is_long)
 
     @classmethod
     def uncut(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "Series":
@@ -97,17 +95,16 @@ class Series:
         return replace(self, blocked=self.blocked.where(condition))
 
     def with_window(
-        self, columns: Callable[[WindowSpec], Mapping[str, Column]], preceding: int = 0, following: int = 0
+        self, add_columns: Callable[[DataFrame, WindowSpec], DataFrame], preceding: int = 0, following: int = 0
     ) -> "Series":
         """Add window columns that look at most ``preceding`` rows back and ``following`` rows ahead."""
-        added = dict(columns(self._window))
         if not self.is_cut:
-            return replace(self, blocked=self.blocked.withColumns(added))
+            return replace(self, blocked=add_columns(self.blocked, self._window))
         padded = self.blocked.withColumn("_borrowed", F.lit(False))
         for reach, direction in ((preceding, 1), (following, -1)):
             if reach:
                 padded = padded.unionByName(self._lent_rows(reach, direction))
-        windowed = padded.repartition(*self.block_key).withColumns(added)
+        windowed = add_columns(padded.repartition(*self.block_key), self._window)
         return replace(self, blocked=windowed.where(~F.col("_borrowed")).drop("_borrowed"), shuffled=True)
 
     def with_running_sum(self, name: str, amount: Column) -> "Series":
@@ -210,23 +207,21 @@ def _find_long_series(rows: DataFrame, key: Sequence[str]) -> tuple[list[int], i
 
 def _choose_cuts(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], long_ids: list[int], block_rows: int
-) -> tuple[Column, Column]:
-    """Expressions for whether a row belongs to a long series and, if so, for its block number."""
+) -> tuple[Column, list[str]]:
+    """A test for the rows of long series, and the positions at which to cut them, ascending."""
     is_long = F.xxhash64(*key).isin(long_ids)
-    position = F.struct(*key, *order)
     rate = min(1.0, _CUT_SAMPLES_PER_BLOCK / block_rows)
-    cuts = (
+    cut = F.struct(*key, *order, as_boundary([*key, *order]).alias("_boundary"))
+    boundaries, leading_keys = (
         rows.where(is_long)
         .sample(rate, SEED)
         .withColumn("_rank", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
         .where(F.col("_rank") % round(block_rows * rate) == 0)
-        .agg(F.sort_array(F.collect_set(position)).alias("cuts"))
+        .agg(F.sort_array(F.collect_set(cut)).alias("cuts"))
+        .select("cuts._boundary", F.array_distinct(F.col("cuts")[key[0]]))
+        .first()
     )
-    as_json, count, leading_keys = cuts.select(
-        F.to_json("cuts", _MICROSECONDS), F.size("cuts"), F.array_distinct(F.col("cuts")[key[0]])
-    ).first()
     if all(isinstance(value, str) for value in leading_keys):
         # The hash cannot be tested against Parquet statistics, but the leading key can.
         is_long = F.col(key[0]).isin(leading_keys) & is_long
-    constant = F.from_json(F.lit(as_json), ArrayType(rows.schema), _MICROSECONDS)
-    return is_long, count_below(constant, count, position)
+    return is_long, boundaries

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from marketbars.operators.cleaning import clean_bars
 from marketbars.operators.features import MODEL_FEATURES
 from marketbars.operators.ranking import last_rows
+from marketbars.operators.rolling import add_rolling, count_in_last
 from marketbars.operators.series import Series
 from marketbars.schema import NUMBERS, NUMBERS_DDL, WINDOW_BARS
 
@@ -59,7 +60,7 @@ def revision_history(history: DataFrame, updates: DataFrame) -> DataFrame:
     versions = loaded_versions(history).unionByName(deliveries.distinct())
     return (
         Series.of(versions, BAR_KEY, VERSION_ORDER, sized_like=deliveries)
-        .with_window(lambda window: {"valid_to": F.lead("received_at").over(window)}, following=1)
+        .with_window(lambda rows, window: rows.withColumn("valid_to", F.lead("received_at").over(window)), following=1)
         .with_running_sum("version_no", F.lit(1))
         .rows.select(
             *BAR_KEY,
@@ -76,13 +77,12 @@ def with_current_features(
 ) -> DataFrame:
     """Add both features to current versions, and ``refreshed``: whether a bar in the window ``is_new``."""
 
-    def columns(window: WindowSpec) -> dict[str, Column]:
-        means = {name: rolling.over(window) for name, rolling in MODEL_FEATURES.items()}
-        frame = window.rowsBetween(1 - WINDOW_BARS, 0)
-        return means | {"refreshed": F.lit(False) if is_new is None else F.max(is_new).over(frame)}
+    def add_features(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        new_bars = F.lit(0) if is_new is None else count_in_last(WINDOW_BARS, F.when(is_new, True), window)
+        return add_rolling(rows.withColumn("refreshed", new_bars > 0), window, MODEL_FEATURES)
 
     series = Series.of(current, ["symbol"], CURRENT_ORDER, sized_like)
-    return series.with_window(columns, preceding=WINDOW_BARS - 1).rows
+    return series.with_window(add_features, preceding=WINDOW_BARS - 1).rows
 
 
 def merged_features(history: DataFrame, updates: DataFrame) -> DataFrame:

@@ -49,9 +49,9 @@ class TrainingRun:
         return self.rows.withColumn("prediction", prediction(self.forest))
 
 
-def stored_examples(featured: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The training rows as a narrow scratch table, so that repeated passes never redo the windows."""
-    return materialize(training_rows(featured).select(*keep, *FEATURES, LABEL), "examples")
+def stored_examples(training: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Training rows as a narrow scratch table, so that repeated passes never redo the windows."""
+    return materialize(training.select(*keep, *FEATURES, LABEL), "examples")
 
 
 def evaluate(split: DataFrame, forest: Forest) -> Report:
@@ -92,7 +92,7 @@ def train_on_feature_table(spark: SparkSession, features_path: str, model_path:
     hashed = with_row_position(table).withColumns(
         {"content": F.xxhash64(*table.columns), "position": F.xxhash64(*ROW_POSITION)}
     )
-    examples = stored_examples(hashed, ["content", "position"])
+    examples = stored_examples(training_rows(hashed), ["content", "position"])
     return train_forest(split_exactly(examples, ["content"], tie_breaker=["position"]), model_path)
 
 

@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketbars.operators.cleaning import attach_names, clean_bars
+from marketbars.operators.cleaning import clean_bars
 from marketbars.operators.features import (
-    Rolling,
     ticker_features,
     top_volume_spikes,
     with_calendar_features,
     with_features,
     with_prior_day_features,
 )
+from marketbars.operators.rolling import Rolling
 from marketbars.operators.smoothing import smoothed_volume
 from marketbars.plans.etl import Outputs, clean_named_rows, publish_features
 from marketbars.queries import inputs
@@ -24,9 +24,9 @@ WINDOW_SIZES = {5: 4, 30: 24, 250: 200}
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the named, cleaned bars with the 30-bar means of volume and adjusted close."""
-    named = attach_names(read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "symbol_meta"))
     outputs = Outputs(scratch_folder(spark, "etl"))
-    return publish_features(clean_named_rows(named, outputs), outputs, lineage=["bar_id"])
+    bars = clean_named_rows(inputs.named_rows(spark, data_dir), outputs)
+    return publish_features(bars, outputs, lineage=["bar_id"])
 
 
 def rolling_median_features(spark: SparkSession, data_dir: str) -> DataFrame:

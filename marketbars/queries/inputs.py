@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.models.forest import Forest
 from marketbars.models.store import ModelRegistry, named_trees
-from marketbars.operators.cleaning import clean_bars
-from marketbars.operators.features import training_rows, with_features
+from marketbars.operators.cleaning import attach_names, clean_bars
+from marketbars.operators.features import training_series
 from marketbars.operators.splits import split_exactly
 from marketbars.plans.training import stored_examples
 from marketbars.sources.bundles import restore_archives, restore_download
@@ -15,6 +15,11 @@ from marketbars.storage import scratch_folder
 BAR_IDENTITY = ("bar_id",)
 
 
+def named_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uncleaned daily bars with their security names."""
+    return attach_names(read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "symbol_meta"))
+
+
 def bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily bars that have an open price and a valid date."""
     return clean_bars(read_table(spark, data_dir, "daily_bars"))
@@ -22,12 +27,12 @@ def bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that have all six numbers and both features."""
-    return training_rows(with_features(bars(spark, data_dir)))
+    return training_series(bars(spark, data_dir)).rows
 
 
 def examples(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     """The training bars as a stored table of ``bar_id``, the ``keep`` columns, features and volume."""
-    return stored_examples(with_features(bars(spark, data_dir)), [*BAR_IDENTITY, *keep])
+    return stored_examples(training_bars(spark, data_dir), [*BAR_IDENTITY, *keep])
 
 
 def split_examples(spark: SparkSession, data_dir: str) -> DataFrame:

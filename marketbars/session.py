@@ -20,12 +20,14 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# Recording the Python call site of every column makes plans several times slower to build.
+STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
 CONCURRENT_JOBS = 4
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Whatever the cluster or ``settings`` specify wins over the defaults."""
-    builder = SparkSession.builder.appName("marketbars").config(map=dict(settings or {}))
+    """Start or join a session. What the cluster or ``settings`` specify wins over ``SQL_DEFAULTS``."""
+    builder = SparkSession.builder.appName("marketbars").config(map=STARTUP_SETTINGS | dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     for name, value in SQL_DEFAULTS.items():
         if spark.conf.get(name, None) is None:

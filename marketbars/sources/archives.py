@@ -88,6 +88,7 @@ class Archives:
             self._text_blocks("prices")
             .withColumn("layout", header_layout(F.get(split_lines(F.col("header")), 0), PRICE_HEADERS))
             .select("*", F.posexplode(split_lines(F.col("text"))).alias("line_no", "line"))
+            .withColumn("is_row", F.lit(True))
             .drop("header", "text")
         )
         return parse_price_lines(lines)

@@ -11,12 +11,18 @@ from marketbars.functions.csv_text import header_layout
 from marketbars.functions.file_names import ASSET_CLASSES, is_price_file
 from marketbars.functions.urls import decode_path
 from marketbars.schema import PRICE_HEADERS
-from marketbars.sources.folders import original_path
-from marketbars.sources.price_text import LINE_ORDER, parse_listings, parse_price_lines, price_lines
+from marketbars.sources.folders import list_files, original_path
+from marketbars.sources.price_text import (
+    LINE_ORDER,
+    WHOLE_FILE_BYTES,
+    audit_lines,
+    parse_listings,
+    parse_price_lines,
+    price_lines,
+)
 from marketbars.sources.tables import ANY_FILE_AGE
 from marketbars.storage import Location, materialize, shared_folder
 
-WHOLE_FILE_BYTES = 16 << 20
 FILES_PER_BATCH = 100_000
 _CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
@@ -34,21 +40,21 @@ class Download:
         self._spark = spark
         self._root = root
         self._whole_file_bytes = whole_file_bytes
-        self.files = spark.read.options(**_CSV_FILES).text(root, wholetext=True).select(
-            self._file_path(), F.col("_metadata.file_size"), F.col("value").alias("file_text")
-        )
+        texts = spark.read.options(**_CSV_FILES).text(root, wholetext=True)
+        self._files = texts.select(self._file_path(), "_metadata.file_size", F.col("value").alias("file_text"))
 
     def listings(self) -> DataFrame:
         """All symbol lists together. Only their own files are opened."""
-        return parse_listings(self.files)
+        return parse_listings(self._files)
 
     def price_rows(self) -> DataFrame:
         """The rows of both asset classes from one scan, each with its ``row_order`` columns."""
-        is_small = F.col("file_size") <= self._whole_file_bytes
-        lines = price_lines(self.files.where(is_small))
-        if not self.files.where(~is_small).isEmpty():
-            lines = lines.unionByName(self._lines_of_large_files())
-        return parse_price_lines(lines)
+        return parse_price_lines(self._price_lines())
+
+    def audit(self) -> DataFrame:
+        """One row per file below the root, strays included. See ``audit_lines``."""
+        paths = list_files(self._spark, self._root).select(original_path(F.col("path")).alias("file_path"))
+        return audit_lines(paths, self._price_lines())
 
     def arriving_lines(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """A stream of the text lines of price files as they land. See ``price_rows_of_batch``."""
@@ -56,6 +62,12 @@ class Download:
         folders = "{" + ",".join(ASSET_CLASSES) + "}"
         return self._price_file_text(reader.text(f"{self._root}/{folders}", lineSep="\n"))
 
+    def _price_lines(self) -> DataFrame:
+        prices = self._files.where(is_price_file(F.col("file_path")))
+        is_large = F.col("file_size") > self._whole_file_bytes
+        lines = price_lines(prices.where(~is_large))
+        return lines if prices.where(is_large).isEmpty() else lines.unionByName(self._lines_of_large_files())
+
     def _lines_of_large_files(self) -> DataFrame:
         text = self._spark.read.options(**_CSV_FILES).text(self._root, lineSep="\n")
         text = self._price_file_text(text.where(F.col("_metadata.file_size") > self._whole_file_bytes))
@@ -93,6 +105,6 @@ def _join_headers(text: DataFrame, as_lookup: Callable[[DataFrame], DataFrame])
     headers = headers.withColumn("layout", header_layout(F.col("header.line"), PRICE_HEADERS))
     return (
         lines.join(as_lookup(headers), "file_path")
-        .where(F.col("line_no") != F.col("header.line_no"))
+        .withColumn("is_row", F.col("line_no") != F.col("header.line_no"))
         .drop("header")
     )

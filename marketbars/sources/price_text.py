@@ -1,8 +1,8 @@
 """The content of price files and symbol lists, wherever their text comes from.
 
-Folders, archives and streams all reduce price files to *price lines*: one row per line after the
-header, with its ``file_path``, its place in the file (``block_no``, then ``line_no``) and the
-``layout`` of that file's header. Everything after that is shared.
+Folders, archives and streams all reduce price files to *price lines*: one row per non-empty line,
+with its ``file_path``, its place in the file (``block_no``, then ``line_no``), the ``layout`` of that
+file's header and ``is_row``, which is false for the header itself. Everything after that is shared.
 """
 
 from collections.abc import Mapping
@@ -10,47 +10,44 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.functions.csv_text import header_layout, split_cells, split_lines, split_records, unquote
+from marketbars.functions.csv_text import header_layout, split_cells, split_lines, split_records
 from marketbars.functions.file_names import file_kind, is_price_file, is_symbol_list, symbol_of
 from marketbars.functions.values import parse_date, parse_decimal
 from marketbars.schema import LISTING_HEADERS, NUMBERS, PRICE_HEADERS
 
 LINE_ORDER = ("file_path", "block_no", "line_no")
 
+# The largest price file that one task parses by itself.
+WHOLE_FILE_BYTES = 8 << 20
+
 # What price files write in a cell that has no value.
 NO_VALUE_MARKERS = ("", "null", "nan", "NA", "N/A")
 
 
 def price_lines(files: DataFrame) -> DataFrame:
-    """The price lines of whole files, given as ``file_path`` and ``file_text``."""
-    return _lines_with_layout(files.where(is_price_file(F.col("file_path")))).where(F.col("line_no") > 0)
-
-
-def _lines_with_layout(files: DataFrame) -> DataFrame:
-    """All non-empty lines, the header as line 0. A file without any gives one row with a null line."""
+    """The price lines of whole files (``file_path``, ``file_text``). An empty file gives one null line."""
     lines = F.col("lines")
     return (
         files.select("file_path", split_lines(F.col("file_text")).alias("lines"))
         .withColumn("layout", header_layout(F.get(lines, 0), PRICE_HEADERS))
-        .withColumn("block_no", F.lit(0).cast("bigint"))
-        .select("file_path", "layout", "block_no", F.posexplode_outer(lines).alias("line_no", "line"))
+        .select("file_path", "layout", F.posexplode_outer(lines).alias("line_no", "line"))
+        .withColumns({"block_no": F.lit(0).cast("bigint"), "is_row": F.col("line_no") > 0})
     )
 
 
 def _with_named_cells(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """Add ``cells`` and one text column per wanted header, null where the cell is absent or empty."""
-    picked = {name: F.get("cells", F.col("layout")[name]) for name in headers}
-    texts = {name: F.when(~F.col(name).isin("", '""'), unquote(F.col(name))) for name in headers}
-    return lines.withColumn("cells", split_cells(F.col("line"))).withColumns(picked).withColumns(texts)
+    texts = {name: F.nullif(F.get("cells", F.col("layout")[name]), F.lit("")) for name in headers}
+    return lines.withColumn("cells", split_cells(F.col("line"))).withColumns(texts)
 
 
 def parse_price_lines(lines: DataFrame) -> DataFrame:
     """Price rows: ``symbol``, the date as written and the six numbers, null unless decimal text."""
     numbers = {name: parse_decimal(F.col(name)) for name in NUMBERS}
     return (
-        _with_named_cells(lines, PRICE_HEADERS)
+        _with_named_cells(lines.where("is_row"), PRICE_HEADERS)
         .withColumns({"symbol": symbol_of(F.col("file_path")), **numbers})
-        .drop("layout", "line", "cells")
+        .drop("layout", "line", "is_row", "cells")
     )
 
 
@@ -70,31 +67,38 @@ def parse_listings(files: DataFrame) -> DataFrame:
     return _with_named_cells(listed, LISTING_HEADERS).select(*LISTING_HEADERS)
 
 
-def audit_files(files: DataFrame) -> DataFrame:
+def audit_files(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """``audit_lines`` for a table of whole files. The lines of a very large one are spread over tasks."""
+    prices = files.where(is_price_file(F.col("file_path")))
+    is_large = F.octet_length("file_text") > whole_file_bytes
+    spread = price_lines(prices.where(is_large)).repartition("file_path", "line_no")
+    return audit_lines(files.select("file_path"), price_lines(prices.where(~is_large)).unionByName(spread))
+
+
+def audit_lines(paths: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per file with its ``kind`` and, for a price file, its header's state and its bad rows."""
     path = F.col("file_path")
-    price_text = files.withColumn("file_text", F.when(is_price_file(path), F.col("file_text")))
-    lines = _with_named_cells(_lines_with_layout(price_text), PRICE_HEADERS)
 
     def is_junk(cell: Column) -> Column:
         return ~cell.isin(*NO_VALUE_MARKERS) & parse_decimal(cell).isNull()
 
-    is_row = F.col("line_no") > 0
+    is_row = F.col("is_row")
     counts = {
         "row_count": F.count_if(is_row),
         "ragged_rows": F.count_if(is_row & (F.array_size("cells") != F.col("layout.width"))),
         "bad_dates": F.count_if(is_row & parse_date(F.col("trade_date")).isNull()),
         "junk_cells": sum(F.count_if(is_row & is_junk(F.col(name))) for name in NUMBERS),
     }
-    findings = {"header_state": _header_state(F.col("layout"))} | {name: F.col(name) for name in counts}
-    return (
-        lines.groupBy(path, "layout")
+    counted = (
+        _with_named_cells(lines, PRICE_HEADERS)
+        .groupBy(path, "layout")
         .agg(*(count.alias(name) for name, count in counts.items()))
-        .select(
-            path,
-            file_kind(path).alias("kind"),
-            *(F.when(is_price_file(path), finding).alias(name) for name, finding in findings.items()),
-        )
+    )
+    findings = {"header_state": _header_state(F.col("layout"))} | {name: F.zeroifnull(name) for name in counts}
+    return paths.join(counted, "file_path", "left").select(
+        path,
+        file_kind(path).alias("kind"),
+        *(F.when(is_price_file(path), finding).alias(name) for name, finding in findings.items()),
     )
 
 

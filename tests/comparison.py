@@ -1,11 +1,13 @@
 """Running SQL in DuckDB over a data folder, and comparing results regardless of row order."""
 
-import math
 from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from marketbars.sources.tables import SCHEMAS, table_path
 
@@ -24,32 +26,41 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     return connect(data_dir).sql(sql).to_arrow_table()
 
 
-def as_tuples(table: pa.Table) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
+    table = actual.toArrow()
+    records = [dict(zip(table.column_names, row, strict=True)) for row in expected]
+    assert_same_table(table, pa.Table.from_pylist(records, table.schema))
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    assert [(field.name, field.type) for field in actual.schema] == [
-        (field.name, field.type) for field in expected.schema
-    ]
-    assert_same_rows(as_tuples(actual), as_tuples(expected))
-
-
-def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
-    """Both hold the same rows equally often. Doubles may differ by the rounding of their sums."""
-    actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    for got, wanted in zip(actual, expected, strict=True):
-        assert all(_is_close(*pair) for pair in zip(got, wanted, strict=True)), f"{got} instead of {wanted}"
-
-
-def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    rounded = [(place, float(f"{value:.10e}")) for place, value in enumerate(row) if isinstance(value, float)]
-    return exact, [(place, math.inf if math.isnan(value) else value) for place, value in rounded]
-
-
-def _is_close(got, wanted) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-6) or (math.isnan(got) and math.isnan(wanted))
-    return got == wanted
+    """Both hold the same columns, and the same rows equally often. Doubles may differ by rounding."""
+    assert actual.column_names == expected.column_names
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
+    actual, expected = _in_order(actual), _in_order(expected)
+    for name in actual.column_names:
+        wrong = np.flatnonzero(~_agree(actual[name], expected[name]))
+        assert not len(wrong), (
+            f"{name} differs in {len(wrong)} rows, such as "
+            f"{actual.take(wrong[:1]).to_pylist()} instead of {expected.take(wrong[:1]).to_pylist()}"
+        )
+
+
+def _in_order(table: pa.Table) -> pa.Table:
+    """Sorted by the exact columns first, and then by the doubles without their last digits."""
+    exact = [column for column in table.columns if not pa.types.is_nested(column.type) and column.type != "double"]
+    rounded = [column.cast("float32", safe=False) for column in table.columns if column.type == "double"]
+    keys = pa.table({str(place): column for place, column in enumerate(exact + rounded)})
+    return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
+
+
+def _agree(got: pa.ChunkedArray, wanted: pa.ChunkedArray) -> np.ndarray:
+    if pa.types.is_list(got.type):
+        assert pc.list_value_length(got).equals(pc.list_value_length(wanted))
+        wrong_items = ~_agree(pc.list_flatten(got), pc.list_flatten(wanted))
+        return ~np.isin(np.arange(len(got)), pc.list_parent_indices(got).to_numpy()[wrong_items])
+    assert got.type == wanted.type
+    if got.type == "double":
+        same_value = np.isclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-6, equal_nan=True)
+    else:
+        same_value = pc.equal(got, wanted).fill_null(True).to_numpy()
+    return same_value & (got.is_null().to_numpy() == wanted.is_null().to_numpy())
