@@ -10,6 +10,7 @@ in full, while the fit takes the same time for any number of rows.
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
@@ -21,9 +22,11 @@ from marketbars.storage import cached
 
 GRID_STEPS = {"vol_moving_avg": 128, "adj_close_rolling_med": 32}
 
-# A cell's rows are dealt at random into this many pools, which are what the bootstrap draws.
+# The bootstrap draws pools. To keep it close to drawing rows, a cell's rows are dealt into several
+# pools, and a pool that holds more than a small share of all rows is divided into equal parts.
 POOLS_PER_CELL = 8
-MAX_POOLS = math.prod(GRID_STEPS.values()) * POOLS_PER_CELL
+MAX_POOL_SHARE = 1 / 2048
+MAX_POOLS = math.prod(GRID_STEPS.values()) * POOLS_PER_CELL + math.ceil(1 / MAX_POOL_SHARE)
 
 # MLlib seeds its bootstrap per partition. A fixed layout gives the same model on any cluster.
 _POOL_PARTITIONS = 8
@@ -65,7 +68,7 @@ def fit_forest(rows: DataFrame, settings: ForestSettings = SERVED_FOREST) -> Pip
     )
     if not settings.pooled:
         return _fit(forest, rows.select(*FEATURES, LABEL, F.lit(1).alias("weight")))
-    return _fit(forest, pool_rows(rows, POOLS_PER_CELL, settings.seed))
+    return _fit(forest, pool_rows(rows, seed=settings.seed))
 
 
 def fit_boosted_trees(
@@ -73,7 +76,7 @@ def fit_boosted_trees(
 ) -> PipelineModel:
     """Boost regression trees on squared error. Nothing is resampled, so one pool per cell is enough."""
     boosting = GBTRegressor(maxIter=trees, maxDepth=max_depth, stepSize=learning_rate, seed=seed, **_TREE_SETTINGS)
-    return _fit(boosting, pool_rows(rows, 1, seed))
+    return _fit(boosting, pool_rows(rows, pools_per_cell=1, max_share=1.0))
 
 
 def _fit(learner: Estimator, weighted: DataFrame) -> PipelineModel:
@@ -81,23 +84,33 @@ def _fit(learner: Estimator, weighted: DataFrame) -> PipelineModel:
         return Pipeline(stages=[feature_assembler(), learner]).fit(weighted)
 
 
-def pool_rows(rows: DataFrame, pools_per_cell: int, seed: int = SEED) -> DataFrame:
+def pool_rows(
+    rows: DataFrame, pools_per_cell: int = POOLS_PER_CELL, max_share: float = MAX_POOL_SHARE, seed: int = SEED
+) -> DataFrame:
     """At most ``MAX_POOLS`` rows: a grid point, the ``weight`` of the rows near it and their mean volume."""
-    ranges = rows.agg(*(F.struct(F.min(name), F.max(name)).alias(name) for name in FEATURES)).first()
-    if not all(end is not None and math.isfinite(end) for ends in ranges for end in ends):
+    row_count, *ranges = rows.agg(F.count("*"), *(F.struct(F.min(name), F.max(name)) for name in FEATURES)).first()
+    if not row_count or not np.isfinite(ranges).all():
         raise TrainingError("training needs at least one row, and finite features in all rows")
-    grid_point = [_snap(name, *ranges[name], GRID_STEPS[name]).alias(name) for name in FEATURES]
+    grid_point = [_nearest_grid_point(name, *ends).alias(name) for name, ends in zip(FEATURES, ranges, strict=True)]
     pool_no = F.pmod(F.xxhash64(F.lit(seed), *FEATURES, LABEL), F.lit(pools_per_cell)).alias("pool_no")
+    parts = F.ceil(F.col("rows") / max(row_count * max_share, 1))
+    layout = (*FEATURES, "pool_no", "part_no")
     return (
         rows.groupBy(*grid_point, pool_no)
-        .agg(F.count("*").alias("weight"), F.avg(LABEL).alias(LABEL))
-        .repartition(_POOL_PARTITIONS, *FEATURES, "pool_no")
-        .sortWithinPartitions(*FEATURES, "pool_no")
+        .agg(F.count("*").alias("rows"), F.avg(LABEL).alias(LABEL))
+        .withColumns({"weight": F.col("rows") / parts, "part_no": F.explode(F.sequence(F.lit(1), parts))})
+        .repartition(_POOL_PARTITIONS, *layout)
+        .sortWithinPartitions(*layout)
     )
 
 
-def _snap(name: str, lowest: float, highest: float, steps: int) -> Column:
-    """The nearest of ``steps`` points spaced evenly in asinh, a logarithm that allows zero and below."""
+def _nearest_grid_point(name: str, lowest: float, highest: float) -> Column:
+    """The points are evenly spaced in asinh, a logarithm that allows zero and below.
+
+    MLlib splits half way between two points, so every row falls on the same side as its nearest one.
+    """
     start = math.asinh(lowest)
-    step = (math.asinh(highest) - start) / (steps - 1) or 1.0
-    return F.sinh(start + step * F.rint((F.asinh(name) - start) / step))
+    step = (math.asinh(highest) - start) / (GRID_STEPS[name] - 1) or 1.0
+    below = F.floor((F.asinh(name) - start) / step)
+    lower, upper = (F.sinh(start + step * point_no) for point_no in (below, below + 1))
+    return F.when(F.col(name) <= (lower + upper) / 2, lower).otherwise(upper)

@@ -13,6 +13,11 @@ def valid_date(text: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, {shape}) AND {text} >= '0001' THEN try_cast({text} AS DATE) END"
 
 
+def present(number: str) -> str:
+    """NaN as null. DuckDB answers ``isnan`` from Parquet statistics, which leave NaN out, so text decides."""
+    return f"CASE WHEN {number}::VARCHAR NOT LIKE '%nan' THEN {number} END"
+
+
 def decimal_value(text: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '{DECIMAL_TEXT}') THEN try_cast({text} AS DOUBLE) END"
 
@@ -23,7 +28,7 @@ def float_value(text: str) -> str:
 
 
 def typed(table: str) -> str:
-    numbers = ", ".join(f"CASE WHEN NOT isnan({name}) THEN {name} END AS {name}" for name in NUMBER_NAMES)
+    numbers = ", ".join(f"{present(name)} AS {name}" for name in NUMBER_NAMES)
     return f"(SELECT * REPLACE ({valid_date('trade_date')} AS trade_date, {numbers}) FROM {table})"
 
 
@@ -144,6 +149,6 @@ TEST_CALLS = f"""calls AS (
         vol_moving_avg::DOUBLE AS vol_moving_avg, adj_close_rolling_med::DOUBLE AS adj_close_rolling_med,
         {float_value("vol_prediction")} AS body_value,
         CASE WHEN isfinite(body_value) THEN body_value END AS answer,
-        CASE WHEN NOT isnan(duration_s) THEN duration_s END AS duration_s
+        {present("duration_s")} AS duration_s
     FROM probe_log
 )"""

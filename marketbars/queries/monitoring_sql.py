@@ -1,6 +1,6 @@
 """The results of the traffic reports in DuckDB's SQL."""
 
-from marketbars.queries.inputs_sql import ACCEPTED_REQUESTS, FEATURES, LEAVES, TEST_CALLS, TRAINING_BARS, scored
+from marketbars.queries.inputs_sql import ACCEPTED_REQUESTS, FEATURES, LEAVES, TEST_CALLS, TRAINING_BARS, present, scored
 
 _CALL_STATISTICS = """count(*) AS calls, count(answer) AS answered, count(duration_s) AS timed,
     avg(duration_s) AS mean_s, min(duration_s) AS min_s,
@@ -17,7 +17,7 @@ SELECT 'all', {_CALL_STATISTICS} FROM calls
 
 EXPORTED_CALLS = f"""
 SELECT call_id, {FEATURES}, nullif(vol_prediction, '') AS vol_prediction,
-    CASE WHEN NOT isnan(duration_s) THEN duration_s END AS duration_s
+    {present("duration_s")} AS duration_s
 FROM probe_log
 """
 

@@ -1,8 +1,8 @@
 """The results of the data quality queries in DuckDB's SQL."""
 
-from marketbars.queries.inputs_sql import BARS, NUMBER_NAMES, SERIES_ORDER, TRAINING_BARS, typed
+from marketbars.queries.inputs_sql import BARS, NUMBER_NAMES, SERIES_ORDER, TRAINING_BARS, present, typed
 
-_MISSING_NUMBERS = ", ".join(f"count(*) FILTER ({name} IS NULL OR isnan({name})) AS {name}" for name in NUMBER_NAMES)
+_MISSING_NUMBERS = ", ".join(f"count(*) - count({present(name)}) AS {name}" for name in NUMBER_NAMES)
 
 MISSING_VALUES = f"""
 WITH counts AS (
