@@ -69,7 +69,7 @@ class _Level:
     """What a task knows of the trees so far: their shapes and their nodes' numbers."""
 
     depth: int
-    trees: Sequence[Tree]
+    forest: Forest
     node_numbers: Sequence[np.ndarray]
     bootstrap: bool
 
@@ -86,7 +86,7 @@ def grow_forest(
     grown = [tree for tree in _grow(rows, identity, trees, max_depth, bootstrap=True, seed=seed) if tree[1].weight]
     if not grown:
         raise ValueError("a forest needs at least one row")
-    return Forest(list(range(len(grown))), [_as_portable(tree) for tree in grown])
+    return _as_forest(grown)
 
 
 def describe_tree(spark: SparkSession, tree: GrownTree) -> DataFrame:
@@ -108,7 +108,7 @@ def _grow(
     with cached(_blocks_by_value(rows, identity, seed)) as blocks:
         for depth in range(max_depth):
             numbers = [np.array(sorted(tree), np.int16) for tree in grown]
-            splits = _best_splits(blocks, _Level(depth, [_as_portable(tree) for tree in grown], numbers, bootstrap))
+            splits = _best_splits(blocks, _Level(depth, _as_forest(grown), numbers, bootstrap))
             for split in splits:
                 _apply_split(grown[split.tree], split)
             if not any(split.gain > 0 for split in splits):
@@ -121,9 +121,13 @@ def _blocks_by_value(rows: DataFrame, identity: Sequence[str], seed: int) -> Dat
     by_feature = F.posexplode(F.array(*FEATURES)).alias("feature", "value")
     points = rows.select(draw(identity, seed).alias("draw"), *FEATURES, LABEL, by_feature)
     series = Series.of(points, ["feature"], ["value", "draw"])
-    block = (series.block_no * len(FEATURES) + F.col("feature")).alias("block")
-    blocks = series.blocked.select(block, "feature", "draw", *FEATURES, LABEL)
-    return blocks.repartitionById(task_count(rows.sparkSession), "block").sortWithinPartitions("block")
+    block = (series.block_no + F.col("feature")).alias("block")
+    return _by_block(series.blocked.select(block, "feature", "draw", *FEATURES, LABEL))
+
+
+def _by_block(rows: DataFrame) -> DataFrame:
+    """Deal the blocks to the partitions in turn. Two tables dealt this way meet without a shuffle."""
+    return rows.repartitionById(task_count(rows.sparkSession), "block").sortWithinPartitions("block")
 
 
 def _best_splits(blocks: DataFrame, level: _Level) -> list[Row]:
@@ -143,7 +147,7 @@ def _best_splits(blocks: DataFrame, level: _Level) -> list[Row]:
     )
     candidates = (
         blocks.groupBy("block")
-        .cogroup(surroundings.groupBy("block"))
+        .cogroup(_by_block(surroundings).groupBy("block"))
         .applyInArrow(lambda block, around: _rate_block(level, block, around), from_arrow_schema(_CANDIDATES))
     )
     rivals = Window.partitionBy("tree", "node")
@@ -164,6 +168,10 @@ def _apply_split(tree: GrownTree, split: Row) -> None:
         tree[2 * split.node + 1] = Node(node.weight - split.left_weight, node.total - split.left_total)
 
 
+def _as_forest(grown: Sequence[GrownTree]) -> Forest:
+    return Forest(list(range(len(grown))), [_as_portable(tree) for tree in grown])
+
+
 def _as_portable(tree: GrownTree) -> Tree:
     numbers = sorted(tree)
     position = {number: place for place, number in enumerate(numbers)}
@@ -220,9 +228,9 @@ def _rows_by_node(level: _Level, block: pa.Table) -> Iterator[tuple[int, int, np
     feature = FEATURES[block["feature"][0].as_py()]
     block = block.sort_by(feature)
     draws, values, volumes, *pairs = (block[name].to_numpy() for name in ("draw", feature, LABEL, *FEATURES))
-    for tree_no, (tree, numbers) in enumerate(zip(level.trees, level.node_numbers, strict=True)):
+    for tree_no, ((_, leaf), numbers) in enumerate(zip(level.forest.leaves(*pairs), level.node_numbers, strict=True)):
         copies = _bootstrap_copies(draws, tree_no) if level.bootstrap else np.ones(len(draws), np.uint8)
-        nodes = np.where(copies > 0, numbers[tree.walk(*pairs)], 0)
+        nodes = np.where(copies > 0, numbers[leaf], 0)
         by_node = np.argsort(nodes, kind="stable")
         ends = np.bincount(nodes, minlength=numbers[-1] + 1).cumsum()
         for node in numbers[numbers >= 2**level.depth].tolist():

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from marketbars.models.forest import Forest
 from marketbars.sources.tables import SCHEMAS
-from marketbars.storage import Location, write_table
+from marketbars.storage import Journal, Location, require_replaceable, write_table
 
 MAX_MODELS = 16
 
@@ -19,6 +19,7 @@ _SAVED_NODES = (
 
 def save_model(model: PipelineModel, path: str) -> None:
     """Save a fitted model with its feature order, replacing an earlier one."""
+    require_replaceable(SparkSession.active(), path, ("metadata", "stages"))
     model.write().overwrite().save(path)
 
 
@@ -72,14 +73,14 @@ def all_forests(trees: DataFrame) -> dict[str, Forest]:
 class ModelRegistry:
     """A folder of named forests, of which one is current.
 
-    Saved models are never overwritten. A promotion adds one small numbered file that names a model,
+    Saved models are never overwritten. A promotion is one journal entry that names a model,
     so it is atomic, earlier models stay available, and going back is one more promotion.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._models = Location(spark, f"{root}/models")
-        self._promotions = Location(spark, f"{root}/promotions")
+        self._promotions = Journal(spark, f"{root}/promotions")
 
     def names(self) -> list[str]:
         return self._models.names()
@@ -100,10 +101,10 @@ class ModelRegistry:
     def promote(self, name: str) -> None:
         if name not in self.names():
             raise LookupError(f"there is no model named {name!r}")
-        (self._promotions / f"{len(self._promotions.names()):010d}").create(name)
+        self._promotions.append({"model_name": name})
 
     def current_name(self) -> str:
-        promotions = self._promotions.names()
-        if not promotions:
+        promotion = self._promotions.latest()
+        if promotion is None:
             raise LookupError("no model has been promoted yet")
-        return (self._promotions / promotions[-1]).read_text()
+        return promotion["model_name"]

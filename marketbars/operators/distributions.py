@@ -7,7 +7,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.operators.ranking import exact_quantiles, value_counts
+from marketbars.operators.quantiles import exact_quantiles
 from marketbars.storage import materialize
 
 # The least share that a bin is taken to hold, which keeps the logarithm finite for empty bins.
@@ -51,12 +51,8 @@ def daily_drift(training: DataFrame, accepted: DataFrame, feature: str, bins: in
 
 def _quantile_bins(rows: DataFrame, column: str, bins: int) -> tuple[list[float], list[float]]:
     """The inner edges of the bins and each bin's share of the rows. A bin includes its upper edge."""
-    one_group = rows.select(F.lit(column).alias("feature"), column)
-    counts = materialize(value_counts(one_group, ["feature"], column), "value-counts")
+    one_group = materialize(rows.select(column), "feature-values").withColumn("feature", F.lit(column))
     wanted = {f"edge_{cut}": Fraction(cut, bins) for cut in range(1, bins)}
-    found = exact_quantiles(counts, ["feature"], column, wanted).first()
-    if found is None:
-        return [], []
-    reached = [0, *(found[name].at_or_below for name in wanted), found.value_count]
-    shares = [(upper - lower) / found.value_count for lower, upper in pairwise(reached)]
-    return [found[name].value for name in wanted], shares
+    edges = sorted(exact_quantiles(one_group, "feature", column, wanted).collect(), key=lambda edge: edge.value)
+    reached = [0.0, *(edge.at_or_below / edge.value_count for edge in edges), 1.0]
+    return [edge.value for edge in edges], [upper - lower for lower, upper in pairwise(reached)]

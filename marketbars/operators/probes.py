@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.functions.values import is_finite, nan_to_null, parse_float
-from marketbars.operators.ranking import exact_quantiles, value_counts
+from marketbars.operators.quantiles import exact_quantiles
 from marketbars.schema import SEED
 
 # The lowest and highest whole number that a probe sends for each argument.
@@ -58,12 +58,13 @@ def summarize_log(log: DataFrame) -> DataFrame:
             F.max("duration_s").alias("max_s"),
         )
     )
-    durations = value_counts(calls, ["period"], "duration_s")
-    quantiles = exact_quantiles(durations, ["period"], "duration_s", DURATION_QUANTILES)
-    return (
-        totals.join(quantiles, "period", "left")
-        .withColumns({name: F.col(name)["value"] for name in DURATION_QUANTILES})
-        .select("period", "calls", "answered", "timed", "mean_s", "min_s", *DURATION_QUANTILES, "max_s")
+    quantiles = (
+        exact_quantiles(calls, "period", "duration_s", DURATION_QUANTILES)
+        .groupBy("period")
+        .agg(*(F.max(F.when(F.col("quantile") == name, F.col("value"))).alias(name) for name in DURATION_QUANTILES))
+    )
+    return totals.join(quantiles, "period", "left").select(
+        "period", "calls", "answered", "timed", "mean_s", "min_s", *DURATION_QUANTILES, "max_s"
     )
 
 

@@ -1,13 +1,10 @@
-"""Top rows and exact quantiles of groups of any size."""
+"""The top rows of groups of any size."""
 
-from collections.abc import Mapping, Sequence
-from fractions import Fraction
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketbars.operators.series import Series
-
 
 def top_rows(rows: DataFrame, key: Sequence[str], best_first: Sequence[Column], count: int) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``place``.
@@ -22,34 +19,3 @@ def top_rows(rows: DataFrame, key: Sequence[str], best_first: Sequence[Column],
 def last_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str], count: int = 1) -> DataFrame:
     """The ``count`` rows of each group that come last by ``order``, in which null comes first."""
     return top_rows(rows, key, [F.desc(name) for name in order], count).drop("place")
-
-
-def value_counts(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
-    """How often each non-null value occurs in each group, in ``copies``."""
-    return rows.where(F.col(value).isNotNull()).groupBy(*key, value).agg(F.count("*").alias("copies"))
-
-
-def exact_quantiles(
-    counts: DataFrame, key: Sequence[str], value: str, shares: Mapping[str, Fraction]
-) -> DataFrame:
-    """Nearest-rank quantiles from ``value_counts``: the value at position ceil(share * n) of a group.
-
-    Each named share becomes a struct of that ``value`` and the number of rows ``at_or_below`` it.
-    """
-    copies = F.col("copies")
-    ranked = (
-        Series.of(counts, key, [value])
-        .with_running_sum("at_or_below", copies)
-        .with_totals("group", {"size": F.sum(copies)})
-        .rows
-    )
-
-    def quantile(share: Fraction) -> Column:
-        reached = F.col("at_or_below") * share.denominator >= F.col("group.size") * share.numerator
-        return F.struct(
-            F.min(F.when(reached, F.col(value))).alias("value"),
-            F.min(F.when(reached, F.col("at_or_below"))).alias("at_or_below"),
-        )
-
-    quantiles = [quantile(share).alias(name) for name, share in shares.items()]
-    return ranked.groupBy(*key).agg(F.sum(copies).alias("value_count"), *quantiles)

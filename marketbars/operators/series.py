@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from marketbars.functions.search import as_boundary, with_boundaries_below
 from marketbars.schema import SEED
+from marketbars.session import task_count
 
 BLOCK = "_block"
 
@@ -84,7 +85,7 @@ class Series:
 
     @property
     def block_no(self) -> Column:
-        """The number of the block that a row of ``blocked`` is in. It rises along each series."""
+        """The number of the block that a row of ``blocked`` is in. It never falls along key and order."""
         return F.col(BLOCK) if self.is_cut else F.lit(0)
 
     @property
@@ -104,7 +105,7 @@ class Series:
         for reach, direction in ((preceding, 1), (following, -1)):
             if reach:
                 padded = padded.unionByName(self._lent_rows(reach, direction))
-        windowed = add_columns(padded.repartition(*self.block_key), self._window)
+        windowed = add_columns(self._spread(padded), self._window)
         return replace(self, blocked=windowed.where(~F.col("_borrowed")).drop("_borrowed"), shuffled=True)
 
     def with_running_sum(self, name: str, amount: Column) -> "Series":
@@ -144,6 +145,10 @@ class Series:
     def _long_rows(self) -> DataFrame:
         return self.blocked.where(self.is_long)
 
+    def _spread(self, blocked: DataFrame) -> DataFrame:
+        """Shuffle by block. Left to itself, Spark would settle for an earlier partitioning by key alone."""
+        return blocked.repartition(task_count(blocked.sparkSession), *self.block_key)
+
     def _lent_rows(self, reach: int, direction: int) -> DataFrame:
         """Copies of the rows within ``reach`` of a later (1) or earlier (-1) block, labelled with it.
 
@@ -176,7 +181,7 @@ class Series:
 
     def _with_summary(self, summaries: DataFrame, name: str, value: Column) -> "Series":
         """Add a column computed from ``_summary``, of which there are about MAX_BLOCKS at most."""
-        rows = self.blocked if self.shuffled else self.blocked.repartition(*self.block_key)
+        rows = self.blocked if self.shuffled else self._spread(self.blocked)
         on = [column for column in summaries.columns if column != "_summary"]
         joined = rows.withColumn("_series", F.struct(*self.key)).join(F.broadcast(summaries), on, "left")
         return replace(self, blocked=joined.withColumn(name, value).drop("_series", "_summary"), shuffled=True)

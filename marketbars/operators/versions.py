@@ -46,10 +46,13 @@ def superseding_versions(stored: DataFrame, updates: DataFrame, inherit: tuple[s
 
     The struct ``replaced`` holds the stored row's version and ``inherit`` columns.
     """
-    replaced = stored.select(*BAR_KEY, F.struct(F.struct(*VERSION_ORDER).alias("version"), *inherit).alias("replaced"))
+    delivered, key = delivered_versions(updates), list(BAR_KEY)
+    replaced = F.struct(F.struct(*VERSION_ORDER).alias("version"), *inherit).alias("replaced")
+    # Unlike the outer join below, this one can broadcast a small delivery and leave the table in place.
+    touched = stored.join(delivered.select(*key).distinct(), key, "left_semi").select(*key, replaced)
     return (
-        current_versions(delivered_versions(updates))
-        .join(replaced, list(BAR_KEY), "left")
+        current_versions(delivered)
+        .join(touched, key, "left")
         .where(F.col("replaced").isNull() | (F.struct(*VERSION_ORDER) > F.col("replaced.version")))
     )
 

@@ -4,7 +4,6 @@ Each stage reads only what earlier stages stored and replaces its own output, so
 does no harm. Its outcome goes into the run's ledger, and a restart skips the completed ones.
 """
 
-import json
 import uuid
 from collections.abc import Callable
 
@@ -19,7 +18,7 @@ from marketbars.session import small_table
 from marketbars.sources.downloads import Download
 from marketbars.sources.folders import copy_folder
 from marketbars.sources.published import write_raw_table
-from marketbars.storage import Location, write_table
+from marketbars.storage import Journal, write_table
 
 STAGES = ("fetch", "combine", "clean", "split", "roll", "train")
 FETCH_RETRIES = 3
@@ -33,7 +32,7 @@ class Flow:
         self._spark = spark
         self._source = source
         self._work = f"{output}/runs/{run_id}"
-        self._ledger = Location(spark, f"{self._work}/ledger")
+        self._ledger = Journal(spark, f"{self._work}/ledger")
         self._retry_delay_s = retry_delay_s
 
     def run(self, stop_after: str = STAGES[-1]) -> DataFrame:
@@ -92,13 +91,9 @@ class Flow:
             with stage(name):
                 result = action()
         except Exception as error:
-            self._record({"stage": name, "status": "failed", "error": repr(error)})
+            self._ledger.append({"stage": name, "status": "failed", "error": repr(error)})
             raise
-        self._record({"stage": name, "status": "completed", **result})
-
-    def _record(self, outcome: dict) -> None:
-        (self._ledger / f"{len(self._ledger.names()):06d}.json").create(json.dumps(outcome))
+        self._ledger.append({"stage": name, "status": "completed", **result})
 
     def _outcomes(self) -> dict[str, dict]:
-        entries = (json.loads((self._ledger / name).read_text()) for name in self._ledger.names())
-        return {entry["stage"]: entry for entry in entries}
+        return {entry["stage"]: entry for entry in self._ledger}

@@ -1,11 +1,11 @@
 """Upserts into plain Parquet.
 
 Restatements touch every year of the history, so rewriting the touched partitions would rewrite
-nearly the whole table. A ``KeyedTable`` writes only the changed rows instead, as one more numbered
-commit, and a read lays the commits over the last snapshot.
+nearly the whole table. A ``KeyedTable`` writes only the changed rows instead, as one more folder,
+and a read lays the changes over the snapshot.
 
-A commit counts once its marker file exists. A writer that stops half way leaves the table as it
-was, and writing the same rows twice changes nothing. A table takes one writer at a time.
+A folder counts once the table's journal names it. A writer that stops half way leaves the table as
+it was, and writing the same rows twice changes nothing. A table takes one writer at a time.
 """
 
 from collections.abc import Sequence
@@ -16,15 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketbars.operators.ranking import last_rows
-from marketbars.storage import Location
-
-MAX_OPEN_COMMITS = 16
+from marketbars.session import small_table
+from marketbars.storage import Journal, Location
 
 
 class KeyedTable:
     """A stored table with one row per ``key``, whose columns must not be null.
 
-    A later commit replaces a row. With ``newest_by``, the row that ranks highest in those columns
+    A later write replaces a row. With ``newest_by``, the row that ranks highest in those columns
     wins instead, so an old version that arrives late replaces nothing.
     """
 
@@ -35,42 +34,51 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         newest_by: Sequence[str] = (),
-        max_open_commits: int = MAX_OPEN_COMMITS,
+        merge_every: int = 8,
     ):
-        self.path = path
         self._spark = spark
+        self._data = f"{path}/data"
+        self._journal = Journal(spark, f"{path}/journal")
         self._schema = StructType.fromDDL(schema)
         self._key = list(key)
         self._newest_by = list(newest_by)
-        self._max_open_commits = max_open_commits
-        self._markers = Location(spark, f"{path}/commits")
+        self._merge_every = merge_every
 
     def exists(self) -> bool:
-        return bool(self._markers.names())
+        return len(self._journal) > 0
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which hold each key once, the whole content of the table."""
-        self._commit(rows, "snapshot")
+        self._journal.append({"snapshot": self._write(rows), "changes": []})
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace ``rows``, which hold each key once. The work depends on them alone.
+        """Insert or replace ``rows``, which hold each key once. The snapshot is neither read nor written.
 
-        When commits pile up, they are merged with each other, which leaves the snapshot untouched.
+        Once ``merge_every`` folders of changes stand for equally many upserts, they become one. So
+        both the number of folders and how often a row is rewritten grow only logarithmically.
         """
-        self._commit(rows, "changes" if self.exists() else "snapshot")
-        _, *changes = self._live_commits()
-        if len(changes) > self._max_open_commits:
-            self._commit(self._winners([self._scan(commit) for commit in changes]), "merged")
+        state = self._journal.latest()
+        if state is None:
+            self.replace(rows)
+            return
+        changes = [*state["changes"], {"folder": self._write(rows), "upserts": 1}]
+        self._journal.append(state | {"changes": changes})
+        run = self._merge_every
+        while len(changes) >= run and changes[-run]["upserts"] == changes[-1]["upserts"]:
+            merged = self._winners([self._scan(change["folder"]) for change in changes[-run:]])
+            changes[-run:] = [{"folder": self._write(merged), "upserts": run * changes[-1]["upserts"]}]
+            self._journal.append(state | {"changes": changes})
 
     def compact(self) -> None:
-        """Fold all changes into a new snapshot. Worth running once they rival the snapshot in size."""
+        """Fold all changes into a new snapshot. Worth running once they are too large to broadcast."""
         self.replace(self.read())
 
     def read(self) -> DataFrame:
         """The table as it is now. While the changes are small, the snapshot is not shuffled."""
-        if not self.exists():
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        snapshot, *changes = map(self._scan, self._live_commits())
+        folders = self._live_folders()
+        if not folders:
+            return small_table(self._spark, [], self._schema.toDDL())
+        snapshot, *changes = map(self._scan, folders)
         if not changes:
             return snapshot
         changed_keys = reduce(DataFrame.union, changes).select(*self._key)
@@ -81,28 +89,25 @@ class KeyedTable:
 
     def obsolete_folders(self) -> list[str]:
         """Folders that no new read uses. They stay for running readers, until retention removes them."""
-        live = self._live_commits()
-        return [f"{self.path}/{commit}" for commit in self._markers.names() if commit not in live]
+        live = self._live_folders()
+        written = Location(self._spark, self._data).names()
+        return [f"{self._data}/{name}" for name in written if name not in live and name < max(live, default="")]
 
-    def _live_commits(self) -> list[str]:
-        """The last snapshot, followed by the commits that apply to it."""
-        live = []
-        for commit in self._markers.names():
-            kept = {"snapshot": 0, "merged": 1, "changes": len(live)}[commit.partition("-")[2]]
-            live = [*live[:kept], commit]
-        return live
+    def _live_folders(self) -> list[str]:
+        state = self._journal.latest()
+        return [state["snapshot"], *(change["folder"] for change in state["changes"])] if state else []
 
-    def _commit(self, rows: DataFrame, kind: str) -> None:
-        commit = f"{len(self._markers.names()):010d}-{kind}"
-        rows.to(self._schema).write.mode("overwrite").parquet(f"{self.path}/{commit}")
-        (self._markers / commit).create()
+    def _write(self, rows: DataFrame) -> str:
+        folder = f"{len(self._journal):010d}"
+        rows.to(self._schema).write.mode("overwrite").parquet(f"{self._data}/{folder}")
+        return folder
 
-    def _scan(self, commit: str) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(f"{self.path}/{commit}")
+    def _scan(self, folder: str) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(f"{self._data}/{folder}")
 
     def _winners(self, oldest_first: Sequence[DataFrame]) -> DataFrame:
         if len(oldest_first) == 1:
             return oldest_first[0]
-        numbered = [rows.withColumn("commit_no", F.lit(number)) for number, rows in enumerate(oldest_first)]
+        numbered = [rows.withColumn("write_no", F.lit(number)) for number, rows in enumerate(oldest_first)]
         candidates = reduce(DataFrame.unionByName, numbered)
-        return last_rows(candidates, self._key, [*self._newest_by, "commit_no"]).drop("commit_no")
+        return last_rows(candidates, self._key, [*self._newest_by, "write_no"]).drop("write_no")

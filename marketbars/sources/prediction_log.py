@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from marketbars.storage import require_replaceable
+
 _HEADERS = {"duration_s": "duration (in seconds)"}
 
 # Standard CSV: quotes are doubled. A fixed line end keeps the line breaks inside cells as they are.
@@ -11,6 +13,7 @@ _DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
 
 def write_prediction_log(log: DataFrame, path: str) -> DataFrame:
     """Replace the CSV files at ``path`` with ``log`` and return a scan of them."""
+    require_replaceable(log.sparkSession, path)
     writer = log.withColumnsRenamed(_HEADERS).write.mode("overwrite").options(**_DIALECT)
     writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     return read_prediction_log(log.sparkSession, path, log.schema)

@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 
 from marketbars.functions.values import matches
 from marketbars.schema import FEATURE_COLUMNS, PUBLISHED_HEADERS, RAW_COLUMNS, SERIES_ORDER
-from marketbars.session import task_count
-from marketbars.storage import read_if_present, write_table
+from marketbars.session import default_settings, listing_settings, task_count
+from marketbars.storage import read_if_present, require_replaceable, write_table
 
 # Spark pads the numbers in file names to five digits; more files would not sort by name.
 MAX_SORTED_FILES = 100_000
@@ -40,7 +40,7 @@ def read_published(spark: SparkSession, path: str, schema: str | None = None) ->
     headed = StructType()
     for field in StructType.fromDDL(schema):
         headed.add(PUBLISHED_HEADERS.get(field.name, field.name), field.dataType)
-    return read_if_present(spark, path, headed).withColumnsRenamed(_COLUMN_NAMES)
+    return read_if_present(spark, path, headed.toDDL()).withColumnsRenamed(_COLUMN_NAMES)
 
 
 def with_row_position(scan: DataFrame) -> DataFrame:
@@ -68,10 +68,13 @@ def write_sorted(bars: DataFrame, path: str, order: Sequence[str] = SERIES_ORDER
 
 def write_symbol_datasets(bars: DataFrame, path: str, order: Sequence[str] = SERIES_ORDER) -> DataFrame:
     """Write one folder per symbol, whose files in name order hold its bars in ``order``; return them all."""
+    spark = bars.sparkSession
+    require_replaceable(spark, path, (SYMBOL_FOLDER,))
     keyed = bars.withColumn(SYMBOL_FOLDER, _folder_name(F.col("symbol")))
     writer = _in_ranges(keyed, [SYMBOL_FOLDER, *order]).write.partitionBy(SYMBOL_FOLDER)
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-    return bars.sparkSession.read.schema(bars.schema).option("recursiveFileLookup", True).parquet(path)
+    with default_settings(spark, listing_settings(spark)):
+        return spark.read.schema(bars.schema).option("recursiveFileLookup", True).parquet(path)
 
 
 def read_symbol_dataset(spark: SparkSession, path: str, symbol: str) -> DataFrame:

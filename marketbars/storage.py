@@ -1,12 +1,15 @@
 """Shared storage: scratch folders, intermediate tables and the small files that mark progress."""
 
+import json
 import tempfile
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+
+from marketbars.session import small_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -33,12 +36,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/marketbars-{application}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def require_replaceable(spark: SparkSession, path: str, own_prefixes: tuple[str, ...] = ("part-",)) -> None:
+    """Refuse a path that holds anything but an earlier output of the same kind, as a mistyped one would."""
+    if foreign := [name for name in Location(spark, path).names() if not name.startswith(own_prefixes)]:
+        raise FileExistsError(f"{path} holds {foreign[0]!r}, which is no earlier output; not replacing it")
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows`` and return a scan of it."""
+    require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Scan a Parquet table, which is empty for as long as nothing has been written to it."""
+    if not Location(spark, path).exists():
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which outlives any executor.
 
@@ -107,8 +124,28 @@ class Location:
             raise FileExistsError(self.path)
 
 
-def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Scan a Parquet table, which is empty for as long as nothing has been written to it."""
-    if not Location(spark, path).exists():
-        return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(path)
+class Journal:
+    """A folder of small JSON entries, numbered from 0. Adding one is atomic, and none is ever changed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Location(spark, path)
+
+    def __len__(self) -> int:
+        """Found by probing, because listing the folder of a stream that has run for months is slow."""
+        limit = 1
+        while self._entry(limit - 1).exists():
+            limit *= 2
+        return bisect_left(range(limit - 1), True, lo=limit // 2, key=lambda number: not self._entry(number).exists())
+
+    def __iter__(self) -> Iterator[dict]:
+        return (json.loads(self._entry(number).read_text()) for number in range(len(self)))
+
+    def latest(self) -> dict | None:
+        count = len(self)
+        return json.loads(self._entry(count - 1).read_text()) if count else None
+
+    def append(self, entry: dict) -> None:
+        self._entry(len(self)).create(json.dumps(entry))
+
+    def _entry(self, number: int) -> Location:
+        return self._folder / f"{number:010d}.json"

@@ -1,0 +1,37 @@
+"""Guards against hot keys for stateful streams, in which adaptive execution splits no partition."""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from marketbars.session import task_count
+
+
+def once_each(rows: DataFrame, row_id: str) -> DataFrame:
+    """Drop the repeated deliveries of a stream.
+
+    A streaming ``dropDuplicates`` sends every copy of a row to one task, so copies that arrive
+    together are thinned out before that shuffle.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_places = np.unique(batch[row_id].to_numpy(), return_index=True)
+            yield batch.take(first_places)
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates([row_id])
+
+
+def busiest_values(rows: DataFrame, key: str, count: int = 100) -> list:
+    return [value for value, _ in rows.groupBy(key).count().orderBy(F.desc("count")).take(count)]
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, busy_values: Sequence, row_id: str) -> DataFrame:
+    """An inner join that spreads the rows of busy keys over all tasks, each with a copy of their match."""
+    salts = F.when(F.col(key).isin(busy_values), task_count(rows.sparkSession)).otherwise(1)
+    salted = rows.withColumn("salt", F.pmod(F.hash(row_id), salts))
+    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [key, "salt"]).drop("salt")

@@ -19,6 +19,7 @@ from marketbars.operators.probes import parse_log
 from marketbars.operators.requests import is_accepted, validate_requests
 from marketbars.schema import FEATURES, LABEL
 from marketbars.sources.keyed_table import KeyedTable
+from marketbars.streaming.hot_keys import busiest_values, once_each, salted_join
 from marketbars.streaming.runner import StreamJob
 
 SESSION_GAP = timedelta(minutes=30)
@@ -36,7 +37,7 @@ class RequestCounts(StreamJob):
         counts = (
             validate_requests(requests)
             .select("request_id", "received_at", "status")
-            .dropDuplicates(["request_id"])
+            .transform(once_each, "request_id")
             .groupBy(F.window("received_at", "1 hour"), "status")
             .agg(F.count("*").alias("requests"))
         )
@@ -85,7 +86,7 @@ class CallerSessions(StreamJob):
         slots = (
             validate_requests(requests.where(F.col("caller").isNotNull()))
             .select("request_id", "received_at", "caller", "status")
-            .dropDuplicates(["request_id"])
+            .transform(once_each, "request_id")
             .groupBy("caller", F.window("received_at", f"{SESSION_GAP.seconds} seconds"))
             .agg(
                 F.min("received_at").alias("first_at"),
@@ -130,12 +131,10 @@ class ModelErrors(StreamJob):
         if not forecasts.exists():
             featured = latest_windows(clean_bars(history)).dropna(subset=list(FEATURES))
             forecasts.replace(with_prediction(featured, forest))
+        delivered = once_each(typed_bars(updates).select("update_id", "symbol", "trade_date", LABEL).dropna(), "update_id")
         errors = (
-            typed_bars(updates)
-            .join(forecasts.read(), "symbol")
-            .where(F.col(LABEL).isNotNull() & (F.col("trade_date") > F.col("last_date")))
-            .select("update_id", "trade_date", LABEL, "vol_prediction")
-            .dropDuplicates(["update_id"])
+            salted_join(delivered, forecasts.read(), "symbol", busiest_values(history, "symbol"), "update_id")
+            .where(F.col("trade_date") > F.col("last_date"))
             .groupBy("trade_date")
             .agg(F.count("*").alias("scored"), *error_metrics(F.col("vol_prediction")))
         )

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketbars.operators import series as series_module
-from marketbars.operators.ranking import exact_quantiles, value_counts
+from marketbars.operators.quantiles import exact_quantiles
 from marketbars.operators.series import BLOCK_ROWS_SETTING, Series
 from marketbars.session import small_table
 from tests.comparison import assert_same_table
@@ -71,6 +71,11 @@ def test_the_number_of_blocks_is_bounded(rows, configure, monkeypatch):
 @pytest.mark.usefixtures("small_blocks")
 def test_quantiles_are_the_values_at_the_rounded_up_positions(spark):
     values = [("many", float(n // 2)) for n in range(201)] + [("one", 4.0), ("one", None)]
-    counts = value_counts(small_table(spark, values, "key string, value double"), ["key"], "value")
-    found = exact_quantiles(counts, ["key"], "value", {"median": Fraction(1, 2), "top": Fraction(95, 100)})
-    assert sorted(found.collect()) == [("many", 201, (50.0, 102), (95.0, 192)), ("one", 1, (4.0, 1), (4.0, 1))]
+    shares = {"median": Fraction(1, 2), "top": Fraction(95, 100)}
+    found = exact_quantiles(small_table(spark, values, "key string, amount double"), "key", "amount", shares)
+    assert sorted(found.collect()) == [
+        ("many", "median", 50.0, 102, 201),
+        ("many", "top", 95.0, 192, 201),
+        ("one", "median", 4.0, 1, 1),
+        ("one", "top", 4.0, 1, 1),
+    ]

@@ -8,7 +8,7 @@ from marketbars.plans.maintenance import BarStore, FeatureStore
 from marketbars.schema import FEATURES
 from marketbars.session import small_table
 from marketbars.sources.keyed_table import KeyedTable
-from marketbars.storage import Location, materialize, shared_folder
+from marketbars.storage import Journal, Location, materialize, shared_folder, write_table
 from tests.comparison import assert_rows, assert_same_table
 from tests.made_up import bar, bars_frame, frame, update
 
@@ -28,15 +28,32 @@ def test_a_marker_file_is_never_overwritten(spark, tmp_path):
     assert marker.read_text() == "first"
 
 
+def test_a_journal_finds_its_entries_at_every_length(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path / "journal"))
+    assert journal.latest() is None
+    for number in range(10):
+        journal.append({"number": number})
+        assert (len(journal), journal.latest()) == (number + 1, {"number": number})
+    assert [entry["number"] for entry in journal] == list(range(10))
+
+
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write_table(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 @pytest.mark.parametrize(("newest_by", "version_of_a"), [((), 1), (["version"], 9)])
 def test_upserts_survive_merging_and_compaction(spark, tmp_path, newest_by, version_of_a):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], newest_by, max_open_commits=2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], newest_by, merge_every=2)
     assert_rows(table.read(), [])
     for rows in ([("a", 9), ("b", 1)], [("a", 2), ("c", 1)], [], [("c", 2)], [("a", 1)]):
         table.upsert(small_table(spark, rows, SCHEMA))
     expected = [("a", version_of_a), ("b", 1), ("c", 2)]
     assert_rows(table.read(), expected)
-    assert len(table.obsolete_folders()) == 3
+    assert len(table.obsolete_folders()) == 6
 
     table.compact()
     assert_rows(table.read(), expected)
@@ -71,6 +88,6 @@ def test_a_refresh_writes_only_the_affected_rows_and_equals_a_rebuild(spark, tmp
     for delivery in (first, first, second):
         store.refresh(frame(spark, "bar_updates", delivery))
 
-    assert [pq.read_table(folder).num_rows for folder in sorted(tmp_path.glob("*-changes"))] == [30 + 30 + 1, 30]
+    assert [pq.read_table(folder).num_rows for folder in sorted(tmp_path.glob("data/*"))] == [600, 30 + 30 + 1, 30]
     rebuilt = merged_features(history, frame(spark, "bar_updates", first + second))
     assert_same_table(*(rows.select(*BAR_KEY, *FEATURES).toArrow() for rows in (store.table.read(), rebuilt)))
