@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketbars.models.forest import LEAF, MAX_TREE_NODES, MAX_TREES, Forest, Tree
+from marketbars.models.training import TrainingError
 from marketbars.operators.series import Series
 from marketbars.operators.splits import draw
 from marketbars.schema import FEATURES, LABEL, SEED
@@ -85,7 +86,7 @@ def grow_forest(
     """A random forest. Each tree sees a row a Poisson(1) number of times, drawn from its ``identity``."""
     grown = [tree for tree in _grow(rows, identity, trees, max_depth, bootstrap=True, seed=seed) if tree[1].weight]
     if not grown:
-        raise ValueError("a forest needs at least one row")
+        raise TrainingError("training needs at least one row")
     return _as_forest(grown)
 
 

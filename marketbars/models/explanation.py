@@ -83,21 +83,19 @@ def dependence_curves(
         for varied, count, ends in zip(reversed(FEATURES), counts, upper_ends, strict=True):
             yield pa.record_batch({"feature_name": [varied] * len(ends), "other_value": ends, "rows": count})
 
-    intervals = (
-        rows.select(*FEATURES)
-        .mapInArrow(count_intervals, "feature_name string, other_value double, rows bigint")
-        .groupBy("feature_name", "other_value")
-        .agg(F.sum("rows").alias("rows"))
-    )
-    points = [(name, float(value)) for name, grid in grids.items() for value in grid]
+    grid = F.coalesce(*(F.when(F.col("feature_name") == name, F.lit(list(grids[name]))) for name in grids))
     pair = {
         name: F.when(F.col("feature_name") == name, F.col("grid_value")).otherwise(F.col("other_value"))
         for name in FEATURES
     }
     weighted_mean = F.try_divide(F.sum(F.col("predicted") * F.col("rows")), F.sum("rows"))
     return (
-        small_table(rows.sparkSession, points, "feature_name string, grid_value double")
-        .join(intervals, "feature_name", "left")
+        rows.select(*FEATURES)
+        .mapInArrow(count_intervals, "feature_name string, other_value double, rows bigint")
+        .transform(_with_every_feature)
+        .groupBy("feature_name", "other_value")
+        .agg(F.sum("rows").alias("rows"))
+        .withColumn("grid_value", F.explode(grid.cast("array<double>")))
         .withColumns(pair)
         .withColumn("predicted", prediction(forest))
         .groupBy("feature_name", "grid_value")
@@ -130,10 +128,17 @@ def shuffled_errors(rows: DataFrame, forest: Forest, identity: Sequence[str], se
         .sortWithinPartitions("draw")
         .drop("draw")
         .mapInArrow(sum_errors, "feature_name string, rows bigint, plain double, shuffled double")
+        .transform(_with_every_feature)
         .groupBy("feature_name")
         .agg(
-            F.sum("rows").alias("row_count"),
+            F.zeroifnull(F.sum("rows")).alias("row_count"),
             (F.sum("plain") / F.sum("rows")).alias("mae"),
             (F.sum("shuffled") / F.sum("rows")).alias("shuffled_mae"),
         )
     )
+
+
+def _with_every_feature(partial_sums: DataFrame) -> DataFrame:
+    """Add a row of nulls per feature, so that both are reported even without any input."""
+    names = small_table(partial_sums.sparkSession, [(name,) for name in FEATURES], "feature_name string")
+    return partial_sums.unionByName(names, allowMissingColumns=True)

@@ -97,7 +97,9 @@ def _as_text(summary: Any) -> str:
     return text
 
 
-def _map_blocks(blocks: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType | str) -> DataFrame:
+def _map_blocks(
+    blocks: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType | str
+) -> DataFrame:
     """Apply ``function`` to each block of sorted partitions, in which ``_is_first`` marks the starts.
 
     Unlike ``applyInPandas``, this keeps the order of the rows and converts many short symbols at once.

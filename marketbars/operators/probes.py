@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketbars.functions.values import is_finite, nan_to_null, parse_float
 from marketbars.operators.quantiles import exact_quantiles
 from marketbars.schema import SEED
+from marketbars.session import small_table
 
 # The lowest and highest whole number that a probe sends for each argument.
 PROBE_RANGES = {
@@ -45,9 +46,9 @@ def summarize_log(log: DataFrame) -> DataFrame:
     """Counts and exact response-time statistics for each day and for the period ``all``."""
     periods = F.array(F.col("sent_at").cast("date").cast("string"), F.lit("all"))
     calls = parse_log(log).select(F.explode(periods).alias("period"), "sent_at", "answer", "duration_s")
-    whole_log = log.sparkSession.range(0, 1, 1, 1).select(F.lit("all").alias("period"))
+    even_if_empty = small_table(log.sparkSession, [("all",)], "period string")
     totals = (
-        calls.unionByName(whole_log, allowMissingColumns=True)
+        calls.unionByName(even_if_empty, allowMissingColumns=True)
         .groupBy("period")
         .agg(
             F.count("sent_at").alias("calls"),

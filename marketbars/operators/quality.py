@@ -1,6 +1,6 @@
 """Reports on the state of the bars: what is missing, what is wrong and what cleaning costs."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketbars.functions.values import is_present, nan_to_null, parse_date

@@ -53,8 +53,8 @@ def add_rolling(rows: DataFrame, window: WindowSpec, statistics: Mapping[str, Ro
 
 def count_in_last(size: int, value: Column | str, window: WindowSpec) -> Column:
     """How many of the last ``size`` rows have a value: a difference of two running counts."""
-    through_now, before = (F.count(value).over(window.rowsBetween(Window.unboundedPreceding, end)) for end in (0, -size))
-    return through_now - before
+    through_now, before = (window.rowsBetween(Window.unboundedPreceding, end) for end in (0, -size))
+    return F.count(value).over(through_now) - F.count(value).over(before)
 
 
 def _piece(rolling: Rolling, span: int) -> str:

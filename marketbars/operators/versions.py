@@ -1,6 +1,6 @@
 """Bars that change: choosing between a loaded bar and its restatements, and keeping their history."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from marketbars.operators.cleaning import clean_bars

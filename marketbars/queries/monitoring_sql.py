@@ -1,6 +1,14 @@
 """The results of the traffic reports in DuckDB's SQL."""
 
-from marketbars.queries.inputs_sql import ACCEPTED_REQUESTS, FEATURES, LEAVES, TEST_CALLS, TRAINING_BARS, present, scored
+from marketbars.queries.inputs_sql import (
+    ACCEPTED_REQUESTS,
+    FEATURES,
+    LEAVES,
+    TEST_CALLS,
+    TRAINING_BARS,
+    present,
+    scored,
+)
 
 _CALL_STATISTICS = """count(*) AS calls, count(answer) AS answered, count(duration_s) AS timed,
     avg(duration_s) AS mean_s, min(duration_s) AS min_s,

@@ -21,8 +21,13 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
-# Recording the Python call site of every column makes plans several times slower to build.
-STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
+# Recording the Python call site of every column makes plans several times slower to build, and one
+# job of many steps already overflows the default cache of 100 generated classes.
+STARTUP_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 CONCURRENT_JOBS = 4
 
 

@@ -8,6 +8,7 @@ occupies the whole cluster, and a task's memory does not depend on the size of a
 import codecs
 import io
 import lzma
+import struct
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
@@ -31,7 +32,8 @@ BLOCK_BYTES = 4 << 20
 MIN_SHARE_BYTES = 256 << 10
 MAX_SHARE_BYTES = 128 << 20
 
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, ValueError, RuntimeError, OSError)
+# What zipfile and its codecs raise for content that they cannot read.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, ValueError, RuntimeError, OSError)
 _REPORT_COLUMNS = ("archive", "member_path", "kind", "status", "size_bytes", "line_feeds")
 _MEMBERS = pa.schema(
     {

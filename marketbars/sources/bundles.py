@@ -14,7 +14,8 @@ _ID_DIGITS = 20
 
 def restore_download(files: DataFrame, folder: str) -> str:
     """Write the rows of a ``price_files`` table as a folder tree and return its root."""
-    write_files(files.select(F.col("file_path").alias("path"), F.col("file_text").cast("binary").alias("content")), folder)
+    content = F.col("file_text").cast("binary").alias("content")
+    write_files(files.select(F.col("file_path").alias("path"), content), folder)
     return folder
 
 

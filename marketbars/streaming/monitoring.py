@@ -131,9 +131,12 @@ class ModelErrors(StreamJob):
         if not forecasts.exists():
             featured = latest_windows(clean_bars(history)).dropna(subset=list(FEATURES))
             forecasts.replace(with_prediction(featured, forest))
-        delivered = once_each(typed_bars(updates).select("update_id", "symbol", "trade_date", LABEL).dropna(), "update_id")
         errors = (
-            salted_join(delivered, forecasts.read(), "symbol", busiest_values(history, "symbol"), "update_id")
+            typed_bars(updates)
+            .select("update_id", "symbol", "trade_date", LABEL)
+            .dropna()
+            .transform(once_each, "update_id")
+            .transform(salted_join, forecasts.read(), "symbol", busiest_values(history, "symbol"), "update_id")
             .where(F.col("trade_date") > F.col("last_date"))
             .groupBy("trade_date")
             .agg(F.count("*").alias("scored"), *error_metrics(F.col("vol_prediction")))

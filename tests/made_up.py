@@ -134,7 +134,10 @@ DOWNLOAD = {
 ARCHIVES = {
     -3: zipped({"stocks/AB.A.csv": price_text(range(30, 70), 9), "stocks/": ""}),
     9: zipped(DOWNLOAD, damaged=["stocks/AB.B.csv"]),
-    10: zipped({"symbols.csv": "Symbol,Security Name\nAB,Lost\n", "etfs/AB.csv": price_text(range(50))}, ["symbols.csv"]),
+    10: zipped(
+        {"symbols.csv": "Symbol,Security Name\nAB,Lost\n", "etfs/AB.csv": price_text(range(50))},
+        damaged=["symbols.csv"],
+    ),
     11: zipped(DOWNLOAD)[:-30],
     12: b"",
     13: zipped({}),
@@ -211,17 +214,22 @@ def _access_log(draw: random.Random) -> list[dict]:
         return draw.choice(paths) + "&".join(pieces)
 
     methods = ["GET"] * 6 + ["HEAD", "POST", "get"]
-    return [{"line_id": n, "logged_at": moment(n), "http_method": draw.choice(methods), "url": url()} for n in range(600)]
+    return [
+        {"line_id": number, "logged_at": moment(number), "http_method": draw.choice(methods), "url": url()}
+        for number in range(600)
+    ]
 
 
 def _probe_log(draw: random.Random) -> list[dict]:
     def call(number: int, minute: float, duration: float | None) -> dict:
-        pair = {"vol_moving_avg": draw.choice([25, 2**62 + 1, draw.randrange(-9, 3000)]), "adj_close_rolling_med": number % 60}
+        volume = draw.choice([25, 2**62 + 1, draw.randrange(-9, 3000)])
+        pair = {"vol_moving_avg": volume, "adj_close_rolling_med": number % 60}
         response = {"vol_prediction": RESPONSES[number % len(RESPONSES)], "duration_s": duration}
         return {"call_id": number, "run_id": number // 7, "sent_at": moment(minute)} | pair | response
 
     durations = [draw.choice([None, math.nan, 0.5, draw.random(), draw.random() / 1e9]) for _ in range(400)]
-    return [call(n, 7.5 * draw.randrange(300), seconds) for n, seconds in enumerate(durations)] + [call(999, 9000, None)]
+    calls = [call(number, 7.5 * draw.randrange(300), seconds) for number, seconds in enumerate(durations)]
+    return [*calls, call(999, 9000, None)]
 
 
 def write_data_folder(folder: Path) -> None:
@@ -235,7 +243,9 @@ def write_data_folder(folder: Path) -> None:
             for symbol, names in {"HOT": ["Z", None, "Z"], "AB": [""], "ab ": ["b"], "NA": [None], None: ["c"]}.items()
             for name in names
         ],
-        "price_files": [{"file_path": path, "modified_at": moment(0), "file_text": text} for path, text in DOWNLOAD.items()],
+        "price_files": [
+            {"file_path": path, "modified_at": moment(0), "file_text": text} for path, text in DOWNLOAD.items()
+        ],
         "price_archives": [{"archive_id": n, "archive_name": "a.zip", "zip_bytes": z} for n, z in ARCHIVES.items()],
         "predict_requests": _requests(draw),
         "access_log": _access_log(draw),

@@ -9,7 +9,8 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 
 def test_from_a_download_to_answered_requests(tmp_path, capsys):
-    source = write_folder(tmp_path / "source", {"etfs/A.csv": price_text(range(90)), "etfs/B.csv": price_text(range(90), 9000)})
+    files = {"etfs/A.csv": price_text(range(90)), "etfs/B.csv": price_text(range(90), 9000)}
+    source = write_folder(tmp_path / "source", files)
     output, registry, inbox = tmp_path / "output", str(tmp_path / "registry"), tmp_path / "inbox"
     model = str(output / "model")
     main(["load", source, str(output), "--train"])

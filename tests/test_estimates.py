@@ -38,14 +38,16 @@ def test_latency_percentiles(spark, data_dir):
     hours = monitoring.approx_latency_percentiles(spark, data_dir).collect()
     assert {hour.hour_of_day: hour.timed for hour in hours} == calls.sent_at.dt.hour.value_counts().to_dict()
     for hour in hours:
+        durations = calls.duration_s[calls.sent_at.dt.hour == hour.hour_of_day]
         for name, share in LATENCY_PERCENTILES.items():
-            assert_near_quantile(calls.duration_s[calls.sent_at.dt.hour == hour.hour_of_day], hour[name], share, error=0.002)
+            assert_near_quantile(durations, hour[name], share, error=0.002)
 
 
 def test_active_symbols(spark, data_dir):
     traded = run_sql(data_dir, steps_sql.CLEANED_BARS).to_pandas().query("volume > 0")
     day = traded.trade_date.map(str)
-    periods = pd.concat([traded.assign(period=period) for period in (day.str[:7], day.str[:4], "all")]).groupby("period")
+    labelled = [traded.assign(period=period) for period in (day.str[:7], day.str[:4], "all")]
+    periods = pd.concat(labelled).groupby("period")
     found = quality.approx_active_symbols(spark, data_dir).toArrow().to_pandas().set_index("period")
     assert found.bar_count.to_dict() == periods.size().to_dict()
     assert found.active_symbols.to_dict() == pytest.approx(periods.symbol.nunique().to_dict(), rel=0.05, abs=2)

@@ -75,8 +75,10 @@ def test_rolling_statistics_equal_a_plain_loop(spark, configure, bars, size, tol
         ordered = sorted((day, bar_id, volume) for bar_id, (own, day, volume) in enumerate(bars) if own == symbol)
         for place, (_, bar_id, _) in enumerate(ordered, start=1):
             present = [volume for _, _, volume in ordered[:place][-size:] if volume is not None]
-            results = (statistics.fmean(present), statistics.median(present)) if len(present) >= needed else (None, None)
-            expected.append((bar_id, *results))
+            if len(present) >= needed:
+                expected.append((bar_id, statistics.fmean(present), statistics.median(present)))
+            else:
+                expected.append((bar_id, None, None))
 
     rows = clean_bars(bars_frame(spark, [bar(symbol, day, volume=volume) for symbol, day, volume in bars]))
     wanted = {name: Rolling("volume", size, needed, name) for name in ("mean", "median")}
@@ -93,7 +95,8 @@ def test_impossible_windows_are_refused(arguments):
 def test_changing_a_bar_changes_no_prior_day_feature_up_to_its_date(spark):
     def features(changed_volume: float) -> list:
         bars = [bar(day=n // 2, volume=changed_volume if n == 80 else float(n)) for n in range(100)]
-        return sorted(with_prior_day_features(clean_bars(bars_frame(spark, bars))).select("bar_id", *FEATURES).collect())
+        featured = with_prior_day_features(clean_bars(bars_frame(spark, bars)))
+        return sorted(featured.select("bar_id", *FEATURES).collect())
 
     before, after = features(80.0), features(1e6)
     assert before[:82] == after[:82]
@@ -102,10 +105,11 @@ def test_changing_a_bar_changes_no_prior_day_feature_up_to_its_date(spark):
 
 def test_a_calculation_gets_each_symbol_whole_and_in_order(spark, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
-    bars = [bar(symbol, -day, volume=float(day)) for symbol, days in {"A": 11, "B": 1, "C": 4}.items() for day in range(days)]
+    lengths = {"A": 11, "B": 1, "C": 4}
+    bars = [bar(symbol, -day, volume=float(day)) for symbol, days in lengths.items() for day in range(days)]
 
     def describe(frame):
-        return frame.head(1).assign(volumes=" ".join(f"{volume:.0f}" for volume in frame["volume"]))[["symbol", "volumes"]]
+        return frame[["symbol"]].head(1).assign(volumes=" ".join(f"{volume:.0f}" for volume in frame["volume"]))
 
     described = apply_to_symbols(clean_bars(bars_frame(spark, bars)), describe, "symbol string, volumes string")
     assert_rows(described, [("A", "10 9 8 7 6 5 4 3 2 1 0"), ("B", "0"), ("C", "3 2 1 0")])

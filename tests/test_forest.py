@@ -3,7 +3,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from marketbars.models import forest as forest_module
 from marketbars.models.forest import Forest
@@ -76,11 +75,13 @@ def test_the_first_fault_of_a_request_decides_its_status(spark):
     }
     requests = frame(spark, "predict_requests", [request(n, 0, "app", *pair) for n, pair in enumerate(answers)])
     answered = answer_requests(requests, Forest.from_table(trees_frame(spark, STUMP)))
-    assert_rows(answered.select("request_id", "status", "vol_prediction"), [(n, *a) for n, a in enumerate(answers.values())])
+    expected = [(number, *answer) for number, answer in enumerate(answers.values())]
+    assert_rows(answered.select("request_id", "status", "vol_prediction"), expected)
 
 
 def test_refitting_changes_only_the_leaves_that_rows_reach(spark):
-    rows = small_table(spark, [(25.0, 0.0, 2.0), (3.0, 0.0, 6.0)], "vol_moving_avg double, adj_close_rolling_med double, volume double")
+    schema = "vol_moving_avg double, adj_close_rolling_med double, volume double"
+    rows = small_table(spark, [(25.0, 0.0, 2.0), (3.0, 0.0, 6.0)], schema)
     trees = trees_frame(spark, STUMP)
     refitted = with_new_leaves(trees, estimate_leaves(rows, trees))
     assert refitted.collect() == trees_frame(spark, [*STUMP[:2], {"node_value": 4.0}]).collect()

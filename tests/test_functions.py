@@ -25,7 +25,8 @@ def check(request, spark, configure):
 
 
 def test_only_real_days_in_the_exact_format_are_dates(check):
-    invalid = [None, "", "2023-02-29", "0000-01-01", "2023-1-05", "2023-11", " 2023-01-05", "2023-01-05\n", "2023-01-05T"]
+    invalid = [None, "", "2023-02-29", "0000-01-01", "2023-1-05", "2023-11"]
+    invalid += [" 2023-01-05", "2023-01-05\n", "2023-01-05T"]
     check(parse_date, {"2024-02-29": date(2024, 2, 29), "0001-01-01": date(1, 1, 1)} | dict.fromkeys(invalid))
 
 

@@ -3,6 +3,7 @@
 import re
 
 from marketbars.operators.features import with_features
+from marketbars.operators.series import BLOCK_ROWS_SETTING
 from marketbars.queries import features, inputs, serving
 from marketbars.session import small_table
 from marketbars.sources.downloads import Download
@@ -25,7 +26,7 @@ def test_filters_and_column_choice_reach_the_scan(spark, small_dir):
 
 
 def test_only_long_symbols_are_scanned_again_for_the_edges_of_their_blocks(spark, awkward_dir, configure):
-    configure("spark.marketbars.series.blockRows", 200)
+    configure(BLOCK_ROWS_SETTING, 200)
     plan = physical_plan(with_features(inputs.bars(spark, awkward_dir)), "formatted")
     assert re.search(r"PushedFilters: .*EqualTo\(symbol,HOT\)", plan)
 

@@ -55,8 +55,8 @@ def test_short_series_are_left_whole(rows):
 
 
 def test_a_third_of_the_table_on_one_day_is_spread_by_default(spark):
-    is_hot = F.col("id") % 3 == 0
-    rows = spark.range(900_000).select("id", F.when(is_hot, -1).otherwise(F.col("id") % 1000).alias("key"), F.lit(0).alias("day"))
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000)
+    rows = spark.range(900_000).select("id", key.alias("key"), F.lit(0).alias("day"))
     series = Series.of(rows, ["key"], ["day", "id"])
     assert series.blocked.groupBy(*series.block_key).count().agg(F.max("count")).first()[0] < 100_000
 

@@ -34,7 +34,8 @@ def in_file_order(source: Download | Archives) -> list:
 
 
 def test_cells_are_read_by_header_name(spark, tmp_path):
-    files = {"etfs/A B+.X.csv": 'Volume,Note,"Date",Open\r\n1.2e3,"a,b",2023-13-45,halted\r\n7\r\n', "etfs/B.txt": "x\n1"}
+    files = {"etfs/A B+.X.csv": 'Volume,Note,"Date",Open\r\n1.2e3,"a,b",2023-13-45,halted\r\n7\r\n'}
+    files["etfs/B.txt"] = "x\n1"
     assert in_file_order(Download(spark, write_folder(tmp_path / "a b%20#", files))) == [
         ("etfs/A B+.X.csv", "A B+", "2023-13-45", None, None, None, None, None, 1200.0),
         ("etfs/A B+.X.csv", "A B+", None, None, None, None, None, None, 7.0),
@@ -101,7 +102,8 @@ def test_archives_give_what_unzipping_and_reading_them_gives(spark, request, tmp
 
     prices, names = [], {}
     for own_id in {archive_id for archive_id, _, _ in members}:
-        files = [{"file_path": path, "file_text": text} for archive_id, path, text in members if archive_id == own_id and text]
+        sound = [(path, text) for archive_id, path, text in members if archive_id == own_id and text]
+        files = [{"file_path": path, "file_text": text} for path, text in sound]
         pq.write_table(made_up.table("price_files", files), tmp_path / "price_files.parquet")
         prices += [(own_id, *row) for row in as_tuples(run_sql(str(tmp_path), steps_sql.PRICE_ROWS))]
         for symbol, name in as_tuples(run_sql(str(tmp_path), steps_sql.LISTINGS)):
@@ -170,4 +172,5 @@ def test_the_prediction_log_is_standard_csv(spark, tmp_path):
     with next((tmp_path / "log").glob("*.csv")).open(newline="") as file:
         header, *records = csv.reader(file)
     assert header == ["call_id", "vol_prediction", "duration (in seconds)"]
-    assert [(int(n), text, float(seconds)) for n, text, seconds in records] == [(n, text or "", s) for n, text, s in rows]
+    read_back = [(int(number), text, float(seconds)) for number, text, seconds in records]
+    assert read_back == [(number, text or "", seconds) for number, text, seconds in rows]

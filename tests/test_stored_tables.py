@@ -63,7 +63,8 @@ def test_upserts_survive_merging_and_compaction(spark, tmp_path, newest_by, vers
 def test_a_merge_that_stops_before_its_commit_can_be_run_again(spark, tmp_path, monkeypatch):
     store = BarStore(spark, str(tmp_path))
     store.load(bars_frame(spark, [bar(day=0), bar(day=1, volume=1.0), bar(day=1, volume=2.0)]))
-    updates = [update(1, 5, day=0, volume=None), update(2, 4, day=0), update(3, 0, day=2), update(4, 9, day=1, open_price=None)]
+    updates = [update(1, 5, day=0, volume=None), update(2, 4, day=0), update(3, 0, day=2)]
+    updates.append(update(4, 9, day=1, open_price=None))
 
     def stop(*_):
         raise OSError("stopped")
@@ -73,14 +74,16 @@ def test_a_merge_that_stops_before_its_commit_can_be_run_again(spark, tmp_path,
         store.merge(frame(spark, "bar_updates", updates))
     assert_rows(store.table.read().select("volume", "outcome"), [(100.0, "kept"), (2.0, "kept")])
 
+    merged = [(None, "updated"), (2.0, "kept"), (100.0, "inserted")]
     for delivery in (updates, updates, updates[1:]):
         store.merge(frame(spark, "bar_updates", delivery))
-        assert_rows(store.table.read().select("volume", "outcome"), [(None, "updated"), (2.0, "kept"), (100.0, "inserted")])
+        assert_rows(store.table.read().select("volume", "outcome"), merged)
     assert pq.read_table(store.rejected_path)["reason"].to_pylist() == ["no_open"]
 
 
 def test_a_refresh_writes_only_the_affected_rows_and_equals_a_rebuild(spark, tmp_path):
-    history = bars_frame(spark, [bar(symbol, 3 * n, volume=float(n * n)) for symbol in ("AB", "CD") for n in range(300)])
+    bars = [bar(symbol, 3 * n, volume=float(n * n)) for symbol in ("AB", "CD") for n in range(300)]
+    history = bars_frame(spark, bars)
     first = [update(1, 0, day=150, volume=7.0), update(2, 0, day=601), update(3, 0, day=2000)]
     second = [update(4, 1, day=153, volume=None), update(0, 0, day=150, volume=8.0)]
     store = FeatureStore(spark, str(tmp_path))

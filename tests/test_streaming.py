@@ -150,7 +150,8 @@ def test_a_promoted_model_takes_over_the_running_service(spark, awkward_dir):
     assert answers.count() == requests.count()
     for name in batches:
         handled = answers.where(F.col("model_name") == name)
-        expected = answer_requests(requests.join(handled, "request_id", "semi"), inputs.forest(spark, awkward_dir, name))
+        own_requests = requests.join(handled, "request_id", "semi")
+        expected = answer_requests(own_requests, inputs.forest(spark, awkward_dir, name))
         assert_same_table(
             handled.select("request_id", "accepted", "vol_prediction").toArrow(),
             expected.select("request_id", (F.col("status") == "ok").alias("accepted"), "vol_prediction").toArrow(),

@@ -53,7 +53,9 @@ def test_a_failed_training_is_logged_and_raised(steps_to_learn, tmp_path, caplog
 
 def test_pools_are_bounded_and_account_for_every_row(spark):
     rows = spark.range(400_000).select(
-        F.exp(F.rand(1) * 20).alias(FEATURES[0]), F.sinh(F.randn(2) * 4).alias(FEATURES[1]), (F.col("id") * 1.0).alias("volume")
+        F.exp(F.rand(1) * 20).alias(FEATURES[0]),
+        F.sinh(F.randn(2) * 4).alias(FEATURES[1]),
+        F.col("id").cast("double").alias("volume"),
     )
     pools = pool_rows(rows)
     count, weight, total = pools.agg(F.count("*"), F.sum("weight"), F.sum(F.col("weight") * F.col("volume"))).first()
@@ -91,7 +93,8 @@ def test_a_reloaded_model_answers_like_the_fitted_one(spark, small_dir):
 def test_the_exported_forest_is_well_formed_and_accurate(spark, small_dir):
     trees = training.export_portable_forest(spark, small_dir)
     for (nodes,) in trees.select("nodes").collect():
-        children = [child for node in nodes if node.feature is not None for child in (node.left_child, node.right_child)]
+        inner = [node for node in nodes if node.feature is not None]
+        children = [child for node in inner for child in (node.left_child, node.right_child)]
         assert sorted(children) == list(range(1, len(nodes)))
         assert all(sum(field is None for field in node) in (0, 4) for node in nodes)
 
@@ -106,7 +109,8 @@ def test_the_exported_forest_is_well_formed_and_accurate(spark, small_dir):
 
 def test_cross_validation_chooses_the_depth_with_the_least_error(spark, steps_to_learn, tmp_path):
     depths = experiments.choose_depth(steps_to_learn, ["id"], str(tmp_path / "model"), depths=(1, 3, 4)).collect()
-    assert [(row.max_depth, row.row_count, row.chosen) for row in depths] == [(1, 2000, False), (3, 2000, True), (4, 2000, False)]
+    assert [(row.max_depth, row.chosen) for row in depths] == [(1, False), (3, True), (4, False)]
+    assert {row.row_count for row in depths} == {2000}
     assert [row.mae for row in depths] == [pytest.approx(50, rel=0.02), 0, 0]
     assert depths[0].baseline_mae == pytest.approx(100, rel=0.02)
     assert load_model(str(tmp_path / "model")).stages[-1].getMaxDepth() == 3
@@ -127,10 +131,10 @@ def test_the_backtest_trains_on_all_earlier_quarters(spark, awkward_dir):
 
 def test_no_backtest_model_sees_its_own_quarter(steps_to_learn):
     is_later = F.col("id") >= 1000
-    dated = steps_to_learn.withColumns(
-        {"trade_date": F.when(is_later, date(2023, 4, 1)).otherwise(date(2023, 3, 31)), "volume": F.when(is_later, 500.0).otherwise(7.0)}
-    )
-    assert [(row.quarter_start, row.mae) for row in experiments.backtest(dated).collect()] == [(date(2023, 4, 1), 493.0)]
+    day = F.when(is_later, date(2023, 4, 1)).otherwise(date(2023, 3, 31))
+    dated = steps_to_learn.withColumns({"trade_date": day, "volume": F.when(is_later, 500.0).otherwise(7.0)})
+    (quarter,) = experiments.backtest(dated).collect()
+    assert (quarter.quarter_start, quarter.mae) == (date(2023, 4, 1), 493.0)
 
 
 def test_each_segment_gets_its_own_model(spark, steps_to_learn, tmp_path):
@@ -169,7 +173,11 @@ def test_a_new_model_is_promoted_only_if_it_is_better(spark, steps_to_learn, tmp
 
 @pytest.mark.parametrize(
     ("query", "error"),
-    [(training.tune_forest_depth, "mae"), (training.train_per_asset_class, "mae"), (training.retrain_and_promote, "new_mae")],
+    [
+        (training.tune_forest_depth, "mae"),
+        (training.train_per_asset_class, "mae"),
+        (training.retrain_and_promote, "new_mae"),
+    ],
 )
 def test_experiments_on_sample_data_beat_their_baselines(spark, small_dir, query, error):
     reports = query(spark, small_dir).collect()
@@ -182,7 +190,13 @@ def test_tied_splits_prefer_the_volume_feature_and_the_lower_threshold(spark):
 
 
 @pytest.mark.parametrize(
-    "rows", [[(n, -n, 0.1) for n in range(50)], [(1, 1, n) for n in range(50)], [(a, b, a ^ b) for a in (0, 1) for b in (0, 1)]]
+    "rows",
+    [
+        [(n, -n, 0.1) for n in range(50)],
+        [(1, 1, n) for n in range(50)],
+        [(a, b, a ^ b) for a in (0, 1) for b in (0, 1)],
+    ],
+    ids=["equal volumes", "equal features", "equal means"],
 )
 def test_a_node_that_no_split_improves_is_a_leaf(spark, rows):
     tree = grow_tree(examples_frame(spark, rows), ["id"])
@@ -191,7 +205,8 @@ def test_a_node_that_no_split_improves_is_a_leaf(spark, rows):
 
 def test_an_exact_forest_does_not_depend_on_the_blocks(spark, configure):
     draw = np.random.default_rng(2)
-    rows = examples_frame(spark, [(0 if n % 3 else draw.random(), draw.random(), draw.integers(1000)) for n in range(600)])
+    mostly_zero = [(0 if n % 3 else draw.random(), draw.random(), draw.integers(1000)) for n in range(600)]
+    rows = examples_frame(spark, mostly_zero)
     whole = grow_forest(rows, ["id"], trees=5, max_depth=3)
     configure(BLOCK_ROWS_SETTING, 70)
     in_blocks = grow_forest(rows.repartition(3), ["id"], trees=5, max_depth=3)
