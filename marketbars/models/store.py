@@ -29,7 +29,10 @@ def load_model(path: str) -> PipelineModel:
 
 def export_trees(spark: SparkSession, model_path: str) -> DataFrame:
     """The trees of a saved random forest in the portable form, as ``tree_id`` and ``nodes``."""
-    saved = spark.read.schema(_SAVED_NODES).parquet(f"{model_path}/stages/*RandomForestRegress*/data")
+    forests = [name for name in Location(spark, f"{model_path}/stages").names() if "RandomForestRegress" in name]
+    if not forests:
+        raise ValueError(f"{model_path} holds no saved random forest")
+    saved = spark.read.schema(_SAVED_NODES).parquet(f"{model_path}/stages/{forests[0]}/data")
     node = F.col("nodeData")
     split = {
         "feature": node.split.featureIndex,

@@ -76,7 +76,8 @@ def fit_boosted_trees(
 ) -> PipelineModel:
     """Boost regression trees on squared error. Nothing is resampled, so one pool per cell is enough."""
     boosting = GBTRegressor(maxIter=trees, maxDepth=max_depth, stepSize=learning_rate, seed=seed, **_TREE_SETTINGS)
-    return _fit(boosting, pool_rows(rows, pools_per_cell=1, max_share=1.0))
+    # Boosting runs a hundred short jobs over a few thousand pools, so each extra partition only costs time.
+    return _fit(boosting, pool_rows(rows, pools_per_cell=1, max_share=1.0).coalesce(2))
 
 
 def _fit(learner: Estimator, weighted: DataFrame) -> PipelineModel:

@@ -1,5 +1,8 @@
 """From stacked price rows to named, typed bars."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,19 +26,22 @@ def fill_unknown_names(rows: DataFrame) -> DataFrame:
 
 def all_present(*names: str) -> Column:
     """Whether none of the named numbers is null or NaN."""
-    first, *others = names
-    return is_present(F.col(first)) & all_present(*others) if others else is_present(F.col(first))
+    return reduce(and_, (is_present(F.col(name)) for name in names))
 
 
 def typed_bars(rows: DataFrame) -> DataFrame:
     """Turn ``trade_date`` into a date, null if invalid, and every NaN into null. No row is lost."""
-    numbers = {name: nan_to_null(F.col(name)) for name in NUMBERS}
-    return rows.withColumns({"trade_date": parse_date(F.col("trade_date")), **numbers})
+    return _with_types(rows, parse_date(F.col("trade_date")))
 
 
 def clean_bars(rows: DataFrame, required: tuple[str, ...] = ("open_price",)) -> DataFrame:
     """The typed rows that have a valid date and the ``required`` numbers. Repeats stay."""
-    return typed_bars(rows.where(all_present(*required))).where(F.col("trade_date").isNotNull())
+    text = F.col("trade_date")
+    return _with_types(rows.where(all_present(*required) & parse_date(text).isNotNull()), text.try_cast("date"))
+
+
+def _with_types(rows: DataFrame, trade_date: Column) -> DataFrame:
+    return rows.withColumns({"trade_date": trade_date} | {name: nan_to_null(F.col(name)) for name in NUMBERS})
 
 
 def rejection_reason() -> Column:

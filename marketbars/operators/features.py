@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketbars.functions.file_names import ticker_of
-from marketbars.operators.cleaning import all_present
+from marketbars.operators.cleaning import all_present, clean_bars, typed_bars
 from marketbars.operators.ranking import last_rows, top_rows
 from marketbars.operators.rolling import Rolling, add_rolling
 from marketbars.operators.series import Series
@@ -40,10 +40,14 @@ def training_rows(featured: DataFrame) -> DataFrame:
     return featured.where(all_present(*NUMBERS, *FEATURES))
 
 
-def training_series(bars: DataFrame) -> Series:
-    """``training_rows`` straight from cleaned bars. Numbers that are only tested skip the shuffle."""
-    tested = bars.withColumn("has_numbers", all_present(*NUMBERS))
-    return roll(symbol_series(tested)).where(F.col("has_numbers") & all_present(*FEATURES))
+def training_series(rows: DataFrame) -> Series:
+    """``training_rows`` straight from raw rows, which is cheaper than the separate steps.
+
+    The series are measured without cleaning them, and numbers that are only tested skip the shuffle.
+    """
+    bars = clean_bars(rows).withColumn("has_numbers", all_present(*NUMBERS))
+    series = Series.of(bars, ["symbol"], SERIES_ORDER, sized_like=typed_bars(rows))
+    return roll(series).where(F.col("has_numbers") & all_present(*FEATURES))
 
 
 def with_prior_day_features(bars: DataFrame) -> DataFrame:

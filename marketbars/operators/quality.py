@@ -8,6 +8,7 @@ from marketbars.operators.cleaning import all_present, clean_bars, rejected_rows
 from marketbars.operators.features import symbol_series
 from marketbars.operators.rolling import count_in_last
 from marketbars.schema import FEATURE_SOURCES, NUMBERS, PRICES, RAW_COLUMNS, WINDOW_BARS
+from marketbars.session import small_table
 from marketbars.storage import materialize
 
 FUNNEL_STAGES = ("no_open", "bad_date", "warm_up", "incomplete", "training_rows")
@@ -135,17 +136,11 @@ def market_day_gaps(bars: DataFrame) -> DataFrame:
     A market day is one on which any symbol has a bar. The calendar bounds their number, and so the
     size of the broadcast and of each symbol's window.
     """
-    by_date = Window.orderBy("trade_date")
-    market_days = (
-        bars.select("trade_date")
-        .distinct()
-        .withColumns(
-            {
-                "day_no": F.row_number().over(by_date).cast("bigint"),
-                "day_before": F.lag("trade_date").over(by_date),
-                "day_after": F.lead("trade_date").over(by_date),
-            }
-        )
+    days = sorted(day for (day,) in bars.select("trade_date").distinct().collect())
+    market_days = small_table(
+        bars.sparkSession,
+        zip(range(len(days)), [None, *days], days, [*days[1:], None], strict=False),
+        "day_no bigint, day_before date, trade_date date, day_after date",
     )
     traded = bars.select("symbol", "trade_date").distinct().join(F.broadcast(market_days), "trade_date")
     own_days = Window.partitionBy("symbol").orderBy("day_no")

@@ -27,7 +27,7 @@ def bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that have all six numbers and both features."""
-    return training_series(bars(spark, data_dir)).rows
+    return training_series(read_table(spark, data_dir, "daily_bars")).rows
 
 
 def examples(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:

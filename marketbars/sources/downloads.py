@@ -98,7 +98,7 @@ def _join_headers(text: DataFrame, as_lookup: Callable[[DataFrame], DataFrame])
         "file_path",
         "block_no",
         F.monotonically_increasing_id().alias("line_no"),
-        F.rtrim("value", F.lit("\r")).alias("line"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
     ).where(F.col("line") != "")
     first_line = F.min(F.struct("block_no", "line_no", "line"))
     headers = lines.groupBy("file_path").agg(first_line.alias("header"))

@@ -14,11 +14,14 @@ _DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
 def write_prediction_log(log: DataFrame, path: str) -> DataFrame:
     """Replace the CSV files at ``path`` with ``log`` and return a scan of them."""
     require_replaceable(log.sparkSession, path)
-    writer = log.withColumnsRenamed(_HEADERS).write.mode("overwrite").options(**_DIALECT)
+    headed = log.withColumnsRenamed(_HEADERS)
+    writer = headed.write.mode("overwrite").options(**_DIALECT)
     writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    return read_prediction_log(log.sparkSession, path, log.schema)
+    return read_prediction_log(log.sparkSession, path, headed.schema)
 
 
 def read_prediction_log(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a log whose columns stand in the order of ``schema``. An empty cell is null."""
-    return spark.read.schema(schema).options(**_DIALECT).csv(path, multiLine=True, mode="FAILFAST")
+    """Read a log whose header must be that of ``schema``. An empty cell is null."""
+    reader = spark.read.schema(schema).options(**_DIALECT)
+    log = reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return log.withColumnsRenamed({header: name for name, header in _HEADERS.items()})

@@ -1,14 +1,15 @@
 """The Parquet tables that other teams read. Every writer replaces what an earlier run wrote."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketbars.functions.values import matches
 from marketbars.schema import FEATURE_COLUMNS, PUBLISHED_HEADERS, RAW_COLUMNS, SERIES_ORDER
-from marketbars.session import default_settings, listing_settings, task_count
+from marketbars.session import default_settings, listing_settings, small_table, task_count
 from marketbars.storage import read_if_present, require_replaceable, write_table
 
 # Spark pads the numbers in file names to five digits; more files would not sort by name.
@@ -52,16 +53,13 @@ def write_sorted(bars: DataFrame, path: str, order: Sequence[str] = SERIES_ORDER
     """Write files that, in name order, hold the bars by symbol and ``order``; return them with ``row_no``.
 
     Ranges cover the whole sort key, so a hot symbol spreads over many files. A row's number is its
-    index in its file plus the rows of all earlier files, of which there is one count per file.
+    index in its file plus the rows of all earlier files, of which there are MAX_SORTED_FILES at most.
     """
     ranged = _in_ranges(bars, ["symbol", *order])
     stored = with_row_position(write_table(ranged, path))
-    earlier_files = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        stored.groupBy("file_name")
-        .count()
-        .select("file_name", F.zeroifnull(F.sum("count").over(earlier_files)).alias("rows_before"))
-    )
+    counts = dict(sorted(stored.groupBy("file_name").count().collect()))
+    rows_before = zip(counts, accumulate(counts.values(), initial=0), strict=False)
+    offsets = small_table(bars.sparkSession, rows_before, "file_name string, rows_before bigint")
     row_no = F.col("rows_before") + F.col("row_index") + 1
     return stored.join(F.broadcast(offsets), "file_name").select(row_no.alias("row_no"), *bars.columns)
 

@@ -62,5 +62,4 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def small_blocks(configure) -> None:
-    """Cuts series into blocks that are shorter than the feature window."""
-    configure(BLOCK_ROWS_SETTING, 23)
+    configure(BLOCK_ROWS_SETTING, made_up.SMALL_BLOCK_ROWS)

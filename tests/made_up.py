@@ -17,6 +17,9 @@ from marketbars.schema import NUMBERS, PRICES
 HEADER = "Date,Open,High,Low,Close,Adj Close,Volume"
 FIRST_DAY = date(2022, 11, 1)
 
+# Shorter than the feature window, so that a window spans several blocks.
+SMALL_BLOCK_ROWS = 23
+
 # Three quarters of an hour before the clocks go forward in the test session's time zone.
 FIRST_MOMENT = datetime(2024, 3, 10, 1, 15)
 
