@@ -4,7 +4,7 @@ MLlib revisits every row once per tree and level, and its equally filled bins lu
 together, which is where the error is. Both problems go away when the rows are *pooled* first: one
 aggregation puts them on a logarithmic grid of the two features, and MLlib fits the weighted pools.
 Squared error depends on a cell's rows only through their count and mean, so every row still counts
-in full, while the fit takes the same time for any number of rows.
+in full, while the fit takes about the same time for any number of rows.
 """
 
 import math
@@ -20,36 +20,47 @@ from pyspark.sql import functions as F
 from marketbars.schema import FEATURES, LABEL, SEED
 from marketbars.storage import cached
 
-GRID_STEPS = {"vol_moving_avg": 128, "adj_close_rolling_med": 32}
-
-# The bootstrap draws pools. To keep it close to drawing rows, a cell's rows are dealt into several
-# pools, and a pool that holds more than a small share of all rows is divided into equal parts.
-POOLS_PER_CELL = 8
-MAX_POOL_SHARE = 1 / 2048
-MAX_POOLS = math.prod(GRID_STEPS.values()) * POOLS_PER_CELL + math.ceil(1 / MAX_POOL_SHARE)
-
 # MLlib seeds its bootstrap per partition. A fixed layout gives the same model on any cluster.
 _POOL_PARTITIONS = 8
-_TREE_SETTINGS = {"labelCol": LABEL, "weightCol": "weight", "maxBins": max(GRID_STEPS.values())}
 
 
 class TrainingError(RuntimeError):
     """A model could not be fitted."""
 
 
+@dataclass(frozen=True)
+class Pooling:
+    """The grid points along each feature, and how a cell's rows form pools.
+
+    A forest's bootstrap draws pools. To keep that close to drawing rows, a cell's rows are dealt into
+    several pools, and a pool with more than ``max_share`` of all rows is divided into equal parts.
+    """
+
+    grid_points: tuple[int, int] = (128, 32)
+    pools_per_cell: int = 8
+    max_share: float = 1 / 2048
+
+    @property
+    def max_pools(self) -> int:
+        return math.prod(self.grid_points) * self.pools_per_cell + math.ceil(1 / self.max_share)
+
+
 @dataclass(frozen=True)
 class ForestSettings:
-    """``pooled=False`` hands MLlib the rows themselves, for a bootstrap of single rows at any size."""
+    """With ``pooling=None``, MLlib gets the rows themselves and bootstraps them one by one."""
 
     trees: int = 100
     max_depth: int = 6
     features_per_split: int = len(FEATURES)
+    max_bins: int = 128
     seed: int = SEED
-    pooled: bool = True
+    pooling: Pooling | None = Pooling()
 
 
 SERVED_FOREST = ForestSettings()
-LIGHT_FOREST = ForestSettings(max_depth=5, features_per_split=1)
+
+# MLlib's defaults. Half of these trees' splits are on price, so they need a fine grid for it too.
+LIGHT_FOREST = ForestSettings(max_depth=5, features_per_split=1, max_bins=32, pooling=Pooling((128, 128)))
 
 
 def feature_assembler() -> VectorAssembler:
@@ -60,41 +71,52 @@ def feature_assembler() -> VectorAssembler:
 def fit_forest(rows: DataFrame, settings: ForestSettings = SERVED_FOREST) -> PipelineModel:
     """Fit a bootstrapped random forest for volume. ``rows`` is scanned twice, so it should be stored."""
     forest = RandomForestRegressor(
+        labelCol=LABEL,
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
         featureSubsetStrategy=str(settings.features_per_split),
+        maxBins=settings.max_bins,
         seed=settings.seed,
-        **_TREE_SETTINGS,
     )
-    if not settings.pooled:
-        return _fit(forest, rows.select(*FEATURES, LABEL, F.lit(1).alias("weight")))
-    return _fit(forest, pool_rows(rows, seed=settings.seed))
+    if settings.pooling is None:
+        return _fit(forest, rows.select(*FEATURES, LABEL))
+    return _fit(forest.setWeightCol("weight"), pool_rows(rows, settings.pooling, settings.seed))
 
 
 def fit_boosted_trees(
     rows: DataFrame, trees: int = 20, max_depth: int = 5, learning_rate: float = 0.1, seed: int = SEED
 ) -> PipelineModel:
     """Boost regression trees on squared error. Nothing is resampled, so one pool per cell is enough."""
-    boosting = GBTRegressor(maxIter=trees, maxDepth=max_depth, stepSize=learning_rate, seed=seed, **_TREE_SETTINGS)
-    # Boosting runs a hundred short jobs over a few thousand pools, so each extra partition only costs time.
-    return _fit(boosting, pool_rows(rows, pools_per_cell=1, max_share=1.0).coalesce(2))
+    whole_cells = Pooling(pools_per_cell=1, max_share=1.0)
+    boosting = GBTRegressor(
+        labelCol=LABEL,
+        weightCol="weight",
+        maxIter=trees,
+        maxDepth=max_depth,
+        stepSize=learning_rate,
+        maxBins=max(whole_cells.grid_points),
+        seed=seed,
+    )
+    # Boosting runs a hundred short jobs over a few thousand pools, so more partitions only cost time.
+    return _fit(boosting, pool_rows(rows, whole_cells).coalesce(2))
 
 
-def _fit(learner: Estimator, weighted: DataFrame) -> PipelineModel:
-    with cached(weighted):
-        return Pipeline(stages=[feature_assembler(), learner]).fit(weighted)
+def _fit(learner: Estimator, rows: DataFrame) -> PipelineModel:
+    with cached(rows):
+        return Pipeline(stages=[feature_assembler(), learner]).fit(rows)
 
 
-def pool_rows(
-    rows: DataFrame, pools_per_cell: int = POOLS_PER_CELL, max_share: float = MAX_POOL_SHARE, seed: int = SEED
-) -> DataFrame:
-    """At most ``MAX_POOLS`` rows: a grid point, the ``weight`` of the rows near it and their mean volume."""
+def pool_rows(rows: DataFrame, pooling: Pooling, seed: int = SEED) -> DataFrame:
+    """At most ``pooling.max_pools`` rows: a grid point, the ``weight`` of rows near it and their mean volume."""
     row_count, *ranges = rows.agg(F.count("*"), *(F.struct(F.min(name), F.max(name)) for name in FEATURES)).first()
     if not row_count or not np.isfinite(ranges).all():
         raise TrainingError("training needs at least one row, and finite features in all rows")
-    grid_point = [_nearest_grid_point(name, *ends).alias(name) for name, ends in zip(FEATURES, ranges, strict=True)]
-    pool_no = F.pmod(F.xxhash64(F.lit(seed), *FEATURES, LABEL), F.lit(pools_per_cell)).alias("pool_no")
-    parts = F.ceil(F.col("rows") / max(row_count * max_share, 1))
+    grid_point = [
+        _nearest_grid_point(name, lowest, highest, points).alias(name)
+        for name, (lowest, highest), points in zip(FEATURES, ranges, pooling.grid_points, strict=True)
+    ]
+    pool_no = F.pmod(F.xxhash64(F.lit(seed), *FEATURES, LABEL), F.lit(pooling.pools_per_cell)).alias("pool_no")
+    parts = F.ceil(F.col("rows") / max(row_count * pooling.max_share, 1))
     layout = (*FEATURES, "pool_no", "part_no")
     return (
         rows.groupBy(*grid_point, pool_no)
@@ -105,13 +127,13 @@ def pool_rows(
     )
 
 
-def _nearest_grid_point(name: str, lowest: float, highest: float) -> Column:
+def _nearest_grid_point(name: str, lowest: float, highest: float, points: int) -> Column:
     """The points are evenly spaced in asinh, a logarithm that allows zero and below.
 
     MLlib splits half way between two points, so every row falls on the same side as its nearest one.
     """
     start = math.asinh(lowest)
-    step = (math.asinh(highest) - start) / (GRID_STEPS[name] - 1) or 1.0
+    step = (math.asinh(highest) - start) / (points - 1) or 1.0
     below = F.floor((F.asinh(name) - start) / step)
     lower, upper = (F.sinh(start + step * point_no) for point_no in (below, below + 1))
     return F.when(F.col(name) <= (lower + upper) / 2, lower).otherwise(upper)

@@ -13,7 +13,7 @@ from marketbars.models.baselines import fit_poisson
 from marketbars.models.exact_trees import grow_forest, grow_tree
 from marketbars.models.forest import Forest
 from marketbars.models.store import ModelRegistry, load_forest, load_model
-from marketbars.models.training import MAX_POOLS, ForestSettings, TrainingError, pool_rows
+from marketbars.models.training import LIGHT_FOREST, SERVED_FOREST, ForestSettings, Pooling, TrainingError, pool_rows
 from marketbars.operators.series import BLOCK_ROWS_SETTING
 from marketbars.operators.splits import is_test, split_exactly
 from marketbars.plans import experiments
@@ -37,11 +37,11 @@ def steps_to_learn(spark):
     return examples_frame(spark, [(n % 4, n // 4 % 2, 100 * (n % 4) + 10 * (n // 4 % 2)) for n in range(2000)])
 
 
-@pytest.mark.parametrize("pooled", [True, False])
-def test_a_forest_learns_steps_from_the_train_rows_alone(steps_to_learn, tmp_path, pooled):
+@pytest.mark.parametrize("pooling", [Pooling(), None], ids=["pooled", "row by row"])
+def test_a_forest_learns_steps_from_the_train_rows_alone(steps_to_learn, tmp_path, pooling):
     split = split_exactly(steps_to_learn, ["id"]).withColumn("true_volume", F.col("volume"))
     spoiled = split.withColumn("volume", F.when(is_test(), 1e9).otherwise(F.col("volume")))
-    predictions = train_forest(spoiled, str(tmp_path / "model"), ForestSettings(pooled=pooled)).predictions()
+    predictions = train_forest(spoiled, str(tmp_path / "model"), ForestSettings(pooling=pooling)).predictions()
     assert predictions.agg(F.max(F.abs(F.col("prediction") - F.col("true_volume")))).first()[0] < 1e-9
 
 
@@ -57,9 +57,9 @@ def test_pools_are_bounded_and_account_for_every_row(spark):
         F.sinh(F.randn(2) * 4).alias(FEATURES[1]),
         F.col("id").cast("double").alias("volume"),
     )
-    pools = pool_rows(rows)
+    pools = pool_rows(rows, Pooling())
     count, weight, total = pools.agg(F.count("*"), F.sum("weight"), F.sum(F.col("weight") * F.col("volume"))).first()
-    assert count <= MAX_POOLS
+    assert count <= Pooling().max_pools
     assert (weight, total) == (400_000, pytest.approx(sum(range(400_000))))
 
 
@@ -80,6 +80,17 @@ def test_forests_beat_the_mean_on_held_out_rows(spark, medium_dir, query):
     assert test.volume.rank().corr(test.prediction.rank()) > 0.5
 
 
+@pytest.mark.parametrize("settings", [SERVED_FOREST, LIGHT_FOREST], ids=["served", "light"])
+def test_a_few_enormous_volumes_do_not_stop_a_forest_from_ranking_the_rest(spark, tmp_path, settings):
+    draw = np.random.default_rng(4)
+    average = np.concatenate([draw.lognormal(11.5, 1.5, 20_000), 10 ** draw.uniform(7, 10, 40)])
+    price, noise = draw.lognormal(3, 1, len(average)), draw.lognormal(0, 0.4, len(average))
+    rows = np.column_stack([average, price, average * noise])
+    run = train_forest(split_exactly(examples_frame(spark, rows), ["id"]), str(tmp_path / "model"), settings)
+    test = run.predictions().where(is_test()).toArrow().to_pandas()
+    assert test.volume.rank().corr(test.prediction.rank()) > 0.5
+
+
 def test_a_reloaded_model_answers_like_the_fitted_one(spark, small_dir):
     answers = training.train_and_serve(spark, small_dir).toArrow().to_pandas()
     requests = run_sql(small_dir, steps_sql.PARSED_REQUESTS).to_pandas().drop_duplicates()
