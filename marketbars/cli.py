@@ -11,6 +11,7 @@ from marketbars.models.scoring import answer_requests
 from marketbars.models.store import ModelRegistry, load_forest
 from marketbars.plans.etl import load_and_train, load_download
 from marketbars.plans.flow import STAGES, Flow
+from marketbars.plans.maintenance import BarStore, FeatureStore
 from marketbars.plans.training import train_light_forest, train_on_feature_table
 from marketbars.queries import (
     evaluation,
@@ -28,7 +29,8 @@ from marketbars.schema import FEATURES
 from marketbars.session import build_session, small_table
 from marketbars.sources.downloads import Download
 from marketbars.sources.prediction_log import write_prediction_log
-from marketbars.sources.tables import read_feed
+from marketbars.sources.tables import SCHEMAS, read_feed
+from marketbars.streaming.bars import PriceFileLoader
 from marketbars.streaming.serving import ReloadingRequestService
 
 QUERY_MODULES = (ingestion, features, quality, updates, training, evaluation, serving, monitoring, streams, steps)
@@ -59,6 +61,23 @@ def flow(spark: SparkSession, args: argparse.Namespace) -> None:
     Flow(spark, args.source, args.output, args.run_id).run(args.stop_after).show()
 
 
+def watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the price files that land in a download's folders to the raw table."""
+    PriceFileLoader(spark, args.output, args.interval).start(args.source).awaitTermination()
+
+
+def merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a Parquet table of new and restated bars into the stored bars and their features."""
+    bars, featured = BarStore(spark, args.store), FeatureStore(spark, f"{args.store}/features")
+    if args.history:
+        history = spark.read.schema(SCHEMAS["daily_bars"]).parquet(args.history)
+        bars.load(history)
+        featured.load(history)
+    delivered = spark.read.schema(SCHEMAS["bar_updates"]).parquet(args.updates)
+    bars.merge(delivered)
+    featured.refresh(delivered)
+
+
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train, evaluate and save a forest from a feature table."""
     job = train_light_forest if args.light else train_on_feature_table
@@ -134,8 +153,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(predict, "model", *FEATURES)
     add(score, "model", "requests", "output")
     add(promote, "registry", "name").add_argument("--model", help="a saved model to register under the name")
-    serving_stream = add(serve, "registry", "inbox", "output")
-    serving_stream.add_argument("--interval", help='keep running and look for requests every, say, "10 seconds"')
+    add(merge, "store", "updates").add_argument("--history", help="first replace the store with these daily bars")
+    for stream in (add(watch, "source", "output"), add(serve, "registry", "inbox", "output")):
+        stream.add_argument("--interval", help='keep running and look for new files every, say, "10 seconds"')
 
     querying = add(query)
     querying.add_argument("name", choices=sorted(available_queries()), metavar="name")

@@ -1,5 +1,7 @@
 """Bars that change: choosing between a loaded bar and its restatements, and keeping their history."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -75,6 +77,13 @@ def revision_history(history: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def versions_as_of(revisions: DataFrame, moment: datetime) -> DataFrame:
+    """The bars as they stood at a UTC ``moment``, from which that time's training set can be rebuilt."""
+    then = F.lit(moment.isoformat()).cast("timestamp_ntz")
+    had_arrived = F.isnull("valid_from") | (F.col("valid_from") <= then)
+    return revisions.where(had_arrived & (F.isnull("valid_to") | (F.col("valid_to") > then)))
+
+
 def with_current_features(
     current: DataFrame, is_new: Column | None = None, sized_like: DataFrame | None = None
 ) -> DataFrame:

@@ -5,7 +5,6 @@ shared storage and seeks to its own members. One archive that holds most of the
 occupies the whole cluster, and a task's memory does not depend on the size of archive or member.
 """
 
-import codecs
 import io
 import lzma
 import struct
@@ -18,7 +17,6 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketbars.functions.csv_text import header_layout, split_lines
 from marketbars.functions.file_names import file_kind
@@ -26,35 +24,20 @@ from marketbars.schema import PRICE_HEADERS
 from marketbars.session import task_count
 from marketbars.sources.folders import TaskFolder, list_files
 from marketbars.sources.price_text import LINE_ORDER, parse_listings, parse_price_lines
+from marketbars.sources.text_blocks import BLOCK_BYTES, BLOCK_SCHEMA, map_files, read_blocks
 from marketbars.storage import Location, materialize
 
-BLOCK_BYTES = 4 << 20
 MIN_SHARE_BYTES = 256 << 10
 MAX_SHARE_BYTES = 128 << 20
 
 # What zipfile and its codecs raise for content that they cannot read.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, ValueError, RuntimeError, OSError)
 _REPORT_COLUMNS = ("archive", "member_path", "kind", "status", "size_bytes", "line_feeds")
-_MEMBERS = pa.schema(
-    {
-        "archive": pa.string(),
-        "member_no": pa.int64(),
-        "share_no": pa.int64(),
-        "member_path": pa.string(),
-        "status": pa.string(),
-        "size_bytes": pa.int64(),
-        "line_feeds": pa.int64(),
-    }
-)
-_BLOCKS = pa.schema(
-    {
-        "archive": pa.string(),
-        "file_path": pa.string(),
-        "block_no": pa.int64(),
-        "header": pa.string(),
-        "text": pa.string(),
-    }
+_MEMBERS = (
+    "archive string, member_no bigint, share_no bigint, member_path string, "
+    "status string, size_bytes bigint, line_feeds bigint"
 )
+_BLOCKS = f"archive string, {BLOCK_SCHEMA}"
 
 
 class Archives:
@@ -110,14 +93,13 @@ class Archives:
         return read(sound.where(~is_huge)).unionByName(spread)
 
     def _visit(
-        self, members: DataFrame, visit: Callable[[zipfile.ZipFile, dict], Iterable[dict]], schema: pa.Schema
+        self, members: DataFrame, visit: Callable[[zipfile.ZipFile, dict], Iterable[dict]], schema: str
     ) -> DataFrame:
         """Spread the shares over tasks and call ``visit`` for each member with its open archive."""
         uri = self._uri
 
-        def visited(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        def visited(rows: Iterator[dict]) -> Iterator[dict]:
             folder = TaskFolder(uri)
-            rows = (row for batch in batches for row in batch.to_pylist())
             for (archive, status), own_members in groupby(rows, itemgetter("archive", "status")):
                 if status == "unreadable":
                     yield from own_members
@@ -126,11 +108,8 @@ class Archives:
                     for member in own_members:
                         yield from visit(zipped, member)
 
-        return (
-            members.repartition(self._tasks, "archive", "share_no")
-            .sortWithinPartitions("archive", "member_no")
-            .mapInArrow(lambda batches: _in_batches(visited(batches), schema), from_arrow_schema(schema))
-        )
+        shares = members.repartition(self._tasks, "archive", "share_no").sortWithinPartitions("archive", "member_no")
+        return map_files(shares, visited, schema)
 
 
 class StorageError(Exception):
@@ -168,14 +147,13 @@ class _ArchiveBytes(io.RawIOBase):
 def _list_members(archives: DataFrame, uri: str, tasks: int) -> DataFrame:
     """Read each archive's directory, and nothing else, and deal its members into shares."""
 
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def listed(files: Iterator[dict]) -> Iterator[dict]:
         folder = TaskFolder(uri)
-        for archive in (path for batch in batches for path in batch["path"].to_pylist()):
+        for archive in map(itemgetter("path"), files):
             with folder.open(archive) as file:
                 yield from _members_of(archive, _ArchiveBytes(file), tasks)
 
-    spread = archives.repartition(tasks, "path")
-    return spread.mapInArrow(lambda batches: _in_batches(listed(batches), _MEMBERS), from_arrow_schema(_MEMBERS))
+    return map_files(archives.repartition(tasks, "path"), listed, _MEMBERS)
 
 
 def _members_of(archive: str, content: _ArchiveBytes, tasks: int) -> Iterator[dict]:
@@ -207,36 +185,6 @@ def _check_member(zipped: zipfile.ZipFile, member: dict) -> list[dict]:
 
 
 def _read_member(zipped: zipfile.ZipFile, member: dict, block_bytes: int) -> Iterator[dict]:
-    """A CSV member as blocks of whole records, each with a copy of the header."""
-    origin = {"archive": member["archive"], "file_path": member["member_path"]}
     with zipped.open(zipped.infolist()[member["member_no"]]) as stream:
-        header = _to_end_of_record(b"", stream).removeprefix(codecs.BOM_UTF8)
-        while header in (b"\n", b"\r\n"):
-            header = _to_end_of_record(b"", stream)
-        origin["header"] = header.decode(errors="replace")
-        blocks = iter(lambda: _to_end_of_record(stream.read(block_bytes), stream), b"")
-        for block_no, block in enumerate(blocks):
-            yield origin | {"block_no": block_no, "text": block.decode(errors="replace")}
-
-
-def _to_end_of_record(start: bytes, stream: io.BufferedIOBase) -> bytes:
-    """Extend ``start`` to the next line end that lies outside quotes."""
-    parts, quotes = [start], start.count(b'"')
-    while line := stream.readline():
-        parts.append(line)
-        quotes += line.count(b'"')
-        if quotes % 2 == 0:
-            break
-    return b"".join(parts)
-
-
-def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Gather rows into Arrow batches of about one block's size."""
-    batch, size = [], 0
-    for row in rows:
-        batch.append(row)
-        size += sum(len(value) for value in row.values() if isinstance(value, str))
-        if size >= BLOCK_BYTES:
-            yield pa.RecordBatch.from_pylist(batch, schema)
-            batch, size = [], 0
-    yield pa.RecordBatch.from_pylist(batch, schema)
+        for block in read_blocks(stream, member["member_path"], block_bytes):
+            yield block | {"archive": member["archive"]}

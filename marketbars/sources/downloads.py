@@ -1,17 +1,18 @@
 """An unpacked download: ``etfs/*.csv``, ``stocks/*.csv`` and top-level ``symbols*.csv``."""
 
-from collections.abc import Callable
+import io
+from collections.abc import Callable, Iterator
 from pathlib import PurePosixPath
 from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.functions.csv_text import header_layout
-from marketbars.functions.file_names import ASSET_CLASSES, is_price_file
+from marketbars.functions.file_names import ASSET_CLASSES, is_price_file, is_symbol_list
 from marketbars.functions.urls import decode_path
 from marketbars.schema import PRICE_HEADERS
-from marketbars.sources.folders import list_files, original_path
+from marketbars.sources.folders import TaskFolder, list_files, original_path
 from marketbars.sources.price_text import (
     LINE_ORDER,
     WHOLE_FILE_BYTES,
@@ -21,6 +22,7 @@ from marketbars.sources.price_text import (
     price_lines,
 )
 from marketbars.sources.tables import ANY_FILE_AGE
+from marketbars.sources.text_blocks import BLOCK_SCHEMA, map_files, read_blocks
 from marketbars.storage import Location, materialize, shared_folder
 
 FILES_PER_BATCH = 100_000
@@ -31,7 +33,8 @@ class Download:
     """Reads the price rows and the listings of a download folder.
 
     Files up to ``whole_file_bytes`` are read whole, so that each line meets its header without a
-    shuffle. Larger price files are split across tasks and joined with their headers.
+    shuffle. Larger price files are split across tasks and joined with their headers. Larger symbol
+    lists, whose cells may hold line breaks, are cut into blocks of records.
     """
 
     row_order = LINE_ORDER
@@ -40,12 +43,18 @@ class Download:
         self._spark = spark
         self._root = root
         self._whole_file_bytes = whole_file_bytes
-        texts = spark.read.options(**_CSV_FILES).text(root, wholetext=True)
-        self._files = texts.select(self._file_path(), "_metadata.file_size", F.col("value").alias("file_text"))
+        self._uri = Location(spark, root).uri()
+        contents = spark.read.format("binaryFile").options(**_CSV_FILES).load(root)
+        files = self._with_paths(contents).withColumn("file_text", F.col("content").cast("string"))
+        is_large = F.col("_metadata.file_size") > whole_file_bytes
+        self._whole_files = files.where(~is_large).select("file_path", "file_text")
+        self._large_files = files.where(is_large).select("file_path", "stored_path")
 
     def listings(self) -> DataFrame:
         """All symbol lists together. Only their own files are opened."""
-        return parse_listings(self._files)
+        large = self._large_files.where(is_symbol_list(F.col("file_path")))
+        texts = self._whole_files if large.isEmpty() else self._whole_files.union(self._as_smaller_files(large))
+        return parse_listings(texts)
 
     def price_rows(self) -> DataFrame:
         """The rows of both asset classes from one scan, each with its ``row_order`` columns."""
@@ -63,10 +72,22 @@ class Download:
         return self._price_file_text(reader.text(f"{self._root}/{folders}", lineSep="\n"))
 
     def _price_lines(self) -> DataFrame:
-        prices = self._files.where(is_price_file(F.col("file_path")))
-        is_large = F.col("file_size") > self._whole_file_bytes
-        lines = price_lines(prices.where(~is_large))
-        return lines if prices.where(is_large).isEmpty() else lines.unionByName(self._lines_of_large_files())
+        is_prices = is_price_file(F.col("file_path"))
+        lines = price_lines(self._whole_files.where(is_prices))
+        if self._large_files.where(is_prices).isEmpty():
+            return lines
+        return lines.unionByName(self._lines_of_large_files())
+
+    def _as_smaller_files(self, files: DataFrame) -> DataFrame:
+        uri, block_bytes = self._uri, self._whole_file_bytes
+
+        def cut(rows: Iterator[dict]) -> Iterator[dict]:
+            for row in rows:
+                with io.BufferedReader(TaskFolder(uri).open(row["stored_path"])) as stream:
+                    yield from read_blocks(stream, row["file_path"], block_bytes)
+
+        blocks = map_files(files, cut, BLOCK_SCHEMA).repartition("file_path", "block_no")
+        return blocks.select("file_path", F.concat("header", "text").alias("file_text"))
 
     def _lines_of_large_files(self) -> DataFrame:
         text = self._spark.read.options(**_CSV_FILES).text(self._root, lineSep="\n")
@@ -77,14 +98,14 @@ class Download:
 
     def _price_file_text(self, text: DataFrame) -> DataFrame:
         block_no = F.col("_metadata.file_block_start").alias("block_no")
-        return text.select(self._file_path(), block_no, "value").where(is_price_file(F.col("file_path")))
+        return self._with_paths(text).select("file_path", block_no, "value").where(is_price_file(F.col("file_path")))
 
-    def _file_path(self) -> Column:
-        """The scanned file's path relative to the root. Filters on it prune files before they are read."""
-        depth = len(PurePosixPath(urlsplit(Location(self._spark, self._root).uri()).path).parts) - 1
+    def _with_paths(self, scan: DataFrame) -> DataFrame:
+        """Add the file's path relative to the root. Filters on it prune files before they are read."""
+        depth = len(PurePosixPath(urlsplit(self._uri).path).parts) - 1
         root_uri = rf"\A[^:/]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/"
-        relative = F.regexp_replace("_metadata.file_path", root_uri, "")
-        return original_path(decode_path(relative)).alias("file_path")
+        stored = decode_path(F.regexp_replace("_metadata.file_path", root_uri, ""))
+        return scan.withColumns({"stored_path": stored, "file_path": original_path(stored)})
 
 
 def price_rows_of_batch(batch: DataFrame) -> DataFrame:

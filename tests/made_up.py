@@ -11,6 +11,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketbars.schema import NUMBERS, PRICES
 
@@ -62,7 +63,8 @@ def table(name: str, rows: Iterable[Mapping]) -> pa.Table:
 
 
 def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
-    return spark.createDataFrame(table(name, rows))
+    content = table(name, rows)
+    return spark.createDataFrame(content, from_arrow_schema(content.schema, prefer_timestamp_ntz=True))
 
 
 def bar(symbol: str = "AB", day: int = 0, **changes) -> dict:

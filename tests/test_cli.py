@@ -2,8 +2,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from marketbars.cli import available_queries, main
+from marketbars.plans.maintenance import FeatureStore
 from tests import made_up
-from tests.made_up import price_text, request, write_folder
+from tests.made_up import price_text, request, update, write_folder
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -31,6 +32,15 @@ def test_from_a_download_to_answered_requests(tmp_path, capsys):
     assert str(predicted) in next((tmp_path / "scored").glob("*.csv")).read_text()
 
 
+def test_updates_are_merged_into_a_store(spark, tmp_path):
+    history, updates, store = (str(tmp_path / name) for name in ("history", "updates", "store"))
+    pq.write_table(made_up.table("daily_bars", [{"bar_id": day} | made_up.bar(day=day) for day in range(29)]), history)
+    pq.write_table(made_up.table("bar_updates", [update(1, 0, day=29, volume=130.0)]), updates)
+    main(["merge", store, updates, "--history", history])
+    features = FeatureStore(spark, f"{store}/features").table.read()
+    assert [row.vol_moving_avg for row in features.where("refreshed").collect()] == [101.0]
+
+
 def test_a_query_is_run_by_name(small_dir, tmp_path):
     main(["query", "null_census", small_dir, "--output", str(tmp_path / "census")])
     assert pq.read_table(tmp_path / "census").num_rows == 9

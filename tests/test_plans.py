@@ -8,6 +8,7 @@ from marketbars.queries import features, inputs, serving
 from marketbars.session import small_table
 from marketbars.sources.downloads import Download
 from marketbars.sources.keyed_table import KeyedTable
+from tests.made_up import price_text, write_folder
 from tests.plans import count_operators, physical_plan
 
 
@@ -53,3 +54,9 @@ def test_reading_a_keyed_table_with_few_changes_shuffles_nothing(spark, tmp_path
     table.replace(spark.range(1000))
     table.upsert(small_table(spark, [(5,)], "id bigint"))
     assert count_operators(table.read(), "Exchange") == 0
+
+
+def test_reading_the_listings_opens_no_price_file(spark, tmp_path, configure):
+    root = write_folder(tmp_path, {"symbols.csv": "Symbol,Security Name\nA,B\n", "etfs/A.csv": price_text(range(9))})
+    configure("spark.sql.sources.binaryFile.maxLength", 30)
+    assert Download(spark, root).listings().collect() == [("A", "B")]

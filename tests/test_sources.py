@@ -49,11 +49,13 @@ def test_listings_keep_quotes_line_breaks_and_tickers_that_look_missing(spark, t
 
 def test_files_that_are_split_across_tasks_read_the_same(spark, awkward_dir, configure):
     folder = inputs.download_folder(spark, awkward_dir)
-    whole = in_file_order(Download(spark, folder))
+    whole, listings = in_file_order(Download(spark, folder)), Download(spark, folder).listings().toArrow()
     configure("spark.sql.files.maxPartitionBytes", 700)
-    split = Download(spark, folder, whole_file_bytes=50)
+    configure("spark.sql.sources.binaryFile.maxLength", 9)
+    split = Download(spark, folder, whole_file_bytes=9)
     assert split.price_rows().where(F.col("block_no") > 0).count() > 100
     assert in_file_order(split) == whole
+    assert_same_table(split.listings().toArrow(), listings)
 
 
 @pytest.mark.parametrize("whole_file_bytes", [50, 1 << 20])

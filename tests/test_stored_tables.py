@@ -3,14 +3,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from marketbars.operators.versions import BAR_KEY, merged_features
+from marketbars.operators.versions import BAR_KEY, merged_features, revision_history, versions_as_of
 from marketbars.plans.maintenance import BarStore, FeatureStore
 from marketbars.schema import FEATURES
 from marketbars.session import small_table
 from marketbars.sources.keyed_table import KeyedTable
 from marketbars.storage import Journal, Location, materialize, shared_folder, write_table
 from tests.comparison import assert_rows, assert_same_table
-from tests.made_up import bar, bars_frame, frame, update
+from tests.made_up import bar, bars_frame, frame, moment, update
 
 SCHEMA = "name string, version int"
 
@@ -94,3 +94,10 @@ def test_a_refresh_writes_only_the_affected_rows_and_equals_a_rebuild(spark, tmp
     assert [pq.read_table(folder).num_rows for folder in sorted(tmp_path.glob("data/*"))] == [600, 30 + 30 + 1, 30]
     rebuilt = merged_features(history, frame(spark, "bar_updates", first + second))
     assert_same_table(*(rows.select(*BAR_KEY, *FEATURES).toArrow() for rows in (store.table.read(), rebuilt)))
+
+
+def test_the_revision_history_gives_the_bars_of_any_moment(spark):
+    updates = [update(1, 10, volume=1.0), update(2, 10, volume=2.0), update(3, 60, day=1, volume=3.0)]
+    revisions = revision_history(bars_frame(spark, [bar()]), frame(spark, "bar_updates", updates))
+    for minute, volumes in {9: [100.0], 10: [2.0], 60: [2.0, 3.0]}.items():
+        assert_rows(versions_as_of(revisions, moment(minute)).select("volume"), zip(volumes))
