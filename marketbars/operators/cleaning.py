@@ -1,5 +1,6 @@
 """From stacked price rows to named, typed bars."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -7,16 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions.values import is_present, nan_to_null, parse_date
+from marketbars.operators.joins import lookup_join
 from marketbars.schema import NUMBERS, UNKNOWN_NAME
 
 
-def attach_names(rows: DataFrame, listings: DataFrame) -> DataFrame:
-    """Left-join ``security_name`` on the exact symbol. A symbol listed twice doubles its rows.
-
-    The list grows with the market, so no broadcast is forced: Spark broadcasts it while its files
-    are small, and beyond that shuffles and splits the partitions of hot symbols.
-    """
-    return rows.join(listings.select("symbol", "security_name"), "symbol", "left")
+def attach_names(rows: DataFrame, listings: DataFrame, row_id: Sequence[str] = ("bar_id",)) -> DataFrame:
+    """Left-join ``security_name`` on the exact symbol. A symbol listed twice doubles its rows."""
+    return lookup_join(rows, listings.select("symbol", "security_name"), ["symbol"], "left", row_id)
 
 
 def fill_unknown_names(rows: DataFrame) -> DataFrame:

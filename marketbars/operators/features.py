@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketbars.functions.file_names import ticker_of
 from marketbars.operators.cleaning import all_present, clean_bars, typed_bars
+from marketbars.operators.joins import lookup_join
 from marketbars.operators.ranking import last_rows, top_rows
 from marketbars.operators.rolling import Rolling, add_rolling
 from marketbars.operators.series import Series
@@ -65,22 +66,29 @@ def with_prior_day_features(bars: DataFrame) -> DataFrame:
     return filled.rows.select(*bars.columns, "known.*")
 
 
-def with_features_as_of(rows: DataFrame, bars: DataFrame, row_id: str) -> DataFrame:
+def with_features_as_of(rows: DataFrame, bars: DataFrame, row_id: Sequence[str]) -> DataFrame:
     """Give each row the features of its symbol's last bar dated strictly before its ``trade_date``.
 
-    Rows and bars are merged into one timeline per symbol, in which a row precedes the bars of its
-    own day, and features are carried forward. No row is ever paired with more than one bar.
+    The days that the rows ask about and the bars that close a day form one timeline per symbol, which
+    the calendar bounds. Features are carried forward along it, so no row meets more than one bar.
     """
-    order = ("trade_date", "is_bar", *SERIES_ORDER[1:])
-    lookups = rows.withColumns({"is_bar": F.lit(False), "bar_id": F.col(row_id)})
 
-    def timeline(history: DataFrame, *carried: Column) -> DataFrame:
-        marked = history.withColumn("is_bar", F.lit(True)).select("symbol", *order, *carried)
-        return marked.unionByName(lookups, allowMissingColumns=True)
-
-    featured = timeline(with_features(bars), _dated_features().alias("known"))
-    filled = Series.of(featured, ["symbol"], order, sized_like=timeline(bars)).fill_forward("known")
-    return filled.rows.where(~F.col("is_bar")).select(*rows.columns, "known.*")
+    def at_close_of_day(block: DataFrame, window: WindowSpec) -> DataFrame:
+        closes_day = ~F.lead("trade_date").over(window).eqNullSafe(F.col("trade_date"))
+        return add_rolling(block.withColumn("closes_day", closes_day), window, MODEL_FEATURES)
+
+    day = ["symbol", "trade_date"]
+    closing = symbol_series(bars).with_window(at_close_of_day, preceding=WINDOW_BARS - 1).rows.where("closes_day")
+    asked_first = Window.partitionBy("symbol").orderBy("trade_date", F.isnotnull("known"), *SERIES_ORDER[1:])
+    answers = (
+        closing.select("symbol", *SERIES_ORDER, _dated_features().alias("known"))
+        .unionByName(rows.select(*day).distinct(), allowMissingColumns=True)
+        .withColumn("earlier", F.last("known", ignorenulls=True).over(asked_first))
+        .where(F.isnull("known"))
+        .select(*day, "earlier.*")
+    )
+    matched = lookup_join(rows, materialize(answers, "day-features"), day, "left", row_id)
+    return matched.select(*rows.columns, "feature_date", *FEATURES)
 
 
 def _dated_features() -> Column:
@@ -103,7 +111,7 @@ def with_calendar_features(bars: DataFrame, days: int = 30) -> DataFrame:
     day_means = _calendar_means(day_totals, F.col("bars"), days).drop("bars", *FEATURE_SOURCES.values())
     short_bars = bars.where(~series.is_long.eqNullSafe(True))
     return _calendar_means(short_bars, F.lit(1), days).unionByName(
-        long_bars.join(materialize(day_means, "day-means"), ["symbol", "trade_date"])
+        lookup_join(long_bars, materialize(day_means, "day-means"), ["symbol", "trade_date"], "inner", ["bar_id"])
     )
 
 

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from marketbars.functions.values import is_present, nan_to_null, parse_date
 from marketbars.operators.cleaning import all_present, clean_bars, rejected_rows
 from marketbars.operators.features import symbol_series
+from marketbars.operators.joins import lookup_join
 from marketbars.operators.rolling import count_in_last
-from marketbars.schema import FEATURE_SOURCES, NUMBERS, PRICES, RAW_COLUMNS, WINDOW_BARS
+from marketbars.operators.series import Series
+from marketbars.schema import FEATURE_SOURCES, NUMBERS, PRICES, RAW_COLUMNS, SERIES_ORDER, WINDOW_BARS
 from marketbars.session import small_table
 from marketbars.storage import materialize
 
@@ -79,9 +81,10 @@ def with_broken_rules(rows: DataFrame) -> DataFrame:
     all but the last are a ``repeated_day``.
     """
     has_valid_date = parse_date(F.col("trade_date")).isNotNull()
+    file_day = ("source_file", "trade_date")
     repeated_days = (
         rows.where(has_valid_date)
-        .groupBy("source_file", "trade_date")
+        .groupBy(*file_day)
         .agg(F.max("bar_id").alias("last_bar_id"), F.count("*").alias("bars"))
         .where(F.col("bars") > 1)
         .drop("bars")
@@ -98,7 +101,7 @@ def with_broken_rules(rows: DataFrame) -> DataFrame:
         "repeated_day": F.col("bar_id") < F.col("last_bar_id"),
     }
     reasons = F.concat_ws(",", *(F.when(test, rule) for rule, test in is_broken.items()))
-    marked = rows.join(materialize(repeated_days, "repeated-days"), ["source_file", "trade_date"], "left")
+    marked = lookup_join(rows, materialize(repeated_days, "repeated-days"), file_day, "left", ["bar_id"])
     return marked.select(*rows.columns, reasons.alias("reasons"))
 
 
@@ -109,14 +112,15 @@ def merged_series(bars: DataFrame) -> DataFrame:
         .agg(F.count_distinct("source_file").alias("file_count"))
         .where(F.col("file_count") > 1)
     )
-    merged_bars = bars.join(materialize(merged_symbols, "merged-symbols"), "symbol")
+    merged_bars = lookup_join(bars, materialize(merged_symbols, "merged-symbols"), ["symbol"], "inner", ["bar_id"])
 
     def mixes_files(rows: DataFrame, window: WindowSpec) -> DataFrame:
         switch = F.when(F.col("source_file") != F.lag("source_file").over(window), True)
         is_mixed = count_in_last(WINDOW_BARS - 1, "switch", window) > 0
         return rows.withColumn("switch", switch).withColumn("is_mixed", is_mixed)
 
-    marked = symbol_series(merged_bars).with_window(mixes_files, preceding=WINDOW_BARS - 1).rows
+    series = Series.of(merged_bars, ["symbol"], SERIES_ORDER, sized_like=bars)
+    marked = series.with_window(mixes_files, preceding=WINDOW_BARS - 1).rows
     days = marked.groupBy("symbol", "file_count", "trade_date").agg(
         F.count("*").alias("bars"),
         F.count_if("is_mixed").alias("mixed"),

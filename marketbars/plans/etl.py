@@ -56,7 +56,7 @@ def open_archives(spark: SparkSession, folder: str, outputs: Outputs) -> Archive
 
 def named_price_rows(source: Download | Archives) -> DataFrame:
     """The uncleaned price rows with their security names and their place in the source."""
-    return attach_names(source.price_rows(), materialize(source.listings(), "listings"))
+    return attach_names(source.price_rows(), materialize(source.listings(), "listings"), source.row_order)
 
 
 def clean_named_rows(named: DataFrame, outputs: Outputs, stop_on_invalid_dates: bool = False) -> DataFrame:

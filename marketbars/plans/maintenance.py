@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketbars.operators.cleaning import clean_bars, rejected_rows
+from marketbars.operators.joins import lookup_join
 from marketbars.operators.versions import (
     BAR_KEY,
     VERSION_SCHEMA,
@@ -88,4 +89,4 @@ def _bars_near(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
     needed = months.withColumn("needed", within_reach(F.asc("month")) | within_reach(F.desc("month")))
     needed = materialize(needed.where("needed").select("symbol", "month"), "changed-months")
-    return stored.withColumn("month", month).join(needed, ["symbol", "month"], "left_semi").drop("month")
+    return lookup_join(stored.withColumn("month", month), needed, needed.columns, "left_semi", BAR_KEY).drop("month")

@@ -69,5 +69,5 @@ def score_new_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered bar's volume next to the prediction from the history before its date."""
     delivered = typed_bars(read_table(spark, data_dir, "bar_updates")).where(F.col("trade_date").isNotNull())
     updates = delivered.select("update_id", "symbol", "trade_date", "volume").distinct()
-    featured = with_features_as_of(updates, inputs.bars(spark, data_dir), row_id="update_id")
+    featured = with_features_as_of(updates, inputs.bars(spark, data_dir), ["update_id"])
     return with_prediction(featured.drop("trade_date"), inputs.forest(spark, data_dir))

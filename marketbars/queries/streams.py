@@ -7,6 +7,7 @@ from marketbars.operators.requests import is_accepted
 from marketbars.operators.versions import BAR_KEY
 from marketbars.queries import inputs
 from marketbars.schema import NUMBERS
+from marketbars.session import default_settings, listing_settings
 from marketbars.sources.tables import read_feed, read_table, stream_table
 from marketbars.storage import scratch_folder
 from marketbars.streaming.bars import CurrentBars, LatestFeatures, PriceFileLoader
@@ -48,7 +49,8 @@ def stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the price files into the raw table as they land."""
     loader = PriceFileLoader(spark, scratch_folder(spark, "loader"))
-    loader.start(inputs.download_folder(spark, data_dir)).awaitTermination()
+    with default_settings(spark, listing_settings(spark)):
+        loader.start(inputs.download_folder(spark, data_dir)).awaitTermination()
     return loader.raw_rows()
 
 

@@ -19,7 +19,6 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 # Recording the Python call site of every column makes plans several times slower to build, and one
@@ -35,7 +34,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. What the cluster or ``settings`` specify wins over ``SQL_DEFAULTS``."""
     builder = SparkSession.builder.appName("marketbars").config(map=STARTUP_SETTINGS | dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in SQL_DEFAULTS.items():
+    for name, value in (SQL_DEFAULTS | listing_settings(spark)).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

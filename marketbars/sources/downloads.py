@@ -1,7 +1,7 @@
 """An unpacked download: ``etfs/*.csv``, ``stocks/*.csv`` and top-level ``symbols*.csv``."""
 
 import io
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from pathlib import PurePosixPath
 from urllib.parse import urlsplit
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marketbars.functions.csv_text import header_layout
 from marketbars.functions.file_names import ASSET_CLASSES, is_price_file, is_symbol_list
 from marketbars.functions.urls import decode_path
+from marketbars.operators.joins import lookup_join
 from marketbars.schema import PRICE_HEADERS
 from marketbars.sources.folders import TaskFolder, list_files, original_path
 from marketbars.sources.price_text import (
@@ -94,7 +95,9 @@ class Download:
         text = self._price_file_text(text.where(F.col("_metadata.file_size") > self._whole_file_bytes))
         # Line numbers depend on how files are split, so both passes over the lines must share one split.
         shared_folder(self._spark)
-        return _join_headers(text.checkpoint(eager=False), lambda headers: materialize(headers, "headers"))
+        lines = _numbered_lines(text.checkpoint(eager=False))
+        headers = materialize(_headers_of(lines), "headers")
+        return _mark_rows(lookup_join(lines, headers, ["file_path"], "inner", ["line_no"]))
 
     def _price_file_text(self, text: DataFrame) -> DataFrame:
         block_no = F.col("_metadata.file_block_start").alias("block_no")
@@ -110,22 +113,22 @@ class Download:
 
 def price_rows_of_batch(batch: DataFrame) -> DataFrame:
     """The price rows of one batch of ``arriving_lines``, whose file limit bounds the broadcast headers."""
-    return parse_price_lines(_join_headers(batch, F.broadcast))
-
-
-def _join_headers(text: DataFrame, as_lookup: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Price lines from files that were read line by line, possibly by many tasks each."""
-    lines = text.select(
-        "file_path",
-        "block_no",
-        F.monotonically_increasing_id().alias("line_no"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-    ).where(F.col("line") != "")
-    first_line = F.min(F.struct("block_no", "line_no", "line"))
-    headers = lines.groupBy("file_path").agg(first_line.alias("header"))
-    headers = headers.withColumn("layout", header_layout(F.col("header.line"), PRICE_HEADERS))
-    return (
-        lines.join(as_lookup(headers), "file_path")
-        .withColumn("is_row", F.col("line_no") != F.col("header.line_no"))
-        .drop("header")
-    )
+    lines = _numbered_lines(batch)
+    return parse_price_lines(_mark_rows(lines.join(F.broadcast(_headers_of(lines)), "file_path")))
+
+
+def _numbered_lines(text: DataFrame) -> DataFrame:
+    """The non-empty lines of files that were read line by line, possibly by many tasks each."""
+    line_no = F.monotonically_increasing_id().alias("line_no")
+    line = F.regexp_replace("value", r"\r\z", "").alias("line")
+    return text.select("file_path", "block_no", line_no, line).where(F.col("line") != "")
+
+
+def _headers_of(lines: DataFrame) -> DataFrame:
+    first_lines = lines.groupBy("file_path").agg(F.min(F.struct("block_no", "line_no", "line")).alias("first"))
+    layout = header_layout(F.col("first.line"), PRICE_HEADERS).alias("layout")
+    return first_lines.select("file_path", F.col("first.line_no").alias("header_line_no"), layout)
+
+
+def _mark_rows(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("is_row", F.col("line_no") != F.col("header_line_no")).drop("header_line_no")

@@ -57,11 +57,7 @@ def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, which outlives any executor.
-
-    This is also how the lookup side of a join gets a known size: Spark broadcasts a table whose
-    files are under its threshold, and otherwise shuffles and splits the partitions of hot keys.
-    """
+    """Compute ``rows`` once into a scratch table, which outlives any executor."""
     return write_table(rows, scratch_folder(rows.sparkSession, purpose))
 
 

@@ -41,7 +41,7 @@ class PriceFileLoader(StreamJob):
         listings = materialize(download.listings(), "listings")
 
         def load(lines: DataFrame, batch_no: int) -> None:
-            named = attach_names(price_rows_of_batch(lines), listings)
+            named = attach_names(price_rows_of_batch(lines), listings, download.row_order)
             write_raw_table(named, batch_folder(f"{self.output}/raw", batch_no), lineage=["file_path"])
 
         return self.start_writer(download.arriving_lines(files_per_batch).writeStream.foreachBatch(load))

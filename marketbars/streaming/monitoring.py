@@ -15,11 +15,12 @@ from marketbars.models.forest import Forest
 from marketbars.models.scoring import with_prediction
 from marketbars.operators.cleaning import clean_bars, typed_bars
 from marketbars.operators.features import latest_windows
+from marketbars.operators.joins import lookup_join
 from marketbars.operators.probes import parse_log
 from marketbars.operators.requests import is_accepted, validate_requests
 from marketbars.schema import FEATURES, LABEL
 from marketbars.sources.keyed_table import KeyedTable
-from marketbars.streaming.hot_keys import busiest_values, once_each, salted_join
+from marketbars.streaming.repeats import once_each
 from marketbars.streaming.runner import StreamJob
 
 SESSION_GAP = timedelta(minutes=30)
@@ -136,7 +137,7 @@ class ModelErrors(StreamJob):
             .select("update_id", "symbol", "trade_date", LABEL)
             .dropna()
             .transform(once_each, "update_id")
-            .transform(salted_join, forecasts.read(), "symbol", busiest_values(history, "symbol"), "update_id")
+            .transform(lookup_join, forecasts.read(), ["symbol"], "inner", ["update_id"], sized_like=history)
             .where(F.col("trade_date") > F.col("last_date"))
             .groupBy("trade_date")
             .agg(F.count("*").alias("scored"), *error_metrics(F.col("vol_prediction")))

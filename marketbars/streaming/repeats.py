@@ -1,0 +1,22 @@
+"""Repeated deliveries in a stream."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def once_each(rows: DataFrame, row_id: str) -> DataFrame:
+    """Keep the first delivery of each row, however late the others come.
+
+    A streaming ``dropDuplicates`` sends every copy of a row to one task, so copies that arrive
+    together are thinned out before that shuffle.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_places = np.unique(batch[row_id].to_numpy(), return_index=True)
+            yield batch.take(first_places)
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates([row_id])

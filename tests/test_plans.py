@@ -2,7 +2,10 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from marketbars.operators.features import with_features
+from marketbars.operators.joins import BROADCAST_BYTES_SETTING, lookup_join
 from marketbars.operators.series import BLOCK_ROWS_SETTING
 from marketbars.queries import features, inputs, serving
 from marketbars.session import small_table
@@ -39,10 +42,22 @@ def test_top_rows_are_chosen_before_the_shuffle(spark, small_dir):
 
 def test_names_are_broadcast_only_while_the_list_is_small(spark, small_dir, configure):
     assert count_operators(inputs.named_rows(spark, small_dir), "BroadcastExchange") == 1
-    configure("spark.sql.autoBroadcastJoinThreshold", 100)
+    configure(BROADCAST_BYTES_SETTING, 100)
     assert count_operators(inputs.named_rows(spark, small_dir), "BroadcastExchange") == 0
 
 
+def test_a_hot_key_is_spread_when_the_lookup_is_too_large_to_broadcast(spark, configure):
+    configure(BROADCAST_BYTES_SETTING, 100)
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.shuffle.partitions", 20)
+    rows = spark.range(90_000).withColumn("key", F.when(F.col("id") < 30_000, 0).otherwise(F.col("id")))
+    lookup = spark.range(0, 90_000, 2).select(F.col("id").alias("key"), F.lit("found").alias("name"))
+    joined = lookup_join(rows, lookup, ["key"], "left", ["id"])
+    tasks = joined.select(F.spark_partition_id().alias("task"), "name").toArrow().to_pandas()
+    assert (len(tasks), tasks["name"].count()) == (90_000, 60_000)
+    assert tasks["task"].value_counts().max() < 12_000
+
+
 def test_parsing_and_serving_need_no_shuffle(spark, small_dir):
     price_rows = Download(spark, inputs.download_folder(spark, small_dir)).price_rows()
     for result in (price_rows, serving.serve_requests(spark, small_dir), serving.replay_access_log(spark, small_dir)):
