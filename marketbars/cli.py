@@ -57,8 +57,8 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def flow(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run or continue the tracked flow from an unpacked download to a saved model."""
-    Flow(spark, args.source, args.output, args.run_id).run(args.stop_after).show()
+    """Run or continue the tracked flow from a download to a saved model."""
+    Flow(spark, args.source, args.output, args.run_id, zipped=args.zipped).run(args.stop_after).show()
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -142,12 +142,13 @@ def build_parser() -> argparse.ArgumentParser:
     add(audit, "source").add_argument("--output", help=to_parquet)
 
     loading = add(load, "source", "output")
-    loading.add_argument("--zipped", action="store_true", help="the source is a folder of zip files")
     loading.add_argument("--train", action="store_true", help="also train and save the served forest")
     loading.add_argument("--stop-on-invalid-dates", action="store_true", help="fail instead of setting them aside")
 
     flowing = add(flow, "source", "output", "run_id")
     flowing.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
+    for job in (loading, flowing):
+        job.add_argument("--zipped", action="store_true", help="the source is a folder of zip files")
 
     add(train, "features", "model").add_argument("--light", action="store_true", help="depth 5, one feature per split")
     add(predict, "model", *FEATURES)

@@ -54,6 +54,10 @@ def open_archives(spark: SparkSession, folder: str, outputs: Outputs) -> Archive
     return archives
 
 
+def open_source(spark: SparkSession, folder: str, outputs: Outputs, zipped: bool) -> Download | Archives:
+    return open_archives(spark, folder, outputs) if zipped else Download(spark, folder)
+
+
 def named_price_rows(source: Download | Archives) -> DataFrame:
     """The uncleaned price rows with their security names and their place in the source."""
     return attach_names(source.price_rows(), materialize(source.listings(), "listings"), source.row_order)
@@ -95,8 +99,7 @@ def load_download(
 ) -> Tables:
     """Turn an unpacked download, or a folder of ``zipped`` ones, into the two published tables."""
     outputs = Outputs(output)
-    reader = open_archives(spark, source, outputs) if zipped else Download(spark, source)
-    return publish_tables(reader, outputs, stop_on_invalid_dates)
+    return publish_tables(open_source(spark, source, outputs, zipped), outputs, stop_on_invalid_dates)
 
 
 def load_and_train(

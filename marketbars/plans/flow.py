@@ -10,11 +10,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.operators.cleaning import all_present
-from marketbars.plans.etl import Outputs, clean_named_rows, named_price_rows, publish_features
+from marketbars.plans.etl import Outputs, clean_named_rows, named_price_rows, open_source, publish_features
 from marketbars.plans.stages import stage, with_retries
 from marketbars.plans.training import train_on_feature_table
 from marketbars.schema import FEATURES
 from marketbars.session import small_table
+from marketbars.sources.archives import Archives
 from marketbars.sources.downloads import Download
 from marketbars.sources.folders import copy_folder
 from marketbars.sources.published import write_raw_table
@@ -27,10 +28,20 @@ FETCH_RETRIES = 3
 class Flow:
     """One run. The same ``run_id`` continues it; a new one starts over and replaces the outputs."""
 
-    def __init__(self, spark: SparkSession, source: str, output: str, run_id: str, retry_delay_s: float = 10.0):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        output: str,
+        run_id: str,
+        *,
+        zipped: bool = False,
+        retry_delay_s: float = 10.0,
+    ):
         self.outputs = Outputs(output)
         self._spark = spark
         self._source = source
+        self._zipped = zipped
         self._work = f"{output}/runs/{run_id}"
         self._ledger = Journal(spark, f"{self._work}/ledger")
         self._retry_delay_s = retry_delay_s
@@ -62,7 +73,8 @@ class Flow:
         return with_retries(attempt, FETCH_RETRIES, self._retry_delay_s)
 
     def _combine(self) -> dict:
-        download = Download(self._spark, f"{self._work}/{self._outcomes()['fetch']['folder']}")
+        fetched = f"{self._work}/{self._outcomes()['fetch']['folder']}"
+        download = open_source(self._spark, fetched, self.outputs, self._zipped)
         named = write_table(named_price_rows(download), f"{self._work}/named")
         return {"row_count": write_raw_table(named, self.outputs.raw).count()}
 
@@ -76,7 +88,8 @@ class Flow:
         return {"row_count": write_table(series, f"{self._work}/series").count()}
 
     def _roll(self) -> dict:
-        features = publish_features(self._stored("cleaned"), self.outputs, Download.row_order)
+        row_order = (Archives if self._zipped else Download).row_order
+        features = publish_features(self._stored("cleaned"), self.outputs, row_order)
         return {"row_count": features.where(all_present(*FEATURES)).count()}
 
     def _train(self) -> dict:

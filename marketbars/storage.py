@@ -13,6 +13,9 @@ from marketbars.session import small_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Markers and work folders that Spark leaves beside its output. Checksum files add a leading dot.
+_SIDE_FILES = ("_", "spark-staging-")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -38,7 +41,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def require_replaceable(spark: SparkSession, path: str, own_prefixes: tuple[str, ...] = ("part-",)) -> None:
     """Refuse a path that holds anything but an earlier output of the same kind, as a mistyped one would."""
-    if foreign := [name for name in Location(spark, path).names() if not name.startswith(own_prefixes)]:
+    names = Location(spark, path).names(hidden=True)
+    if foreign := [name for name in names if not name.removeprefix(".").startswith((*own_prefixes, *_SIDE_FILES))]:
         raise FileExistsError(f"{path} holds {foreign[0]!r}, which is no earlier output; not replacing it")
 
 
@@ -93,11 +97,11 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def names(self) -> list[str]:
-        """The visible entries of this folder in name order; none if the folder is absent."""
+    def names(self, hidden: bool = False) -> list[str]:
+        """The entries of this folder in name order; none if the folder is absent."""
         entries = self._files.listStatus(self._path) if self.exists() else []
         names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -106,7 +110,7 @@ class Location:
         finally:
             stream.close()
 
-    def create(self, text: str = "") -> None:
+    def create(self, text: str) -> None:
         """Make a new small file. Readers see either all of it or no file at all."""
         if self.exists():
             raise FileExistsError(self.path)

@@ -1,7 +1,7 @@
 """Streams that watch the service and its model.
 
-Late rows count however late they are, so there are no watermarks. Every aggregate is combined before
-its shuffle, and a batch writes only the groups that it changed.
+Late rows count however late they are, unless a job is given a ``max_delay`` (see ``once_each``). Every
+aggregate is combined before its shuffle, and a batch writes only the groups that it changed.
 """
 
 from datetime import timedelta
@@ -34,11 +34,11 @@ class RequestCounts(StreamJob):
         schema = "hour_start timestamp_ntz, status string, requests bigint"
         return KeyedTable(self.spark, f"{self.output}/counts", schema, ["hour_start", "status"])
 
-    def start(self, requests: DataFrame) -> StreamingQuery:
+    def start(self, requests: DataFrame, max_delay: str | None = None) -> StreamingQuery:
         counts = (
             validate_requests(requests)
             .select("request_id", "received_at", "status")
-            .transform(once_each, "request_id")
+            .transform(once_each, "request_id", max_delay)
             .groupBy(F.window("received_at", "1 hour"), "status")
             .agg(F.count("*").alias("requests"))
         )
@@ -83,11 +83,11 @@ class CallerSessions(StreamJob):
         )
         return KeyedTable(self.spark, f"{self.output}/slots", schema, ["caller", "slot"])
 
-    def start(self, requests: DataFrame) -> StreamingQuery:
+    def start(self, requests: DataFrame, max_delay: str | None = None) -> StreamingQuery:
         slots = (
             validate_requests(requests.where(F.col("caller").isNotNull()))
             .select("request_id", "received_at", "caller", "status")
-            .transform(once_each, "request_id")
+            .transform(once_each, "request_id", max_delay)
             .groupBy("caller", F.window("received_at", f"{SESSION_GAP.seconds} seconds"))
             .agg(
                 F.min("received_at").alias("first_at"),
@@ -125,7 +125,9 @@ class ModelErrors(StreamJob):
         schema = "trade_date date, scored bigint, mae double, mse double"
         return KeyedTable(self.spark, f"{self.output}/errors", schema, ["trade_date"])
 
-    def start(self, history: DataFrame, updates: DataFrame, forest: Forest) -> StreamingQuery:
+    def start(
+        self, history: DataFrame, updates: DataFrame, forest: Forest, max_delay: str | None = None
+    ) -> StreamingQuery:
         """The forecasts are made from ``history`` on the first start and stay fixed after that."""
         schema = "symbol string, last_date date, vol_prediction double"
         forecasts = KeyedTable(self.spark, f"{self.output}/forecasts", schema, ["symbol"])
@@ -134,9 +136,9 @@ class ModelErrors(StreamJob):
             forecasts.replace(with_prediction(featured, forest))
         errors = (
             typed_bars(updates)
-            .select("update_id", "symbol", "trade_date", LABEL)
+            .select("update_id", "received_at", "symbol", "trade_date", LABEL)
             .dropna()
-            .transform(once_each, "update_id")
+            .transform(once_each, "update_id", max_delay)
             .transform(lookup_join, forecasts.read(), ["symbol"], "inner", ["update_id"], sized_like=history)
             .where(F.col("trade_date") > F.col("last_date"))
             .groupBy("trade_date")

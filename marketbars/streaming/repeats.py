@@ -5,10 +5,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def once_each(rows: DataFrame, row_id: str) -> DataFrame:
-    """Keep the first delivery of each row, however late the others come.
+def once_each(rows: DataFrame, row_id: str, max_delay: str | None = None) -> DataFrame:
+    """Keep the first delivery of each row.
+
+    By default every id is remembered, so rows count however late they are. A ``max_delay`` such as
+    ``"30 days"`` bounds that state, at the price of dropping rows whose ``received_at`` is older.
 
     A streaming ``dropDuplicates`` sends every copy of a row to one task, so copies that arrive
     together are thinned out before that shuffle.
@@ -19,4 +23,8 @@ def once_each(rows: DataFrame, row_id: str) -> DataFrame:
             _, first_places = np.unique(batch[row_id].to_numpy(), return_index=True)
             yield batch.take(first_places)
 
-    return rows.mapInArrow(thin, rows.schema).dropDuplicates([row_id])
+    thinned = rows.mapInArrow(thin, rows.schema)
+    if max_delay is None:
+        return thinned.dropDuplicates([row_id])
+    timed = thinned.withColumn("event_time", F.col("received_at").cast("timestamp"))
+    return timed.withWatermark("event_time", max_delay).dropDuplicates([row_id, "event_time"]).drop("event_time")

@@ -8,8 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from marketbars.session import default_settings, task_count
 from marketbars.sources.keyed_table import KeyedTable
 
-# No row is dropped for being late, so state is never evicted. RocksDB keeps it off the heap and
-# checkpoints only its changes.
+# Counting late rows takes a large state. RocksDB keeps it off the heap and checkpoints only its changes.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -20,6 +21,19 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(root in file for file in materialize(spark.range(3), "numbers").inputFiles())
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    session = Mock(conf={}, sparkContext=Mock(master=master, getCheckpointDir=lambda: None))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(session)
+
+
+def test_a_single_machine_gets_a_shared_folder_of_its_own():
+    session = Mock(conf={}, sparkContext=Mock(master="local[2]", getCheckpointDir=lambda: None))
+    folder = shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+
+
 def test_a_marker_file_is_never_overwritten(spark, tmp_path):
     marker = Location(spark, str(tmp_path)) / "ledger" / "0"
     marker.create("first")
@@ -37,12 +51,13 @@ def test_a_journal_finds_its_entries_at_every_length(spark, tmp_path):
     assert [entry["number"] for entry in journal] == list(range(10))
 
 
-def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep me")
-    for path in (tmp_path, tmp_path / "notes.txt"):
-        with pytest.raises(FileExistsError, match="notes.txt"):
+@pytest.mark.parametrize("name", ["notes.txt", ".profile"])
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path, name):
+    (tmp_path / name).write_text("keep me")
+    for path in (tmp_path, tmp_path / name):
+        with pytest.raises(FileExistsError, match=name):
             write_table(spark.range(1), str(path))
-    assert (tmp_path / "notes.txt").read_text() == "keep me"
+    assert (tmp_path / name).read_text() == "keep me"
 
 
 @pytest.mark.parametrize(("newest_by", "version_of_a"), [((), 1), (["version"], 9)])
