@@ -13,6 +13,7 @@ from marketbars.functions.file_names import ASSET_CLASSES, is_price_file, is_sym
 from marketbars.functions.urls import decode_path
 from marketbars.operators.joins import lookup_join
 from marketbars.schema import PRICE_HEADERS
+from marketbars.session import task_count
 from marketbars.sources.folders import TaskFolder, list_files, original_path
 from marketbars.sources.price_text import (
     LINE_ORDER,
@@ -74,7 +75,8 @@ class Download:
 
     def _price_lines(self) -> DataFrame:
         is_prices = is_price_file(F.col("file_path"))
-        lines = price_lines(self._whole_files.where(is_prices))
+        # Spark packs only 32 small files into a task, and each task would write a tiny Parquet file.
+        lines = price_lines(self._whole_files.where(is_prices).coalesce(task_count(self._spark)))
         if self._large_files.where(is_prices).isEmpty():
             return lines
         return lines.unionByName(self._lines_of_large_files())
