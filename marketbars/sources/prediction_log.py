@@ -7,8 +7,9 @@ from marketbars.storage import require_replaceable
 
 _HEADERS = {"duration_s": "duration (in seconds)"}
 
-# Standard CSV: quotes are doubled. A fixed line end keeps the line breaks inside cells as they are.
-_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
+# Standard CSV: quotes are doubled and no other character is special. A fixed line end keeps the line
+# breaks inside cells as they are.
+_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 
 
 def write_prediction_log(log: DataFrame, path: str) -> DataFrame:

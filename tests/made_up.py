@@ -55,6 +55,7 @@ ARGUMENTS = [
 RESPONSES = [
     *["1200.5\n", "-0.0\n", "0\n", " 7e2 ", "nan\n", "inf", None, "", " ", "\n", "\r", "#1", '"', '""', "\\"],
     '<p class="x">a\\"b,\r\nc\rd\n</p> ',
+    '\x00"\x00',
 ]
 
 
