@@ -23,6 +23,9 @@ from marketbars.storage import cached
 # MLlib seeds its bootstrap per partition. A fixed layout gives the same model on any cluster.
 _POOL_PARTITIONS = 8
 
+# With fewer pools, a tree may draw none of them, and would then predict zero.
+_MIN_POOLS = 32
+
 
 class TrainingError(RuntimeError):
     """A model could not be fitted."""
@@ -42,7 +45,7 @@ class Pooling:
 
     @property
     def max_pools(self) -> int:
-        return math.prod(self.grid_points) * self.pools_per_cell + math.ceil(1 / self.max_share)
+        return math.prod(self.grid_points) * self.pools_per_cell + max(math.ceil(1 / self.max_share), _MIN_POOLS)
 
 
 @dataclass(frozen=True)
@@ -116,7 +119,8 @@ def pool_rows(rows: DataFrame, pooling: Pooling, seed: int = SEED) -> DataFrame:
         for name, (lowest, highest), points in zip(FEATURES, ranges, pooling.grid_points, strict=True)
     ]
     pool_no = F.pmod(F.xxhash64(F.lit(seed), *FEATURES, LABEL), F.lit(pooling.pools_per_cell)).alias("pool_no")
-    parts = F.ceil(F.col("rows") / max(row_count * pooling.max_share, 1))
+    rows_per_part = min(max(row_count * pooling.max_share, 1), row_count / _MIN_POOLS)
+    parts = F.ceil(F.col("rows") / rows_per_part)
     layout = (*FEATURES, "pool_no", "part_no")
     return (
         rows.groupBy(*grid_point, pool_no)

@@ -26,6 +26,9 @@ from marketbars.storage import Location
 _ESCAPE_MARK = "%%"
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._ #+=$^-]*(?<!_)")
 
+# Starts the name of a file that is still being written, or whose task was lost.
+_DRAFT = ".draft-"
+
 
 def stored_path(path: str) -> str:
     """The relative path under which a file is written. It never leads outside its folder."""
@@ -46,8 +49,9 @@ class TaskFolder:
         self._files, self._root = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
     def entries(self, subfolder: str, recursive: bool) -> pa.RecordBatch:
+        """The relative ``path`` of each entry, and its ``bytes`` unless it is a folder."""
         selector = fs.FileSelector(posixpath.join(self._root, subfolder), recursive=recursive)
-        found = self._files.get_file_info(selector)
+        found = [entry for entry in self._files.get_file_info(selector) if not entry.base_name.startswith(_DRAFT)]
         paths = [posixpath.relpath(entry.path, self._root) for entry in found]
         sizes = [entry.size if entry.is_file else None for entry in found]
         return pa.record_batch({"path": pa.array(paths, pa.string()), "bytes": pa.array(sizes, pa.int64())})
@@ -59,7 +63,7 @@ class TaskFolder:
     def create(self, path: str) -> Iterator[pa.NativeFile]:
         """Write a file that appears only when complete, so that a rerun of the task does no harm."""
         target = posixpath.join(self._root, stored_path(path))
-        draft = posixpath.join(posixpath.dirname(target), f".draft-{uuid.uuid4().hex}")
+        draft = posixpath.join(posixpath.dirname(target), f"{_DRAFT}{uuid.uuid4().hex}")
         self._files.create_dir(posixpath.dirname(target))
         with self._files.open_output_stream(draft, compression=None) as stream:
             yield stream

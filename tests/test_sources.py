@@ -1,8 +1,5 @@
 import csv
-import io
 import math
-import zipfile
-import zlib
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,20 +8,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketbars.operators.cleaning import clean_bars
-from marketbars.queries import ingestion, inputs, steps, steps_sql
+from marketbars.queries import ingestion, inputs, steps
 from marketbars.schema import NUMBERS
 from marketbars.session import small_table
 from marketbars.sources import archives
 from marketbars.sources.archives import Archives
 from marketbars.sources.downloads import Download
-from marketbars.sources.folders import list_files, original_path, stored_path
+from marketbars.sources.folders import TaskFolder, list_files, original_path, stored_path
 from marketbars.sources.prediction_log import write_prediction_log
 from marketbars.sources.price_text import audit_files
 from marketbars.sources.published import read_symbol_dataset, write_sorted, write_symbol_datasets
 from marketbars.sources.tables import read_table
 from tests import made_up
-from tests.comparison import as_tuples, assert_rows, assert_same_table, run_sql
+from tests.comparison import assert_rows, assert_same_table
 from tests.made_up import bar, bars_frame, price_text, write_folder, zipped
+from tests.unzipping import read_unzipped, unzip_all
 
 PRICE_ROW = ("file_path", "symbol", "trade_date", *NUMBERS)
 
@@ -72,20 +70,16 @@ def test_any_path_is_stored_inside_its_folder_and_recovered(spark, awkward_dir):
     assert stored_path("stocks/A B+.csv") == "stocks/A B+.csv"
 
 
-def unzip_all(data_dir: str) -> list[tuple[int, str | None, bytes | None]]:
-    """Every member, without content if it is damaged. An unreadable archive has not even a path."""
-    members = []
-    for row in pq.read_table(f"{data_dir}/price_archives.parquet").to_pylist():
-        if not zipfile.is_zipfile(io.BytesIO(row["zip_bytes"])):
-            members.append((row["archive_id"], None, None))
-            continue
-        archive = zipfile.ZipFile(io.BytesIO(row["zip_bytes"]))
-        for path in (name for name in archive.namelist() if not name.endswith("/")):
-            try:
-                members.append((row["archive_id"], path, archive.read(path)))
-            except (zipfile.BadZipFile, zlib.error):
-                members.append((row["archive_id"], path, None))
-    return members
+def test_a_lost_task_leaves_no_partial_file_and_can_be_rerun(spark, tmp_path):
+    folder = TaskFolder(tmp_path.as_uri())
+    with pytest.raises(SystemExit), folder.create("etfs/A.csv") as stream:
+        stream.write(b"half")
+        raise SystemExit
+    assert_rows(list_files(spark, str(tmp_path)), [])
+    for _ in range(2):
+        with folder.create("etfs/A.csv") as stream:
+            stream.write(b"whole")
+    assert_rows(list_files(spark, str(tmp_path)), [("etfs/A.csv", 5)])
 
 
 @pytest.mark.parametrize("data", ["medium_dir", "awkward_dir"])
@@ -102,14 +96,7 @@ def test_archives_give_what_unzipping_and_reading_them_gives(spark, request, tmp
         ],
     )
 
-    prices, names = [], {}
-    for own_id in {archive_id for archive_id, _, _ in members}:
-        sound = [(path, text) for archive_id, path, text in members if archive_id == own_id and text]
-        files = [{"file_path": path, "file_text": text} for path, text in sound]
-        pq.write_table(made_up.table("price_files", files), tmp_path / "price_files.parquet")
-        prices += [(own_id, *row) for row in as_tuples(run_sql(str(tmp_path), steps_sql.PRICE_ROWS))]
-        for symbol, name in as_tuples(run_sql(str(tmp_path), steps_sql.LISTINGS)):
-            names.setdefault(symbol, []).append(name)
+    prices, names = read_unzipped(data_dir, tmp_path)
     assert_rows(steps.scan_zip_archives(spark, data_dir), prices)
     assert_rows(
         ingestion.archives_to_raw_table(spark, data_dir),

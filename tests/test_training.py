@@ -18,7 +18,7 @@ from marketbars.operators.series import BLOCK_ROWS_SETTING
 from marketbars.operators.splits import is_test, split_exactly
 from marketbars.plans import experiments
 from marketbars.plans.training import train_forest
-from marketbars.queries import features_sql, steps_sql, training
+from marketbars.queries import features_sql, steps_sql, training, updates_sql
 from marketbars.schema import FEATURES
 from marketbars.session import small_table
 from tests.comparison import assert_same_table, run_sql
@@ -91,9 +91,11 @@ def test_a_few_enormous_volumes_do_not_stop_a_forest_from_ranking_the_rest(spark
     assert test.volume.rank().corr(test.prediction.rank()) > 0.5
 
 
-def test_a_reloaded_model_answers_like_the_fitted_one(spark, small_dir):
-    answers = training.train_and_serve(spark, small_dir).toArrow().to_pandas()
-    requests = run_sql(small_dir, steps_sql.PARSED_REQUESTS).to_pandas().drop_duplicates()
+@pytest.mark.parametrize("data", ["small_dir", "awkward_dir"])
+def test_a_reloaded_model_answers_like_the_fitted_one(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    answers = training.train_and_serve(spark, data_dir).toArrow().to_pandas()
+    requests = run_sql(data_dir, steps_sql.PARSED_REQUESTS).to_pandas().drop_duplicates()
     both = answers.merge(requests, on="request_id", how="outer", validate="one_to_one")
     assert (both.accepted == (both.status == "ok")).all()
     assert (both.loaded_prediction.notna() == both.accepted).all()
@@ -195,6 +197,22 @@ def test_experiments_on_sample_data_beat_their_baselines(spark, small_dir, query
     assert reports and all(report[error] < report.baseline_mae for report in reports)
 
 
+def test_retraining_tests_on_the_last_ten_days_of_the_updated_bars(spark, awkward_dir):
+    bars, features = (run_sql(awkward_dir, sql) for sql in (updates_sql.MERGED_BARS, updates_sql.MERGED_FEATURES))
+    days = bars.to_pandas().merge(features.to_pandas()).dropna().trade_date
+    test_rows = days.isin(sorted(set(days))[-10:]).sum()
+    (result,) = training.retrain_and_promote(spark, awkward_dir).collect()
+    assert (result.train_rows, result.test_rows) == (len(days) - test_rows, test_rows)
+    assert result.promoted and result.new_mae < result.served_mae
+
+
+@pytest.mark.parametrize("size", [2, 5])
+def test_a_forest_on_a_handful_of_rows_stays_within_their_volumes(spark, tmp_path, size):
+    split = split_exactly(examples_frame(spark, [(n, n, 1000 + n) for n in range(size)]), ["id"])
+    predictions = train_forest(split, str(tmp_path / "model")).predictions().collect()
+    assert all(1000 <= row.prediction < 1000 + size for row in predictions)
+
+
 def test_tied_splits_prefer_the_volume_feature_and_the_lower_threshold(spark):
     tree = grow_tree(examples_frame(spark, [(1, 1, 0), (2, 2, 10), (3, 3, 0)]), ["id"], max_depth=1)
     assert (tree[1].feature, tree[1].threshold, tree[2].weight, tree[3].mean) == (0, 1.5, 1, 5.0)
