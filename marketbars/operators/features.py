@@ -74,8 +74,7 @@ def with_features_as_of(rows: DataFrame, bars: DataFrame, row_id: Sequence[str])
     """
 
     def at_close_of_day(block: DataFrame, window: WindowSpec) -> DataFrame:
-        closes_day = ~F.lead("trade_date").over(window).eqNullSafe(F.col("trade_date"))
-        return add_rolling(block.withColumn("closes_day", closes_day), window, MODEL_FEATURES)
+        return add_rolling(_mark_close_of_day(block, window), window, MODEL_FEATURES)
 
     day = ["symbol", "trade_date"]
     closing = symbol_series(bars).with_window(at_close_of_day, preceding=WINDOW_BARS - 1).rows.where("closes_day")
@@ -91,6 +90,10 @@ def with_features_as_of(rows: DataFrame, bars: DataFrame, row_id: Sequence[str])
     return matched.select(*rows.columns, "feature_date", *FEATURES)
 
 
+def _mark_close_of_day(bars: DataFrame, window: WindowSpec) -> DataFrame:
+    return bars.withColumn("closes_day", ~F.lead("trade_date").over(window).eqNullSafe(F.col("trade_date")))
+
+
 def _dated_features() -> Column:
     return F.struct(F.col("trade_date").alias("feature_date"), *FEATURES)
 
@@ -132,22 +135,15 @@ def _calendar_means(totals: DataFrame, bar_count: Column, days: int) -> DataFram
 def ticker_features(bars: DataFrame, listings: DataFrame) -> DataFrame:
     """Features per full ticker, from the last bar of each day, with one name per ticker.
 
-    Share classes stay apart and listings never multiply rows. With one bar per day, the calendar
-    bounds every series.
+    Share classes stay apart, and listings never multiply rows.
     """
-    daily = bars.groupBy(ticker_of(F.col("source_file")).alias("ticker"), "trade_date").agg(
-        F.max("bar_id").alias("bar_id"),
-        *(F.max_by(source, "bar_id").alias(source) for source in FEATURE_SOURCES.values()),
-    )
-    names = listings.groupBy(F.col("symbol").alias("ticker")).agg(
-        F.min("security_name").alias("security_name")
-    )
-    return roll(Series.uncut(daily, ["ticker"], ["trade_date"])).rows.join(names, "ticker", "left")
+    series = Series.of(bars.withColumn("ticker", ticker_of(F.col("source_file"))), ["ticker"], ["trade_date", "bar_id"])
+    daily = series.with_window(_mark_close_of_day, following=1).where(F.col("closes_day"))
+    names = listings.groupBy(F.col("symbol").alias("ticker")).agg(F.min("security_name").alias("security_name"))
+    return roll(daily).rows.join(names, "ticker", "left")
 
 
-def latest_windows(
-    bars: DataFrame, order: Sequence[str] = SERIES_ORDER, keep: Sequence[str] = ()
-) -> DataFrame:
+def latest_windows(bars: DataFrame, order: Sequence[str] = SERIES_ORDER, keep: Sequence[str] = ()) -> DataFrame:
     """One row per symbol: its ``last_date``, its current features and the ``window`` behind them.
 
     ``window`` lists the last 30 bars, oldest first, with their ``order`` and ``keep`` columns.
@@ -173,7 +169,5 @@ def top_volume_spikes(featured: DataFrame, per_day: int = 10) -> DataFrame:
 
     Ratios are compared at six decimals, so that floating-point noise never decides a place.
     """
-    rated = featured.where(F.col("vol_moving_avg") > 0).withColumn(
-        "ratio", F.col("volume") / F.col("vol_moving_avg")
-    )
+    rated = featured.where(F.col("vol_moving_avg") > 0).withColumn("ratio", F.col("volume") / F.col("vol_moving_avg"))
     return top_rows(rated, ["trade_date"], [F.round("ratio", 6).desc(), F.asc("bar_id")], per_day)

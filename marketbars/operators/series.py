@@ -71,7 +71,7 @@ class Series:
 
     @classmethod
     def uncut(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "Series":
-        """For series that are known to be short, such as those with at most one row per day."""
+        """For series that are known to be short."""
         return cls(rows, (*key,), (*order,))
 
     @property

@@ -2,14 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketbars.operators.cleaning import clean_bars
 from marketbars.operators.features import MODEL_FEATURES
 from marketbars.operators.ranking import last_rows
 from marketbars.operators.rolling import add_rolling, count_in_last
-from marketbars.operators.series import Series
+from marketbars.operators.series import MAX_BLOCK_ROWS, Series
 from marketbars.schema import NUMBERS, NUMBERS_DDL, WINDOW_BARS
 
 BAR_KEY = ("symbol", "source_file", "trade_date")
@@ -25,12 +25,16 @@ VERSION_SCHEMA = (
 CURRENT_ORDER = ("trade_date", "source_file")
 
 
+def read_versions(history: DataFrame) -> DataFrame:
+    """Every usable row of the loaded history, repeated days included."""
+    never_received = F.lit(None).cast("timestamp_ntz").alias("received_at")
+    return clean_bars(history).select(*BAR_KEY, never_received, F.col("bar_id").alias("version_id"), *NUMBERS)
+
+
 def loaded_versions(history: DataFrame) -> DataFrame:
     """One version per usable bar of the loaded history: the one that was read last."""
-    last_read = [F.max_by(name, "bar_id").alias(name) for name in NUMBERS]
-    never_received = F.lit(None).cast("timestamp_ntz").alias("received_at")
-    bars = clean_bars(history).groupBy(*BAR_KEY)
-    return bars.agg(never_received, F.max("bar_id").alias("version_id"), *last_read)
+    last_read = [F.max_by(name, "version_id").alias(name) for name in (*VERSION_ORDER, *NUMBERS)]
+    return read_versions(history).groupBy(*BAR_KEY).agg(*last_read)
 
 
 def delivered_versions(updates: DataFrame) -> DataFrame:
@@ -43,6 +47,16 @@ def current_versions(versions: DataFrame) -> DataFrame:
     return last_rows(versions, BAR_KEY, VERSION_ORDER)
 
 
+def recent_versions(versions: DataFrame, count: int = WINDOW_BARS) -> DataFrame:
+    """Drop, before any shuffle, most versions that cannot be among their symbol's last ``count`` bars.
+
+    Bars are ranked within ranges of ids, so that countless versions of one bar never fill a single task.
+    """
+    id_range = F.floor(F.col("version_id") / MAX_BLOCK_ROWS)
+    newest_first = Window.partitionBy("symbol", id_range).orderBy(*map(F.desc, CURRENT_ORDER))
+    return versions.withColumn("age", F.dense_rank().over(newest_first)).where(F.col("age") <= count).drop("age")
+
+
 def superseding_versions(stored: DataFrame, updates: DataFrame, inherit: tuple[str, ...] = ()) -> DataFrame:
     """The newest update of each bar, where it is newer than the ``stored`` version or there is none.
 
@@ -61,11 +75,16 @@ def superseding_versions(stored: DataFrame, updates: DataFrame, inherit: tuple[s
 
 def revision_history(history: DataFrame, updates: DataFrame) -> DataFrame:
     """Every version of every bar, with its ``version_no`` and the time span in which it was current."""
-    deliveries = delivered_versions(updates)
-    versions = loaded_versions(history).unionByName(deliveries.distinct())
+
+    def with_successor(versions: DataFrame, window: WindowSpec) -> DataFrame:
+        valid_to, next_id = (F.lead(name).over(window) for name in VERSION_ORDER)
+        return versions.withColumns({"valid_to": valid_to, "was_read_again": valid_to.isNull() & next_id.isNotNull()})
+
+    loaded, deliveries = read_versions(history), delivered_versions(updates)
     return (
-        Series.of(versions, BAR_KEY, VERSION_ORDER, sized_like=deliveries)
-        .with_window(lambda rows, window: rows.withColumn("valid_to", F.lead("received_at").over(window)), following=1)
+        Series.of(loaded.union(deliveries.distinct()), BAR_KEY, VERSION_ORDER, sized_like=loaded.union(deliveries))
+        .with_window(with_successor, following=1)
+        .where(~F.col("was_read_again"))
         .with_running_sum("version_no", F.lit(1))
         .rows.select(
             *BAR_KEY,
@@ -99,6 +118,5 @@ def with_current_features(
 
 def merged_features(history: DataFrame, updates: DataFrame) -> DataFrame:
     """The current version of every bar with its features, built from scratch."""
-    loaded = clean_bars(history).select(*BAR_KEY, F.col("bar_id").alias("version_id"), *NUMBERS)
-    versions = loaded.unionByName(delivered_versions(updates), allowMissingColumns=True)
+    versions = read_versions(history).union(delivered_versions(updates))
     return with_current_features(current_versions(versions), sized_like=versions).drop("refreshed")

@@ -15,7 +15,8 @@ from marketbars.operators.versions import (
     VERSION_SCHEMA,
     current_versions,
     delivered_versions,
-    loaded_versions,
+    read_versions,
+    recent_versions,
 )
 from marketbars.schema import NUMBERS_DDL
 from marketbars.sources.downloads import FILES_PER_BATCH, Download, price_rows_of_batch
@@ -93,5 +94,5 @@ class LatestFeatures(StreamJob):
             table.upsert(latest_rows(current_versions(known.unionByName(delivered.select(*known.columns)))))
 
         if not table.exists():
-            table.replace(latest_rows(loaded_versions(history)))
+            table.replace(latest_rows(current_versions(recent_versions(read_versions(history)))))
         return self.start_writer(updates.writeStream.foreachBatch(advance))
