@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -40,14 +41,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_count(spark: SparkSession) -> int:
-    """Partitions for a step that adaptive execution cannot size, such as one that opens files by name."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+    """Partitions for a step that adaptive execution cannot size, such as one that opens files by name.
+
+    Unless the session sets its shuffle partitions, that is one per core. A cluster may not have its
+    executors yet, so it gets at least Spark's default.
+    """
+    if configured := spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None):
+        return int(configured)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_machine(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING)))
 
 
 def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """List many paths with one task per core. By default Spark starts one per path."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    """List many paths with a limited number of tasks. By default Spark starts one per path."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))}
 
 
 @contextmanager

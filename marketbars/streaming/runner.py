@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from marketbars.session import default_settings, task_count
+from marketbars.session import SHUFFLE_PARTITIONS_SETTING, default_settings, task_count
 from marketbars.sources.keyed_table import KeyedTable
 
 # Counting late rows takes a large state. RocksDB keeps it off the heap and checkpoints only its changes.
@@ -30,7 +30,7 @@ class StreamJob:
 
     def start_writer(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        partitions = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
+        partitions = {SHUFFLE_PARTITIONS_SETTING: str(task_count(self.spark))}
         with default_settings(self.spark, STATE_SETTINGS | partitions):
             return writer.option("checkpointLocation", f"{self.output}/checkpoint").trigger(**trigger).start()
 

@@ -4,7 +4,14 @@ from unittest.mock import Mock
 import pyarrow.parquet as pq
 import pytest
 
-from marketbars.operators.versions import BAR_KEY, merged_features, revision_history, versions_as_of
+from marketbars.operators.versions import (
+    BAR_KEY,
+    merged_features,
+    read_versions,
+    recent_versions,
+    revision_history,
+    versions_as_of,
+)
 from marketbars.plans.maintenance import BarStore, FeatureStore
 from marketbars.schema import FEATURES
 from marketbars.session import small_table
@@ -116,3 +123,10 @@ def test_the_revision_history_gives_the_bars_of_any_moment(spark):
     revisions = revision_history(bars_frame(spark, [bar()]), frame(spark, "bar_updates", updates))
     for minute, volumes in {9: [100.0], 10: [2.0], 60: [2.0, 3.0]}.items():
         assert_rows(versions_as_of(revisions, moment(minute)).select("volume"), zip(volumes))
+
+
+def test_trimming_to_recent_bars_keeps_every_version_of_the_last_ones(spark):
+    days_by_id = {0: 0, 1: 1, 2: 2, 3: 3, 4: 3, 5: 3, 10**9: 2, 10**9 + 1: 0}
+    history = bars_frame(spark, [bar(day=day, bar_id=bar_id) for bar_id, day in days_by_id.items()])
+    kept = recent_versions(read_versions(history), count=2).select("version_id")
+    assert_rows(kept, zip([2, 3, 4, 5, 10**9, 10**9 + 1]))
