@@ -9,7 +9,7 @@ from marketbars.operators.cleaning import clean_bars
 from marketbars.operators.features import MODEL_FEATURES
 from marketbars.operators.ranking import last_rows
 from marketbars.operators.rolling import add_rolling, count_in_last
-from marketbars.operators.series import MAX_BLOCK_ROWS, Series
+from marketbars.operators.series import MIN_BLOCK_ROWS, Series
 from marketbars.schema import NUMBERS, NUMBERS_DDL, WINDOW_BARS
 
 BAR_KEY = ("symbol", "source_file", "trade_date")
@@ -52,7 +52,7 @@ def recent_versions(versions: DataFrame, count: int = WINDOW_BARS) -> DataFrame:
 
     Bars are ranked within ranges of ids, so that countless versions of one bar never fill a single task.
     """
-    id_range = F.floor(F.col("version_id") / MAX_BLOCK_ROWS)
+    id_range = F.floor(F.col("version_id") / MIN_BLOCK_ROWS)
     newest_first = Window.partitionBy("symbol", id_range).orderBy(*map(F.desc, CURRENT_ORDER))
     return versions.withColumn("age", F.dense_rank().over(newest_first)).where(F.col("age") <= count).drop("age")
 
