@@ -1,11 +1,13 @@
 """Joining many rows to a lookup table that may or may not be small."""
 
+import itertools
 import math
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from marketbars.schema import SEED
 from marketbars.session import task_count
@@ -14,28 +16,46 @@ BROADCAST_BYTES_SETTING = "spark.marketbars.join.broadcastBytes"
 BROADCAST_BYTES = 64 << 20
 
 _BYTES_PER_FIELD = 24
+_BYTES_PER_NUMBER = 8
 _SAMPLE_RATE = 0.02
 
+JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
+
 
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     key: Sequence[str],
-    how: Literal["inner", "left", "left_semi"],
+    how: JoinKind,
     row_id: Sequence[str],
     sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """An equi-join in which no task gets all the rows of a hot key.
 
     The lookup is measured first, so it should be a stored table. If it is small, it is broadcast.
-    Otherwise the rows of each hot key are dealt by their ``row_id`` to as many tasks as they fill,
-    and each of those gets a copy of the key's lookup rows. Adaptive execution would split them only
-    in some plans, and never in a stateful stream.
+    Otherwise this is a ``salted_join``.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(key), how)
+    return salted_join(rows, lookup, key, how, row_id, sized_like)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    how: JoinKind,
+    row_id: Sequence[str],
+    sized_like: DataFrame | None = None,
+) -> DataFrame:
+    """A shuffled equi-join that divides hot keys.
+
+    The rows of each hot key are dealt by their ``row_id`` to as many tasks as they fill, and each of
+    those gets a copy of the key's lookup rows. Adaptive execution would split them only in some
+    plans, and never in a stateful stream.
 
     Hot keys are sought in ``sized_like`` if it is given, as it must be for a stream.
     """
-    if _fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(key), how)
     shuffled_lookup = lookup.hint("merge")
     hot_keys = _parts_of_hot_keys(rows if sized_like is None else sized_like, key)
     if not hot_keys:
@@ -43,18 +63,39 @@ def lookup_join(
     key_hash = F.xxhash64(*key)
     parts_by_hash = F.map_from_arrays(F.lit(list(hot_keys)).cast("array<bigint>"), F.lit(list(hot_keys.values())))
     parts = F.when(key_hash.isin(list(hot_keys)), parts_by_hash[key_hash]).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*row_id), parts))
-    copied = shuffled_lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return salted.join(copied, [*key, "_salt"], how).drop("_salt")
+    salt = unused_name("salt", rows, lookup)
+    salted = rows.withColumn(salt, F.pmod(F.hash(*row_id), parts))
+    copied = shuffled_lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return salted.join(copied, [*key, salt], how).drop(salt)
 
 
-def _fits_broadcast(lookup: DataFrame) -> bool:
+def unused_name(stem: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables has."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    return next(name for number in itertools.count() if (name := f"_{stem}{number or ''}") not in taken)
+
+
+def fits_broadcast(lookup: DataFrame) -> bool:
     """Judged by the content, because a Parquet file can be a hundred times smaller than its rows."""
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in lookup.dtypes if kind == "string"]
-    size = lookup.agg(F.sum(sum(texts, F.lit(_BYTES_PER_FIELD * len(lookup.columns))))).first()[0] or 0
+    size = lookup.agg(F.sum(_bytes_of(F.struct("*"), lookup.schema))).first()[0] or 0
     return size <= int(lookup.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """A generous estimate of the memory that a value takes in a broadcast table."""
+    own = F.lit(_BYTES_PER_FIELD).cast("bigint")
+    match kind:
+        case StringType() | BinaryType():
+            return own + F.zeroifnull(F.octet_length(value))
+        case ArrayType(elementType=NumericType()):
+            return own + F.zeroifnull(F.array_size(value)).cast("bigint") * _BYTES_PER_NUMBER
+        case ArrayType(elementType=element):
+            return F.coalesce(F.aggregate(value, own, lambda total, item: total + _bytes_of(item, element)), own)
+        case StructType():
+            return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(0))
+    return own
+
+
 def _parts_of_hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     """By key hash, into how many parts a key must be divided so that none fills more than half a task."""
     half_tasks = 2 * task_count(rows.sparkSession)
