@@ -11,7 +11,7 @@ from marketbars.llm.decontamination import drop_contaminated, find_overlaps
 from marketbars.llm.packing import pack_pieces
 from marketbars.llm.pseudonyms import replace_personal_data
 from marketbars.llm.quality_classifier import keep_good_documents
-from marketbars.llm.queries import checked_pieces, pseudonym_key, quality_model
+from marketbars.llm.queries import pseudonym_key, quality_model, training_pieces
 from marketbars.llm.simhash import drop_near_duplicates
 from marketbars.llm.tables import read_corpus_table
 from marketbars.plans.stages import stage
@@ -40,7 +40,7 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece, with its token ids, sequence and offset. A null or empty text is the end id alone."""
-    return pack_pieces(checked_pieces(docs))
+    return pack_pieces(training_pieces(docs))
 
 
 STAGES = [

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.llm.archive_reader import MANIFEST, WebArchives
-from marketbars.llm.text_arrays import slices
+from marketbars.llm.text_arrays import slices, use_small_batches
 from marketbars.llm.warc_records import format_record
 from marketbars.operators.joins import lookup_join
 from marketbars.sources.folders import TaskFolder
@@ -64,6 +64,7 @@ def write_web_archives(
                 _write_package(stream, itertools.chain([first], remaining), moment, package_bytes)
             yield pa.record_batch({"path": [path]})
 
+    use_small_batches(pages.sparkSession)
     _with_originals(pages, min_revisit_bytes).mapInArrow(write, "path string").write.parquet(f"{folder}/{MANIFEST}")
     return WebArchives(pages.sparkSession, folder)
 

@@ -21,7 +21,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from marketbars.llm.tables import join_by_id
-from marketbars.llm.text_arrays import Words, byte_set, covered_by, list_array, offsets_of, slices, windows
+from marketbars.llm.text_arrays import (
+    Words,
+    byte_set,
+    covered_by,
+    list_array,
+    offsets_of,
+    slices,
+    use_small_batches,
+    windows,
+)
 from marketbars.llm.tiling import tile
 from marketbars.operators.joins import lookup_join
 from marketbars.storage import materialize
@@ -121,6 +130,7 @@ def _passing(seeds: np.ndarray, cells: np.ndarray) -> np.ndarray:
 
 def _excerpts(texts: DataFrame, id_column: str, min_match: int, seed_filter: np.ndarray) -> DataFrame:
     """For each distinct ``row`` that has any: the ``seeds`` that pass, and their ``words`` with their ``places``."""
+    use_small_batches(texts.sparkSession)
     shared_filter = texts.sparkSession.sparkContext.broadcast(seed_filter)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from marketbars.llm.packing_plan import GROUPS, SMALL_SHARE, Layout, plan_sequences
 from marketbars.llm.text_arrays import list_array, offsets_of, places_in_runs, run_numbers
-from marketbars.llm.tokenization import map_encoded
+from marketbars.llm.tokenization import checksums, map_encoded
 from marketbars.operators.joins import lookup_join
 from marketbars.session import small_table, task_count
 from marketbars.storage import materialize
 
 SEQUENCE_TOKENS = 2048
-PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, token_ids array<int>"
+PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, token_ids array<int>"
 
 _SLOT_SCHEMA = "length bigint, first_rank bigint, end_rank bigint, first_sequence bigint, each int, first_offset int"
 _BUCKETS_PER_TASK = 8
@@ -31,6 +31,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
 
     Pieces are numbered from 0, and ``start`` counts the document's ids before each. All but the first are
     full. A null or empty text is one piece, the end id alone. Repeated rows give repeated pieces.
+    The checksum of a piece's ``token_ids`` is taken here, which spares each task a second Python worker.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,12 +41,14 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
             row, piece = run_numbers(counts), places_in_runs(counts)
             ends = sizes[row] - (counts[row] - 1 - piece) * capacity
             lengths = np.minimum(ends, capacity)
+            token_ids = list_array(batch["token_ids"].flatten().to_numpy(), offsets_of(lengths))
             columns = {
                 "doc_id": batch["doc_id"].take(row),
                 "piece": piece.astype(np.int32),
                 "start": ends - lengths,
                 "length": lengths,
-                "token_ids": list_array(batch["token_ids"].flatten().to_numpy(), offsets_of(lengths)),
+                "ids_crc32": checksums(token_ids),
+                "token_ids": token_ids,
             }
             yield pa.record_batch(columns)
 

@@ -42,9 +42,9 @@ def quality_model(docs: DataFrame, data_dir: str) -> AttentionModel:
     return fit_quality_model(docs, read_corpus_table(docs.sparkSession, data_dir, "labels").where(~is_held_out()))
 
 
-def checked_pieces(docs: DataFrame) -> DataFrame:
-    """The pieces to pack, each with the checksum of its ids."""
-    return cut_into_pieces(docs, tokenizer_file(), PACKING_END_ID).withColumn("ids_crc32", ids_checksum("token_ids"))
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces to pack, encoded with the default tokenizer."""
+    return cut_into_pieces(docs, tokenizer_file(), PACKING_END_ID)
 
 
 def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
-    return pack_pieces(checked_pieces(read_corpus_table(spark, data_dir, "documents")).drop("token_ids"))
+    return pack_pieces(training_pieces(read_corpus_table(spark, data_dir, "documents")).drop("token_ids"))
 
 
 def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

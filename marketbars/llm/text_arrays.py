@@ -8,11 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays take some tens of bytes for each byte of text, so batches are processed in slices.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
+BATCH_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -66,12 +68,23 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, firsts, [*firsts[1:], len(texts)])
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to ``BATCH_BYTES``, unless it has a limit of its own.
+
+    An executor and its workers hold several copies of a batch outside the heap. Results are computed
+    lazily, so the setting has to outlast the call that builds them.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def text_function(kernel: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
     """A column function that applies ``kernel`` to slices of a text column."""
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(texts[rows]) for rows in slices(texts)])
 
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)
 
 

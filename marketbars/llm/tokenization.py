@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from marketbars.llm.text_arrays import binary_array, byte_set, bytes_and_offsets, list_array, slices
+from marketbars.llm.text_arrays import binary_array, byte_set, bytes_and_offsets, list_array, slices, use_small_batches
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _ID_BYTES = 4
-_SLICE_BYTES = 2 << 20
-_MEMO_BYTES, _BYTES_PER_ENTRY = 96 << 20, 130
+_SLICE_BYTES = 1 << 20
+_MEMO_BYTES, _BYTES_PER_ENTRY = 48 << 20, 130
 
 _LETTER = byte_set(string.ascii_letters)
 _VISIBLE = byte_set(string.ascii_letters + string.digits + string.punctuation)
@@ -56,17 +56,18 @@ def map_encoded(
                 token_ids = encoder.encode(batch["text"][part], end_id)
                 yield batch[part].drop_columns("text").append_column("token_ids", token_ids)
 
+    use_small_batches(rows.sparkSession)
     valid = rows.withColumn("text", F.make_valid_utf8("text"))
     return valid.mapInArrow(lambda batches: transform(encoded(batches)), schema)
 
 
-def ids_checksum(token_ids: Column | str) -> Column:
-    """The unsigned CRC-32 of a list of ids, taken as little-endian 32-bit integers."""
+def checksums(token_ids: pa.Array) -> pa.Array:
+    """The unsigned CRC-32 of each list of ids, taken as little-endian 32-bit integers."""
+    ids = token_ids.values.to_numpy().astype("<i4", copy=False)
+    return pa.array([zlib.crc32(ids[start:end]) for start, end in pairwise(token_ids.offsets.to_numpy())], pa.int64())
 
-    def checksums(lists: pa.Array) -> pa.Array:
-        ids = lists.values.to_numpy().astype("<i4", copy=False)
-        return pa.array([zlib.crc32(ids[start:end]) for start, end in pairwise(lists.offsets.to_numpy())], pa.int64())
 
+def ids_checksum(token_ids: Column | str) -> Column:
     return F.arrow_udf(checksums, "bigint")(token_ids)
 
 
