@@ -60,6 +60,10 @@ class Node:
     def mean(self) -> float:
         return self.total / self.weight if self.weight else math.nan
 
+    @property
+    def split(self) -> tuple[str | None, float | None]:
+        return (None, None) if self.feature == LEAF else (FEATURES[self.feature], self.threshold)
+
 
 # The nodes of a tree by number: the root is 1, and the children of k are 2k and 2k + 1.
 GrownTree = dict[int, Node]
@@ -67,12 +71,17 @@ GrownTree = dict[int, Node]
 
 @dataclass(frozen=True)
 class _Level:
-    """What a task knows of the trees so far: their shapes and their nodes' numbers."""
+    """What a task knows of the trees so far: their shapes, their nodes' numbers and their bootstraps, if any."""
 
     depth: int
     forest: Forest
     node_numbers: Sequence[np.ndarray]
-    bootstrap: bool
+    bootstrap_numbers: Sequence[int] | None
+
+    def copies(self, draws: np.ndarray, tree_no: int) -> np.ndarray:
+        if self.bootstrap_numbers is None:
+            return np.ones(len(draws), np.uint8)
+        return _bootstrap_copies(draws, self.bootstrap_numbers[tree_no])
 
 
 def grow_tree(rows: DataFrame, identity: Sequence[str], max_depth: int = 6) -> GrownTree:
@@ -83,33 +92,50 @@ def grow_tree(rows: DataFrame, identity: Sequence[str], max_depth: int = 6) -> G
 def grow_forest(
     rows: DataFrame, identity: Sequence[str], trees: int = 100, max_depth: int = 6, seed: int = SEED
 ) -> Forest:
-    """A random forest. Each tree sees a row a Poisson(1) number of times, drawn from its ``identity``."""
-    grown = [tree for tree in _grow(rows, identity, trees, max_depth, bootstrap=True, seed=seed) if tree[1].weight]
-    if not grown:
+    return as_forest(grow_trees(rows, identity, trees, max_depth, seed))
+
+
+def grow_trees(rows: DataFrame, identity: Sequence[str], trees: int, max_depth: int, seed: int) -> list[GrownTree]:
+    """A random forest. Each tree sees a row a Poisson(1) number of times, drawn from its ``identity``.
+
+    A tree that gets no row at all, as happens with very few, draws again.
+    """
+    if rows.isEmpty():
         raise TrainingError("training needs at least one row")
-    return _as_forest(grown)
+    return _grow(rows, identity, trees, max_depth, bootstrap=True, seed=seed)
 
 
-def describe_tree(spark: SparkSession, tree: GrownTree) -> DataFrame:
-    """One readable row per node."""
-    nodes = []
-    for number, node in sorted(tree.items()):
-        split = (None, None) if node.feature == LEAF else (FEATURES[node.feature], node.threshold)
-        nodes.append((number, int(node.weight), node.mean if node.weight else None, *split))
-    schema = "node_no int, row_count bigint, mean_volume double, feature_name string, threshold double"
+def describe_trees(spark: SparkSession, trees: Sequence[GrownTree]) -> DataFrame:
+    """One readable row per node: its split, the bootstrap rows that it ``draws`` and their mean volume."""
+    nodes = [
+        (tree_no, number, *node.split, int(node.weight), node.mean if node.weight else None)
+        for tree_no, tree in enumerate(trees)
+        for number, node in sorted(tree.items())
+    ]
+    schema = "tree_no int, node_no int, feature_name string, threshold double, draws bigint, node_value double"
     return small_table(spark, nodes, schema)
 
 
+def describe_tree(spark: SparkSession, tree: GrownTree) -> DataFrame:
+    nodes = describe_trees(spark, [tree]).withColumnsRenamed({"draws": "row_count", "node_value": "mean_volume"})
+    return nodes.select("node_no", "row_count", "mean_volume", "feature_name", "threshold")
+
+
 def _grow(
     rows: DataFrame, identity: Sequence[str], tree_count: int, max_depth: int, *, bootstrap: bool, seed: int
 ) -> list[GrownTree]:
     if tree_count > MAX_TREES or 2 ** (max_depth + 1) - 1 > MAX_TREE_NODES:
         raise ValueError(f"a forest is limited to {MAX_TREES} trees of {MAX_TREE_NODES} nodes")
     grown = [{1: Node()} for _ in range(tree_count)]
+    bootstraps = list(range(tree_count)) if bootstrap else None
     with cached(_blocks_by_value(rows, identity, seed)) as blocks:
         for depth in range(max_depth):
-            numbers = [np.array(sorted(tree), np.int16) for tree in grown]
-            splits = _best_splits(blocks, _Level(depth, _as_forest(grown), numbers, bootstrap))
+            level = _Level(depth, as_forest(grown), [np.array(sorted(tree), np.int16) for tree in grown], bootstraps)
+            splits = _best_splits(blocks, level)
+            while bootstrap and depth == 0 and len(splits) < tree_count:
+                for tree_no in set(range(tree_count)) - {split.tree for split in splits}:
+                    bootstraps[tree_no] += tree_count
+                splits = _best_splits(blocks, level)
             for split in splits:
                 _apply_split(grown[split.tree], split)
             if not any(split.gain > 0 for split in splits):
@@ -169,7 +195,7 @@ def _apply_split(tree: GrownTree, split: Row) -> None:
         tree[2 * split.node + 1] = Node(node.weight - split.left_weight, node.total - split.left_total)
 
 
-def _as_forest(grown: Sequence[GrownTree]) -> Forest:
+def as_forest(grown: Sequence[GrownTree]) -> Forest:
     return Forest(list(range(len(grown))), [_as_portable(tree) for tree in grown])
 
 
@@ -230,7 +256,7 @@ def _rows_by_node(level: _Level, block: pa.Table) -> Iterator[tuple[int, int, np
     block = block.sort_by(feature)
     draws, values, volumes, *pairs = (block[name].to_numpy() for name in ("draw", feature, LABEL, *FEATURES))
     for tree_no, ((_, leaf), numbers) in enumerate(zip(level.forest.leaves(*pairs), level.node_numbers, strict=True)):
-        copies = _bootstrap_copies(draws, tree_no) if level.bootstrap else np.ones(len(draws), np.uint8)
+        copies = level.copies(draws, tree_no)
         nodes = np.where(copies > 0, numbers[leaf], 0)
         by_node = np.argsort(nodes, kind="stable")
         ends = np.bincount(nodes, minlength=numbers[-1] + 1).cumsum()
@@ -240,7 +266,7 @@ def _rows_by_node(level: _Level, block: pa.Table) -> Iterator[tuple[int, int, np
                 yield tree_no, node, values[rows], weights, weights * volumes[rows]
 
 
-def _bootstrap_copies(draws: np.ndarray, tree_no: int) -> np.ndarray:
-    """Poisson(1) counts that depend only on row and tree, by multiply-shift hashing of the row's draw."""
-    multiplier = np.random.default_rng(tree_no).integers(2**64, dtype=np.uint64) | np.uint64(1)
+def _bootstrap_copies(draws: np.ndarray, bootstrap_no: int) -> np.ndarray:
+    """Poisson(1) counts that depend only on row and bootstrap, by multiply-shift hashing of the row's draw."""
+    multiplier = np.random.default_rng(bootstrap_no).integers(2**64, dtype=np.uint64) | np.uint64(1)
     return _COPIES_BY_TICKET[(draws.view(np.uint64) * multiplier) >> np.uint64(48)]

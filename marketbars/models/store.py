@@ -10,6 +10,9 @@ from marketbars.storage import Journal, Location, require_replaceable, write_tab
 
 MAX_MODELS = 16
 
+# A model in either form may replace one in the other.
+_MODEL_FILES = ("metadata", "stages", "part-")
+
 # The part of MLlib's saved tree format that the export needs. Node ids count from 0 at the root.
 _SAVED_NODES = (
     "treeID int, nodeData struct<id: int, prediction: double, leftChild: int, rightChild: int, "
@@ -19,7 +22,7 @@ _SAVED_NODES = (
 
 def save_model(model: PipelineModel, path: str) -> None:
     """Save a fitted model with its feature order, replacing an earlier one."""
-    require_replaceable(SparkSession.active(), path, ("metadata", "stages"))
+    require_replaceable(SparkSession.active(), path, _MODEL_FILES)
     model.write().overwrite().save(path)
 
 
@@ -50,7 +53,7 @@ def export_trees(spark: SparkSession, model_path: str) -> DataFrame:
 
 def save_trees(trees: DataFrame, path: str, model_name: str) -> DataFrame:
     """Write portable trees in the layout of the ``forest_trees`` table and return a scan of them."""
-    return write_table(trees.select("tree_id", F.lit(model_name).alias("model_name"), "nodes"), path)
+    return write_table(trees.select("tree_id", F.lit(model_name).alias("model_name"), "nodes"), path, _MODEL_FILES)
 
 
 def load_forest(spark: SparkSession, path: str) -> Forest:

@@ -1,11 +1,4 @@
-"""Fitting volume models with MLlib.
-
-MLlib revisits every row once per tree and level, and its equally filled bins lump all large volumes
-together, which is where the error is. Both problems go away when the rows are *pooled* first: one
-aggregation puts them on a logarithmic grid of the two features, and MLlib fits the weighted pools.
-Squared error depends on a cell's rows only through their count and mean, so every row still counts
-in full, while the fit takes about the same time for any number of rows.
-"""
+"""Fitting volume models with MLlib, on every train row with its own values."""
 
 import math
 from dataclasses import dataclass
@@ -14,56 +7,36 @@ import numpy as np
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.schema import FEATURES, LABEL, SEED
 from marketbars.storage import cached
 
-# MLlib seeds its bootstrap per partition. A fixed layout gives the same model on any cluster.
-_POOL_PARTITIONS = 8
-
-# With fewer pools, a tree may draw none of them, and would then predict zero.
-_MIN_POOLS = 32
+_MAX_PARTITION_ROWS = 500_000
+_COPIES_PER_RUN = 1024
+_MIN_OFFERED_ROWS = 20
 
 
 class TrainingError(RuntimeError):
     """A model could not be fitted."""
 
 
-@dataclass(frozen=True)
-class Pooling:
-    """The grid points along each feature, and how a cell's rows form pools.
-
-    A forest's bootstrap draws pools. To keep that close to drawing rows, a cell's rows are dealt into
-    several pools, and a pool with more than ``max_share`` of all rows is divided into equal parts.
-    """
-
-    grid_points: tuple[int, int] = (128, 32)
-    pools_per_cell: int = 8
-    max_share: float = 1 / 2048
-
-    @property
-    def max_pools(self) -> int:
-        return math.prod(self.grid_points) * self.pools_per_cell + max(math.ceil(1 / self.max_share), _MIN_POOLS)
-
-
 @dataclass(frozen=True)
 class ForestSettings:
-    """With ``pooling=None``, MLlib gets the rows themselves and bootstraps them one by one."""
+    """MLlib tries the edges of ``max_bins`` equally filled bins. ``exact`` tries every threshold of both features."""
 
     trees: int = 100
     max_depth: int = 6
     features_per_split: int = len(FEATURES)
-    max_bins: int = 128
+    max_bins: int = 256
     seed: int = SEED
-    pooling: Pooling | None = Pooling()
+    exact: bool = False
 
 
 SERVED_FOREST = ForestSettings()
-
-# MLlib's defaults. Half of these trees' splits are on price, so they need a fine grid for it too.
-LIGHT_FOREST = ForestSettings(max_depth=5, features_per_split=1, max_bins=32, pooling=Pooling((128, 128)))
+EXACT_FOREST = ForestSettings(exact=True)
+LIGHT_FOREST = ForestSettings(max_depth=5, features_per_split=1)
 
 
 def feature_assembler() -> VectorAssembler:
@@ -72,7 +45,12 @@ def feature_assembler() -> VectorAssembler:
 
 
 def fit_forest(rows: DataFrame, settings: ForestSettings = SERVED_FOREST) -> PipelineModel:
-    """Fit a bootstrapped random forest for volume. ``rows`` is scanned twice, so it should be stored."""
+    """Fit a bootstrapped random forest for volume. ``rows`` is scanned twice, so it should be stored.
+
+    With a handful of rows a tree might draw none and predict zero, so each is then offered several times.
+    """
+    if settings.exact:
+        raise ValueError("MLlib cannot try every threshold; use train_forest or grow_forest")
     forest = RandomForestRegressor(
         labelCol=LABEL,
         numTrees=settings.trees,
@@ -81,63 +59,49 @@ def fit_forest(rows: DataFrame, settings: ForestSettings = SERVED_FOREST) -> Pip
         maxBins=settings.max_bins,
         seed=settings.seed,
     )
-    if settings.pooling is None:
-        return _fit(forest, rows.select(*FEATURES, LABEL))
-    return _fit(forest.setWeightCol("weight"), pool_rows(rows, settings.pooling, settings.seed))
+    with cached(in_repeatable_order(rows)) as ordered:
+        offers = math.ceil(_MIN_OFFERED_ROWS / ordered.count())
+        return _fit(forest, ordered.withColumn("offer", F.explode(F.sequence(F.lit(1), F.lit(offers)))))
 
 
 def fit_boosted_trees(
     rows: DataFrame, trees: int = 20, max_depth: int = 5, learning_rate: float = 0.1, seed: int = SEED
 ) -> PipelineModel:
-    """Boost regression trees on squared error. Nothing is resampled, so one pool per cell is enough."""
-    whole_cells = Pooling(pools_per_cell=1, max_share=1.0)
+    """Boost regression trees on squared error."""
     boosting = GBTRegressor(
         labelCol=LABEL,
-        weightCol="weight",
         maxIter=trees,
         maxDepth=max_depth,
         stepSize=learning_rate,
-        maxBins=max(whole_cells.grid_points),
+        maxBins=SERVED_FOREST.max_bins,
         seed=seed,
     )
-    # Boosting runs a hundred short jobs over a few thousand pools, so more partitions only cost time.
-    return _fit(boosting, pool_rows(rows, whole_cells).coalesce(2))
+    with cached(in_repeatable_order(rows)) as ordered:
+        return _fit(boosting, ordered)
 
 
 def _fit(learner: Estimator, rows: DataFrame) -> PipelineModel:
-    with cached(rows):
-        return Pipeline(stages=[feature_assembler(), learner]).fit(rows)
+    return Pipeline(stages=[feature_assembler(), learner]).fit(rows)
 
 
-def pool_rows(rows: DataFrame, pooling: Pooling, seed: int = SEED) -> DataFrame:
-    """At most ``pooling.max_pools`` rows: a grid point, the ``weight`` of rows near it and their mean volume."""
+def in_repeatable_order(rows: DataFrame) -> DataFrame:
+    """The features and volume of every row, in partitions and an order that depend on these values alone.
+
+    MLlib seeds its bootstrap by partition and place, so this gives the same model from any files and on any
+    cluster. Equal rows are told apart by a ``copy_no``, and very many of them spread over the partitions.
+    """
     row_count, *ranges = rows.agg(F.count("*"), *(F.struct(F.min(name), F.max(name)) for name in FEATURES)).first()
     if not row_count or not np.isfinite(ranges).all():
         raise TrainingError("training needs at least one row, and finite features in all rows")
-    grid_point = [
-        _nearest_grid_point(name, lowest, highest, points).alias(name)
-        for name, (lowest, highest), points in zip(FEATURES, ranges, pooling.grid_points, strict=True)
-    ]
-    pool_no = F.pmod(F.xxhash64(F.lit(seed), *FEATURES, LABEL), F.lit(pooling.pools_per_cell)).alias("pool_no")
-    rows_per_part = min(max(row_count * pooling.max_share, 1), row_count / _MIN_POOLS)
-    parts = F.ceil(F.col("rows") / rows_per_part)
-    layout = (*FEATURES, "pool_no", "part_no")
+    # Partitions grow in both number and size, until they are as large as they should get.
+    partitions = math.ceil(row_count / min(64 * math.sqrt(row_count), _MAX_PARTITION_ROWS))
+    values, first_copy = [*FEATURES, LABEL], F.col("first_copy")
+    copy_numbers = F.sequence(first_copy, F.least(first_copy + _COPIES_PER_RUN - 1, "count"))
     return (
-        rows.groupBy(*grid_point, pool_no)
-        .agg(F.count("*").alias("rows"), F.avg(LABEL).alias(LABEL))
-        .withColumns({"weight": F.col("rows") / parts, "part_no": F.explode(F.sequence(F.lit(1), parts))})
-        .repartition(_POOL_PARTITIONS, *layout)
-        .sortWithinPartitions(*layout)
+        rows.groupBy(*values)
+        .count()
+        .withColumn("first_copy", F.explode(F.sequence(F.lit(1), "count", F.lit(_COPIES_PER_RUN))))
+        .repartition(partitions, first_copy, *values)
+        .sortWithinPartitions(first_copy, *values)
+        .select(*values, F.explode(copy_numbers).alias("copy_no"))
     )
-
-
-def _nearest_grid_point(name: str, lowest: float, highest: float, points: int) -> Column:
-    """The points are evenly spaced in asinh, a logarithm that allows zero and below.
-
-    MLlib splits half way between two points, so every row falls on the same side as its nearest one.
-    """
-    start = math.asinh(lowest)
-    step = (math.asinh(highest) - start) / (points - 1) or 1.0
-    below = F.floor((F.asinh(name) - start) / step)
-    lower, upper = (F.sinh(start + step * point_no) for point_no in (below, below + 1))
-    return F.when(F.col(name) <= (lower + upper) / 2, lower).otherwise(upper)

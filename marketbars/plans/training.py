@@ -9,11 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.models.evaluation import error_metrics, mean_absolute_error
-from marketbars.models.exact_trees import grow_forest
+from marketbars.models.exact_trees import as_forest, describe_trees, grow_trees
 from marketbars.models.forest import Forest
 from marketbars.models.scoring import prediction
 from marketbars.models.store import export_trees, load_forest, save_model, save_trees
-from marketbars.models.training import LIGHT_FOREST, SERVED_FOREST, ForestSettings, TrainingError, fit_forest
+from marketbars.models.training import (
+    LIGHT_FOREST,
+    SERVED_FOREST,
+    ForestSettings,
+    TrainingError,
+    fit_forest,
+    in_repeatable_order,
+)
 from marketbars.operators.features import training_rows
 from marketbars.operators.splits import is_test, split_by_chance, split_exactly
 from marketbars.plans.stages import stage
@@ -39,11 +46,15 @@ class Report:
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """A trained forest, the rows it was given with their ``subset``, and how well it did."""
+    """A trained forest, the rows it was given with their ``subset``, and how well it did.
+
+    The exact trainer also tells how many rows are behind each of the ``nodes``.
+    """
 
     forest: Forest
     rows: DataFrame
     report: Report
+    nodes: DataFrame | None = None
 
     def predictions(self) -> DataFrame:
         return self.rows.withColumn("prediction", prediction(self.forest))
@@ -67,24 +78,23 @@ def evaluate(split: DataFrame, forest: Forest) -> Report:
 
 def train_forest(split: DataFrame, model_path: str, settings: ForestSettings = SERVED_FOREST) -> TrainingRun:
     """Fit a forest on the train rows of a stored split, save it, and evaluate what was saved."""
+    spark, train, nodes = split.sparkSession, split.where(~is_test()), None
     with stage("training"):
-        save_model(fit_forest(split.where(~is_test()), settings), model_path)
-        forest = load_forest(split.sparkSession, model_path)
-        return TrainingRun(forest, split, evaluate(split, forest))
-
-
-def train_exact_forest(
-    split: DataFrame, identity: Sequence[str], model_path: str, settings: ForestSettings = SERVED_FOREST
+        if settings.exact:
+            rows = materialize(in_repeatable_order(train), "train-rows")
+            grown = grow_trees(rows, rows.columns, settings.trees, settings.max_depth, settings.seed)
+            save_trees(as_forest(grown).to_table(spark), model_path, "exact")
+            nodes = describe_trees(spark, grown)
+        else:
+            save_model(fit_forest(train, settings), model_path)
+        forest = load_forest(spark, model_path)
+        return TrainingRun(forest, split, evaluate(split, forest), nodes)
+
+
+def train_on_feature_table(
+    spark: SparkSession, features_path: str, model_path: str, settings: ForestSettings = SERVED_FOREST
 ) -> TrainingRun:
-    """Like ``train_forest``, but every threshold of both features is tried. It is saved as portable trees."""
-    with stage("exact training"):
-        forest = grow_forest(split.where(~is_test()), identity, settings.trees, settings.max_depth, settings.seed)
-        save_trees(forest.to_table(split.sparkSession), model_path, "exact")
-        return TrainingRun(forest, split, evaluate(split, forest))
-
-
-def train_on_feature_table(spark: SparkSession, features_path: str, model_path: str) -> TrainingRun:
-    """Train the served forest on an exact 80/20 split of a published feature table.
+    """Train a forest on an exact 80/20 split of a published feature table.
 
     The table has no key, so rows are drawn by their content, which makes the split repeatable.
     """
@@ -93,13 +103,22 @@ def train_on_feature_table(spark: SparkSession, features_path: str, model_path:
         {"content": F.xxhash64(*table.columns), "position": F.xxhash64(*ROW_POSITION)}
     )
     examples = stored_examples(training_rows(hashed), ["content", "position"])
-    return train_forest(split_exactly(examples, ["content"], tie_breaker=["position"]), model_path)
+    split = split_exactly(examples, ["content"], seed=settings.seed, tie_breaker=["position"])
+    return train_forest(split, model_path, settings)
 
 
-def train_light_forest(spark: SparkSession, features_path: str, model_path: str) -> TrainingRun:
-    """Train the shallower forest on a published feature table, holding out each row with chance 0.2."""
-    table = read_published(spark, features_path)
-    return train_forest(split_by_chance(training_rows(table), table.columns), model_path, LIGHT_FOREST)
+def train_light_forest(
+    spark: SparkSession, features_path: str, model_path: str, settings: ForestSettings = LIGHT_FOREST
+) -> TrainingRun:
+    """Train the shallower forest on a published feature table, holding out each row with chance 0.2.
+
+    Rows are drawn by their ``bar_id``. Without one, their position counts too, so that equal rows are
+    drawn independently.
+    """
+    table = with_row_position(read_published(spark, features_path))
+    identity = ["bar_id"] if "bar_id" in table.columns else table.columns
+    split = split_by_chance(training_rows(table), identity, seed=settings.seed)
+    return train_forest(split.drop(*ROW_POSITION), model_path, settings)
 
 
 def publish_split(split: DataFrame, output: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Shared storage: scratch folders, intermediate tables and the small files that mark progress."""
 
 import json
+import re
 import tempfile
 import uuid
 from bisect import bisect_left
@@ -46,9 +47,9 @@ def require_replaceable(spark: SparkSession, path: str, own_prefixes: tuple[str,
         raise FileExistsError(f"{path} holds {foreign[0]!r}, which is no earlier output; not replacing it")
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, own_prefixes: tuple[str, ...] = ("part-",)) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows`` and return a scan of it."""
-    require_replaceable(rows.sparkSession, path)
+    require_replaceable(rows.sparkSession, path, own_prefixes)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -94,6 +95,11 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether a glob pattern, relative to this folder, fits any entry. Hidden ones count."""
+        literal = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", self.path)
+        return len(self._files.globStatus(Location(self._spark, f"{literal}/{pattern}")._path) or ()) > 0
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 

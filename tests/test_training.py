@@ -13,7 +13,7 @@ from marketbars.models.baselines import fit_poisson
 from marketbars.models.exact_trees import grow_forest, grow_tree
 from marketbars.models.forest import Forest
 from marketbars.models.store import ModelRegistry, load_forest, load_model
-from marketbars.models.training import LIGHT_FOREST, SERVED_FOREST, ForestSettings, Pooling, TrainingError, pool_rows
+from marketbars.models.training import LIGHT_FOREST, SERVED_FOREST, TrainingError, in_repeatable_order
 from marketbars.operators.series import BLOCK_ROWS_SETTING
 from marketbars.operators.splits import is_test, split_exactly
 from marketbars.plans import experiments
@@ -37,11 +37,10 @@ def steps_to_learn(spark):
     return examples_frame(spark, [(n % 4, n // 4 % 2, 100 * (n % 4) + 10 * (n // 4 % 2)) for n in range(2000)])
 
 
-@pytest.mark.parametrize("pooling", [Pooling(), None], ids=["pooled", "row by row"])
-def test_a_forest_learns_steps_from_the_train_rows_alone(steps_to_learn, tmp_path, pooling):
+def test_a_forest_learns_steps_from_the_train_rows_alone(steps_to_learn, tmp_path):
     split = split_exactly(steps_to_learn, ["id"]).withColumn("true_volume", F.col("volume"))
     spoiled = split.withColumn("volume", F.when(is_test(), 1e9).otherwise(F.col("volume")))
-    predictions = train_forest(spoiled, str(tmp_path / "model"), ForestSettings(pooling=pooling)).predictions()
+    predictions = train_forest(spoiled, str(tmp_path / "model")).predictions()
     assert predictions.agg(F.max(F.abs(F.col("prediction") - F.col("true_volume")))).first()[0] < 1e-9
 
 
@@ -51,16 +50,16 @@ def test_a_failed_training_is_logged_and_raised(steps_to_learn, tmp_path, caplog
     assert "training failed" in caplog.text
 
 
-def test_pools_are_bounded_and_account_for_every_row(spark):
-    rows = spark.range(400_000).select(
-        F.exp(F.rand(1) * 20).alias(FEATURES[0]),
-        F.sinh(F.randn(2) * 4).alias(FEATURES[1]),
-        F.col("id").cast("double").alias("volume"),
+def test_the_trainer_gets_every_row_unchanged_in_one_order_with_copies_spread_out(spark):
+    rows = [(n, n / 7, -n) for n in range(20_000)] + [(1, 1, 1)] * 10_000
+    examples = examples_frame(spark, rows)
+    first, second = (
+        in_repeatable_order(layout).withColumn("task", F.spark_partition_id()).collect()
+        for layout in (examples, examples.repartition(5))
     )
-    pools = pool_rows(rows, Pooling())
-    count, weight, total = pools.agg(F.count("*"), F.sum("weight"), F.sum(F.col("weight") * F.col("volume"))).first()
-    assert count <= Pooling().max_pools
-    assert (weight, total) == (400_000, pytest.approx(sum(range(400_000))))
+    assert first == second
+    assert sorted(row[:3] for row in first) == sorted(rows)
+    assert len({row.task for row in first if row.volume == 1}) > 1
 
 
 @pytest.mark.parametrize(
@@ -73,7 +72,12 @@ def test_forests_beat_the_mean_on_held_out_rows(spark, medium_dir, query):
 
     rows = result.to_pandas()
     train, test = rows[rows.subset == "train"], rows[rows.subset == "test"]
-    assert abs(len(test) - len(rows) / 5) < 5 * math.sqrt(len(rows) * 0.16)
+    if query is training.train_default_forest:
+        assert abs(len(test) - len(rows) / 5) < 5 * math.sqrt(len(rows) * 0.16)
+        written = rows.merge(run_sql(medium_dir, "SELECT bar_id, trade_date FROM daily_bars").to_pandas())
+        assert (written.trade_ts == pd.to_datetime(written.trade_date)).all()
+    else:
+        assert len(test) == math.ceil(len(rows) / 5)
     assert rows.prediction.between(train.volume.min(), train.volume.max()).all()
     assert (rows.groupby(list(FEATURES)).prediction.nunique() == 1).all()
     assert (test.volume - test.prediction).abs().mean() < (test.volume - train.volume.mean()).abs().mean() / 2
@@ -86,6 +90,7 @@ def test_a_few_enormous_volumes_do_not_stop_a_forest_from_ranking_the_rest(spark
     average = np.concatenate([draw.lognormal(11.5, 1.5, 20_000), 10 ** draw.uniform(7, 10, 40)])
     price, noise = draw.lognormal(3, 1, len(average)), draw.lognormal(0, 0.4, len(average))
     rows = np.column_stack([average, price, average * noise])
+    rows[:3, 0] = 1e300
     run = train_forest(split_exactly(examples_frame(spark, rows), ["id"]), str(tmp_path / "model"), settings)
     test = run.predictions().where(is_test()).toArrow().to_pandas()
     assert test.volume.rank().corr(test.prediction.rank()) > 0.5
@@ -213,6 +218,12 @@ def test_a_forest_on_a_handful_of_rows_stays_within_their_volumes(spark, tmp_pat
     assert all(1000 <= row.prediction < 1000 + size for row in predictions)
 
 
+def test_an_exact_tree_that_draws_no_row_draws_again(spark):
+    forest = grow_forest(examples_frame(spark, [(1, 1, 5), (2, 2, 7)]), ["id"], max_depth=1)
+    assert len(forest.trees) == 100
+    assert all(5 <= tree.node_value[0] <= 7 for tree in forest.trees)
+
+
 def test_tied_splits_prefer_the_volume_feature_and_the_lower_threshold(spark):
     tree = grow_tree(examples_frame(spark, [(1, 1, 0), (2, 2, 10), (3, 3, 0)]), ["id"], max_depth=1)
     assert (tree[1].feature, tree[1].threshold, tree[2].weight, tree[3].mean) == (0, 1.5, 1, 5.0)
