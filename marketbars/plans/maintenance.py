@@ -26,7 +26,7 @@ class BarStore:
     """The current version of every bar. ``outcome`` says how it relates to the loaded history."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, f"{path}/bars", f"{VERSION_SCHEMA}, outcome string", BAR_KEY)
+        self.table = KeyedTable(spark, f"{path}/bars", f"{VERSION_SCHEMA}, outcome string", BAR_KEY, bucket_by="symbol")
         self.rejected_path = f"{path}/rejected_updates"
 
     def load(self, history: DataFrame) -> None:
@@ -38,7 +38,7 @@ class BarStore:
         with stage("merging updates"):
             if count := write_table(rejected_rows(updates), self.rejected_path).count():
                 log.warning("%d updates have no open price or no valid date: %s", count, self.rejected_path)
-            newer = superseding_versions(self.table.read(), updates, inherit=("outcome",))
+            newer = superseding_versions(self.table.read(around=updates), updates, inherit=("outcome",))
             was_loaded = F.col("replaced.outcome").isin("kept", "updated")
             self.table.upsert(newer.withColumn("outcome", F.when(was_loaded, "updated").otherwise("inserted")))
 
@@ -48,7 +48,8 @@ class FeatureStore:
 
     def __init__(self, spark: SparkSession, path: str):
         features = ", ".join(f"{name} double" for name in FEATURES)
-        self.table = KeyedTable(spark, path, f"{VERSION_SCHEMA}, {features}, refreshed boolean", BAR_KEY)
+        schema = f"{VERSION_SCHEMA}, {features}, refreshed boolean"
+        self.table = KeyedTable(spark, path, schema, BAR_KEY, bucket_by="symbol")
 
     def load(self, history: DataFrame) -> None:
         with stage("loading features"):
@@ -57,11 +58,11 @@ class FeatureStore:
     def refresh(self, updates: DataFrame) -> None:
         """Recompute and upsert only the rows whose window a new version enters."""
         with stage("refreshing features"):
-            stored = self.table.read()
+            stored = self.table.read(around=updates)
             changes = materialize(superseding_versions(stored, updates).drop("replaced"), "changed-bars")
             if changes.isEmpty():
                 return
-            nearby = _bars_near(stored.select(*changes.columns), changes)
+            nearby = materialize(_bars_near(stored.select(*changes.columns), changes), "nearby-bars")
             unchanged = nearby.join(changes.select(*BAR_KEY), list(BAR_KEY), "left_anti")
             merged = unchanged.withColumn("is_new", F.lit(False)).unionByName(changes.withColumn("is_new", F.lit(True)))
             recomputed = with_current_features(merged, F.col("is_new"), sized_like=nearby.unionByName(changes))

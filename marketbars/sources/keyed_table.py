@@ -11,20 +11,26 @@ it was, and writing the same rows twice changes nothing. A table takes one write
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketbars.operators.ranking import last_rows
-from marketbars.session import small_table
+from marketbars.session import small_table, task_count
 from marketbars.storage import Journal, Location
 
+MAX_BUCKETS = 4096
+_BUCKET = "key_bucket"
+
 
 class KeyedTable:
     """A stored table with one row per ``key``, whose columns must not be null.
 
     A later write replaces a row. With ``newest_by``, the row that ranks highest in those columns
     wins instead, so an old version that arrives late replaces nothing.
+
+    With ``bucket_by``, one of the key columns, the snapshot has a folder for each hash bucket of that column,
+    so that a read for a few of its values skips nearly all files.
     """
 
     def __init__(
@@ -35,6 +41,7 @@ class KeyedTable:
         key: Sequence[str],
         newest_by: Sequence[str] = (),
         merge_every: int = 8,
+        bucket_by: str | None = None,
     ):
         self._spark = spark
         self._data = f"{path}/data"
@@ -43,13 +50,15 @@ class KeyedTable:
         self._key = list(key)
         self._newest_by = list(newest_by)
         self._merge_every = merge_every
+        self._bucket_by = bucket_by
 
     def exists(self) -> bool:
         return len(self._journal) > 0
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which hold each key once, the whole content of the table."""
-        self._journal.append({"snapshot": self._write(rows), "changes": []})
+        buckets = min(2 * task_count(self._spark), MAX_BUCKETS) if self._bucket_by else None
+        self._journal.append({"snapshot": self._write(rows, buckets), "buckets": buckets, "changes": []})
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which hold each key once. The snapshot is neither read nor written.
@@ -73,12 +82,21 @@ class KeyedTable:
         """Fold all changes into a new snapshot. Worth running once they are too large to broadcast."""
         self.replace(self.read())
 
-    def read(self) -> DataFrame:
-        """The table as it is now. While the changes are small, the snapshot is not shuffled."""
-        folders = self._live_folders()
-        if not folders:
+    def read(self, around: DataFrame | None = None) -> DataFrame:
+        """The table as it is now. While the changes are small, the snapshot is not shuffled.
+
+        With ``around``, only the buckets that these rows fall into are read.
+        """
+        state = self._journal.latest()
+        if state is None:
             return small_table(self._spark, [], self._schema.toDDL())
-        snapshot, *changes = map(self._scan, folders)
+        snapshot, changes = self._scan(state["snapshot"]), [self._scan(change["folder"]) for change in state["changes"]]
+        if around is not None and self._bucket_by and _BUCKET in snapshot.columns:
+            bucket = self._bucket(state["buckets"])
+            touched = [number for (number,) in around.select(bucket).distinct().collect()]
+            snapshot = snapshot.where(F.col(_BUCKET).isin(touched))
+            changes = [rows.where(bucket.isin(touched)) for rows in changes]
+        snapshot = snapshot.drop(_BUCKET)
         if not changes:
             return snapshot
         changed_keys = reduce(DataFrame.union, changes).select(*self._key)
@@ -97,9 +115,17 @@ class KeyedTable:
         state = self._journal.latest()
         return [state["snapshot"], *(change["folder"] for change in state["changes"])] if state else []
 
-    def _write(self, rows: DataFrame) -> str:
-        folder = f"{len(self._journal):010d}"
-        rows.to(self._schema).write.mode("overwrite").parquet(f"{self._data}/{folder}")
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self._bucket_by), buckets).cast("int")
+
+    def _write(self, rows: DataFrame, buckets: int | None = None) -> str:
+        folder, rows = f"{len(self._journal):010d}", rows.to(self._schema)
+        writer = rows.write
+        if buckets:
+            # Rebalancing gathers each bucket, and splits those that are too large for one task.
+            bucketed = rows.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", _BUCKET)
+            writer = bucketed.write.partitionBy(_BUCKET)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self._data}/{folder}")
         return folder
 
     def _scan(self, folder: str) -> DataFrame:
