@@ -13,6 +13,7 @@ from marketbars.functions.file_names import ASSET_CLASSES, is_price_file, is_sym
 from marketbars.functions.urls import decode_path
 from marketbars.operators.joins import lookup_join
 from marketbars.schema import PRICE_HEADERS
+from marketbars.session import task_count
 from marketbars.sources.folders import TaskFolder, list_files, original_path
 from marketbars.sources.price_text import (
     LINE_ORDER,
@@ -28,6 +29,8 @@ from marketbars.storage import Location, materialize, shared_folder
 
 FILES_PER_BATCH = 100_000
 _CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+_PRICE_FOLDERS = "{" + ",".join(ASSET_CLASSES) + "}"
+_HIDDEN_NAME = r"/[_.][^/]*\z"
 
 
 class Download:
@@ -35,7 +38,8 @@ class Download:
 
     Files up to ``whole_file_bytes`` are read whole, so that each line meets its header without a
     shuffle. Larger price files are split across tasks and joined with their headers. Larger symbol
-    lists, whose cells may hold line breaks, are cut into blocks of records.
+    lists, whose cells may hold line breaks, are cut into blocks of records. So are the price files
+    that Spark hides, because their names start with ``_`` or ``.``; tasks list and open these themselves.
     """
 
     row_order = LINE_ORDER
@@ -54,12 +58,30 @@ class Download:
     def listings(self) -> DataFrame:
         """All symbol lists together. Only their own files are opened."""
         large = self._large_files.where(is_symbol_list(F.col("file_path")))
-        texts = self._whole_files if large.isEmpty() else self._whole_files.union(self._as_smaller_files(large))
-        return parse_listings(texts)
+        if large.isEmpty():
+            return parse_listings(self._whole_files)
+        return parse_listings(self._whole_files.union(self._as_smaller_files(large).drop("block_no")))
 
-    def price_rows(self) -> DataFrame:
-        """The rows of both asset classes from one scan, each with its ``row_order`` columns."""
-        return parse_price_lines(self._price_lines())
+    def price_rows(self, only: DataFrame | None = None) -> DataFrame:
+        """The rows of both asset classes from one scan, each with its ``row_order`` columns.
+
+        ``only`` is a stored table with the ``file_path`` of the files to parse, if not all are wanted.
+        """
+        return parse_price_lines(self._price_lines(only))
+
+    def price_files(self) -> DataFrame:
+        """The ``file_path`` of every price file, and the ``path`` under which it is stored."""
+        files = list_files(self._spark, self._root).select(original_path(F.col("path")).alias("file_path"), "path")
+        return files.where(is_price_file(F.col("file_path")))
+
+    def hidden_files(self) -> DataFrame | None:
+        """The price files that no scan or stream of Spark sees, if there are any."""
+        if not Location(self._spark, self._root).has_match(f"{_PRICE_FOLDERS}/[_.]*"):
+            return None
+        return self.price_files().where(F.col("path").rlike(_HIDDEN_NAME)).withColumnRenamed("path", "stored_path")
+
+    def rows_of_hidden_files(self, files: DataFrame) -> DataFrame:
+        return parse_price_lines(self._lines_by_blocks(files))
 
     def audit(self) -> DataFrame:
         """One row per file below the root, strays included. See ``audit_lines``."""
@@ -69,15 +91,23 @@ class Download:
     def arriving_lines(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """A stream of the text lines of price files as they land. See ``price_rows_of_batch``."""
         reader = self._spark.readStream.options(maxFilesPerTrigger=files_per_batch, **_CSV_FILES, **ANY_FILE_AGE)
-        folders = "{" + ",".join(ASSET_CLASSES) + "}"
-        return self._price_file_text(reader.text(f"{self._root}/{folders}", lineSep="\n"))
+        return self._price_file_text(reader.text(f"{self._root}/{_PRICE_FOLDERS}", lineSep="\n"))
+
+    def _price_lines(self, only: DataFrame | None = None) -> DataFrame:
+        def wanted(rows: DataFrame, row_id: str = "file_path") -> DataFrame:
+            prices = rows.where(is_price_file(F.col("file_path")))
+            return prices if only is None else lookup_join(prices, only, ["file_path"], "left_semi", [row_id])
+
+        lines = price_lines(wanted(self._whole_files))
+        if not wanted(self._large_files).isEmpty():
+            lines = lines.unionByName(wanted(self._lines_of_large_files(), "line_no"))
+        if (hidden := self.hidden_files()) is not None:
+            lines = lines.unionByName(self._lines_by_blocks(wanted(hidden)))
+        return lines
 
-    def _price_lines(self) -> DataFrame:
-        is_prices = is_price_file(F.col("file_path"))
-        lines = price_lines(self._whole_files.where(is_prices))
-        if self._large_files.where(is_prices).isEmpty():
-            return lines
-        return lines.unionByName(self._lines_of_large_files())
+    def _lines_by_blocks(self, files: DataFrame) -> DataFrame:
+        spread = files.repartition(task_count(self._spark), "file_path")
+        return price_lines(self._as_smaller_files(spread), block_no="block_no")
 
     def _as_smaller_files(self, files: DataFrame) -> DataFrame:
         uri, block_bytes = self._uri, self._whole_file_bytes
@@ -88,7 +118,7 @@ class Download:
                     yield from read_blocks(stream, row["file_path"], block_bytes)
 
         blocks = map_files(files, cut, BLOCK_SCHEMA).repartition("file_path", "block_no")
-        return blocks.select("file_path", F.concat("header", "text").alias("file_text"))
+        return blocks.select("file_path", "block_no", F.concat("header", "text").alias("file_text"))
 
     def _lines_of_large_files(self) -> DataFrame:
         text = self._spark.read.options(**_CSV_FILES).text(self._root, lineSep="\n")
@@ -108,7 +138,9 @@ class Download:
         depth = len(PurePosixPath(urlsplit(self._uri).path).parts) - 1
         root_uri = rf"\A[^:/]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/"
         stored = decode_path(F.regexp_replace("_metadata.file_path", root_uri, ""))
-        return scan.withColumns({"stored_path": stored, "file_path": original_path(stored)})
+        # Spark does see a name like "_a=b.csv", which must not be read twice.
+        visible = scan.where(~stored.rlike(_HIDDEN_NAME))
+        return visible.withColumns({"stored_path": stored, "file_path": original_path(stored)})
 
 
 def price_rows_of_batch(batch: DataFrame) -> DataFrame:

@@ -4,12 +4,15 @@ Spark's file sources cannot seek inside a file, name the files they write or see
 helpers can, on the file systems that pyarrow supports: mounted ones, HDFS, S3, GCS and Azure.
 """
 
+import hashlib
+import os
 import posixpath
 import re
 import shutil
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -21,13 +24,15 @@ from marketbars.functions.urls import decode_path
 from marketbars.session import task_count
 from marketbars.storage import Location
 
-# Spark skips files whose name starts with "_" or "." and fails on a ":". A name that is not plain
-# is therefore stored as this mark followed by its percent-encoded form.
+# Spark fails on a ":" in a name, and file systems differ in what else they allow. A name that is not
+# plain is therefore stored as this mark followed by its percent-encoded form.
 _ESCAPE_MARK = "%%"
-_PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._ #+=$^-]*(?<!_)")
+_PLAIN_NAME = re.compile(r"(?:[A-Za-z0-9]|[_.](?=.*\.csv\Z))[A-Za-z0-9._ #+=$^-]*(?<!_)")
+_ENTRIES_PER_BATCH = 10_000
 
 # Starts the name of a file that is still being written, or whose task was lost.
 _DRAFT = ".draft-"
+_DRAFT_NAME = re.compile(re.escape(_DRAFT) + "[0-9a-f]{32}")
 
 
 def stored_path(path: str) -> str:
@@ -48,13 +53,25 @@ class TaskFolder:
     def __init__(self, uri: str):
         self._files, self._root = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
-    def entries(self, subfolder: str, recursive: bool) -> pa.RecordBatch:
-        """The relative ``path`` of each entry, and its ``bytes`` unless it is a folder."""
-        selector = fs.FileSelector(posixpath.join(self._root, subfolder), recursive=recursive)
-        found = [entry for entry in self._files.get_file_info(selector) if not entry.base_name.startswith(_DRAFT)]
-        paths = [posixpath.relpath(entry.path, self._root) for entry in found]
-        sizes = [entry.size if entry.is_file else None for entry in found]
-        return pa.record_batch({"path": pa.array(paths, pa.string()), "bytes": pa.array(sizes, pa.int64())})
+    def entries(self, subfolder: str, recursive: bool) -> Iterator[pa.RecordBatch]:
+        """The relative ``path`` of each entry, and its ``bytes`` unless it is a folder, in small batches."""
+        for batch in batched(self._walk(subfolder, recursive), _ENTRIES_PER_BATCH):
+            paths, sizes = zip(*batch, strict=True)
+            yield pa.record_batch({"path": pa.array(paths, pa.string()), "bytes": pa.array(sizes, pa.int64())})
+
+    def _walk(self, subfolder: str, recursive: bool) -> Iterator[tuple[str, int | None]]:
+        for name, size in self._children(posixpath.join(self._root, subfolder)):
+            if not _DRAFT_NAME.fullmatch(name):
+                yield (path := posixpath.join(subfolder, name)), size
+                if recursive and size is None:
+                    yield from self._walk(path, recursive)
+
+    def _children(self, folder: str) -> Iterator[tuple[str, int | None]]:
+        """A mounted folder is streamed. For other stores, pyarrow only offers one folder's whole listing."""
+        if isinstance(self._files, fs.LocalFileSystem):
+            return ((entry.name, None if entry.is_dir() else entry.stat().st_size) for entry in os.scandir(folder))
+        listing = self._files.get_file_info(fs.FileSelector(folder))
+        return ((entry.base_name, entry.size if entry.is_file else None) for entry in listing)
 
     def open(self, path: str) -> pa.NativeFile:
         return self._files.open_input_file(posixpath.join(self._root, path))
@@ -75,20 +92,35 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     uri = Location(spark, folder).uri()
 
     def top_level(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield TaskFolder(uri).entries("", recursive=False)
+        yield from TaskFolder(uri).entries("", recursive=False)
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         root = TaskFolder(uri)
         for batch in batches:
             yield batch
             for subfolder in batch.filter(batch["bytes"].is_null())["path"].to_pylist():
-                yield root.entries(subfolder, recursive=True)
+                yield from root.entries(subfolder, recursive=True)
 
     schema = "path string, bytes bigint"
     entries = spark.range(0, 1, 1, 1).mapInArrow(top_level, schema).repartition(task_count(spark), "path")
     return entries.mapInArrow(descend, schema).where(F.col("bytes").isNotNull())
 
 
+def with_digests(files: DataFrame, folder: str) -> DataFrame:
+    """Each relative ``path`` with the SHA-256 ``digest`` of its file, which is read as a stream."""
+    uri = Location(files.sparkSession, folder).uri()
+
+    def digests(paths: pa.Array) -> pa.Array:
+        root, found = TaskFolder(uri), []
+        for path in paths.to_pylist():
+            with root.open(path) as file:
+                found.append(hashlib.file_digest(file, "sha256").digest())
+        return pa.array(found, pa.binary())
+
+    spread = files.repartition(task_count(files.sparkSession), "path")
+    return spread.withColumn("digest", F.arrow_udf(digests, "binary")("path"))
+
+
 def write_files(files: DataFrame, folder: str) -> int:
     """Write each row's binary ``content`` to its relative ``path`` and return the number of files."""
     target = Location(files.sparkSession, folder)

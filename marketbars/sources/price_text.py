@@ -24,14 +24,18 @@ WHOLE_FILE_BYTES = 8 << 20
 NO_VALUE_MARKERS = ("", "null", "nan", "NA", "N/A")
 
 
-def price_lines(files: DataFrame) -> DataFrame:
-    """The price lines of whole files (``file_path``, ``file_text``). An empty file gives one null line."""
+def price_lines(files: DataFrame, block_no: str | None = None) -> DataFrame:
+    """The price lines of whole files (``file_path``, ``file_text``). An empty file gives one null line.
+
+    With the name of a ``block_no`` column, the texts are blocks of files, each with its header.
+    """
+    block = (F.col(block_no) if block_no else F.lit(0)).cast("bigint").alias("block_no")
     lines = F.col("lines")
     return (
-        files.select("file_path", split_lines(F.col("file_text")).alias("lines"))
+        files.select("file_path", block, split_lines(F.col("file_text")).alias("lines"))
         .withColumn("layout", header_layout(F.get(lines, 0), PRICE_HEADERS))
-        .select("file_path", "layout", F.posexplode_outer(lines).alias("line_no", "line"))
-        .withColumns({"block_no": F.lit(0).cast("bigint"), "is_row": F.col("line_no") > 0})
+        .select("file_path", "block_no", "layout", F.posexplode_outer(lines).alias("line_no", "line"))
+        .withColumn("is_row", F.col("line_no") > 0)
     )
 
 

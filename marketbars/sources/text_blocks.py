@@ -5,6 +5,7 @@ One task has to read such a stream, but it holds only a block at a time, and any
 
 import codecs
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -17,13 +18,13 @@ BLOCK_SCHEMA = "file_path string, block_no bigint, header string, text string"
 
 
 def read_blocks(stream: BinaryIO, file_path: str, block_bytes: int) -> Iterator[dict]:
-    """Rows of ``BLOCK_SCHEMA``. Each has a copy of the header, line end included."""
+    """Rows of ``BLOCK_SCHEMA``. Each has a copy of the header, line end included. There is at least one."""
     header = _to_end_of_record(b"", stream).removeprefix(codecs.BOM_UTF8)
     while header in (b"\n", b"\r\n"):
         header = _to_end_of_record(b"", stream)
     origin = {"file_path": file_path, "header": header.decode(errors="replace")}
     blocks = iter(lambda: _to_end_of_record(stream.read(block_bytes), stream), b"")
-    for block_no, block in enumerate(blocks):
+    for block_no, block in enumerate(chain([next(blocks, b"")], blocks)):
         yield origin | {"block_no": block_no, "text": block.decode(errors="replace")}
 
 

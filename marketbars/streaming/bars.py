@@ -22,7 +22,7 @@ from marketbars.schema import NUMBERS_DDL
 from marketbars.sources.downloads import FILES_PER_BATCH, Download, price_rows_of_batch
 from marketbars.sources.keyed_table import KeyedTable
 from marketbars.sources.published import read_published, write_raw_table
-from marketbars.storage import materialize
+from marketbars.storage import Journal, materialize
 from marketbars.streaming.runner import StreamJob, append_batch, batch_folder
 
 _RAW_ROWS = f"file_path string, symbol string, security_name string, trade_date string, {NUMBERS_DDL}"
@@ -37,19 +37,38 @@ class PriceFileLoader(StreamJob):
     """Appends each price file to the raw table once, when it lands in a download's folders."""
 
     def start(self, root: str, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
-        """Watch the download at ``root``. Its symbol lists are read now and not again until a restart."""
+        """Watch the download at ``root``. Its symbol lists are read now and not again until a restart.
+
+        Files whose names start with ``_`` or ``.`` trigger no batch. They are loaded now and with every batch.
+        """
         download = Download(self.spark, root)
         listings = materialize(download.listings(), "listings")
 
         def load(lines: DataFrame, batch_no: int) -> None:
             named = attach_names(price_rows_of_batch(lines), listings, download.row_order)
             write_raw_table(named, batch_folder(f"{self.output}/raw", batch_no), lineage=["file_path"])
+            self._load_hidden_files(download, listings)
 
+        self._load_hidden_files(download, listings)
         return self.start_writer(download.arriving_lines(files_per_batch).writeStream.foreachBatch(load))
 
     def raw_rows(self) -> DataFrame:
         return read_published(self.spark, f"{self.output}/raw", _RAW_ROWS).drop("batch_no")
 
+    def _load_hidden_files(self, download: Download, listings: DataFrame) -> None:
+        """These loads are the batches -1, -2 and so on. One counts once the journal has it, and is redone if not."""
+        if (hidden := download.hidden_files()) is None:
+            return
+        journal, raw = Journal(self.spark, f"{self.output}/hidden_loads"), f"{self.output}/raw"
+        done = len(journal)
+        stored = read_published(self.spark, raw, f"{_RAW_ROWS}, batch_no bigint")
+        loaded = stored.where(F.col("batch_no").between(-done, -1)).select("file_path").distinct()
+        new = materialize(hidden.join(loaded, "file_path", "left_anti"), "hidden-files")
+        if not new.isEmpty():
+            named = attach_names(download.rows_of_hidden_files(new), listings, download.row_order)
+            if rows := write_raw_table(named, batch_folder(raw, -done - 1), lineage=["file_path"]).count():
+                journal.append({"rows": rows})
+
 
 class CurrentBars(StreamJob):
     """Keeps the newest version of every delivered bar. Unusable deliveries go to ``quarantine``.
@@ -78,7 +97,7 @@ class LatestFeatures(StreamJob):
 
     @property
     def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.output}/latest", _LATEST_WINDOWS, ["symbol"])
+        return KeyedTable(self.spark, f"{self.output}/latest", _LATEST_WINDOWS, ["symbol"], bucket_by="symbol")
 
     def start(self, history: DataFrame, updates: DataFrame, forest: Forest) -> StreamingQuery:
         """``history`` is read on the first start only."""
@@ -89,7 +108,7 @@ class LatestFeatures(StreamJob):
 
         def advance(batch: DataFrame, _: int) -> None:
             delivered = delivered_versions(batch)
-            touched = table.read().join(delivered.select("symbol").distinct(), "symbol", "left_semi")
+            touched = table.read(around=delivered).join(delivered.select("symbol").distinct(), "symbol", "left_semi")
             known = touched.select("symbol", F.inline("window"))
             table.upsert(latest_rows(current_versions(known.unionByName(delivered.select(*known.columns)))))
 

@@ -86,12 +86,19 @@ def test_a_lost_task_leaves_no_partial_file_and_can_be_rerun(spark, tmp_path):
 def test_archives_give_what_unzipping_and_reading_them_gives(spark, request, tmp_path, data):
     data_dir = request.getfixturevalue(data)
     members = unzip_all(data_dir)
+
+    def kind_of(path: str) -> str:
+        folder, _, name = path.rpartition("/")
+        if name.endswith(".csv") and folder in ("etfs", "stocks"):
+            return "prices"
+        return "symbols" if name == path and name.startswith("symbols") and name.endswith(".csv") else "other"
+
     assert_rows(
-        ingestion.unpack_archives(spark, data_dir).withColumn("kind", F.isnull("kind")),
+        ingestion.unpack_archives(spark, data_dir),
         [
-            (archive_id, path, False, "ok", len(content), content.count(b"\n"))
+            (archive_id, path, kind_of(path), "ok", len(content), content.count(b"\n"))
             if content is not None
-            else (archive_id, path or "", not path, "damaged" if path else "unreadable", None, None)
+            else (archive_id, path or "", path and kind_of(path), "damaged" if path else "unreadable", None, None)
             for archive_id, path, content in members
         ],
     )
