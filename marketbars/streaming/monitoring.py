@@ -1,6 +1,6 @@
 """Streams that watch the service and its model.
 
-Late rows count however late they are, unless a job is given a ``max_delay`` (see ``once_each``). Every
+Late rows count however late they are, so the id of every row seen stays in the state store. Every
 aggregate is combined before its shuffle, and a batch writes only the groups that it changed.
 """
 
@@ -20,7 +20,6 @@ from marketbars.operators.probes import parse_log
 from marketbars.operators.requests import is_accepted, validate_requests
 from marketbars.schema import FEATURES, LABEL
 from marketbars.sources.keyed_table import KeyedTable
-from marketbars.streaming.repeats import once_each
 from marketbars.streaming.runner import StreamJob
 
 SESSION_GAP = timedelta(minutes=30)
@@ -34,11 +33,11 @@ class RequestCounts(StreamJob):
         schema = "hour_start timestamp_ntz, status string, requests bigint"
         return KeyedTable(self.spark, f"{self.output}/counts", schema, ["hour_start", "status"])
 
-    def start(self, requests: DataFrame, max_delay: str | None = None) -> StreamingQuery:
+    def start(self, requests: DataFrame) -> StreamingQuery:
         counts = (
             validate_requests(requests)
             .select("request_id", "received_at", "status")
-            .transform(once_each, "request_id", max_delay)
+            .dropDuplicates(["request_id"])
             .groupBy(F.window("received_at", "1 hour"), "status")
             .agg(F.count("*").alias("requests"))
         )
@@ -83,11 +82,11 @@ class CallerSessions(StreamJob):
         )
         return KeyedTable(self.spark, f"{self.output}/slots", schema, ["caller", "slot"])
 
-    def start(self, requests: DataFrame, max_delay: str | None = None) -> StreamingQuery:
+    def start(self, requests: DataFrame) -> StreamingQuery:
         slots = (
             validate_requests(requests.where(F.col("caller").isNotNull()))
             .select("request_id", "received_at", "caller", "status")
-            .transform(once_each, "request_id", max_delay)
+            .dropDuplicates(["request_id"])
             .groupBy("caller", F.window("received_at", f"{SESSION_GAP.seconds} seconds"))
             .agg(
                 F.min("received_at").alias("first_at"),
@@ -125,9 +124,7 @@ class ModelErrors(StreamJob):
         schema = "trade_date date, scored bigint, mae double, mse double"
         return KeyedTable(self.spark, f"{self.output}/errors", schema, ["trade_date"])
 
-    def start(
-        self, history: DataFrame, updates: DataFrame, forest: Forest, max_delay: str | None = None
-    ) -> StreamingQuery:
+    def start(self, history: DataFrame, updates: DataFrame, forest: Forest) -> StreamingQuery:
         """The forecasts are made from ``history`` on the first start and stay fixed after that."""
         schema = "symbol string, last_date date, vol_prediction double"
         forecasts = KeyedTable(self.spark, f"{self.output}/forecasts", schema, ["symbol"])
@@ -138,7 +135,7 @@ class ModelErrors(StreamJob):
             typed_bars(updates)
             .select("update_id", "received_at", "symbol", "trade_date", LABEL)
             .dropna()
-            .transform(once_each, "update_id", max_delay)
+            .dropDuplicates(["update_id"])
             .transform(lookup_join, forecasts.read(), ["symbol"], "inner", ["update_id"], sized_like=history)
             .where(F.col("trade_date") > F.col("last_date"))
             .groupBy("trade_date")

@@ -124,13 +124,13 @@ def test_a_late_request_joins_two_sessions(spark, tmp_path):
     assert_rows(joined, [(moment(0), moment(60), 3, 1), (moment(90.001), moment(90.001), 1, 0)])
 
 
-def test_a_maximum_delay_drops_only_the_rows_beyond_it(spark, tmp_path):
+def test_requests_count_once_however_late_they_are(spark, tmp_path):
     job, inbox = RequestCounts(spark, str(tmp_path / "output")), tmp_path / "inbox"
     inbox.mkdir()
     for name, requests in {"a": [request(1, 5000)], "b": [request(1, 5000), request(2, 4000), request(3, 0)]}.items():
         pq.write_table(made_up.table("predict_requests", requests), inbox / name)
-        job.start(read_feed(spark, str(inbox), "predict_requests"), max_delay="1 day").awaitTermination()
-    assert_rows(job.table.read(), [(moment(4965), "ok", 1), (moment(3945), "ok", 1)])
+        job.start(read_feed(spark, str(inbox), "predict_requests")).awaitTermination()
+    assert_rows(job.table.read(), [(moment(4965), "ok", 1), (moment(3945), "ok", 1), (moment(-15), "ok", 1)])
 
 
 def test_price_files_are_loaded_once_however_old_they_are(spark, tmp_path):
