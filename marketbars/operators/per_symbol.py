@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketbars.operators.features import symbol_series
-from marketbars.operators.series import BLOCK, MAX_BLOCK_ROWS, Series
+from marketbars.operators.series import BLOCK, BORROWED, Series
 from marketbars.schema import SERIES_ORDER
 
 # Summaries are broadcast, one per block, so each has to be small.
@@ -38,17 +38,26 @@ def apply_to_symbols(
     schema: StructType | str,
     *,
     columns: Sequence[str] | None = None,
+    preceding: int | None = None,
     carry: Carry | None = None,
     order: Sequence[str] = SERIES_ORDER,
-    max_whole_rows: int = MAX_BLOCK_ROWS,
+    max_whole_rows: int | None = None,
 ) -> DataFrame:
     """Call ``calculation(frame)`` with the ``columns`` of each symbol's bars, and stack the results.
 
-    With a ``carry``, a long symbol is processed as blocks in parallel, and the blocks after the
-    first are passed as ``calculation(frame, summary_of_all_earlier_bars)``. Without one, a symbol
-    has to fit one task, and one of more than ``max_whole_rows`` bars is refused up front.
+    A long symbol is processed as blocks in parallel if the caller says what a block needs:
+
+    * ``preceding``: the calculation gives one row per bar, in order, and looks back at most so many
+      bars. A block is led by that many earlier bars, whose results are discarded.
+    * ``carry``: blocks after the first are passed as ``calculation(frame, summary_of_all_earlier_bars)``.
+
+    With neither, each symbol goes to one task. ``max_whole_rows`` then refuses longer ones up front.
     """
-    if carry is None:
+    if preceding is not None:
+        if carry or preceding < 0:
+            raise ValueError("pass either a look-back of zero or more bars or a Carry")
+        return _apply_with_lookback(symbol_series(bars, order), calculation, schema, columns or bars.columns, preceding)
+    if carry is None and max_whole_rows is not None:
         _require_short_symbols(bars, max_whole_rows)
     series = symbol_series(bars, order) if carry else Series.uncut(bars, ["symbol"], order)
     columns = list(columns or bars.columns)
@@ -66,12 +75,30 @@ def apply_to_symbols(
     return _map_blocks(blocks, calculate, schema)
 
 
+def _apply_with_lookback(
+    series: Series,
+    calculation: Callable[[pd.DataFrame], pd.DataFrame],
+    schema: StructType | str,
+    columns: Sequence[str],
+    preceding: int,
+) -> DataFrame:
+    def calculate(block: pd.DataFrame) -> pd.DataFrame:
+        result = calculation(block[list(columns)])
+        if len(result) != len(block):
+            raise ValueError("a calculation with a look-back must return one row per bar")
+        return result[~block[BORROWED].to_numpy()]
+
+    padded, window = series.padded(preceding)
+    is_first = (F.row_number().over(window) == 1).alias("_is_first")
+    return _map_blocks(padded.select(*columns, BORROWED, is_first), calculate, schema)
+
+
 def _require_short_symbols(bars: DataFrame, limit: int) -> None:
     too_long = bars.groupBy("symbol").count().where(F.col("count") > limit).first()
     if too_long:
         raise ValueError(
             f"symbol {too_long['symbol']!r} has {too_long['count']} bars, more than the {limit} "
-            "that one task may hold; pass a Carry so that it can be processed in blocks"
+            "that one task may hold; pass a look-back or a Carry so that it can be processed in blocks"
         )
 
 

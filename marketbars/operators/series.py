@@ -24,6 +24,7 @@ from marketbars.schema import SEED
 from marketbars.session import task_count
 
 BLOCK = "_block"
+BORROWED = "_borrowed"
 
 # A fixed block size. Without it, blocks are sized to give every core a few of them.
 BLOCK_ROWS_SETTING = "spark.marketbars.series.blockRows"
@@ -101,12 +102,18 @@ class Series:
         """Add window columns that look at most ``preceding`` rows back and ``following`` rows ahead."""
         if not self.is_cut:
             return replace(self, blocked=add_columns(self.blocked, self._window))
-        padded = self.blocked.withColumn("_borrowed", F.lit(False))
+        windowed = add_columns(*self.padded(preceding, following))
+        return replace(self, blocked=windowed.where(~F.col(BORROWED)).drop(BORROWED), shuffled=True)
+
+    def padded(self, preceding: int = 0, following: int = 0) -> tuple[DataFrame, WindowSpec]:
+        """The blocks with their neighbours' edge rows, which ``BORROWED`` marks, and the window over a block."""
+        padded = self.blocked.withColumn(BORROWED, F.lit(False))
+        if not self.is_cut:
+            return padded, self._window
         for reach, direction in ((preceding, 1), (following, -1)):
             if reach:
                 padded = padded.unionByName(self._lent_rows(reach, direction))
-        windowed = add_columns(self._spread(padded), self._window)
-        return replace(self, blocked=windowed.where(~F.col("_borrowed")).drop("_borrowed"), shuffled=True)
+        return self._spread(padded), self._window
 
     def with_running_sum(self, name: str, amount: Column) -> "Series":
         """Add the sum of a non-null ``amount`` from the start of the series through each row."""
@@ -166,7 +173,7 @@ class Series:
             edges.withColumn("_farthest", farthest)
             .where(F.col("_farthest") != F.col(BLOCK))
             .withColumn(BLOCK, F.explode(F.sequence(F.col(BLOCK) + direction, "_farthest")))
-            .withColumn("_borrowed", F.lit(True))
+            .withColumn(BORROWED, F.lit(True))
             .drop("_depth", "_farthest")
         )
 

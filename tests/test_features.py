@@ -115,7 +115,7 @@ def test_a_calculation_gets_each_symbol_whole_and_in_order(spark, configure):
     assert_rows(described, [("A", "10 9 8 7 6 5 4 3 2 1 0"), ("B", "0"), ("C", "3 2 1 0")])
 
 
-def test_a_long_symbol_is_refused_unless_the_calculation_can_be_continued(spark):
+def test_a_long_symbol_is_refused_if_the_caller_sets_a_limit(spark):
     bars = clean_bars(bars_frame(spark, [bar(day=day) for day in range(11)]))
     with pytest.raises(ValueError, match="'AB' has 11 bars"):
         apply_to_symbols(bars, lambda frame: frame, bars.schema, max_whole_rows=10)
