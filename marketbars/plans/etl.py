@@ -7,8 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.operators.cleaning import attach_names, clean_bars, fill_unknown_names, invalid_date_rows
+from marketbars.models.training import SERVED_FOREST, ForestSettings
+from marketbars.operators.cleaning import all_present, attach_names, clean_bars, fill_unknown_names, invalid_date_rows
 from marketbars.operators.features import with_features
+from marketbars.operators.joins import fits_broadcast
 from marketbars.operators.quality import with_broken_rules
 from marketbars.plans.stages import stage
 from marketbars.plans.training import TrainingRun, train_on_feature_table
@@ -16,7 +18,7 @@ from marketbars.schema import SERIES_ORDER
 from marketbars.sources.archives import Archives
 from marketbars.sources.downloads import Download
 from marketbars.sources.published import write_feature_table, write_raw_table
-from marketbars.storage import cached, materialize, write_table
+from marketbars.storage import materialize, require_replaceable, write_table
 
 log = logging.getLogger(__name__)
 
@@ -63,10 +65,26 @@ def named_price_rows(source: Download | Archives) -> DataFrame:
     return attach_names(source.price_rows(), materialize(source.listings(), "listings"), source.row_order)
 
 
+def named_once(rows: DataFrame, listings: DataFrame) -> DataFrame:
+    """``attach_names`` for rows that are read repeatedly. If the join has to shuffle, its result is stored."""
+    names = listings.select("symbol", "security_name")
+    if fits_broadcast(names):
+        return rows.join(F.broadcast(names), "symbol", "left")
+    return materialize(attach_names(rows, names), "named")
+
+
+def count_bad_rows(invalid_dates: DataFrame) -> int:
+    """How many of the rows with an invalid date are lost for that reason alone."""
+    return invalid_dates.where(all_present("open_price")).count()
+
+
 def clean_named_rows(named: DataFrame, outputs: Outputs, stop_on_invalid_dates: bool = False) -> DataFrame:
-    """The cleaned bars. Rows with an invalid date are first written to a table of their own."""
-    if count := write_table(invalid_date_rows(named), outputs.invalid_dates).count():
-        message = f"{count} rows have no valid date: {outputs.invalid_dates}"
+    """The cleaned bars. Rows with an invalid date are first written to a table of their own.
+
+    Those that lack an open price would go anyway, so they never stop the job.
+    """
+    if count := count_bad_rows(write_table(invalid_date_rows(named), outputs.invalid_dates)):
+        message = f"{count} rows have an open price but no valid date: {outputs.invalid_dates}"
         if stop_on_invalid_dates:
             raise InvalidDatesError(message)
         log.warning(message)
@@ -86,12 +104,12 @@ def publish_features(
 
 def publish_tables(source: Download | Archives, outputs: Outputs, stop_on_invalid_dates: bool = False) -> Tables:
     """Write the raw table and the feature table, parsing the source once."""
-    with cached(named_price_rows(source)) as named:
-        with stage("raw table"):
-            raw = write_raw_table(named, outputs.raw)
-        with stage("feature table"):
-            bars = clean_named_rows(named, outputs, stop_on_invalid_dates)
-            return Tables(raw, publish_features(bars, outputs, source.row_order))
+    with stage("raw table"):
+        named = materialize(named_price_rows(source), "named")
+        raw = write_raw_table(named, outputs.raw)
+    with stage("feature table"):
+        bars = clean_named_rows(named, outputs, stop_on_invalid_dates)
+        return Tables(raw, publish_features(bars, outputs, source.row_order))
 
 
 def load_download(
@@ -103,18 +121,27 @@ def load_download(
 
 
 def load_and_train(
-    spark: SparkSession, source: str, output: str, *, zipped: bool = False, stop_on_invalid_dates: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str,
+    settings: ForestSettings = SERVED_FOREST,
+    *,
+    zipped: bool = False,
+    stop_on_invalid_dates: bool = False,
 ) -> tuple[Tables, TrainingRun]:
-    """The whole run: ``load_download``, then train, evaluate and save the served forest."""
+    """The whole run: ``load_download``, then train, evaluate and save a forest."""
     tables = load_download(spark, source, output, zipped=zipped, stop_on_invalid_dates=stop_on_invalid_dates)
     outputs = Outputs(output)
-    return tables, train_on_feature_table(spark, outputs.features, outputs.model)
+    return tables, train_on_feature_table(spark, outputs.features, outputs.model, settings)
 
 
 def quarantine_bars(rows: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
-    """Write the raw rows that obey the market rules to ``passed`` and the others to ``quarantine``."""
-    checked = with_broken_rules(rows)
-    obeys_rules = F.col("reasons") == ""
+    """Write the raw rows in one pass: to ``verdict=passed`` if they obey the market rules, else ``quarantine``."""
+    verdict = F.when(F.col("reasons") == "", "passed").otherwise("quarantine")
+    checked = with_broken_rules(rows).withColumn("verdict", verdict)
     with stage("validation"):
-        passed = write_table(checked.where(obeys_rules).drop("reasons"), f"{output}/passed")
-        return passed, write_table(checked.where(~obeys_rules), f"{output}/quarantine")
+        require_replaceable(rows.sparkSession, output, ("verdict=",))
+        checked.write.partitionBy("verdict").mode("overwrite").option("partitionOverwriteMode", "static").parquet(output)
+    stored = rows.sparkSession.read.schema(checked.schema).parquet(output)
+    passed, quarantined = (stored.where(F.col("verdict") == name).drop("verdict") for name in ("passed", "quarantine"))
+    return passed.drop("reasons"), quarantined

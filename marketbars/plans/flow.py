@@ -6,11 +6,20 @@ does no harm. Its outcome goes into the run's ledger, and a restart skips the co
 
 import uuid
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketbars.models.training import SERVED_FOREST, ForestSettings
 from marketbars.operators.cleaning import all_present
-from marketbars.plans.etl import Outputs, clean_named_rows, named_price_rows, open_source, publish_features
+from marketbars.plans.etl import (
+    Outputs,
+    clean_named_rows,
+    count_bad_rows,
+    named_price_rows,
+    open_source,
+    publish_features,
+)
 from marketbars.plans.stages import stage, with_retries
 from marketbars.plans.training import train_on_feature_table
 from marketbars.schema import FEATURES
@@ -19,12 +28,19 @@ from marketbars.sources.archives import Archives
 from marketbars.sources.downloads import Download
 from marketbars.sources.folders import copy_folder
 from marketbars.sources.published import write_raw_table
-from marketbars.storage import Journal, write_table
+from marketbars.storage import Journal, Location, write_table
 
 STAGES = ("fetch", "combine", "clean", "split", "roll", "train")
 FETCH_RETRIES = 3
 
 
+class Inventory(NamedTuple):
+    bad_rows: int | None
+    raw_rows: int | None
+    feature_rows: int | None
+    model_saved: bool
+
+
 class Flow:
     """One run. The same ``run_id`` continues it; a new one starts over and replaces the outputs."""
 
@@ -34,14 +50,18 @@ class Flow:
         source: str,
         output: str,
         run_id: str,
+        settings: ForestSettings = SERVED_FOREST,
         *,
         zipped: bool = False,
+        stop_on_invalid_dates: bool = False,
         retry_delay_s: float = 10.0,
     ):
         self.outputs = Outputs(output)
         self._spark = spark
         self._source = source
+        self._settings = settings
         self._zipped = zipped
+        self._stop_on_invalid_dates = stop_on_invalid_dates
         self._work = f"{output}/runs/{run_id}"
         self._ledger = Journal(spark, f"{self._work}/ledger")
         self._retry_delay_s = retry_delay_s
@@ -63,6 +83,16 @@ class Flow:
         ]
         return small_table(self._spark, outcomes, "stage_no int, stage string, status string, row_count bigint")
 
+    def inventory(self) -> Inventory:
+        """What the outputs hold now. A table that does not exist has no count."""
+
+        def counted(path: str, count: Callable[[DataFrame], int] = lambda rows: rows.count()) -> int | None:
+            return count(self._spark.read.parquet(path)) if Location(self._spark, path).exists() else None
+
+        tables = counted(self.outputs.raw), counted(self.outputs.features)
+        has_model = Location(self._spark, self.outputs.model).exists()
+        return Inventory(counted(self.outputs.invalid_dates, count_bad_rows), *tables, has_model)
+
     def _fetch(self) -> dict:
         """Copy the source folder. Every attempt gets a folder of its own, so no partial copy is used."""
 
@@ -79,7 +109,7 @@ class Flow:
         return {"row_count": write_raw_table(named, self.outputs.raw).count()}
 
     def _clean(self) -> dict:
-        bars = clean_named_rows(self._stored("named"), self.outputs)
+        bars = clean_named_rows(self._stored("named"), self.outputs, self._stop_on_invalid_dates)
         return {"row_count": write_table(bars, f"{self._work}/cleaned").count()}
 
     def _split(self) -> dict:
@@ -93,7 +123,7 @@ class Flow:
         return {"row_count": features.where(all_present(*FEATURES)).count()}
 
     def _train(self) -> dict:
-        report = train_on_feature_table(self._spark, self.outputs.features, self.outputs.model).report
+        report = train_on_feature_table(self._spark, self.outputs.features, self.outputs.model, self._settings).report
         return {"row_count": report.train_rows, "mae": report.mae, "mse": report.mse}
 
     def _stored(self, name: str) -> DataFrame:

@@ -1,10 +1,20 @@
 """Loading downloads: from price files and archives to published tables."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.plans.etl import Outputs, load_and_train, load_download, named_price_rows, open_archives
-from marketbars.plans.flow import Flow
+from marketbars.models.training import EXACT_FOREST
+from marketbars.plans.etl import (
+    InvalidDatesError,
+    Outputs,
+    load_and_train,
+    load_download,
+    named_price_rows,
+    open_archives,
+)
+from marketbars.plans.flow import STAGES, Flow
 from marketbars.queries import inputs
 from marketbars.schema import NUMBERS, RAW_COLUMNS
 from marketbars.session import small_table
@@ -68,6 +78,34 @@ def run_flow_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
     return Flow(spark, source, output, run_id="initial-load").run()
 
 
+def run_with_model_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run from files to a saved forest that tries every threshold, and show the rows behind each node."""
+    source, output = inputs.download_folder(spark, data_dir), scratch_folder(spark, "etl")
+    _, training = load_and_train(spark, source, output, EXACT_FOREST)
+    return training.nodes
+
+
+def stop_flow_on_bad_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let invalid dates stop the flow, finish it with them set aside, and show what each attempt left."""
+    source, output, rows = inputs.download_folder(spark, data_dir), scratch_folder(spark, "flow"), []
+    for attempt_no, strict in ((1, True), (2, False)):
+        flow = Flow(spark, source, output, run_id="checked-load", stop_on_invalid_dates=strict)
+        with suppress(InvalidDatesError):
+            flow.run()
+        statuses = dict.fromkeys(STAGES, "not_run") | dict(flow.status().select("stage", "status").collect())
+        bad_rows, *stored = flow.inventory()
+        rows += [
+            (attempt_no, stage_no, name, status, bad_rows if name == "clean" else None, *stored)
+            for stage_no, (name, status) in enumerate(statuses.items(), start=1)
+        ]
+    return small_table(
+        spark,
+        rows,
+        "attempt_no int, stage_no int, stage string, status string, "
+        "bad_rows bigint, raw_rows bigint, feature_rows bigint, model_saved boolean",
+    )
+
+
 def clean_sorted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the cleaned bars in one total order, and return them with their positions."""
     published = write_sorted(inputs.bars(spark, data_dir), scratch_folder(spark, "sorted-bars"))

@@ -261,5 +261,10 @@ def write_data_folder(folder: Path) -> None:
             for number, name in enumerate(models)
         ],
     }
+    write_tables(folder, **tables)
+
+
+def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     for name, rows in tables.items():
         pq.write_table(table(name, rows), folder / f"{name}.parquet")
+    return str(folder)
