@@ -4,14 +4,17 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.models.scoring import answer_requests
 from marketbars.models.store import ModelRegistry, load_forest
+from marketbars.models.training import LIGHT_FOREST, SERVED_FOREST, ForestSettings
 from marketbars.plans.etl import load_and_train, load_download
 from marketbars.plans.flow import STAGES, Flow
 from marketbars.plans.maintenance import BarStore, FeatureStore
+from marketbars.plans.reloading import ReloadableTables
 from marketbars.plans.training import train_light_forest, train_on_feature_table
 from marketbars.queries import (
     evaluation,
@@ -52,13 +55,22 @@ def audit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn a download into the raw table and the feature table, and with --train into a model."""
-    job = load_and_train if args.train else load_download
-    job(spark, args.source, args.output, zipped=args.zipped, stop_on_invalid_dates=args.stop_on_invalid_dates)
+    options = {"zipped": args.zipped, "stop_on_invalid_dates": args.stop_on_invalid_dates}
+    if args.train:
+        load_and_train(spark, args.source, args.output, _forest_settings(args), **options)
+    else:
+        load_download(spark, args.source, args.output, **options)
+
+
+def reload(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring stored raw and feature tables up to date with a full download, redoing only the changed symbols."""
+    ReloadableTables(spark, args.store).update(args.source).show()
 
 
 def flow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run or continue the tracked flow from a download to a saved model."""
-    Flow(spark, args.source, args.output, args.run_id, zipped=args.zipped).run(args.stop_after).show()
+    options = {"zipped": args.zipped, "stop_on_invalid_dates": args.stop_on_invalid_dates}
+    Flow(spark, args.source, args.output, args.run_id, _forest_settings(args), **options).run(args.stop_after).show()
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -80,8 +92,8 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train, evaluate and save a forest from a feature table."""
-    job = train_light_forest if args.light else train_on_feature_table
-    print(job(spark, args.features, args.model).report)
+    job, preset = (train_light_forest, LIGHT_FOREST) if args.light else (train_on_feature_table, SERVED_FOREST)
+    print(job(spark, args.features, args.model, _forest_settings(args, preset)).report)
 
 
 def predict(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -120,6 +132,11 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(available_queries()[args.name](spark, args.data_dir), args.output)
 
 
+def _forest_settings(args: argparse.Namespace, preset: ForestSettings = SERVED_FOREST) -> ForestSettings:
+    chosen = {name: getattr(args, name) for name in ("trees", "max_depth", "seed", "exact")}
+    return replace(preset, **{name: value for name, value in chosen.items() if value is not None})
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -143,14 +160,21 @@ def build_parser() -> argparse.ArgumentParser:
 
     loading = add(load, "source", "output")
     loading.add_argument("--train", action="store_true", help="also train and save the served forest")
-    loading.add_argument("--stop-on-invalid-dates", action="store_true", help="fail instead of setting them aside")
 
     flowing = add(flow, "source", "output", "run_id")
     flowing.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
     for job in (loading, flowing):
         job.add_argument("--zipped", action="store_true", help="the source is a folder of zip files")
+        job.add_argument("--stop-on-invalid-dates", action="store_true", help="fail instead of setting them aside")
+
+    fitting = add(train, "features", "model")
+    fitting.add_argument("--light", action="store_true", help="depth 5, one feature per split")
+    for job in (loading, flowing, fitting):
+        job.add_argument("--exact", action="store_true", help="try every threshold of both features")
+        for option in ("--trees", "--max-depth", "--seed"):
+            job.add_argument(option, type=int)
 
-    add(train, "features", "model").add_argument("--light", action="store_true", help="depth 5, one feature per split")
+    add(reload, "source", "store")
     add(predict, "model", *FEATURES)
     add(score, "model", "requests", "output")
     add(promote, "registry", "name").add_argument("--model", help="a saved model to register under the name")
