@@ -106,14 +106,23 @@ def dependence_curves(
 def shuffled_errors(rows: DataFrame, forest: Forest, identity: Sequence[str], seed: int = SEED) -> DataFrame:
     """Per feature, the forest's ``mae`` and its ``shuffled_mae`` once that feature is permuted at random.
 
-    One shuffle by a random draw makes every batch a random sample of the whole table in random order.
-    Handing each value to the next row of its batch is then a permutation across all rows.
+    One shuffle by a random draw makes every partition a random sample of the whole table in random order.
+    Handing each value to the next row of its partition, and the last to the first, is then a permutation.
     """
 
-    def sum_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def with_donors(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        first = last = None
         for batch in batches:
-            volume, price, actual = map(as_numpy, batch.columns)
-            inputs = (volume, price), (np.roll(volume, 1), price), (volume, np.roll(price, 1))
+            values = np.array([as_numpy(column) for column in batch.columns])
+            first, chain = (values[:, :1], values) if first is None else (first, np.hstack([last, values]))
+            last = values[:, -1:]
+            yield chain[:, 1:], chain[:, :-1]
+        if first is not None:
+            yield first, last
+
+    def sum_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (volume, price, actual), (other_volume, other_price, _) in with_donors(batches):
+            inputs = (volume, price), (other_volume, price), (volume, other_price)
             plain, *shuffled = (np.abs(actual - forest.predict(*pair)).sum() for pair in inputs)
             yield pa.RecordBatch.from_pylist(
                 [

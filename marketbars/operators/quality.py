@@ -10,7 +10,6 @@ from marketbars.operators.joins import lookup_join
 from marketbars.operators.rolling import count_in_last
 from marketbars.operators.series import Series
 from marketbars.schema import FEATURE_SOURCES, NUMBERS, PRICES, RAW_COLUMNS, SERIES_ORDER, WINDOW_BARS
-from marketbars.session import small_table
 from marketbars.storage import materialize
 
 FUNNEL_STAGES = ("no_open", "bad_date", "warm_up", "incomplete", "training_rows")
@@ -138,15 +137,18 @@ def market_day_gaps(bars: DataFrame) -> DataFrame:
     """Each run of market days that a symbol lacks between its own first and last date.
 
     A market day is one on which any symbol has a bar. The calendar bounds their number, and so the
-    size of the broadcast and of each symbol's window.
+    size of each window.
     """
-    days = sorted(day for (day,) in bars.select("trade_date").distinct().collect())
-    market_days = small_table(
-        bars.sparkSession,
-        zip(range(len(days)), [None, *days], days, [*days[1:], None], strict=False),
-        "day_no bigint, day_before date, trade_date date, day_after date",
+    symbol_days = materialize(bars.select("symbol", "trade_date").distinct(), "symbol-days")
+    days = F.col("days")
+    with_neighbours = F.transform(days, lambda day, no: F.struct(no, F.get(days, no - 1), day, F.get(days, no + 1)))
+    market_days = (
+        symbol_days.agg(F.sort_array(F.collect_set("trade_date")).alias("days"))
+        .select(F.inline(with_neighbours))
+        .toDF("day_no", "day_before", "trade_date", "day_after")
+        .withColumn("day_no", F.col("day_no").cast("bigint"))
     )
-    traded = bars.select("symbol", "trade_date").distinct().join(F.broadcast(market_days), "trade_date")
+    traded = lookup_join(symbol_days, materialize(market_days, "market-days"), ["trade_date"], "inner", ["symbol"])
     own_days = Window.partitionBy("symbol").orderBy("day_no")
     return traded.select(
         "symbol",
