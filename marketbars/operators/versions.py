@@ -103,6 +103,11 @@ def versions_as_of(revisions: DataFrame, moment: datetime) -> DataFrame:
     return revisions.where(had_arrived & (F.isnull("valid_to") | (F.col("valid_to") > then)))
 
 
+def features_as_of(revisions: DataFrame, moment: datetime) -> DataFrame:
+    """The feature table as it stood at a UTC ``moment``, from a stored ``revision_history``."""
+    return with_current_features(versions_as_of(revisions, moment).drop("version_no", "valid_to")).drop("refreshed")
+
+
 def with_current_features(
     current: DataFrame, is_new: Column | None = None, sized_like: DataFrame | None = None
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.models import evaluation, explanation
+from marketbars.models.error_bands import calibrate_bands
 from marketbars.models.scoring import prediction
 from marketbars.models.store import all_forests
 from marketbars.queries import inputs
@@ -43,3 +44,8 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the served model's error grows when one feature is shuffled."""
     rows = inputs.training_bars(spark, data_dir)
     return explanation.shuffled_errors(rows, inputs.forest(spark, data_dir), inputs.BAR_IDENTITY)
+
+
+def calibrate_error_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """90% bands around the served predictions of each size, learned before the latest year and tested on it."""
+    return calibrate_bands(inputs.training_bars(spark, data_dir), inputs.forest(spark, data_dir))

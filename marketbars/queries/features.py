@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.operators.cleaning import clean_bars
+from marketbars.operators.drawdowns import rolling_drawdowns
 from marketbars.operators.features import (
     ticker_features,
     top_volume_spikes,
@@ -10,9 +11,10 @@ from marketbars.operators.features import (
     with_features,
     with_prior_day_features,
 )
+from marketbars.operators.resampling import resample
 from marketbars.operators.rolling import Rolling
 from marketbars.operators.smoothing import smoothed_volume
-from marketbars.plans.etl import Outputs, clean_named_rows, publish_features
+from marketbars.plans.etl import Outputs, clean_named_rows, named_once, publish_features
 from marketbars.queries import inputs
 from marketbars.schema import FEATURES, NUMBERS
 from marketbars.sources.tables import read_table
@@ -25,7 +27,8 @@ WINDOW_SIZES = {5: 4, 30: 24, 250: 200}
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the named, cleaned bars with the 30-bar means of volume and adjusted close."""
     outputs = Outputs(scratch_folder(spark, "etl"))
-    bars = clean_named_rows(inputs.named_rows(spark, data_dir), outputs)
+    named = named_once(read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "symbol_meta"))
+    bars = clean_named_rows(named, outputs)
     return publish_features(bars, outputs, lineage=["bar_id"])
 
 
@@ -72,3 +75,13 @@ def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten bars of each day whose volume is highest relative to its moving average."""
     spikes = top_volume_spikes(with_features(inputs.bars(spark, data_dir)))
     return spikes.select("trade_date", "place", "bar_id", "symbol", "ratio")
+
+
+def apply_with_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean volume and the deepest price fall within 30 bars, run as a pandas calculation with a look-back."""
+    return rolling_drawdowns(inputs.bars(spark, data_dir))
+
+
+def resample_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's weekly and monthly bars."""
+    return resample(inputs.bars(spark, data_dir))

@@ -1,13 +1,21 @@
 """Applying new and restated bars to what is already stored."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from marketbars.models.scoring import prediction
+from marketbars.operators import versions
+from marketbars.operators.hindsight import VIEWS, live_and_final_means
 from marketbars.operators.versions import BAR_KEY, revision_history
 from marketbars.plans.maintenance import BarStore, FeatureStore
+from marketbars.queries import inputs
 from marketbars.schema import FEATURES, NUMBERS
 from marketbars.sources.tables import read_table
 from marketbars.storage import scratch_folder, write_table
 
+DEFAULT_MOMENT = datetime(2024, 1, 10, 22)
+
 
 def upsert_bar_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned history, merge the updates into it, and return the table."""
@@ -29,3 +37,19 @@ def bar_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every version of every bar with the time span in which it was current."""
     history, updates = read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "bar_updates")
     return write_table(revision_history(history, updates), scratch_folder(spark, "revisions"))
+
+
+def features_as_of(spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_MOMENT) -> DataFrame:
+    """Rebuild from the revision history the feature table as it stood at an earlier UTC moment."""
+    featured = versions.features_as_of(bar_revision_history(spark, data_dir), moment)
+    return featured.select(*BAR_KEY, "valid_from", *NUMBERS, *FEATURES)
+
+
+def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each update's features and prediction as they were on its arrival, and as they are in hindsight."""
+    means = live_and_final_means(read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "bar_updates"))
+    forest, columns = inputs.forest(spark, data_dir), []
+    for view in VIEWS:
+        pair = f"{view}_vol_avg", f"{view}_adj_avg"
+        columns += [*pair, prediction(forest, pair).alias(f"{view}_prediction")]
+    return means.select("update_id", "symbol", "trade_date", *columns)
