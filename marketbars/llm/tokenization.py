@@ -1,18 +1,18 @@
 """Encoding texts with the ``tokenizers`` library inside tasks."""
 
 import os
-import re
 import string
 import zlib
-from array import array
 from collections.abc import Callable, Iterator
-from itertools import chain, pairwise
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from marketbars.llm.text_arrays import binary_array, byte_set, bytes_and_offsets, list_array, slices, use_small_batches
@@ -21,13 +21,17 @@ TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _ID_BYTES = 4
-_SLICE_BYTES = 1 << 20
-_MEMO_BYTES, _BYTES_PER_ENTRY = 48 << 20, 130
+_SLICE_BYTES = 2 << 20
+_MEMO_BYTES = 16 << 20
+_WORDS_PER_CALL = 200
 
 _LETTER = byte_set(string.ascii_letters)
 _VISIBLE = byte_set(string.ascii_letters + string.digits + string.punctuation)
 _ASCII_NON_LETTER = ~_LETTER & (np.arange(256) < 128)
-_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ſ]+")
+_LATIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ſ]+$"
+
+# The NUL byte, and how byte-level vocabularies spell it.
+_SEPARATOR, _SEPARATOR_TOKEN = "\0", "Ā"
 
 
 def tokenizer_file(name: str = DEFAULT_TOKENIZER, folder: str | None = None) -> str:
@@ -87,16 +91,15 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._splits_into_words = _splits_into_words(self._tokenizer)
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._unsplit = Tokenizer(self._tokenizer.model)
+        self._unsplit.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._known_chunks = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
         """The ids of each text, followed by ``end_id``. Null is empty."""
         data, text_offsets = bytes_and_offsets(texts)
         cuts = self._cuts(data, text_offsets)
-        chunks = binary_array(data, cuts).dictionary_encode()
-        of_distinct = self._ids_of(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        id_bytes, chunk_offsets = bytes_and_offsets(pa.array(of_distinct, pa.large_binary()).take(chunks.indices))
+        id_bytes, chunk_offsets = bytes_and_offsets(self._ids_of(binary_array(data, cuts)))
         offsets = chunk_offsets[cuts.searchsorted(text_offsets)] // _ID_BYTES
         return list_array(np.insert(id_bytes.view(np.int32), offsets[1:], end_id), offsets + np.arange(len(offsets)))
 
@@ -112,29 +115,40 @@ class Encoder:
         is_cut[text_offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _ids_of(self, chunks: list[bytes]) -> list[bytes]:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        words, others = [], []
-        for chunk in (chunk.decode() for chunk in chunks if chunk not in self._memo):
-            (words if self._splits_into_words and _LATIN_WORD.fullmatch(chunk) else others).append(chunk)
-        of_others = (self._tokenizer.encode(chunk, add_special_tokens=False).ids for chunk in others)
-        packed = [array("i", ids).tobytes() for ids in chain(self._word_ids(words), of_others)]
-        new_chunks = [chunk.encode() for chunk in words + others]
-        self._memo.update(zip(new_chunks, packed, strict=True))
-        self._memo_bytes += sum(map(len, new_chunks + packed)) + _BYTES_PER_ENTRY * len(packed)
-        return list(map(self._memo.get, chunks))
-
-    def _word_ids(self, words: list[str]) -> Iterator[list[int]]:
-        """Single words need no splitting, so they go straight to the model, in its alphabet for bytes."""
-        if words:
-            [(spelled, _)] = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str("0".join(words))
-            tokenize = self._tokenizer.model.tokenize
-            yield from ([token.id for token in tokenize(word)] for word in spelled.split("0"))
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        """The ids of each chunk, as bytes. Only chunks that are not yet known are encoded."""
+        if self._known_chunks.nbytes + self._known_ids.nbytes > _MEMO_BYTES:
+            self._known_chunks = self._known_ids = pa.array([], pa.large_binary())
+        known = len(self._known_chunks)
+        numbered = pa.concat_arrays([self._known_chunks, chunks]).dictionary_encode()
+        new = numbered.dictionary[known:].cast(pa.large_string())
+        is_word = pc.match_substring_regex(new, _LATIN_WORD).to_numpy(zero_copy_only=False) & self._splits_into_words
+        others = (self._tokenizer.encode(chunk, add_special_tokens=False) for chunk in new.filter(~is_word).to_pylist())
+        of_others = pa.array([np.array(encoding.ids, np.int32).tobytes() for encoding in others], pa.large_binary())
+        others_first = pa.concat_arrays([of_others, self._word_ids(new.filter(is_word))])
+        new_ids = others_first.take(is_word.argsort(kind="stable").argsort())
+        self._known_chunks, self._known_ids = numbered.dictionary, pa.concat_arrays([self._known_ids, new_ids])
+        return self._known_ids.take(numbered.indices[known:])
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """Single words need no splitting, so many go to the model at once, each closed by a byte that never merges."""
+        groups = batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        encodings = (self._unsplit.encode_batch_fast([_SEPARATOR.join(group) + _SEPARATOR])[0] for group in groups)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        is_separator = ids == self._tokenizer.token_to_id(_SEPARATOR_TOKEN)
+        ends = np.flatnonzero(is_separator) - np.arange(len(words))
+        return binary_array(ids[~is_separator], np.append(0, ends) * _ID_BYTES)
 
 
 def _splits_into_words(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
-    is_plain_byte_level = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    only_special_additions = all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-    return is_plain_byte_level and tokenizer.normalizer is None and only_special_additions
+    return (
+        isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and tokenizer.normalizer is None
+        and isinstance(tokenizer.model, BPE)
+        and not tokenizer.model.ignore_merges
+        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+        and [token for token in tokenizer.get_vocab() if _SEPARATOR_TOKEN in token] == [_SEPARATOR_TOKEN]
+    )
