@@ -21,8 +21,8 @@ TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _ID_BYTES = 4
-_SLICE_BYTES = 2 << 20
-_MEMO_BYTES = 16 << 20
+_SLICE_BYTES = 1 << 20
+_MEMO_BYTES = 8 << 20
 _WORDS_PER_CALL = 200
 
 _LETTER = byte_set(string.ascii_letters)
