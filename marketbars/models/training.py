@@ -36,7 +36,9 @@ class ForestSettings:
 
 SERVED_FOREST = ForestSettings()
 EXACT_FOREST = ForestSettings(exact=True)
-LIGHT_FOREST = ForestSettings(max_depth=5, features_per_split=1)
+
+# MLlib's defaults.
+LIGHT_FOREST = ForestSettings(max_depth=5, features_per_split=1, max_bins=32)
 
 
 def feature_assembler() -> VectorAssembler:
