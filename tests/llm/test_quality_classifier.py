@@ -22,7 +22,7 @@ def with_one_bad_passage(seed, before, after):
 
 @pytest.fixture(scope="module")
 def model():
-    texts = [prose(seed, 384) if seed % 2 else with_one_bad_passage(seed, seed % 5, 5 - seed % 5) for seed in range(200)]
+    texts = [prose(n, 384) if n % 2 else with_one_bad_passage(n, n % 5, 5 - n % 5) for n in range(200)]
     return fit_attention(describe_passages(pa.array(texts)), np.arange(200) % 2, TrainingSettings(steps=300))
 
 

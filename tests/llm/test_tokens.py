@@ -37,7 +37,9 @@ def test_other_kinds_of_tokenizer_get_whole_texts():
     assert Encoder(Path(path).read_text()).encode(pa.array(texts), 1).to_pylist() == [[*it.ids, 1] for it in expected]
 
 
-@pytest.mark.parametrize(("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
+@pytest.mark.parametrize(
+    ("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
+)
 def test_files_are_ordered_indexed_and_read_selectively(spark, tmp_path, encode, encoding, stored_as):
     rows = [*ODD_ROWS, *((doc_id, prose(doc_id)) for doc_id in range(300, 0, -1))]
     layout = FileLayout(encoding, row_group_bytes=16 << 10, page_bytes=2 << 10, page_documents=4)
