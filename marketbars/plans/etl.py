@@ -141,7 +141,8 @@ def quarantine_bars(rows: DataFrame, output: str) -> tuple[DataFrame, DataFrame]
     checked = with_broken_rules(rows).withColumn("verdict", verdict)
     with stage("validation"):
         require_replaceable(rows.sparkSession, output, ("verdict=",))
-        checked.write.partitionBy("verdict").mode("overwrite").option("partitionOverwriteMode", "static").parquet(output)
+        writer = checked.write.partitionBy("verdict").option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").parquet(output)
     stored = rows.sparkSession.read.schema(checked.schema).parquet(output)
     passed, quarantined = (stored.where(F.col("verdict") == name).drop("verdict") for name in ("passed", "quarantine"))
     return passed.drop("reasons"), quarantined

@@ -54,7 +54,8 @@ class ReloadableTables:
             if (count := symbols.count()) or load_no == 0:
                 folder = self._folder(load_no)
                 self._publish(download, files, listings, symbols, Outputs(folder))
-                for name, rows in {"files": files, "listings": listings, "symbols": symbols, "changes": changes}.items():
+                records = {"files": files, "listings": listings, "symbols": symbols, "changes": changes}
+                for name, rows in records.items():
                     write_table(rows, f"{folder}/{name}")
                 self._journal.append({"symbols": count})
                 log.info("reloaded %d symbols; the changed files are listed in %s/changes", count, folder)
