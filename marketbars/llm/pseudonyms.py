@@ -201,16 +201,19 @@ def _write_date(value: Column, numbers: Column) -> Column:
     return F.regexp_replace(day.cast("string"), F.lit(r"(\d+)-(\d+)-(\d+)"), layout)
 
 
-_IN_LOCAL_PART = "[0-9A-Za-z](?=.*@)"
+# The first and last of unbroken runs of digits and of Latin, Greek and Cyrillic letters.
+_ALPHABETS = ("09", "AZ", "az", "ÀÖ", "ØÞ", "ßö", "øÿ", "Āſ", "ΑΡ", "ΣΩ", "άώ", "ЀЯ", "аџ")
+_ALPHANUMERIC = "".join(f"{first}-{last}" for first, last in _ALPHABETS)
+_IN_LOCAL_PART = f"[{_ALPHANUMERIC}](?=.*@)"
 
 
 def _email_fields(value: Column) -> Column:
-    """Digits stay digits, and letters keep their case."""
+    """Digits stay digits, and letters stay in their alphabet."""
 
     def in_its_class(character: Column) -> Column:
         classes = (
             F.when(character.between(first, last), field(F.ascii(character), ord(first), ord(last)))
-            for first, last in ("09", "AZ", "az")
+            for first, last in _ALPHABETS
         )
         return F.coalesce(*classes)
 
@@ -218,11 +221,17 @@ def _email_fields(value: Column) -> Column:
 
 
 def _write_email(value: Column, numbers: Column) -> Column:
-    return replace_each(value, _IN_LOCAL_PART, F.transform(numbers, lambda number: F.char(number)))
+    characters = F.transform(numbers, lambda number: F.format_string("%c", number.cast("int")))
+    return replace_each(value, _IN_LOCAL_PART, characters)
 
 
 FORMATS = (
-    Format("email", r"[\w.%+-]{1,64}+@(?:[0-9A-Za-z-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email_fields, _write_email),
+    Format(
+        "email",
+        rf"[{_ALPHANUMERIC}_.%+-]{{1,64}}+@(?:[{_ALPHANUMERIC}-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}",
+        _email_fields,
+        _write_email,
+    ),
     Format(
         "iban",
         r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}| [0-9A-Z]{4}(?: (?=[A-Z]{0,3}\d)[0-9A-Z]{4}){1,6}(?: \d{1,3})?)",
@@ -232,7 +241,7 @@ FORMATS = (
     ),
     Format(
         "card",
-        r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
+        r"[2-9]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})|[01]\d{15}",
         _card_fields,
         _write_card,
         lambda value: _luhn_remainder(value) == 0,

@@ -16,6 +16,8 @@ KINDS = {
     "4111111111111111": "card",
     "4111 1111 1111 1111": "card",
     "3782-822463-10005": "card",
+    "9792 0000 0000 0003": "card",
+    "1000000000000008": "card",
     "GB82WEST12345698765432": "iban",
     "GB82 WEST 1234 5698 7654 32": "iban",
     "219-09-9999": "social_security",
@@ -30,8 +32,10 @@ KINDS = {
     "02/29/2024": "date",
     "Jo.doe+7@mail.example.com": "email",
 }
+ACCENTED = {"rené@bücher.example": "[a-z]{3}[ß-ö]", "Ольга@example.com": "[Ѐ-Я][а-џ]{4}"}
 INVALID = [
     "4111111111111112",
+    "1700000000004",
     "GB83WEST12345698765432",
     "666-12-3456",
     "123-00-4567",
@@ -58,7 +62,7 @@ def shape(text):
 
 @pytest.fixture(scope="module")
 def results(spark):
-    texts = [*KINDS, *INVALID, *DAYS, EMBEDDED]
+    texts = [*KINDS, *ACCENTED, *INVALID, *DAYS, EMBEDDED]
     return {texts[row.doc_id]: row for row in with_pseudonyms(documents(spark, enumerate(texts)), "test key").collect()}
 
 
@@ -78,6 +82,13 @@ def test_a_value_changes_and_keeps_its_format(results, value):
     assert (shape(row.text), row.pseudonyms) == (shape(value), [KINDS[value]])
 
 
+@pytest.mark.parametrize("address", ACCENTED)
+def test_a_name_beyond_ascii_is_replaced_within_its_alphabet(results, address):
+    row = results[address]
+    assert row.text != address and row.pseudonyms == ["email"]
+    assert re.fullmatch(f"{ACCENTED[address]}@{address.partition('@')[2]}", row.text)
+
+
 @pytest.mark.parametrize("value", INVALID)
 def test_what_fails_validation_stays(results, value):
     assert (results[value].text, results[value].pseudonyms) == (value, [])
