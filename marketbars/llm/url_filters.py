@@ -3,8 +3,9 @@
 import math
 import string
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 from typing import Literal, NamedTuple
 
@@ -23,9 +24,6 @@ ALLOW, BLOCK = "allow", "block"
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _HOST, _PATH, _QUERY = 1, 2, 3
 
-# The label as an item of a transaction. Tokens all have a colon.
-_BLOCKED_ITEM = "blocked"
-
 
 class SiteRule(NamedTuple):
     """Fits its host and all subdomains, where the URL's path starts with ``path``."""
@@ -47,15 +45,15 @@ class TokenRule(NamedTuple):
 class MiningSettings:
     """A rule must hold for ``min_support`` of the distinct labelled URLs, and for at least ``min_urls``.
 
-    FP-growth lists every subset of a frequent set of tokens. To bound that, a labelled URL enters with at
-    most ``tokens_per_url`` of its frequent tokens, those most often blocked. Matching uses all tokens.
+    FP-growth lists every subset of a frequent set of tokens. A URL with more than ``fp_tree_depth`` frequent
+    tokens therefore has its small combinations listed directly. That changes the cost, never the rules.
     """
 
     min_support: float = 0.001
     min_urls: int = 2
     min_confidence: float = 0.9
     max_rule_tokens: int = 3
-    tokens_per_url: int = 12
+    fp_tree_depth: int = 12
 
 
 def url_tokens(url: Column) -> Column:
@@ -71,24 +69,24 @@ def url_tokens(url: Column) -> Column:
 def mine_token_rules(labelled: DataFrame, settings: MiningSettings = MiningSettings()) -> list[TokenRule]:
     """The token combinations that predict ``blocked`` for a ``url``, the most confident first.
 
+    FP-growth finds the combinations that are frequent among the blocked URLs. Their support and confidence
+    are then counted over all tokens of all labelled URLs, and only those that pass leave the executors.
+
     Repeated rows count once, and rows with a null not at all. A rule is left out if a part of it is a rule
-    too. Without blocked URLs there are no rules. Each URL supports a bounded number of combinations, so
-    there are at most that number divided by ``min_support``, whatever the number of URLs.
+    too. Without blocked URLs there are no rules.
     """
     urls = labelled.select("url", "blocked").dropna().distinct()
     examples = materialize(urls.withColumn("tokens", url_tokens(F.col("url"))), "labelled-urls")
-    min_urls = max(math.ceil(settings.min_support * examples.count()), settings.min_urls)
-    transactions = materialize(_transactions(examples, min_urls, settings.tokens_per_url), "url-transactions")
-    if not (total := transactions.count()):
+    min_urls = max(math.ceil(settings.min_support * examples.count()), settings.min_urls, 1)
+    occurrences = examples.select(F.unhex(F.md5("url")).alias("url"), "blocked", F.explode("tokens").alias("token"))
+    frequent = materialize(_tally(occurrences, "token").where(F.col("hits") >= min_urls), "frequent-tokens")
+    if frequent.isEmpty():
         return []
-    miner = FPGrowth(
-        minSupport=min((min_urls - 0.5) / total, 1.0),
-        minConfidence=settings.min_confidence,
-        numPartitions=task_count(labelled.sparkSession),
-    )
-    is_wanted = (F.col("consequent")[0] == _BLOCKED_ITEM) & (F.size("antecedent") <= settings.max_rule_tokens)
-    mined = miner.fit(transactions).associationRules.where(is_wanted).collect()
-    rules = [TokenRule(tuple(sorted(row.antecedent)), row.confidence, round(row.support * total)) for row in mined]
+    baskets = materialize(_baskets(occurrences, frequent, settings.min_confidence), "url-baskets")
+    candidates = reduce(DataFrame.union, _candidates(baskets.where("blocked"), min_urls, settings))
+    measured = _measure(materialize(candidates, "token-combinations"), baskets, frequent)
+    strong = measured.where((F.col("support") >= min_urls) & (F.col("confidence") >= settings.min_confidence))
+    rules = [TokenRule(tuple(row.combination), row.confidence, row.support) for row in strong.collect()]
     return sorted(_most_general(rules), key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
 
 
@@ -149,15 +147,67 @@ def _longest_site_rule(rules: Sequence[SiteRule]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
-def _transactions(examples: DataFrame, min_urls: int, tokens_per_url: int) -> DataFrame:
-    """The ``items`` of each URL: its label, and its tokens that are blocked often enough to be in a rule."""
-    occurrences = examples.select(F.unhex(F.md5("url")).alias("url"), "blocked", F.explode("tokens").alias("token"))
-    counted = occurrences.groupBy("token").agg(F.count_if("blocked").alias("hits"), F.count("*").alias("urls"))
-    frequent = counted.where(F.col("hits") >= min_urls).select("token", (F.col("hits") / F.col("urls")).alias("share"))
-    useful = lookup_join(occurrences, materialize(frequent, "frequent-tokens"), ["token"], "inner", ["url"])
-    most_blocked = F.slice(F.sort_array(F.collect_list(F.struct("share", "token")), asc=False), 1, tokens_per_url)
-    label = F.when(F.col("blocked"), F.array(F.lit(_BLOCKED_ITEM))).otherwise(F.array())
-    return useful.groupBy("url", "blocked").agg(F.concat(most_blocked["token"], label).alias("items")).select("items")
+def _tally(rows: DataFrame, key: str) -> DataFrame:
+    """For each key its number of ``urls``, and the ``hits`` among them that are blocked."""
+    return rows.groupBy(key).agg(F.count_if("blocked").alias("hits"), F.count("*").alias("urls"))
+
+
+def _baskets(occurrences: DataFrame, frequent: DataFrame, min_confidence: float) -> DataFrame:
+    """Each URL's label and frequent ``tokens`` in order, and the ``weak_tokens`` that are no rule by themselves."""
+    weak = F.when(F.col("hits") / F.col("urls") < min_confidence, F.col("token"))
+    lists = {"tokens": F.col("token"), "weak_tokens": weak}
+    return (
+        lookup_join(occurrences, frequent, ["token"], "inner", ["url"])
+        .groupBy("url", "blocked")
+        .agg(*(F.sort_array(F.collect_list(token)).alias(name) for name, token in lists.items()))
+        .drop("url")
+    )
+
+
+def _candidates(blocked: DataFrame, min_urls: int, settings: MiningSettings) -> Iterator[DataFrame]:
+    """Tables that between them hold the ``combination`` of every rule.
+
+    A combination with enough support is either in more than ``slack`` long baskets, or in so many short ones
+    that FP-growth finds it at a support lowered by ``slack``. A few long baskets are thus never expanded.
+    """
+    is_long = F.size("tokens") > settings.fp_tree_depth
+    long_count, short_count = blocked.agg(F.count_if(is_long), F.count_if(~is_long)).first()
+    slack, tasks = min(long_count, min_urls // 2), task_count(blocked.sparkSession)
+    if short_count >= min_urls - slack:
+        miner = FPGrowth(itemsCol="tokens", minSupport=(min_urls - slack - 0.5) / short_count, numPartitions=tasks)
+        mined = miner.fit(blocked.where(~is_long)).freqItemsets
+        yield mined.where(F.size("items") <= settings.max_rule_tokens).select(F.sort_array("items")).toDF("combination")
+    if long_count > slack:
+        listed = _small_combinations(blocked.where(is_long).repartition(tasks), settings.max_rule_tokens)
+        yield listed.groupBy("combination").count().where(F.col("count") > slack).select("combination")
+
+
+def _small_combinations(baskets: DataFrame, max_tokens: int) -> DataFrame:
+    """Each basket's combinations of up to ``max_tokens``. A token that is a rule by itself stays alone."""
+    alone = baskets.select(F.explode(F.array_except("tokens", "weak_tokens")).alias("token"))
+    listed = alone.select(F.array("token").alias("combination"))
+    level = baskets.select(F.array().cast("array<string>").alias("combination"), F.col("weak_tokens").alias("later"))
+    for _ in range(max_tokens):
+        level = level.select("*", F.posexplode("later").alias("place", "token")).select(
+            F.array_append("combination", F.col("token")).alias("combination"),
+            F.slice("later", F.col("place") + 2, F.size("later")).alias("later"),
+        )
+        listed = listed.union(level.select("combination"))
+    return listed
+
+
+def _measure(candidates: DataFrame, baskets: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The exact ``support`` and ``confidence`` of each combination, which baskets look up by its rarest token."""
+    members = candidates.withColumn("token", F.explode("combination"))
+    rarest = F.min_by("token", F.struct("urls", "token")).alias("token")
+    index = lookup_join(members, frequent, ["token"], "inner", ["combination"]).groupBy("combination").agg(rarest)
+    probes = _tally(baskets, "tokens").withColumn("token", F.explode("tokens"))
+    return (
+        lookup_join(probes, materialize(index, "combination-index"), ["token"], "inner", ["tokens"])
+        .where(F.size(F.array_except("combination", "tokens")) == 0)
+        .groupBy("combination")
+        .agg(F.sum("hits").alias("support"), (F.sum("hits") / F.sum("urls")).alias("confidence"))
+    )
 
 
 def _most_general(rules: list[TokenRule]) -> list[TokenRule]:

@@ -5,6 +5,8 @@ import string
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from marketbars.llm.url_filters import (
     ALLOW,
     BLOCK,
@@ -42,6 +44,24 @@ def test_mined_rules_equal_counting_every_combination_and_fit_unseen_urls(spark)
     assert sum((row.verdict == BLOCK) == row.blocked for row in held_out) >= 0.98 * len(held_out)
 
 
+@pytest.mark.parametrize("fp_tree_depth", [0, 12, 17])
+def test_every_token_of_a_long_url_counts(spark, fp_tree_depth):
+    draw, rows, seen, blocked = random.Random(3), [], Counter(), Counter()
+    for number in range(200):
+        words = sorted(draw.sample(string.ascii_lowercase, 20 if number < 3 else draw.choice([6, 11, 14])))
+        rows.append((f"http://{number}/{'/'.join(words)}", {"a", "b"} <= set(words) or {"x", "y", "z"} <= set(words)))
+        parts = [part for size in (1, 2, 3) for part in combinations([f"path:{word}" for word in words], size)]
+        seen.update(parts)
+        blocked.update(parts if rows[-1][1] else [])
+    strong = {part for part, hits in blocked.items() if hits >= 10 and hits / seen[part] >= 0.9}
+    expected = {part for part in strong if not any(set(other) < set(part) for other in strong)}
+
+    settings = MiningSettings(min_urls=10, fp_tree_depth=fp_tree_depth)
+    rules = mine_token_rules(small_table(spark, rows, LABELLED_SCHEMA), settings)
+    assert set(rules) == {(part, blocked[part] / seen[part], blocked[part]) for part in expected}
+    assert {("path:a", "path:b"), ("path:x", "path:y", "path:z")} <= expected
+
+
 def test_many_tokens_that_always_come_together_do_not_overwhelm_the_miner(spark):
     path = "/".join(first + second for first in "ab" for second in string.ascii_lowercase)
     rows = [(f"http://site.test/{path * (number % 2)}/{number}", number % 2 == 1) for number in range(40)]
