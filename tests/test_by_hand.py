@@ -1,12 +1,15 @@
 """Queries on a few rows that are made up for the test, with results worked out by hand."""
 
+import math
+from datetime import date, timedelta
+
 import pytest
 
 from marketbars.models.explanation import shuffled_errors
-from marketbars.queries import inputs, monitoring, quality, serving
+from marketbars.queries import evaluation, features, inputs, monitoring, quality, serving, training
 from marketbars.session import small_table
 from tests.comparison import assert_rows
-from tests.made_up import bar, request, write_tables
+from tests.made_up import FIRST_DAY, bar, moment, request, update, write_tables
 
 
 def stump(feature, threshold, root, left, right):
@@ -21,6 +24,18 @@ TREES = [
     {"tree_id": 3, "model_name": "candidate", "nodes": [{"node_value": 200}]},
 ]
 
+# Three training rows:  date        volume mean  price mean  volume  served prediction
+#                    A  2022-11-30  100          10          100     60
+#                    A  2022-12-01  110          10          400     160
+#                    B  2023-01-09  50           20          50      80
+HISTORY = [
+    *(bar("A", day) for day in range(30)),
+    bar("A", 30, volume=400),
+    *(bar("B", day, asset_class="etfs", volume=50, adj_close=20) for day in range(40, 70)),
+    bar("C"),
+]
+SERVED_ERRORS = ((40 + 240 + 30) / 3, (40**2 + 240**2 + 30**2) / 3)
+
 
 @pytest.fixture
 def run(spark, tmp_path):
@@ -95,3 +110,208 @@ def test_a_permutation_reaches_across_batches(spark, run, configure):
         shuffled_errors(rows, run(inputs.forest), ["volume"]),
         [("vol_moving_avg", 2, 0, 100), ("adj_close_rolling_med", 2, 0, 20)],
     )
+
+
+def test_errors_of_the_stored_models_and_of_the_moving_average(run):
+    assert_rows(
+        run(evaluation.stored_model_errors, HISTORY),
+        [
+            ("served", 3, *SERVED_ERRORS),
+            ("candidate", 3, 150, (100**2 + 200**2 + 150**2) / 3),
+            ("moving_average", 3, 290 / 3, 290**2 / 3),
+        ],
+    )
+
+
+def test_the_candidate_wins_only_where_it_is_strictly_closer(run):
+    halfway = [bar("TIE", day, volume=180) for day in range(30)]
+    assert_rows(
+        run(evaluation.compare_stored_models, HISTORY + halfway),
+        [("A", 2, 140, 150, 1), ("B", 1, 30, 150, 0), ("TIE", 1, 20, 20, 0)],
+    )
+
+
+def test_errors_by_segment_have_subtotals(run):
+    stocks, etfs = (2, 250, 110, 140, 29600), (1, 50, 80, 30, 900)
+    assert_rows(
+        run(evaluation.errors_by_segment, HISTORY),
+        [
+            *((*segment, *stocks) for segment in [("stocks", "2022"), ("stocks", "all"), ("all", "2022")]),
+            *((*segment, *etfs) for segment in [("etfs", "2023"), ("etfs", "all"), ("all", "2023")]),
+            ("all", "all", 3, 550 / 3, 100, *SERVED_ERRORS),
+        ],
+    )
+
+
+def test_errors_of_the_first_trees(run):
+    assert_rows(run(evaluation.error_by_tree_count, HISTORY), [(1, 50, (100**2 + 50**2) / 3), (2, *SERVED_ERRORS)])
+
+
+def test_partial_dependence_leaves_the_other_feature_as_it_is(run):
+    assert_rows(
+        run(evaluation.partial_dependence, HISTORY),
+        [
+            *(("vol_moving_avg", 10**power, 160 + 20 / 3) for power in range(3, 10)),
+            *(("adj_close_rolling_med", price, 60 + 100 / 3) for price in (1, 3, 10)),
+            *(("adj_close_rolling_med", price, 80 + 100 / 3) for price in (30, 100, 300, 1000)),
+        ],
+    )
+
+
+def test_no_earlier_bar_stands_in_for_the_latest(run):
+    assert_rows(
+        run(serving.latest_volume_forecast, [*HISTORY, bar("B", 70, volume=None, adj_close=50)]),
+        [
+            ("A", date(2022, 12, 1), 110, 10, 160),
+            ("B", date(2023, 1, 10), None, 21, None),
+            ("C", FIRST_DAY, None, None, None),
+        ],
+    )
+
+
+def test_new_bars_are_scored_from_the_bar_strictly_before(run):
+    updates = [
+        *[update(1, 0, "A", 30, volume=7)] * 2,
+        update(2, 0, "A", 99, volume=math.nan),
+        update(3, 0, "C", 1),
+        update(4, 0, "NEW"),
+        update(5, 0, "A", trade_date=""),
+    ]
+    assert_rows(
+        run(serving.score_new_bars, HISTORY, bar_updates=updates),
+        [
+            (1, "A", 7, date(2022, 11, 30), 100, 10, 60),
+            (2, "A", None, date(2022, 12, 1), 110, 10, 160),
+            (3, "C", 100, FIRST_DAY, None, None, None),
+            (4, "NEW", 100, None, None, None, None),
+        ],
+    )
+
+
+def test_spikes_are_ranked_by_ratio_and_then_by_id(run):
+    bars = [*(bar("A", min(number, 29)) for number in range(40)), bar("A", 29, volume=400)]
+    idle = [bar("IDLE", day, volume=0) for day in range(31)]
+    day = date(2022, 11, 30)
+    assert_rows(
+        run(features.volume_spikes, bars + idle),
+        [(day, 1, 40, "A", 400 / 110), *((day, place, 27 + place, "A", 1) for place in range(2, 11))],
+    )
+
+
+def test_bars_of_one_date_share_their_calendar_window(run):
+    bars = [
+        bar(),
+        bar(day=29, volume=200),
+        bar(day=29, volume=300),
+        bar(day=30, volume=400, adj_close=40),
+        bar(day=30, low_price=None),
+    ]
+    assert_rows(
+        run(features.calendar_window_features, bars),
+        [
+            (0, "AB", FIRST_DAY, 1, None, None),
+            (1, "AB", date(2022, 11, 30), 3, 200, 10),
+            (2, "AB", date(2022, 11, 30), 3, 200, 10),
+            (3, "AB", date(2022, 12, 1), 3, 300, 20),
+        ],
+    )
+
+
+def test_share_classes_keep_their_own_series_and_names(run):
+    bars = [
+        *(bar(day=day, source_file="stocks/AB.A.csv") for day in range(30)),
+        bar(day=29, source_file="stocks/AB.A.csv", volume=400),
+        bar(source_file="stocks/AB.B.csv"),
+    ]
+    names = listings(("AB.A", "b"), ("AB.A", "B"), ("AB.A", None), ("AB", "x"))
+    assert_rows(
+        run(features.share_class_features, bars, symbol_meta=names),
+        [
+            *(("AB.A", FIRST_DAY + timedelta(day), day, "B", None, None) for day in range(29)),
+            ("AB.A", date(2022, 11, 30), 30, "B", 110, 10),
+            ("AB.B", FIRST_DAY, 31, None, None, None),
+        ],
+    )
+
+
+def test_missing_values_are_counted_after_the_join(run):
+    bars = [bar("A", volume=math.nan), bar("B", trade_date=None, open_price=None), bar("C", trade_date="")]
+    missing = dict.fromkeys(["symbol", "high_price", "low_price", "close_price", "adj_close"], 0)
+    missing |= {"security_name": 2, "trade_date": 1, "open_price": 1, "volume": 2}
+    assert_rows(
+        run(quality.null_census, bars, symbol_meta=listings(("A", "a"), ("A", None), ("C", ""))),
+        [(name, count, 4) for name, count in missing.items()],
+    )
+
+
+def test_one_bar_of_another_file_mixes_the_next_29_windows(run):
+    bars = [
+        bar(source_file="stocks/AB.A.csv"),
+        *(bar(day=day, source_file="stocks/AB.B.csv") for day in range(40)),
+        bar("C"),
+        bar("C", source_file="etfs/C.csv", open_price=None),
+    ]
+    assert_rows(run(quality.merged_series_report, bars), [("AB", 2, 41, 40, 1, 29)])
+
+
+def test_each_row_is_lost_at_the_first_stage_that_applies(run):
+    bars = [
+        bar(trade_date="", open_price=None),
+        bar(trade_date=""),
+        *(bar(day=day) for day in [*range(30), 31, 33]),
+        bar(day=30, high_price=None),
+        bar(day=32, volume=math.nan),
+    ]
+    assert_rows(run(quality.training_row_funnel, bars), [("AB", 36, 1, 1, 29, 3, 2)])
+
+
+def test_a_line_needs_thirty_rows_whose_means_differ(run):
+    # A has 29 rows at (100, 100), one at (110, 400) and one at (110, 100).
+    volumes = {"A": [100] * 58 + [400, 100], "FLAT": [100] * 60, "SHORT": range(58)}
+    bars = [bar(symbol, day, volume=volume) for symbol in volumes for day, volume in enumerate(volumes[symbol])]
+    assert_rows(run(training.per_symbol_regression, bars), [("A", 31, 15, -1400, 300 / 31)])
+
+
+def test_the_spread_among_trees(run):
+    requests = [*[request(1, volume="101", price="10")] * 2, request(2, volume="inf")]
+    assert_rows(run(serving.prediction_spread, predict_requests=requests), [(1, 160, 140, 20, 300)])
+
+
+def test_drift_is_zero_until_requests_leave_the_training_bins(run):
+    like_training = [request(volume, volume=str(volume)) for volume in (50, 100, 110, 110)]
+    next_day = [request(1, 24 * 60, volume="111"), request(2, 24 * 60, volume="-1")]
+    floor = 0.0001
+    drift = 3 * (floor - 1 / 3) * math.log(floor * 3) + (1 - floor) * math.log(1 / floor)
+    assert_rows(
+        run(monitoring.request_drift, HISTORY, predict_requests=like_training + next_day),
+        [(date(2024, 3, 10), 3, 0), (date(2024, 3, 11), 1, drift)],
+    )
+
+
+def test_http_calls_are_routed_decoded_and_validated_in_that_order(run):
+    calls = [
+        ("POST", "/predict/?vol_moving_avg=1", "not_found", None),
+        ("get", "/predict", "bad_method", None),
+        ("GET", "/predict?VOL_MOVING_AVG=1&adj_close_rolling_med=x", "missing", None),
+        ("GET", "/predict?vol_moving_avg&vol_moving_avg=1", "not_numeric", None),
+        ("GET", "/predict?vol_moving_avg=1e+2&adj_close_rolling_med=1", "not_numeric", None),
+        ("GET", "/predict?vol_moving_avg=-inf&adj_close_rolling_med=1", "negative", None),
+        ("GET", "/predict?vol_moving_avg=1&adj_close_rolling_med=nan", "not_finite", None),
+        ("HEAD", "/predict?adj_close_rolling_med=+11&x=%zz&vol%5Fmoving_avg=2e%2B2", "ok", 180),
+    ]
+    log = [{"line_id": number, "http_method": call[0], "url": call[1]} for number, call in enumerate(calls)]
+    expected = [(number, *call[2:]) for number, call in enumerate(calls)]
+    assert_rows(run(serving.replay_access_log, access_log=log), expected)
+
+
+def test_calls_are_timed_whether_answered_or_not(run):
+    calls = [(0, "5\n", 4), (0, "inf", 1), (0, "refused", 2), (0, "6", 3), (0, None, None), (24 * 60, "7", math.nan)]
+    log = [
+        {"call_id": number, "run_id": 1, "sent_at": moment(minute), "vol_prediction": body, "duration_s": seconds}
+        for number, (minute, body, seconds) in enumerate(calls)
+    ]
+    durations = (4, 2.5, 1, 2, 4, 4)
+    assert_rows(
+        run(monitoring.probe_log_summary, probe_log=log),
+        [("2024-03-10", 5, 2, *durations), ("2024-03-11", 1, 1, 0, *[None] * 5), ("all", 6, 3, *durations)],
+    )
