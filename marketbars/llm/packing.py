@@ -5,14 +5,14 @@ piece of each length its sequence and offset, so the whole corpus is packed as o
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketbars.llm.packing_plan import GROUPS, SMALL_SHARE, Layout, plan_sequences
+from marketbars.llm.packing_plan import GROUPS, SMALL_SHARES, Layout, shortest_plan
 from marketbars.llm.text_arrays import list_array, offsets_of, places_in_runs, run_numbers
 from marketbars.llm.tokenization import checksums, map_encoded
 from marketbars.operators.joins import lookup_join
@@ -56,21 +56,24 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, groups: int = GROUPS, small_share: float = SMALL_SHARE
+    pieces: DataFrame,
+    capacity: int = SEQUENCE_TOKENS,
+    groups: int = GROUPS,
+    small_shares: Sequence[float] = SMALL_SHARES,
 ) -> DataFrame:
     """Give each row of ``doc_id``, ``piece`` and ``length`` its ``sequence_id`` and its ``offset`` there.
 
     Sequences are numbered from 0 and have no gaps. Other columns are carried along, through one stored table
     and one shuffle, except that those with the two new names are replaced. Repeated rows each get a place,
     and equally long pieces are placed by a hash of their ids. A length outside 1 to ``capacity`` is an error.
-    See ``plan_sequences`` for the method.
+    See ``plan_sequences`` and ``shortest_plan`` for the method.
     """
     stored = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     length = F.col("length")
     counts = dict(stored.groupBy(F.when(length.between(1, capacity), length)).count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces do not have a length from 1 to {capacity}")
-    layouts = plan_sequences(counts, capacity, groups, small_share)
+    layouts = shortest_plan(counts, capacity, groups, small_shares)
     ranked = _ranked_by_length(stored.select("length", "doc_id", "piece", F.struct("*").alias("row")), counts)
     place = F.col("rank") - F.col("first_rank")
     return (

@@ -7,7 +7,7 @@ and cost are therefore bounded by the sequence length, whatever the size of the
 import math
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict, deque
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +16,7 @@ from marketbars.llm.configurations import optimise_configurations
 
 GROUPS = 400
 SMALL_SHARE = 1 / 4
+SMALL_SHARES = (SMALL_SHARE, 1 / 3)
 
 
 class Run(NamedTuple):
@@ -60,6 +61,18 @@ def plan_sequences(
     return full + _best_fit(layouts, unplaced, capacity)
 
 
+def shortest_plan(
+    counts: Mapping[int, int], capacity: int, groups: int = GROUPS, small_shares: Sequence[float] = SMALL_SHARES
+) -> list[Layout]:
+    """Of the plans for each of the ``small_shares``, the first with the fewest sequences.
+
+    More large pieces allow better configurations, but make the groups coarser and leave fewer pieces to
+    fill the gaps. Which of these weighs more depends on the lengths.
+    """
+    plans = (plan_sequences(counts, capacity, groups, small_share) for small_share in small_shares)
+    return min(plans, key=lambda layouts: sum(layout.sequences for layout in layouts))
+
+
 def group_lengths(descending: deque[Run], groups: int) -> dict[int, deque[Run]]:
     """The pieces by their rounded length. Groups that are rounded to the same length are merged."""
     group_size = math.ceil(sum(run.pieces for run in descending) / groups)
