@@ -18,7 +18,7 @@ _ZERO = 1e-9
 def optimise_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> list[tuple[Configuration, float]]:
     """As many configurations as there are ``sizes``, which must descend, each with how often to use it."""
     basis, uses = _greedy_start(sizes, demands, capacity)
-    inverse = np.linalg.inv(np.column_stack([np.bincount(chosen, minlength=len(sizes)) for chosen in basis]))
+    inverse = _invert(basis)
     lower_bound = float(sizes @ demands) / capacity
     for _ in range(_MAX_ROUNDS):
         prices = inverse.sum(axis=0)
@@ -35,9 +35,12 @@ def optimise_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: in
 
 
 def _greedy_start(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> tuple[list[Configuration], np.ndarray]:
-    """Fill a bin with the largest sizes left, and repeat it until one of them is used up. That gives a basis."""
+    """Fill a bin with the largest sizes left, and repeat it until one of them is used up.
+
+    That gives a basis, in which each configuration has the place of the size that it used up.
+    """
     left = dict(enumerate(demands.astype(float)))
-    basis, uses = [], []
+    basis, uses = [[] for _ in sizes], np.zeros(len(sizes))
     while left:
         configuration, room = [], capacity
         for place in left:
@@ -47,9 +50,19 @@ def _greedy_start(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> tupl
         for place in configuration:
             left[place] = max(left[place] - times, 0.0)
         del left[used_up]
-        basis.append(configuration)
-        uses.append(times)
-    return basis, np.array(uses)
+        basis[used_up], uses[used_up] = configuration, times
+    return basis, uses
+
+
+def _invert(basis: list[Configuration]) -> np.ndarray:
+    """The inverse of the greedy basis, which is triangular but for its order and so needs no search for pivots.
+
+    ``np.linalg.inv`` is avoided: with several threads it can hang in a process that has forked, as starting Spark does.
+    """
+    inverse = np.eye(len(basis))
+    for place, configuration in enumerate(basis):
+        _exchange(inverse, inverse[:, configuration].sum(axis=1), place)
+    return inverse
 
 
 def _most_valuable(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> list[Configuration]:
@@ -78,9 +91,16 @@ def _pivot(inverse: np.ndarray, uses: np.ndarray, direction: np.ndarray) -> int:
     """One step of the revised simplex method, in place. Returns the place of the configuration that leaves."""
     shrinking = np.flatnonzero(direction > 1e-6)
     leaving = int(shrinking[np.argmin((uses[shrinking].clip(0) + _ZERO) / direction[shrinking])])
-    row, amount = inverse[leaving] / direction[leaving], max(uses[leaving], 0) / direction[leaving]
-    changing = np.flatnonzero(np.abs(direction) > _ZERO)
-    inverse[changing] -= np.outer(direction[changing], row)
+    amount = max(uses[leaving], 0) / direction[leaving]
     uses -= amount * direction
-    inverse[leaving], uses[leaving] = row, amount
+    uses[leaving] = amount
+    _exchange(inverse, direction, leaving)
     return leaving
+
+
+def _exchange(inverse: np.ndarray, direction: np.ndarray, leaving: int) -> None:
+    """Update the inverse, in place, for a new configuration in the place of ``leaving``."""
+    row = inverse[leaving] / direction[leaving]
+    changing = np.flatnonzero(np.abs(direction) > _ZERO)
+    inverse[changing] -= np.outer(direction[changing], row)
+    inverse[leaving] = row

@@ -1,7 +1,10 @@
 import math
 import struct
+import subprocess
+import sys
 import zlib
 from collections import Counter, defaultdict, deque
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,13 +12,22 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from marketbars.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
-from marketbars.llm.packing_plan import Run, group_lengths, plan_sequences
+from marketbars.llm.packing_plan import Run, group_lengths, plan_sequences, shortest_plan
 from marketbars.llm.queries import pack_documents
 from marketbars.llm.tables import read_corpus_table
 from marketbars.llm.tokenization import tokenizer_file
 from marketbars.session import small_table
 from tests.llm.made_up import CLASHING_NAMES, ODD_ROWS, documents
 
+PLAN_AFTER_A_FORK = """
+import os
+from marketbars.llm.packing_plan import plan_sequences
+
+if os.fork() == 0:
+    os._exit(0)
+plan_sequences(dict.fromkeys(range(600, 2000, 7), 3), 2048)
+"""
+
 
 def cut_plainly(ids, capacity):
     first = len(ids) % capacity or capacity
@@ -59,6 +71,12 @@ def test_the_plan_is_optimal_where_best_fit_alone_needs_eleven_ninths():
     assert sum(layout.sequences for layout in plan_sequences(counts, 1000, small_share=1)) == 11000
 
 
+@pytest.mark.parametrize("small_shares", [(0.2, 0.3), (0.3, 0.2)])
+def test_the_boundary_of_small_pieces_that_needs_the_fewest_sequences_wins(small_shares):
+    counts = {510: 6000, 270: 6000, 260: 6000, 230: 12000}
+    assert sum(layout.sequences for layout in shortest_plan(counts, 1000, small_shares=small_shares)) == 9000
+
+
 def test_the_plan_for_billions_of_pieces_is_small_and_wastes_little():
     lengths = np.random.default_rng(1).lognormal(6.4, 1, 200_000).astype(int) % 2048 + 1
     counts = {length: count * 100_003 for length, count in Counter(lengths.tolist()).items()}
@@ -67,6 +85,10 @@ def test_the_plan_for_billions_of_pieces_is_small_and_wastes_little():
     assert sum(layout.sequences for layout in layouts) * 2048 < 1.005 * math.sumprod(counts, counts.values())
 
 
+def test_planning_ends_in_a_process_that_has_forked():
+    subprocess.run([sys.executable, "-c", PLAN_AFTER_A_FORK], cwd=Path(__file__).parents[2], timeout=60, check=True)
+
+
 def test_odd_rows_are_cut_placed_and_assembled_without_loss(spark, encode, no_broadcast):
     rows = [*ODD_ROWS, (1, " a" * 127), (2, " a" * 128), *((doc_id, "tie") for doc_id in range(3, 200))]
     pieces = cut_into_pieces(documents(spark, rows, clashing=True), tokenizer_file(), 0, capacity=128)
