@@ -11,15 +11,17 @@ import json
 import posixpath
 import struct
 import zlib
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from marketbars.llm.warc_records import decompressed, parse_records
+from marketbars.llm.warc_records import BLANK_LINE, decompressed, parse_records
 from marketbars.llm.zip_directory import STORED, DamagedArchiveError, Member, open_range, read_members
 from marketbars.operators.joins import lookup_join
 from marketbars.session import task_count
@@ -68,16 +70,24 @@ class WebArchives:
     def ranges(self) -> DataFrame:
         """The ``url`` and place of every indexed record.
 
-        A WARC member that no CDXJ index covers, or that the ZIP file compresses, is one range without a url.
+        Each stretch of a WARC member that no CDXJ index covers is one range without a url, as is a member
+        that the ZIP file compresses. An index that is absent, partial or damaged therefore hides no record.
         """
         packages = self.packages().repartition(task_count(self._spark), "path")
         return self._read(packages, lambda file, _: _locate_records(file), RANGE_SCHEMA)
 
     def records(self, ranges: DataFrame | None = None) -> DataFrame:
-        """The records in some of the ``ranges()``, by default in all. A revisit has an empty payload."""
-        stretch = F.floor(F.col("offset") / _STRETCH_BYTES)
-        dealt = (self.ranges() if ranges is None else ranges).repartition(task_count(self._spark), "path", stretch)
-        return self._read(dealt.sortWithinPartitions("path", "offset"), _fetch_records, RECORD_SCHEMA)
+        """The records in some of the ``ranges()``, by default in all.
+
+        A revisit has an empty payload. A record that several indexes list is read once.
+        """
+        wanted = self.ranges() if ranges is None else ranges
+        dealt = (
+            wanted.withColumn("stretch", F.floor(F.col("offset") / _STRETCH_BYTES))
+            .repartition(task_count(self._spark), "path", "stretch")
+            .dropDuplicates(["path", "stretch", "offset", "error"])
+        )
+        return self._read(dealt.sortWithinPartitions("path", "stretch", "offset"), _fetch_records, RECORD_SCHEMA)
 
     def _read(self, jobs: DataFrame, read: Callable[[pa.NativeFile, dict], Iterable[dict]], schema: str) -> DataFrame:
         """The rows that ``read`` makes of each job and its package, which is opened once for a run of jobs."""
@@ -114,28 +124,43 @@ def _locate_records(file: pa.NativeFile) -> Iterator[dict]:
     members = list(read_members(file))
     starts = {member: member.data_offset(file) for member in members if member.name.endswith(_WARC_ENDINGS)}
     seekable = {posixpath.basename(warc.name): warc for warc in starts if warc.method == STORED}
-    indexed = set()
-    for entry in _index_entries(file, members):
-        if warc := seekable.get(posixpath.basename(entry["filename"])):
-            offset, length = int(entry["offset"]), int(entry["length"])
-            if not 0 <= offset < offset + length <= warc.stored_bytes:
-                raise DamagedArchiveError(f"the index points outside {warc.name}")
-            indexed.add(warc)
-            yield _range(warc, starts[warc] + offset, length) | {"url": entry.get("url")}
-    yield from (_range(warc, start, warc.stored_bytes) for warc, start in starts.items() if warc not in indexed)
+    indexed = {warc: array("q") for warc in starts}
+
+    def listed_in(index: Member) -> Iterator[dict]:
+        for name, url, offset, length in _index_entries(file, index):
+            if warc := seekable.get(name):
+                if not 0 <= offset < offset + length <= warc.stored_bytes:
+                    raise DamagedArchiveError(f"the index points outside {warc.name}")
+                indexed[warc].extend((offset, offset + length))
+                yield _range(warc, starts[warc] + offset, length) | {"url": url}
+
+    for member in members:
+        if member.name.endswith(_INDEX_ENDINGS):
+            yield from _reporting_damage(listed_in(member))
+    for warc, start in starts.items():
+        yield from (_range(warc, start + offset, length) for offset, length in _gaps(indexed[warc], warc.stored_bytes))
 
 
 def _range(warc: Member, offset: int, length: int) -> dict:
     return {"member": warc.name, "offset": offset, "length": length, "method": warc.method}
 
 
-def _index_entries(file: pa.NativeFile, members: list[Member]) -> Iterator[dict]:
-    """The JSON part of each CDXJ line. It follows the line's sort key and time."""
-    for index in (member for member in members if member.name.endswith(_INDEX_ENDINGS)):
-        for line in decompressed(open_range(file, index.data_offset(file), index.stored_bytes, index.method)):
-            details = line.split(b" ", 2)[-1]
-            if details.startswith(b"{") and not line.startswith(b"!meta "):
-                yield json.loads(details)
+def _gaps(starts_and_ends: array, size: int) -> Iterator[tuple[int, int]]:
+    """The offset and length of what lies between records. Some indexes omit a record's closing blank line."""
+    starts, ends = np.sort(np.array(starts_and_ends, np.int64).reshape(-1, 2), axis=0).T
+    offsets = np.append(0, ends)
+    lengths = np.append(starts, size) - offsets
+    is_gap = lengths > len(BLANK_LINE)
+    return zip(offsets[is_gap].tolist(), lengths[is_gap].tolist(), strict=True)
+
+
+def _index_entries(file: pa.NativeFile, index: Member) -> Iterator[tuple[str, str | None, int, int]]:
+    """The member name, url, offset and length in each CDXJ line. They are JSON, after a sort key and a time."""
+    for line in decompressed(open_range(file, index.data_offset(file), index.stored_bytes, index.method)):
+        details = line.split(b" ", 2)[-1]
+        if details.startswith(b"{") and not line.startswith(b"!meta "):
+            entry = {name: str(value) for name, value in json.loads(details).items() if value is not None}
+            yield posixpath.basename(entry["filename"]), entry.get("url"), int(entry["offset"]), int(entry["length"])
 
 
 def _fetch_records(file: pa.NativeFile, place: dict) -> Iterator[dict]:

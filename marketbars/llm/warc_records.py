@@ -2,13 +2,18 @@
 
 import gzip
 import io
+import re
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
 from marketbars.llm.zip_directory import DamagedArchiveError
 
+BLANK_LINE = b"\r\n\r\n"
+
+# Some servers end their header lines with a bare line feed.
+_HTTP_HEAD_END = re.compile(rb"\n\r?\n")
 _GZIP_MAGIC = b"\x1f\x8b"
-_BLANK_LINE = b"\r\n\r\n"
+_PORTION_BYTES = 1 << 20
 _MAX_LINE_BYTES = 16 << 20
 _COMPRESSION_LEVEL = 4
 
@@ -17,7 +22,7 @@ def format_record(headers: Mapping[str, str | None], block: bytes) -> bytes:
     """A record as a gzip member of its own, so that it can be read alone. Null headers are left out."""
     fields = [f"{name}: {value}" for name, value in headers.items() if value is not None]
     head = "\r\n".join(["WARC/1.1", *fields, f"Content-Length: {len(block)}"]).encode()
-    return gzip.compress(head + _BLANK_LINE + block + _BLANK_LINE, _COMPRESSION_LEVEL, mtime=0)
+    return gzip.compress(head + BLANK_LINE + block + BLANK_LINE, _COMPRESSION_LEVEL, mtime=0)
 
 
 def decompressed(stream: io.BufferedReader) -> BinaryIO:
@@ -35,11 +40,27 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         if not line.startswith(b"WARC/"):
             raise DamagedArchiveError("expected the start of a WARC record")
         headers = _parse_headers(stream)
-        length = headers.get("content-length", "")
-        if not length.isdecimal() or len(block := stream.read(int(length))) < int(length):
-            raise DamagedArchiveError("a WARC record does not have its stated length")
+        block = _read_block(stream, headers.get("content-length", ""))
         is_http = headers.get("content-type", "").startswith("application/http")
-        yield headers, block.partition(_BLANK_LINE)[2] if is_http else block
+        yield headers, _http_body(block) if is_http else block
+
+
+def _read_block(stream: BinaryIO, stated_length: str) -> bytes:
+    """Read in portions, so that a damaged length claims no more memory than the stream has bytes."""
+    if not stated_length.isdecimal():
+        raise DamagedArchiveError("a WARC record does not state its length")
+    portions, missing = [], int(stated_length)
+    while missing:
+        if not (portion := stream.read(min(missing, _PORTION_BYTES))):
+            raise DamagedArchiveError("a WARC record does not have its stated length")
+        portions.append(portion)
+        missing -= len(portion)
+    return b"".join(portions)
+
+
+def _http_body(message: bytes) -> bytes:
+    head_end = _HTTP_HEAD_END.search(message)
+    return message[head_end.end() :] if head_end else b""
 
 
 def _parse_headers(stream: BinaryIO) -> dict[str, str]:

@@ -1,5 +1,6 @@
 import gzip
 import hashlib
+import io
 import json
 import zipfile
 from collections import Counter
@@ -12,7 +13,8 @@ from marketbars.llm.archive_reader import WebArchives, resolve_revisits
 from marketbars.llm.archive_writer import page_id_of, write_web_archives
 from marketbars.llm.queries import archive_pages
 from marketbars.llm.tables import SCHEMAS
-from marketbars.llm.zip_directory import open_range, read_members
+from marketbars.llm.warc_records import format_record, parse_records
+from marketbars.llm.zip_directory import DamagedArchiveError, open_range, read_members
 from marketbars.session import small_table
 from tests.llm.made_up import ODD_ROWS, with_clashing_columns
 
@@ -93,3 +95,39 @@ def test_foreign_packages_are_read_and_damage_is_reported(spark, tmp_path):
     names = ("deflated", "first", "indexed", "second")
     assert {row.url: row.payload.decode() for row in rows if not row.error} == {f"{it} folded": it for it in names}
     assert sorted(row.path for row in rows if row.error) == ["cut.wacz", "foreign.zip"]
+
+
+def test_a_partial_repeated_or_damaged_index_neither_hides_nor_repeats_a_record(spark, tmp_path):
+    # The broken index lines are made up for the test.
+    names, size = "abcd", len(handwritten_record("a"))
+    second = {"filename": "a.warc", "url": "b", "offset": size, "length": size - len("\r\n\r\n")}
+    indexes = {
+        "partial.zip": [second],
+        "repeated.zip": [second, second],
+        "outside.zip": [second, second | {"offset": 9 * size}],
+        "mistyped.zip": [second | {"url": 7}, second | {"offset": [], "filename": None}],
+    }
+    for path, entries in indexes.items():
+        with zipfile.ZipFile(tmp_path / path, "w") as package:
+            package.writestr("archive/a.warc", b"".join(map(handwritten_record, names)))
+            package.writestr("indexes/index.cdxj", "".join(f"k 1 {json.dumps(entry)}\n" for entry in entries))
+    rows = WebArchives(spark, str(tmp_path)).records().collect()
+    read = sorted((row.path, row.payload.decode()) for row in rows if not row.error)
+    assert read == sorted((path, name) for path in indexes for name in names)
+    assert sorted(row.path for row in rows if row.error) == ["mistyped.zip", "outside.zip"]
+
+
+@pytest.mark.parametrize("length", [10**15, 10**30, -1, ""])
+def test_a_false_length_is_damage_and_claims_no_memory(length):
+    # The lengths are made up for the test.
+    stream = io.BufferedReader(io.BytesIO(f"WARC/1.1\r\nContent-Length: {length}\r\n\r\nshort".encode()))
+    with pytest.raises(DamagedArchiveError):
+        list(parse_records(stream))
+
+
+@pytest.mark.parametrize("line_end", [b"\r\n", b"\n"])
+def test_the_body_follows_the_first_blank_line_of_either_kind(line_end):
+    body = b"one\r\n\r\ntwo\n\nthree"
+    message = line_end.join([b"HTTP/1.0 200 OK", b"Server: old", b"", body])
+    record = gzip.decompress(format_record({"Content-Type": "application/http"}, message))
+    assert [payload for _, payload in parse_records(io.BytesIO(record))] == [body]
