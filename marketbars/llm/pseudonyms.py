@@ -106,15 +106,31 @@ def _luhn_remainder(digits: Column) -> Column:
     return F.aggregate(terms, F.lit(0), lambda total, term: total + term) % 10
 
 
+_CARD = r"[2-9]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})|[01]\d{15}"
+
+# A year or a PIN next to a card number looks like one more of its groups. Up to seven groups hold one card at most.
+_NEXT_GROUP = r" \d{4}(?![0-9A-Za-z@]|[./-]\d)"
+_CARD_AMONG_GROUPS = rf"\d{{4}}(?:{_NEXT_GROUP}){{4,6}}(?!{_NEXT_GROUP})"
+
+
+def _card_in(value: Column) -> Column:
+    """The first card number within the value that passes the Luhn check, or null."""
+    candidates = F.regexp_extract_all(value, F.lit(rf"\b(?=({_CARD})\b)"), 1)
+    return F.get(F.filter(candidates, lambda card: _luhn_remainder(card) == 0), 0)
+
+
 def _card_fields(value: Column) -> Column:
     """All digits but the first, which names the card's industry, and the check digit."""
-    return _digit_fields(F.substring(value, 2, F.length(value) - 2))
+    return let(_card_in(value), lambda card: _digit_fields(F.substring(card, 2, F.length(card) - 2)))
 
 
 def _write_card(value: Column, numbers: Column) -> Column:
-    body = F.concat(F.substring(value, 1, 1), _joined(numbers))
-    check_digit = F.pmod(-_luhn_remainder(F.concat(body, F.lit("0"))), 10)
-    return _with_digits(value, F.concat_ws("", body, check_digit))
+    def in_place_of(card: Column) -> Column:
+        body = F.concat(F.substring(card, 1, 1), _joined(numbers))
+        check_digit = F.pmod(-_luhn_remainder(F.concat(body, F.lit("0"))), 10)
+        return F.overlay(value, _with_digits(card, F.concat_ws("", body, check_digit)), F.position(card, value))
+
+    return let(_card_in(value), in_place_of)
 
 
 def _iban_remainder(country_and_check: Column, account: Column) -> Column:
@@ -241,10 +257,10 @@ FORMATS = (
     ),
     Format(
         "card",
-        r"[2-9]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})|[01]\d{15}",
+        f"{_CARD_AMONG_GROUPS}|{_CARD}",
         _card_fields,
         _write_card,
-        lambda value: _luhn_remainder(value) == 0,
+        lambda value: _card_in(value).isNotNull(),
     ),
     Format(
         "social_security",

@@ -50,6 +50,8 @@ INVALID = [
 DAYS = [str(date(1900, 1, 1) + timedelta(days)) for days in (*range(0, 73049, 37), 73048)]
 SIDE_BY_SIDE = ["+1 (316) 555-0121", "4111111111111111", "192.0.2.17", "Jo.doe+7@mail.example.com", "2024-02-29"]
 EMBEDDED = f"{LONG_TEXT} ({' '.join(SIDE_BY_SIDE)}T10:30)."
+CARD = "4111 1111 1111 1111"
+NEXT_TO_NUMBERS = ["until 2025 {0}", "{0} 1225", "2025 0042 {0} 1225.", "{0} {0}", "2025 {0} {1}", "{0} {1}"]
 
 
 def digits(text):
@@ -62,7 +64,8 @@ def shape(text):
 
 @pytest.fixture(scope="module")
 def results(spark):
-    texts = [*KINDS, *ACCENTED, *INVALID, *DAYS, EMBEDDED]
+    crowded = (layout.format(CARD, "2024-02-29") for layout in NEXT_TO_NUMBERS)
+    texts = [*KINDS, *ACCENTED, *INVALID, *DAYS, *crowded, EMBEDDED]
     return {texts[row.doc_id]: row for row in with_pseudonyms(documents(spark, enumerate(texts)), "test key").collect()}
 
 
@@ -94,6 +97,12 @@ def test_what_fails_validation_stays(results, value):
     assert (results[value].text, results[value].pseudonyms) == (value, [])
 
 
+@pytest.mark.parametrize("layout", NEXT_TO_NUMBERS)
+def test_a_card_next_to_other_groups_of_digits_gets_its_usual_pseudonym(results, layout):
+    expected = layout.format(results[CARD].text, results["2024-02-29"].text)
+    assert results[layout.format(CARD, "2024-02-29")].text == expected
+
+
 def test_pseudonyms_are_valid(results):
     for card in ("4111111111111111", "3782-822463-10005"):
         backwards = map(int, reversed(digits(results[card].text)))
