@@ -6,7 +6,6 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations
 from typing import Literal, NamedTuple
 
 import pyarrow as pa
@@ -15,12 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.llm.expressions import find_all
-from marketbars.operators.joins import lookup_join
-from marketbars.session import task_count
+from marketbars.operators.joins import fits_broadcast, lookup_join, unused_name
+from marketbars.session import small_table, task_count
 from marketbars.storage import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
+# Of the labelled URLs with all of a rule's tokens, `support` were blocked, which is a share of `confidence`.
+TOKEN_RULES_SCHEMA = "tokens array<string>, confidence double, support bigint"
+
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _HOST, _PATH, _QUERY = 1, 2, 3
 
@@ -33,14 +35,6 @@ class SiteRule(NamedTuple):
     path: str
 
 
-class TokenRule(NamedTuple):
-    """Of the labelled URLs with all these tokens, ``support`` were blocked, which is a share of ``confidence``."""
-
-    tokens: tuple[str, ...]
-    confidence: float
-    support: int
-
-
 @dataclass(frozen=True)
 class MiningSettings:
     """A rule must hold for ``min_support`` of the distinct labelled URLs, and for at least ``min_urls``.
@@ -66,11 +60,11 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.concat(marked("host", _HOST), marked("path", _PATH), marked("query", _QUERY)))
 
 
-def mine_token_rules(labelled: DataFrame, settings: MiningSettings = MiningSettings()) -> list[TokenRule]:
-    """The token combinations that predict ``blocked`` for a ``url``, the most confident first.
+def mine_token_rules(labelled: DataFrame, settings: MiningSettings = MiningSettings()) -> DataFrame:
+    """The token combinations that predict ``blocked`` for a ``url``, as a stored table of ``TOKEN_RULES_SCHEMA``.
 
     FP-growth finds the combinations that are frequent among the blocked URLs. Their support and confidence
-    are then counted over all tokens of all labelled URLs, and only those that pass leave the executors.
+    are then counted over all tokens of all labelled URLs, and those that pass are the rules.
 
     Repeated rows count once, and rows with a null not at all. A rule is left out if a part of it is a rule
     too. Without blocked URLs there are no rules.
@@ -81,47 +75,77 @@ def mine_token_rules(labelled: DataFrame, settings: MiningSettings = MiningSetti
     occurrences = examples.select(F.unhex(F.md5("url")).alias("url"), "blocked", F.explode("tokens").alias("token"))
     frequent = materialize(_tally(occurrences, "token").where(F.col("hits") >= min_urls), "frequent-tokens")
     if frequent.isEmpty():
-        return []
+        return small_table(labelled.sparkSession, [], TOKEN_RULES_SCHEMA)
     baskets = materialize(_baskets(occurrences, frequent, settings.min_confidence), "url-baskets")
     candidates = reduce(DataFrame.union, _candidates(baskets.where("blocked"), min_urls, settings))
     measured = _measure(materialize(candidates, "token-combinations"), baskets, frequent)
     strong = measured.where((F.col("support") >= min_urls) & (F.col("confidence") >= settings.min_confidence))
-    rules = [TokenRule(tuple(row.combination), row.confidence, row.support) for row in strong.collect()]
-    return sorted(_most_general(rules), key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
+    rules = materialize(strong.select(F.col("combination").alias("tokens"), "confidence", "support"), "strong-rules")
+    return materialize(_most_general(rules), "token-rules")
 
 
-def with_url_verdicts(pages: DataFrame, site_rules: Sequence[SiteRule], token_rules: Sequence[TokenRule]) -> DataFrame:
+def with_url_verdicts(pages: DataFrame, site_rules: Sequence[SiteRule], token_rules: DataFrame) -> DataFrame:
     """Add each ``url``'s ``host`` and ``path``, the ``rule`` or ``token_rule`` that decides, and the ``verdict``.
 
-    The longest site rule that fits decides, and on a tie one that blocks. Without one, the first token rule
-    whose tokens the URL has blocks it, and otherwise it is allowed. A URL that is null or lacks ``://`` has
-    an empty host and path and no tokens. URLs of any length are read in full, repeated rows are judged alike,
-    and nothing is shuffled.
+    The longest site rule that fits decides, and on a tie one that blocks. Without one, the most confident
+    token rule whose tokens the URL has blocks it, and otherwise it is allowed. Such ties go to the larger
+    support, and then to the earlier tokens. A URL that is null or lacks ``://`` has an empty host and path
+    and no tokens. URLs of any length are read in full, and repeated rows are judged alike.
+
+    Token rules are found through an inverted index that lists each under its least used token, which keeps
+    the lists short. If their measured size allows, it is broadcast and nothing is shuffled. Otherwise it is joined.
     """
     url, site_rule = F.col("url"), F.col("rule")
     host = F.translate(_url_part(url, _HOST), string.ascii_uppercase, string.ascii_lowercase)
-    index = pages.sparkSession.sparkContext.broadcast(_index_by_token(token_rules))
+    parsed = pages.withColumns({"host": host, "path": _url_part(url, _PATH)})
+    ruled = parsed.withColumn("rule", _longest_site_rule(site_rules))
+    match_tokens = _match_in_tasks if fits_broadcast(token_rules) else _match_by_join
+    matched = match_tokens(ruled, F.when(site_rule.isNull(), url), token_rules)
+    by_tokens = F.when(F.col("token_rule").isNull(), ALLOW).otherwise(BLOCK)
+    return matched.withColumns({"rule": site_rule["name"], "verdict": F.coalesce(site_rule["verdict"], by_tokens)})
 
-    def first_matches(token_lists: pa.Array) -> pa.Array:
-        return pa.array([_first_match(index.value, tokens or ()) for tokens in token_lists.to_pylist()], pa.string())
 
-    by_tokens = F.when(F.col("token_rule").isNull(), ALLOW).otherwise(BLOCK)
-    return (
-        pages.withColumns({"host": host, "path": _url_part(url, _PATH)})
-        .withColumn("rule", _longest_site_rule(site_rules))
-        .withColumn("token_rule", F.arrow_udf(first_matches, "string")(F.when(site_rule.isNull(), url_tokens(url))))
-        .withColumns({"rule": site_rule["name"], "verdict": F.coalesce(site_rule["verdict"], by_tokens)})
+def _precedence() -> Column:
+    """Of several token rules that match, the one with the smallest value decides."""
+    return F.struct(-F.col("confidence"), -F.col("support"), "tokens")
+
+
+def _match_in_tasks(pages: DataFrame, url: Column, rules: DataFrame) -> DataFrame:
+    in_order = [tuple(rule.tokens) for (rule,) in sorted(rules.select(_precedence()).collect())]
+    index = pages.sparkSession.sparkContext.broadcast(_index_by_token(in_order))
+
+    def first_matches(token_lists: pa.Array) -> pa.Array:
+        return pa.array([_first_match(index.value, tokens) for tokens in token_lists.to_pylist()], pa.string())
+
+    return pages.withColumn("token_rule", F.arrow_udf(first_matches, "string")(url_tokens(url)))
+
+
+def _match_by_join(pages: DataFrame, url: Column, rules: DataFrame) -> DataFrame:
+    """Each distinct URL is matched once. The rows of a very common one are dealt by the partition they are in."""
+    key, origin = unused_name("url", pages), unused_name("partition", pages)
+    members = rules.select(_precedence().alias("rule"), F.explode("tokens").alias("token"))
+    uses = materialize(members.groupBy("token").count(), "rule-tokens")
+    least_used = F.min_by("token", F.struct("count", "token")).alias("token")
+    index = lookup_join(members, uses, ["token"], "inner", ["rule"]).groupBy("rule").agg(least_used)
+    urls = materialize(pages.select(url.alias(key)).distinct(), "undecided-urls")
+    probes = urls.withColumn("tokens", url_tokens(F.col(key))).withColumn("token", F.explode("tokens"))
+    blocked = (
+        lookup_join(probes, materialize(index, "rule-index"), ["token"], "inner", [key])
+        .where(F.size(F.array_except("rule.tokens", "tokens")) == 0)
+        .groupBy(key)
+        .agg(F.array_join(F.min("rule")["tokens"], " ").alias("token_rule"))
     )
+    keyed = pages.drop("token_rule").withColumns({key: url, origin: F.spark_partition_id()})
+    return lookup_join(keyed, materialize(blocked, "blocked-urls"), [key], "left", [origin]).drop(key, origin)
 
 
 _RuleIndex = dict[str, list[tuple[int, tuple[str, ...]]]]
 
 
-def _index_by_token(rules: Sequence[TokenRule]) -> _RuleIndex:
-    """An inverted index of the numbered rules. Each is listed under its least used token, which keeps lists short."""
-    uses, index = Counter(token for rule in rules for token in rule.tokens), defaultdict(list)
-    for rule_no, rule in enumerate(rules):
-        index[min(rule.tokens, key=uses.get)].append((rule_no, rule.tokens))
+def _index_by_token(rules: Sequence[tuple[str, ...]]) -> _RuleIndex:
+    uses, index = Counter(token for tokens in rules for token in tokens), defaultdict(list)
+    for rule_no, tokens in enumerate(rules):
+        index[min(tokens, key=uses.get)].append((rule_no, tokens))
     return dict(index)
 
 
@@ -210,10 +234,10 @@ def _measure(candidates: DataFrame, baskets: DataFrame, frequent: DataFrame) ->
     )
 
 
-def _most_general(rules: list[TokenRule]) -> list[TokenRule]:
-    known = {rule.tokens for rule in rules}
-    return [
-        rule
-        for rule in rules
-        if known.isdisjoint(part for size in range(1, len(rule.tokens)) for part in combinations(rule.tokens, size))
-    ]
+def _most_general(rules: DataFrame) -> DataFrame:
+    """The rules of which no part is a rule too. The bits of a number choose the tokens of a part."""
+    choices = F.sequence(F.lit(1), F.pow(2, F.size("tokens")).cast("int") - 2)
+    parts = F.transform(choices, lambda choice: F.filter("tokens", lambda _, place: F.getbit(choice, place) == 1))
+    divided = rules.where(F.size("tokens") > 1).select("tokens", F.explode(parts).alias("part"))
+    redundant = lookup_join(divided, rules.select(F.col("tokens").alias("part")), ["part"], "left_semi", ["tokens"])
+    return rules.join(redundant.hint("merge"), "tokens", "left_anti")

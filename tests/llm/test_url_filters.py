@@ -10,18 +10,24 @@ import pytest
 from marketbars.llm.url_filters import (
     ALLOW,
     BLOCK,
+    TOKEN_RULES_SCHEMA,
     MiningSettings,
     SiteRule,
-    TokenRule,
     mine_token_rules,
     with_url_verdicts,
 )
+from marketbars.operators.joins import BROADCAST_BYTES, BROADCAST_BYTES_SETTING
 from marketbars.session import small_table
 from tests.llm.made_up import with_clashing_columns
+from tests.plans import physical_plan
 
 LABELLED_SCHEMA = "url string, blocked boolean"
 
 
+def listed(rules):
+    return sorted((tuple(rule.tokens), rule.confidence, rule.support) for rule in rules.collect())
+
+
 def test_mined_rules_equal_counting_every_combination_and_fit_unseen_urls(spark):
     draw, rows, seen, blocked = random.Random(5), [], Counter(), Counter()
     for number in range(900):
@@ -38,7 +44,7 @@ def test_mined_rules_equal_counting_every_combination_and_fit_unseen_urls(spark)
 
     odd = [*[rows[1]] * 300, (None, True), ("http://bets.test/", None)]
     rules = mine_token_rules(small_table(spark, rows[:600] + odd, LABELLED_SCHEMA), MiningSettings(min_support=0.02))
-    assert set(rules) == {(part, blocked[part] / seen[part], blocked[part]) for part in expected}
+    assert listed(rules) == sorted((part, blocked[part] / seen[part], blocked[part]) for part in expected)
     assert {("host:bets",), ("path:cash", "path:free")} <= expected
     held_out = with_url_verdicts(small_table(spark, rows[600:], LABELLED_SCHEMA), [], rules).collect()
     assert sum((row.verdict == BLOCK) == row.blocked for row in held_out) >= 0.98 * len(held_out)
@@ -58,7 +64,7 @@ def test_every_token_of_a_long_url_counts(spark, fp_tree_depth):
 
     settings = MiningSettings(min_urls=10, fp_tree_depth=fp_tree_depth)
     rules = mine_token_rules(small_table(spark, rows, LABELLED_SCHEMA), settings)
-    assert set(rules) == {(part, blocked[part] / seen[part], blocked[part]) for part in expected}
+    assert listed(rules) == sorted((part, blocked[part] / seen[part], blocked[part]) for part in expected)
     assert {("path:a", "path:b"), ("path:x", "path:y", "path:z")} <= expected
 
 
@@ -70,7 +76,9 @@ def test_many_tokens_that_always_come_together_do_not_overwhelm_the_miner(spark)
     assert all((row.verdict == BLOCK) == row.blocked for row in judged)
 
 
-def test_the_longest_site_rule_decides_before_any_token_rule(spark):
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, 0], ids=["broadcast", "joined"])
+def test_the_longest_site_rule_decides_before_any_token_rule(spark, configure, broadcast_bytes):
+    configure(BROADCAST_BYTES_SETTING, broadcast_bytes)
     site_rules = [
         SiteRule(ALLOW, "com", "/"),
         SiteRule(BLOCK, "example.com", "/en/"),
@@ -78,7 +86,7 @@ def test_the_longest_site_rule_decides_before_any_token_rule(spark):
         SiteRule(ALLOW, "a.net", "/"),
         SiteRule(BLOCK, "net", "/es"),
     ]
-    token_rules = [TokenRule(("host:bets", "query:ref"), 1.0, 9), TokenRule(("host:bets",), 0.9, 20)]
+    token_rules = [(["query:a"], 0.9, 5), (["host:bets"], 0.9, 20), (["host:bets", "query:ref"], 1.0, 9)]
     expected = [
         ("HTTP://M.Example.COM/en/X?q#f", "m.example.com", "/en/X", "example.com/en/", None, BLOCK),
         ("https://www.example.com/en/", "www.example.com", "/en/", "www.example.com/en/", None, ALLOW),
@@ -91,12 +99,14 @@ def test_the_longest_site_rule_decides_before_any_token_rule(spark):
         ("a#b://Ü.com:80/x\ny://z", "Ü.com:80", "/x\ny://z", None, None, ALLOW),
         *((url, "", "", None, None, ALLOW) for url in (None, "", "bets.org/x")),
     ]
-    pages = with_clashing_columns(small_table(spark, [row[:1] for row in expected], "url string"))
-    judged = with_url_verdicts(pages, site_rules, token_rules)
-    assert judged.select("url", "host", "path", "rule", "token_rule", "verdict").collect() == expected
+    pages = with_clashing_columns(small_table(spark, enumerate(row[0] for row in expected), "page_id int, url string"))
+    judged = with_url_verdicts(pages, site_rules, small_table(spark, token_rules, TOKEN_RULES_SCHEMA))
+    assert ("Join" in physical_plan(judged)) == (broadcast_bytes == 0)
+    assert judged.sort("page_id").select("url", "host", "path", "rule", "token_rule", "verdict").collect() == expected
 
 
 def test_empty_tables_give_no_rules_and_no_verdicts(spark):
     empty = small_table(spark, [], LABELLED_SCHEMA)
-    assert mine_token_rules(empty) == []
-    assert with_url_verdicts(empty, [], []).collect() == []
+    rules = mine_token_rules(empty)
+    assert listed(rules) == []
+    assert with_url_verdicts(empty, [], rules).collect() == []
