@@ -53,6 +53,7 @@ class Series:
     order: tuple[str, ...]
     is_long: Column | None = None
     shuffled: bool = False
+    estimated_rows: float = 0
 
     @classmethod
     def of(
@@ -64,11 +65,12 @@ class Series:
         same rows before an aggregation.
         """
         measured = (rows if sized_like is None else sized_like).select(*key, *order)
-        long_ids, block_rows = _find_long_series(measured, key)
+        long_ids, block_rows, table_rows = _find_long_series(measured, key)
         if not long_ids:
-            return cls.uncut(rows, key, order)
+            return cls(rows, (*key,), (*order,), estimated_rows=table_rows)
         is_long, cuts = _choose_cuts(measured, key, order, long_ids, block_rows)
-        return cls(with_boundaries_below(rows, BLOCK, [*key, *order], cuts), (*key,), (*order,), is_long)
+        blocked = with_boundaries_below(rows, BLOCK, [*key, *order], cuts)
+        return cls(blocked, (*key,), (*order,), is_long, estimated_rows=table_rows)
 
     @classmethod
     def uncut(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "Series":
@@ -89,6 +91,12 @@ class Series:
         """The number of the block that a row of ``blocked`` is in. It never falls along key and order."""
         return F.col(BLOCK) if self.is_cut else F.lit(0)
 
+    @property
+    def tasks(self) -> int:
+        """Partitions for a shuffle by block: the session's, or more if these would each exceed a full block."""
+        needed = min(math.ceil(self.estimated_rows / MAX_BLOCK_ROWS), MAX_BLOCKS)
+        return max(task_count(self.blocked.sparkSession), needed)
+
     @property
     def rows(self) -> DataFrame:
         return self.blocked.drop(BLOCK)
@@ -154,7 +162,7 @@ class Series:
 
     def _spread(self, blocked: DataFrame) -> DataFrame:
         """Shuffle by block. Left to itself, Spark would settle for an earlier partitioning by key alone."""
-        return blocked.repartition(task_count(blocked.sparkSession), *self.block_key)
+        return blocked.repartition(self.tasks, *self.block_key)
 
     def _lent_rows(self, reach: int, direction: int) -> DataFrame:
         """Copies of the rows within ``reach`` of a later (1) or earlier (-1) block, labelled with it.
@@ -194,8 +202,8 @@ class Series:
         return replace(self, blocked=joined.withColumn(name, value).drop("_series", "_summary"), shuffled=True)
 
 
-def _find_long_series(rows: DataFrame, key: Sequence[str]) -> tuple[list[int], int]:
-    """The key hashes of the series that fill two blocks or more, and the rows per block."""
+def _find_long_series(rows: DataFrame, key: Sequence[str]) -> tuple[list[int], int, float]:
+    """The key hashes of the series that fill two blocks or more, the rows per block and those of the table."""
     spark = rows.sparkSession
     fixed = int(spark.conf.get(BLOCK_ROWS_SETTING, "0"))
     smallest = fixed or MIN_BLOCK_ROWS
@@ -214,7 +222,7 @@ def _find_long_series(rows: DataFrame, key: Sequence[str]) -> tuple[list[int], i
     balanced = table_rows / (BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism)
     preferred = fixed or min(max(balanced, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
     block_rows = math.ceil(max(preferred, sum(sizes.values()) / MAX_BLOCKS))
-    return [series for series, size in sizes.items() if size >= 2 * block_rows], block_rows
+    return [series for series, size in sizes.items() if size >= 2 * block_rows], block_rows, table_rows
 
 
 def _choose_cuts(

@@ -1,5 +1,6 @@
 """The Parquet tables that other teams read. Every writer replaces what an earlier run wrote."""
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -14,6 +15,7 @@ from marketbars.storage import read_if_present, require_replaceable, write_table
 
 # Spark pads the numbers in file names to five digits; more files would not sort by name.
 MAX_SORTED_FILES = 100_000
+SORTED_FILE_ROWS = 5_000_000
 SYMBOL_FOLDER = "symbol_key"
 ROW_POSITION = ("file_name", "row_index")
 
@@ -88,5 +90,7 @@ def _folder_name(symbol: Column) -> Column:
 
 
 def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    files = min(task_count(rows.sparkSession), MAX_SORTED_FILES)
+    """Sort into the session's number of partitions, or into more if the table is too large for those."""
+    needed = math.ceil(rows.count() / SORTED_FILE_ROWS)
+    files = min(max(task_count(rows.sparkSession), needed), MAX_SORTED_FILES)
     return rows.repartitionByRange(files, *order).sortWithinPartitions(*order)

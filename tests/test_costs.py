@@ -12,6 +12,7 @@ from marketbars.operators.versions import merged_features
 from marketbars.plans.etl import load_download
 from marketbars.plans.maintenance import BarStore, FeatureStore
 from marketbars.queries import features, quality
+from marketbars.sources import published
 from tests.comparison import assert_same_table
 from tests.made_up import bar, frame, price_text, update, write_folder, write_tables
 
@@ -69,3 +70,11 @@ def test_one_update_reads_a_small_part_of_the_stores_and_equals_a_rebuild(spark,
         assert 0 < rows["read"] < 0.3
     rebuilt = merged_features(history, updates)
     assert_same_table(featured.table.read().select(*rebuilt.columns).toArrow(), rebuilt.toArrow())
+
+
+def test_the_number_of_sorted_files_follows_the_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(published, "SORTED_FILE_ROWS", len(BARS) // 20)
+    written = published.write_sorted(frame(spark, "daily_bars", BARS), str(tmp_path))
+    assert len(list(tmp_path.glob("part-*"))) == 20
+    in_order = sorted((row["symbol"], row["bar_id"]) for row in BARS)
+    assert written.sort("row_no").select("symbol", "bar_id").collect() == in_order

@@ -79,3 +79,13 @@ def test_quantiles_are_the_values_at_the_rounded_up_positions(spark):
         ("one", "median", 4.0, 1, 1),
         ("one", "top", 4.0, 1, 1),
     ]
+
+
+def test_a_table_that_outgrows_the_partitions_of_the_session_gets_more(rows, configure, monkeypatch):
+    def partitions() -> int:
+        return Series.of(rows, ["key"], ["day", "id"]).padded()[0].rdd.getNumPartitions()
+
+    configure(BLOCK_ROWS_SETTING, 20)
+    assert partitions() == 8
+    monkeypatch.setattr(series_module, "MAX_BLOCK_ROWS", 20)
+    assert (rows.count(), partitions()) == (422, 22)
