@@ -30,19 +30,27 @@ MAX_TEMPLATE_CHARS = 8 << 20
 
 _WORD = r"[\p{L}\p{N}]+"
 _GAP = r"[^\p{L}\p{N}]++"
-_BLANK_LINES = r"\n[^\p{L}\p{N}]*\n"
-_SENTENCE_END = r"[.!?]\s"
-_CATALOGUE_TYPE = "array<struct<license: string, fewest: int, most: int, bigrams: array<string>>>"
-_MATCHES_TYPE = "array<struct<dice: double, size: int, license: string>>"
+_LINE_OR_SENTENCE_END = r"\n|[.!?]\s"
+_CATALOGUE_TYPE = (
+    "array<struct<number: int, license: string, length: int, fewest: int, most: int,"
+    " bigrams: array<string>, anchors: array<string>>>"
+)
+# A passage spans the words from the place `start` up to, but without, the place `stop`.
+_PASSAGES_TYPE = "array<struct<start: int, stop: int, bigrams: array<string>>>"
+_MATCHES_TYPE = "array<struct<dice: double, size: int, license: string, start: int, stop: int, template: int>>"
 _ROUNDING = 1e-9
 
 
 def with_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_dice: float = MIN_DICE) -> DataFrame:
     """Add the best matching ``license``, its ``dice`` and all ``licenses`` found, in name order.
 
-    The passages of a text are its sentences, its lines, and all runs of consecutive paragraphs, which
-    include the whole text. Each passage counts only for its best template, so that a notice is not
-    also reported as its near relatives. Ties go to the longer template, and then to the later name.
+    The passages of a text are all runs of consecutive lines and sentences, which include its paragraphs
+    and the whole text. Each counts only for its best template. A template is also compared with every
+    window of as many words as it has itself, so it is found whatever the line breaks and punctuation.
+
+    A notice is not also reported as its near relatives: a match gives way to a better one that overlaps it
+    and whose template has at least half of its template's bigrams. Ties go to the longer template, and
+    then to the later name.
 
     Without a match, as for null and empty texts, ``license`` and ``dice`` are null and ``licenses`` is
     empty. Texts of any length are scanned in full, and repeated rows each get their result.
@@ -53,15 +61,23 @@ def with_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
         raise ValueError(f"the templates exceed {MAX_TEMPLATE_CHARS} characters; scan for them in several sets")
     wordings = _normalised(docs.sparkSession, templates)
     min_share = min_dice / (2 - min_dice)
-    entries = [_catalogue_entry(license_id, words, min_share) for license_id, words in wordings]
+    entries = [_catalogue_entry(number, *wording, min_share) for number, wording in enumerate(wordings)]
     catalogue = _constant(entries, _CATALOGUE_TYPE)
-    anchors = sorted({anchor for entry in entries for anchor in entry["bigrams"][entry["fewest"] - 1 :]})
-    most_bigrams = max((entry["most"] for entry in entries), default=0)
+    anchors = sorted({anchor for entry in entries for anchor in entry["anchors"]})
+    vocabulary = _constant(sorted({bigram for entry in entries for bigram in entry["bigrams"]}), "array<string>")
+
+    def search(pieces: Column, bigrams: Column) -> Column:
+        def against(possible: Column) -> Column:
+            in_windows = F.flatten(F.transform(possible, lambda template: _window_matches(bigrams, template, min_dice)))
+            return F.when(F.size(possible) > 0, F.concat(_run_matches(pieces, bigrams, possible, min_dice), in_windows))
+
+        known = F.array_intersect(bigrams, vocabulary)
+        return let(let(known, lambda present: _possible_templates(present, catalogue)), against)
 
     def matches_in(text: Column) -> Column:
-        passages = F.concat(_lines_and_sentences(text, anchors), _paragraph_runs(text, anchors, most_bigrams))
-        found = F.array_compact(F.transform(passages, lambda bigrams: _best_match(bigrams, catalogue, min_dice)))
-        return F.when(_has_any(text, anchors), found).otherwise(F.array().cast(_MATCHES_TYPE))
+        found = let(_pieces(text), lambda pieces: let(_bigrams(pieces), lambda bigrams: search(pieces, bigrams)))
+        kept = let(found, lambda matches: _without_relatives(matches, catalogue))
+        return F.coalesce(F.when(_has_any(text, anchors), kept), F.array().cast(_MATCHES_TYPE))
 
     matches = F.col("licenses")
     return docs.withColumn("licenses", let(_fold(F.col("text")), matches_in)).withColumns(
@@ -89,14 +105,18 @@ def _normalised(spark: SparkSession, templates: Sequence[Template]) -> list[tupl
     return [(template.license, words) for template, words in zip(templates, split, strict=True) if len(words) > 1]
 
 
-def _catalogue_entry(license_id: str, words: list[str], min_share: float) -> dict:
-    """A template's bigrams, shortest first, and the sizes of the passages that can match it."""
+def _catalogue_entry(number: int, license_id: str, words: list[str], min_share: float) -> dict:
+    """A template's length in words, its bigrams and anchors, and the sizes of the passages that can match it."""
     bigrams = sorted({" ".join(pair) for pair in pairwise(words)}, key=lambda bigram: (len(bigram), bigram))
+    fewest = math.ceil(len(bigrams) * min_share - _ROUNDING)
     return {
+        "number": number,
         "license": license_id,
-        "fewest": math.ceil(len(bigrams) * min_share - _ROUNDING),
+        "length": len(words),
+        "fewest": fewest,
         "most": math.floor(len(bigrams) / min_share + _ROUNDING),
         "bigrams": bigrams,
+        "anchors": bigrams[fewest - 1 :],
     }
 
 
@@ -115,51 +135,115 @@ def _as_trie(strings: list[str]) -> str:
     return f"(?:{'|'.join(branches)})"
 
 
-def _lines_and_sentences(text: Column, anchors: list[str]) -> Column:
-    """The bigrams of each line and sentence that has an anchor."""
-    passages = F.array_union(F.split(text, "\n"), F.split(text, _SENTENCE_END))
-    anchored = F.filter(passages, lambda passage: _has_any(passage, anchors))
-    return F.transform(anchored, lambda passage: let(find_all(passage, _WORD), _bigrams))
+def _pieces(text: Column) -> Column:
+    """The words of the text, cut wherever a line or a sentence ends."""
+    pieces = F.transform(F.split(text, _LINE_OR_SENTENCE_END), lambda piece: find_all(piece, _WORD))
+    return F.filter(pieces, lambda words: F.size(words) > 0)
+
+
+def _bigrams(pieces: Column) -> Column:
+    """All bigrams of the text, each at the place of its first word."""
+
+    def paired(words: Column) -> Column:
+        return F.transform(F.slice(words, 2, F.size(words)), lambda word, place: F.concat_ws(" ", words[place], word))
+
+    return let(F.flatten(pieces), paired)
 
 
-def _paragraph_runs(text: Column, anchors: list[str], most_bigrams: int) -> Column:
-    """The bigrams of each run of paragraphs that has an anchor. A run grows until it is too large for any template."""
-    run_type = "struct<bigrams: array<string>, last_word: array<string>>"
-    state_type = f"struct<growing: array<{run_type}>, found: array<{run_type}>>"
-    nothing = F.struct(F.array(), F.array())
+def _shared(bigrams: Column, template: Column) -> Column:
+    return F.size(F.array_intersect(template["bigrams"], bigrams))
+
+
+def _possible_templates(present: Column, catalogue: Column) -> Column:
+    """The templates of which the whole text has enough bigrams. No passage has more."""
+    return F.filter(catalogue, lambda template: _shared(present, template) >= template["fewest"])
+
+
+def _passage(start: Column, stop: Column, bigrams: Column) -> Column:
+    return F.struct(start.alias("start"), stop.alias("stop"), bigrams.alias("bigrams"))
+
+
+def _run_matches(pieces: Column, bigrams: Column, templates: Column, min_dice: float) -> Column:
+    """The matches among all runs of pieces. A run grows until it is too large for any template.
+
+    Of the runs that have come to hold the same bigrams only the shortest goes on, so repeated lines do not pile up.
+    """
 
     def extended(run: Column, words: Column) -> Column:
-        return let(
-            F.concat(run["last_word"], words),
-            lambda joined: F.struct(F.array_union(run["bigrams"], _bigrams(joined)), F.slice(joined, -1, 1)),
-        ).cast(run_type)
+        joint, stop = F.greatest(run["start"], run["stop"] - 1), run["stop"] + F.size(words)
+        added = F.slice(bigrams, joint + 1, stop - joint - 1)
+        return _passage(run["start"], stop, F.array_union(run["bigrams"], added))
+
+    def still_growing(runs: Column) -> Column:
+        def goes_on(run: Column, place: Column) -> Column:
+            size, size_of_next = F.size(run["bigrams"]), F.array_size(F.get(runs, place + 1)["bigrams"])
+            return (size <= F.array_max(templates["most"])) & ~size.eqNullSafe(size_of_next)
+
+        return F.filter(runs, goes_on)
+
+    def found_so_far(state: Column) -> Column:
+        matches = F.transform(state["runs"], lambda run: _best_match(run, templates, min_dice))
+        return F.concat(state["found"], F.array_compact(matches))
 
-    def anchored(runs: Column) -> Column:
-        return F.filter(runs, lambda run: F.arrays_overlap(run["bigrams"], _constant(anchors, "array<string>")))
+    def state_of(place: Column, runs: Column, found: Column) -> Column:
+        return F.struct(place.alias("place"), runs.alias("runs"), found.alias("found"))
 
     def step(state: Column, words: Column) -> Column:
-        runs = F.transform(F.array_append(state["growing"], nothing.cast(run_type)), lambda run: extended(run, words))
-        return let(
-            F.filter(runs, lambda run: F.size(run["bigrams"]) <= most_bigrams),
-            lambda growing: F.struct(growing, F.concat(state["found"], anchored(growing))),
-        ).cast(state_type)
+        fresh = _passage(state["place"], state["place"], F.array().cast("array<string>"))
+        runs = F.transform(F.concat(state["runs"], F.array(fresh)), lambda run: extended(run, words))
+        return state_of(state["place"] + F.size(words), let(runs, still_growing), found_so_far(state))
+
+    nothing = state_of(F.lit(0), F.array().cast(_PASSAGES_TYPE), F.array().cast(_MATCHES_TYPE))
+    return F.aggregate(pieces, nothing, step, found_so_far)
+
+
+def _window_matches(bigrams: Column, template: Column, min_dice: float) -> Column:
+    """The template's matches among the windows of its own length, of which only those around its anchors can match."""
+    width = template["length"] - 1
 
-    paragraphs = F.transform(F.split(text, _BLANK_LINES), lambda paragraph: find_all(paragraph, _WORD))
-    return F.aggregate(paragraphs, nothing.cast(state_type), step)["found"]["bigrams"]
+    def starts_around(place: Column) -> Column:
+        return F.sequence(F.greatest(place - width + 1, F.lit(0)), F.least(place, F.size(bigrams) - width))
 
+    def match_at(start: Column) -> Column:
+        window = _passage(start, start + template["length"], F.array_distinct(F.slice(bigrams, start + 1, width)))
+        return let(window, lambda passage: _best_match(passage, F.array(template), min_dice))
 
-def _bigrams(words: Column) -> Column:
-    followers = F.slice(words, 2, F.size(words))
-    return F.array_distinct(F.transform(followers, lambda word, place: F.concat_ws(" ", words[place], word)))
+    places = F.transform(bigrams, lambda bigram, place: F.when(F.array_contains(template["anchors"], bigram), place))
+    starts = F.array_distinct(F.flatten(F.transform(F.array_compact(places), starts_around)))
+    matches = F.array_compact(F.transform(starts, match_at))
+    return F.when(F.size(bigrams) >= width, matches).otherwise(F.array().cast(_MATCHES_TYPE))
 
 
-def _best_match(bigrams: Column, catalogue: Column, min_dice: float) -> Column:
+def _best_match(passage: Column, templates: Column, min_dice: float) -> Column:
     """The best of the templates within the size bounds, or null if it is below the threshold."""
+    bigrams = passage["bigrams"]
 
     def compared(template: Column) -> Column:
         size = F.size(template["bigrams"])
-        dice = 2 * F.size(F.array_intersect(bigrams, template["bigrams"])) / (F.size(bigrams) + size)
-        return F.struct(dice.alias("dice"), size.alias("size"), template["license"].alias("license"))
-
-    candidates = F.filter(catalogue, lambda template: F.size(bigrams).between(template["fewest"], template["most"]))
+        return F.struct(
+            (2 * _shared(bigrams, template) / (F.size(bigrams) + size)).alias("dice"),
+            size.alias("size"),
+            template["license"].alias("license"),
+            passage["start"].alias("start"),
+            passage["stop"].alias("stop"),
+            template["number"].alias("template"),
+        )
+
+    candidates = F.filter(templates, lambda template: F.size(bigrams).between(template["fewest"], template["most"]))
     return F.array_max(F.filter(F.transform(candidates, compared), lambda match: match["dice"] >= min_dice))
+
+
+def _without_relatives(matches: Column, catalogue: Column) -> Column:
+    """From the best match down, those that overlap no match of a similar template that was kept before."""
+
+    def gives_way(match: Column, better: Column) -> Column:
+        overlaps = (match["start"] < better["stop"] - 1) & (better["start"] < match["stop"] - 1)
+        shared = _shared(catalogue[match["template"]]["bigrams"], catalogue[better["template"]])
+        return overlaps & (2 * shared >= match["size"])
+
+    def step(kept: Column, match: Column) -> Column:
+        is_beaten = F.exists(kept, lambda better: gives_way(match, better))
+        return F.when(is_beaten, kept).otherwise(F.concat(F.array(match), kept))
+
+    unbeaten = F.aggregate(F.sort_array(matches, asc=False), F.array().cast(_MATCHES_TYPE), step)
+    return F.when(F.size(F.array_distinct(matches["license"])) > 1, unbeaten).otherwise(matches)

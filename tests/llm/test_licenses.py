@@ -1,6 +1,6 @@
 import random
 import re
-from itertools import combinations, pairwise
+from itertools import accumulate, combinations, pairwise
 
 import pytest
 
@@ -10,20 +10,33 @@ from tests.llm.made_up import LONG_TEXT, ODD_ROWS, documents, prose
 from tests.plans import physical_plan
 
 
-def bigrams(text):
-    return set(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))))
+def words_of(text):
+    return re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))
 
 
 def compare_all(text, min_dice):
-    """Every passage against every template, without any pruning."""
-    paragraphs = re.split(r"\n[\W_]*\n", text)
-    runs = [" ".join(paragraphs[first:end]) for first, end in combinations(range(len(paragraphs) + 1), 2)]
-    templates = [(bigrams(template.text), template.license) for template in TEMPLATES]
-    best = [
-        max((2 * len(own & other) / (len(own) + len(other)), len(other), name) for other, name in templates)
-        for own in map(bigrams, [*text.split("\n"), *re.split(r"[.!?]\s", text), *runs])
-    ]
-    return [match for match in best if match[0] >= min_dice]
+    """Every run of lines and sentences, and every window, against every template, without any pruning."""
+    words, wordings = words_of(text), [words_of(template.text) for template in TEMPLATES]
+    templates = [set(pairwise(wording)) for wording in wordings]
+
+    def best(start, stop, numbers):
+        own = set(pairwise(words[start:stop]))
+        dice = {number: 2 * len(own & templates[number]) / (len(own) + len(templates[number])) for number in numbers}
+        return max((dice[n], len(templates[n]), TEMPLATES[n].license, start, stop, n) for n in numbers)
+
+    def gives_way(match, better):
+        overlaps = set(range(match[3], match[4] - 1)) & set(range(better[3], better[4] - 1))
+        return overlaps and 2 * len(templates[match[5]] & templates[better[5]]) >= match[1]
+
+    cuts = accumulate((len(words_of(piece)) for piece in re.split(r"\n|[.!?]\s", text)), initial=0)
+    matches = [best(start, stop, range(len(templates))) for start, stop in combinations(cuts, 2)]
+    for number, wording in enumerate(wordings):
+        matches += [best(start, start + len(wording), [number]) for start in range(len(words) - len(wording) + 1)]
+    kept = []
+    for match in sorted((match for match in matches if match[0] >= min_dice), reverse=True):
+        if not any(gives_way(match, better) for better in kept):
+            kept.append(match)
+    return [match[:3] for match in kept]
 
 
 @pytest.mark.parametrize("min_dice", [0.6, 0.8])
@@ -57,6 +70,28 @@ def test_notices_are_found_in_comments_sentences_and_at_the_end_of_long_texts(sp
     assert [row.licenses for row in found] == list(expected.values())
 
 
+@pytest.mark.parametrize("gap", ["\n", " "], ids=["single line breaks", "one line"])
+def test_a_full_text_within_long_prose_is_found_and_its_relatives_are_not(spark, gap):
+    texts = [gap.join([prose(1, 900), re.sub(r"\n+", gap, each.text), prose(2, 900)]) for each in TEMPLATES[:10]]
+    found = with_licenses(documents(spark, enumerate(texts))).orderBy("doc_id").select("license", "dice", "licenses")
+    assert found.collect() == [(each.license, 1.0, [each.license]) for each in TEMPLATES[:10]]
+
+
+def test_shortened_adjacent_nested_and_repeated_notices_are_found(spark):
+    lines = {each.license: re.split(r"\n+", each.text) for each in TEMPLATES[:10]}
+    cases = [
+        (lines["MIT"][:-3], ["MIT"]),
+        (lines["GPL-2.0"] + lines["GPL-3.0"], ["GPL-2.0", "GPL-3.0"]),
+        (lines["BSD-3-Clause"] + lines["BSD-2-Clause"], ["BSD-2-Clause", "BSD-3-Clause"]),
+        ([*lines["MIT"][:4], "All rights reserved.", *lines["MIT"][4:]], ["LicenseRef-All-Rights-Reserved", "MIT"]),
+        ([f"This work is licensed under CC BY-{term} 4.0" for term in ("NC", "SA")], ["CC-BY-NC-4.0", "CC-BY-SA-4.0"]),
+        (["the same line"] * 5000 + lines["ISC"] * 20, ["ISC"]),
+    ]
+    texts = ["\n".join([prose(1, 900), *notice, prose(2, 900)]) for notice, _ in cases]
+    found = with_licenses(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.licenses for row in found] == [licenses for _, licenses in cases]
+
+
 def test_a_tie_goes_to_the_later_name_and_the_threshold_itself_matches(spark):
     templates = [Template("A", "a b c d"), Template("B", "b c d e"), Template("C", "word"), Template("D", "")]
     [row] = with_licenses(documents(spark, [(1, "b c d")]), templates).collect()
