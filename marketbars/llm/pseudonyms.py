@@ -34,8 +34,9 @@ def with_pseudonyms(docs: DataFrame, key: str, kinds_column: str = "pseudonyms")
 
     Card numbers, IBANs, social security numbers, phone numbers, IPv4 addresses, dates and the local
     parts of e-mail addresses are replaced. Texts keep their length, and pseudonyms are valid values.
-    A match that fails its validation stays as it is. Null and empty texts stay so and get an empty
-    list. Texts of any length are covered in full, and repeated rows get equal results.
+    A value is sought at every place where one can begin, also within a match that fails its validation.
+    Of valid values that overlap, the first is taken, and all else stays as it is. Null and empty texts
+    stay so and get an empty list. Texts of any length are covered in full, and repeated rows get equal results.
 
     Whoever knows the key can undo the replacement. A value derived from it, and just as good, is a
     constant of the plan, so plans and event logs need the same protection as the key.
@@ -45,11 +46,12 @@ def with_pseudonyms(docs: DataFrame, key: str, kinds_column: str = "pseudonyms")
     secret = hashlib.sha256(key.encode()).hexdigest()
     text, outcomes = F.col("text"), F.col(kinds_column)
     has_digit_or_at_sign = ~text.rlike(r"\A[^0-9@]*+\z")
-    matches = F.when(has_digit_or_at_sign, find_all(text, _ANY_VALUE)).otherwise(F.array())
-    return docs.withColumn(kinds_column, F.transform(matches, lambda value: _outcome(value, secret))).withColumns(
+    stretches = F.when(has_digit_or_at_sign, find_all(text, _STRETCH)).otherwise(F.array())
+    rewritten = F.transform(stretches, lambda stretch: _rewritten(stretch, secret))
+    return docs.withColumn(kinds_column, rewritten).withColumns(
         {
-            "text": F.when(F.size(outcomes) > 0, replace_each(text, _ANY_VALUE, outcomes["text"])).otherwise(text),
-            kinds_column: F.array_compact(outcomes["kind"]),
+            "text": F.when(F.size(outcomes) > 0, replace_each(text, _STRETCH, outcomes["text"])).otherwise(text),
+            kinds_column: F.flatten(outcomes["kinds"]),
         }
     )
 
@@ -60,8 +62,45 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     return with_pseudonyms(docs, key, kinds_column).drop(kinds_column)
 
 
+def _rewritten(stretch: Column, secret: str) -> Column:
+    """The ``text`` to put in place of a stretch, and the ``kinds`` of the values that it replaces.
+
+    The stretch is cut into pieces wherever a match begins. The part of a pseudonym that reaches beyond its
+    piece is ``pending`` for the next ones, whose own matches overlap it and are passed over.
+    """
+
+    def state_of(text: Column, kinds: Column, pending: Column) -> Column:
+        return F.struct(text.alias("text"), kinds.alias("kinds"), pending.alias("pending"))
+
+    def step(state: Column, found: Column) -> Column:
+        def advanced(outcome: Column) -> Column:
+            new, piece = F.coalesce(outcome["text"], state["pending"]), found["piece"]
+            text = F.concat(state["text"], F.left(new, F.length(piece)), F.substr(piece, F.length(new) + 1))
+            kinds = F.concat(state["kinds"], F.array_compact(F.array(outcome["kind"])))
+            return state_of(text, kinds, F.substr(new, F.length(piece) + 1))
+
+        return let(F.when(state["pending"] == "", _longest_outcome(found["match"], secret)), advanced)
+
+    pieces = F.split(stretch, f"(?={_ANY_VALUE})")
+    matches = F.regexp_extract_all(stretch, F.lit(f"(?=({_ANY_VALUE}))"), 1)
+    paired = F.zip_with(pieces, matches, lambda piece, match: F.struct(piece.alias("piece"), match.alias("match")))
+    return F.aggregate(paired, state_of(F.lit(""), F.array().cast("array<string>"), F.lit("")), step)
+
+
+def _longest_outcome(match: Column, secret: str) -> Column:
+    """A spaced IBAN takes in the numbers that follow it, so a match is tried again without its last groups."""
+
+    def retried(outcome: Column, value: Column) -> Column:
+        is_possible = (value == match) | (F.length(value) >= _SHORTEST_SPACED_IBAN)
+        return F.coalesce(outcome, F.when(is_possible, _outcome(value, secret)))
+
+    groups = F.split(match, " ")
+    values = F.transform(F.sequence(F.size(groups), F.lit(1)), lambda size: _joined(F.slice(groups, 1, size), " "))
+    return F.aggregate(values, F.lit(None).cast("struct<kind: string, text: string>"), retried)
+
+
 def _outcome(value: Column, secret: str) -> Column:
-    """The ``kind`` of a match and the ``text`` to put in its place. An invalid one has no kind and stays."""
+    """The ``kind`` of a value and the ``text`` to put in its place, or null for an invalid one."""
 
     def reading(form: Format) -> Column:
         parsed = F.struct(F.lit(form.kind).alias("kind"), form.fields(value).alias("fields"))
@@ -74,8 +113,7 @@ def _outcome(value: Column, secret: str) -> Column:
     def replaced(parsed: Column) -> Column:
         kind, fields = parsed["kind"], parsed["fields"]
         pseudonym = let(permute(fields, F.concat(F.lit(secret), kind)), lambda numbers: written(kind, numbers))
-        unchanged = F.struct(F.lit(None).cast("string").alias("kind"), value.alias("text"))
-        return F.when(in_range(fields), pseudonym).otherwise(unchanged)
+        return F.when(in_range(fields), pseudonym)
 
     return let(F.coalesce(*map(reading, FORMATS)), replaced)
 
@@ -108,29 +146,20 @@ def _luhn_remainder(digits: Column) -> Column:
 
 _CARD = r"[2-9]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})|[01]\d{15}"
 
-# A year or a PIN next to a card number looks like one more of its groups. Up to seven groups hold one card at most.
-_NEXT_GROUP = r" \d{4}(?![0-9A-Za-z@]|[./-]\d)"
-_CARD_AMONG_GROUPS = rf"\d{{4}}(?:{_NEXT_GROUP}){{4,6}}(?!{_NEXT_GROUP})"
-
-
-def _card_in(value: Column) -> Column:
-    """The first card number within the value that passes the Luhn check, or null."""
-    candidates = F.regexp_extract_all(value, F.lit(rf"\b(?=({_CARD})\b)"), 1)
-    return F.get(F.filter(candidates, lambda card: _luhn_remainder(card) == 0), 0)
-
 
 def _card_fields(value: Column) -> Column:
     """All digits but the first, which names the card's industry, and the check digit."""
-    return let(_card_in(value), lambda card: _digit_fields(F.substring(card, 2, F.length(card) - 2)))
+    return _digit_fields(F.substring(value, 2, F.length(value) - 2))
 
 
 def _write_card(value: Column, numbers: Column) -> Column:
-    def in_place_of(card: Column) -> Column:
-        body = F.concat(F.substring(card, 1, 1), _joined(numbers))
-        check_digit = F.pmod(-_luhn_remainder(F.concat(body, F.lit("0"))), 10)
-        return F.overlay(value, _with_digits(card, F.concat_ws("", body, check_digit)), F.position(card, value))
+    body = F.concat(F.substring(value, 1, 1), _joined(numbers))
+    check_digit = F.pmod(-_luhn_remainder(F.concat(body, F.lit("0"))), 10)
+    return _with_digits(value, F.concat_ws("", body, check_digit))
 
-    return let(_card_in(value), in_place_of)
+
+# No country has fewer than Norway's 15 characters, which are written in four groups.
+_SHORTEST_SPACED_IBAN = 18
 
 
 def _iban_remainder(country_and_check: Column, account: Column) -> Column:
@@ -255,13 +284,7 @@ FORMATS = (
         _write_iban,
         lambda value: _iban_remainder(F.substring(value, 1, 4), _iban_account(value)) == 1,
     ),
-    Format(
-        "card",
-        f"{_CARD_AMONG_GROUPS}|{_CARD}",
-        _card_fields,
-        _write_card,
-        lambda value: _card_in(value).isNotNull(),
-    ),
+    Format("card", _CARD, _card_fields, _write_card, lambda value: _luhn_remainder(value) == 0),
     Format(
         "social_security",
         r"\d{3}-\d\d-\d{4}",
@@ -285,3 +308,6 @@ _ANY_VALUE = (
     rf"(?<![0-9A-Za-z])(?<!\d\.)(?:{'|'.join(form.pattern for form in FORMATS)})"
     r"(?:(?![0-9A-Za-z]|\.\d)|(?=T\d\d:))"
 )
+
+# A match and what follows it, up to a character that no value can hold. Matches that overlap share a stretch.
+_STRETCH = rf"{_ANY_VALUE}(?:[{_ALPHANUMERIC}_.%+@()/:-]| (?=[0-9A-Z(]))*+"

@@ -103,6 +103,27 @@ def test_a_card_next_to_other_groups_of_digits_gets_its_usual_pseudonym(results,
     assert results[layout.format(CARD, "2024-02-29")].text == expected
 
 
+def test_a_match_that_fails_validation_hides_no_valid_value(spark):
+    values = [CARD, "5500 0000 0000 0004", "4111-1111-1111-1111", "BE68 5390 0754 7034", "NO93 8601 1117 947"]
+    layouts = {
+        "2025 {0} {1}": ["card", "card"],
+        "2025-{2}": ["card"],
+        "2025-0042-{2}-{2}-1225": ["card", "card"],
+        "2025 {0} 0042 " * 300: ["card"] * 300,
+        "{3} 100 EUR": ["iban"],
+        "{3} 2025 0042 7": ["iban"],
+        "{3} {3} {0} {4} 12": ["iban", "iban", "card", "iban"],
+        "BE69 5390 0754 7034 100 EUR": [],
+        "2025 4111 1111 1111 1112": [],
+    }
+    texts = [*values, *(layout.format(*values) for layout in layouts)]
+    rows = sorted(with_pseudonyms(documents(spark, enumerate(texts)), "test key").collect())
+    alone = [row.text for row in rows[: len(values)]]
+    assert not set(alone) & set(values)
+    expected = [(layout.format(*alone), kinds) for layout, kinds in layouts.items()]
+    assert [(row.text, row.pseudonyms) for row in rows[len(values) :]] == expected
+
+
 def test_pseudonyms_are_valid(results):
     for card in ("4111111111111111", "3782-822463-10005"):
         backwards = map(int, reversed(digits(results[card].text)))
