@@ -3,7 +3,7 @@
 import math
 import string
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Literal, NamedTuple
@@ -40,13 +40,12 @@ class MiningSettings:
     """A rule must hold for ``min_support`` of the distinct labelled URLs, and for at least ``min_urls``.
 
     FP-growth lists every subset of a frequent set of tokens. A URL with more than ``fp_tree_depth`` frequent
-    tokens therefore has its small combinations listed directly. That changes the cost, never the rules.
+    tokens therefore has its combinations grown a token at a time. That changes the cost, never the rules.
     """
 
     min_support: float = 0.001
     min_urls: int = 2
     min_confidence: float = 0.9
-    max_rule_tokens: int = 3
     fp_tree_depth: int = 12
 
 
@@ -64,7 +63,8 @@ def mine_token_rules(labelled: DataFrame, settings: MiningSettings = MiningSetti
     """The token combinations that predict ``blocked`` for a ``url``, as a stored table of ``TOKEN_RULES_SCHEMA``.
 
     FP-growth finds the combinations that are frequent among the blocked URLs. Their support and confidence
-    are then counted over all tokens of all labelled URLs, and those that pass are the rules.
+    are then counted over all tokens of all labelled URLs, and those that pass are the rules. This goes size by
+    size for as long as a combination is *open*: frequent, but not yet confident. A rule can be of any size.
 
     Repeated rows count once, and rows with a null not at all. A rule is left out if a part of it is a rule
     too. Without blocked URLs there are no rules.
@@ -76,12 +76,20 @@ def mine_token_rules(labelled: DataFrame, settings: MiningSettings = MiningSetti
     frequent = materialize(_tally(occurrences, "token").where(F.col("hits") >= min_urls), "frequent-tokens")
     if frequent.isEmpty():
         return small_table(labelled.sparkSession, [], TOKEN_RULES_SCHEMA)
-    baskets = materialize(_baskets(occurrences, frequent, settings.min_confidence), "url-baskets")
-    candidates = reduce(DataFrame.union, _candidates(baskets.where("blocked"), min_urls, settings))
-    measured = _measure(materialize(candidates, "token-combinations"), baskets, frequent)
-    strong = measured.where((F.col("support") >= min_urls) & (F.col("confidence") >= settings.min_confidence))
-    rules = materialize(strong.select(F.col("combination").alias("tokens"), "confidence", "support"), "strong-rules")
-    return materialize(_most_general(rules), "token-rules")
+    confidence = F.col("hits") / F.col("urls")
+    is_rule = confidence >= settings.min_confidence
+    weak = frequent.where(~is_rule)
+    baskets = materialize(_baskets(occurrences, weak), "url-baskets")
+    candidates = _candidate_source(baskets.where("blocked"), min_urls, settings.fp_tree_depth)
+    probes = materialize(_tally(baskets, "tokens"), "distinct-baskets")
+    levels = [frequent.withColumns({"combination": F.array("token"), "token_urls": F.col("urls")})]
+    while not (still_open := levels[-1].where(~is_rule)).isEmpty():
+        larger = materialize(_with_open_parts(candidates(still_open, len(levels) + 1), still_open), "combinations")
+        if larger.isEmpty():
+            break
+        levels.append(materialize(_measure(larger, probes, min_urls), "measured-combinations"))
+    rules = reduce(DataFrame.unionByName, levels).where(is_rule).select("combination", confidence, "hits")
+    return materialize(rules.toDF("tokens", "confidence", "support"), "token-rules")
 
 
 def with_url_verdicts(pages: DataFrame, site_rules: Sequence[SiteRule], token_rules: DataFrame) -> DataFrame:
@@ -176,68 +184,85 @@ def _tally(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(F.count_if("blocked").alias("hits"), F.count("*").alias("urls"))
 
 
-def _baskets(occurrences: DataFrame, frequent: DataFrame, min_confidence: float) -> DataFrame:
-    """Each URL's label and frequent ``tokens`` in order, and the ``weak_tokens`` that are no rule by themselves."""
-    weak = F.when(F.col("hits") / F.col("urls") < min_confidence, F.col("token"))
-    lists = {"tokens": F.col("token"), "weak_tokens": weak}
+def _baskets(occurrences: DataFrame, weak: DataFrame) -> DataFrame:
+    """Each URL's label and, in order, its frequent ``tokens`` that are no rule by themselves, if it has several."""
     return (
-        lookup_join(occurrences, frequent, ["token"], "inner", ["url"])
+        lookup_join(occurrences, weak, ["token"], "inner", ["url"])
         .groupBy("url", "blocked")
-        .agg(*(F.sort_array(F.collect_list(token)).alias(name) for name, token in lists.items()))
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+        .where(F.size("tokens") > 1)
         .drop("url")
     )
 
 
-def _candidates(blocked: DataFrame, min_urls: int, settings: MiningSettings) -> Iterator[DataFrame]:
-    """Tables that between them hold the ``combination`` of every rule.
+def _candidate_source(blocked: DataFrame, min_urls: int, fp_tree_depth: int) -> Callable[[DataFrame, int], DataFrame]:
+    """Given a size and the open combinations one token smaller, it lists the ``combination`` of each candidate.
 
     A combination with enough support is either in more than ``slack`` long baskets, or in so many short ones
     that FP-growth finds it at a support lowered by ``slack``. A few long baskets are thus never expanded.
     """
-    is_long = F.size("tokens") > settings.fp_tree_depth
+    is_long = F.size("tokens") > fp_tree_depth
     long_count, short_count = blocked.agg(F.count_if(is_long), F.count_if(~is_long)).first()
     slack, tasks = min(long_count, min_urls // 2), task_count(blocked.sparkSession)
+    mined = blocked.select(F.col("tokens").alias("combination")).limit(0)
     if short_count >= min_urls - slack:
         miner = FPGrowth(itemsCol="tokens", minSupport=(min_urls - slack - 0.5) / short_count, numPartitions=tasks)
-        mined = miner.fit(blocked.where(~is_long)).freqItemsets
-        yield mined.where(F.size("items") <= settings.max_rule_tokens).select(F.sort_array("items")).toDF("combination")
-    if long_count > slack:
-        listed = _small_combinations(blocked.where(is_long).repartition(tasks), settings.max_rule_tokens)
-        yield listed.groupBy("combination").count().where(F.col("count") > slack).select("combination")
-
-
-def _small_combinations(baskets: DataFrame, max_tokens: int) -> DataFrame:
-    """Each basket's combinations of up to ``max_tokens``. A token that is a rule by itself stays alone."""
-    alone = baskets.select(F.explode(F.array_except("tokens", "weak_tokens")).alias("token"))
-    listed = alone.select(F.array("token").alias("combination"))
-    level = baskets.select(F.array().cast("array<string>").alias("combination"), F.col("weak_tokens").alias("later"))
-    for _ in range(max_tokens):
-        level = level.select("*", F.posexplode("later").alias("place", "token")).select(
-            F.array_append("combination", F.col("token")).alias("combination"),
-            F.slice("later", F.col("place") + 2, F.size("later")).alias("later"),
+        itemsets = miner.fit(blocked.where(~is_long)).freqItemsets
+        mined = materialize(itemsets.select(F.sort_array("items").alias("combination")), "frequent-combinations")
+
+    def candidates(smaller: DataFrame, size: int) -> DataFrame:
+        listed = mined.where(F.size("combination") == size)
+        if long_count <= slack:
+            return listed
+        later = F.filter("tokens", lambda token: token > F.element_at("combination", -1))
+        grown = (
+            _contained(smaller.select("combination", "token"), blocked.where(is_long).repartition(tasks))
+            .select("combination", F.explode(later).alias("later"))
+            .groupBy(F.array_append("combination", F.col("later")).alias("combination"))
+            .count()
         )
-        listed = listed.union(level.select("combination"))
-    return listed
+        return listed.union(grown.where(F.col("count") > slack).select("combination")).distinct()
 
+    return candidates
 
-def _measure(candidates: DataFrame, baskets: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The exact ``support`` and ``confidence`` of each combination, which baskets look up by its rarest token."""
-    members = candidates.withColumn("token", F.explode("combination"))
-    rarest = F.min_by("token", F.struct("urls", "token")).alias("token")
-    index = lookup_join(members, frequent, ["token"], "inner", ["combination"]).groupBy("combination").agg(rarest)
-    probes = _tally(baskets, "tokens").withColumn("token", F.explode("tokens"))
+
+def _contained(index: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Each basket with each combination that it holds. The index lists a combination under one ``token`` of it."""
+    probes = baskets.withColumn("token", F.explode("tokens"))
+    pairs = lookup_join(probes, index, ["token"], "inner", ["tokens"])
+    return pairs.where(F.size(F.array_except("combination", "tokens")) == 0)
+
+
+def _with_open_parts(candidates: DataFrame, smaller: DataFrame) -> DataFrame:
+    """The candidates that give an open combination whichever token is left out, so that no part is a rule.
+
+    Each comes with its rarest ``token``, which is in ``token_urls``, and the ``fewest_misses`` of any part.
+    """
+    parts = F.transform("combination", lambda token: F.array_remove("combination", token))
+    divided = candidates.withColumn("part", F.explode(parts))
     return (
-        lookup_join(probes, materialize(index, "combination-index"), ["token"], "inner", ["tokens"])
-        .where(F.size(F.array_except("combination", "tokens")) == 0)
+        lookup_join(divided, smaller.withColumnRenamed("combination", "part"), ["part"], "inner", ["combination"])
         .groupBy("combination")
-        .agg(F.sum("hits").alias("support"), (F.sum("hits") / F.sum("urls")).alias("confidence"))
+        .agg(
+            F.count("*").alias("open_parts"),
+            F.min_by("token", F.struct("token_urls", "token")).alias("token"),
+            F.min("token_urls").alias("token_urls"),
+            F.min(F.col("urls") - F.col("hits")).alias("fewest_misses"),
+        )
+        .where(F.col("open_parts") == F.size("combination"))
+        .drop("open_parts")
     )
 
 
-def _most_general(rules: DataFrame) -> DataFrame:
-    """The rules of which no part is a rule too. The bits of a number choose the tokens of a part."""
-    choices = F.sequence(F.lit(1), F.pow(2, F.size("tokens")).cast("int") - 2)
-    parts = F.transform(choices, lambda choice: F.filter("tokens", lambda _, place: F.getbit(choice, place) == 1))
-    divided = rules.where(F.size("tokens") > 1).select("tokens", F.explode(parts).alias("part"))
-    redundant = lookup_join(divided, rules.select(F.col("tokens").alias("part")), ["part"], "left_semi", ["tokens"])
-    return rules.join(redundant.hint("merge"), "tokens", "left_anti")
+def _measure(candidates: DataFrame, baskets: DataFrame, min_urls: int) -> DataFrame:
+    """The exact ``hits`` and ``urls`` of the frequent candidates in which every token rules out some allowed URL.
+
+    A token that rules out none cannot raise the confidence here or in a larger combination, so no rule is lost.
+    """
+    return (
+        _contained(candidates, baskets)
+        .groupBy("combination", "token", "token_urls", "fewest_misses")
+        .agg(F.sum("hits").alias("hits"), F.sum("urls").alias("urls"))
+        .where((F.col("hits") >= min_urls) & (F.col("urls") - F.col("hits") < F.col("fewest_misses")))
+        .drop("fewest_misses")
+    )

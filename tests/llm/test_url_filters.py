@@ -28,6 +28,26 @@ def listed(rules):
     return sorted((tuple(rule.tokens), rule.confidence, rule.support) for rule in rules.collect())
 
 
+def smallest_rules(examples, min_urls):
+    """Counts every frequent combination of any size, and keeps the confident ones that have no confident part."""
+    holders = {token: 0 for tokens, _ in examples for token in tokens}
+    for number, (tokens, _) in enumerate(examples):
+        holders.update({token: holders[token] | 1 << number for token in tokens})
+    blocked = sum(is_blocked << number for number, (_, is_blocked) in enumerate(examples))
+    level, rules = {(token,): urls for token, urls in holders.items()}, {}
+    while level:
+        larger = {}
+        for part, urls in level.items():
+            if (hits := (urls & blocked).bit_count()) < min_urls:
+                continue
+            if hits / urls.bit_count() < 0.9:
+                larger |= {(*part, token): urls & own for token, own in holders.items() if token > part[-1]}
+            elif not any(other in rules for size in range(1, len(part)) for other in combinations(part, size)):
+                rules[part] = (part, hits / urls.bit_count(), hits)
+        level = larger
+    return sorted(rules.values())
+
+
 def test_mined_rules_equal_counting_every_combination_and_fit_unseen_urls(spark):
     draw, rows, seen, blocked = random.Random(5), [], Counter(), Counter()
     for number in range(900):
@@ -52,20 +72,28 @@ def test_mined_rules_equal_counting_every_combination_and_fit_unseen_urls(spark)
 
 @pytest.mark.parametrize("fp_tree_depth", [0, 12, 17])
 def test_every_token_of_a_long_url_counts(spark, fp_tree_depth):
-    draw, rows, seen, blocked = random.Random(3), [], Counter(), Counter()
+    draw, rows, examples = random.Random(3), [], []
     for number in range(200):
         words = sorted(draw.sample(string.ascii_lowercase, 20 if number < 3 else draw.choice([6, 11, 14])))
         rows.append((f"http://{number}/{'/'.join(words)}", {"a", "b"} <= set(words) or {"x", "y", "z"} <= set(words)))
-        parts = [part for size in (1, 2, 3) for part in combinations([f"path:{word}" for word in words], size)]
-        seen.update(parts)
-        blocked.update(parts if rows[-1][1] else [])
-    strong = {part for part, hits in blocked.items() if hits >= 10 and hits / seen[part] >= 0.9}
-    expected = {part for part in strong if not any(set(other) < set(part) for other in strong)}
+        examples.append(([f"path:{word}" for word in words], rows[-1][1]))
+    expected = smallest_rules(examples, 10)
 
     settings = MiningSettings(min_urls=10, fp_tree_depth=fp_tree_depth)
     rules = mine_token_rules(small_table(spark, rows, LABELLED_SCHEMA), settings)
-    assert listed(rules) == sorted((part, blocked[part] / seen[part], blocked[part]) for part in expected)
-    assert {("path:a", "path:b"), ("path:x", "path:y", "path:z")} <= expected
+    assert listed(rules) == expected
+    assert {("path:a", "path:b"), ("path:x", "path:y", "path:z")} <= {tokens for tokens, _, _ in expected}
+
+
+@pytest.mark.parametrize("shared_tokens", [0, 40], ids=["short urls", "long urls"])
+def test_a_rule_can_need_five_tokens_together(spark, shared_tokens):
+    query = "&".join("q" * length for length in range(1, shared_tokens + 1))
+    paths = ["abcde", *combinations("abcde", 4)]
+    rows = [(f"http://{number}/{'/'.join(path)}?{query}", len(path) == 5) for path in paths for number in range(4)]
+    labelled = small_table(spark, rows, LABELLED_SCHEMA)
+    rules = mine_token_rules(labelled)
+    assert listed(rules) == [(tuple(f"path:{word}" for word in "abcde"), 1.0, 4)]
+    assert all((row.verdict == BLOCK) == row.blocked for row in with_url_verdicts(labelled, [], rules).collect())
 
 
 def test_many_tokens_that_always_come_together_do_not_overwhelm_the_miner(spark):
