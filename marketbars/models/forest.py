@@ -23,6 +23,9 @@ MAX_TREE_NODES = 2**13 - 1
 LEAF = -1
 _MAX_LOOKUP_CELLS = 8_000_000
 
+# Predicting every cell between a forest's thresholds pays off for batches that are not far smaller than that grid.
+_GRID_CELLS_PER_PAIR = 8
+
 
 @dataclass(frozen=True, eq=False)
 class Tree:
@@ -112,8 +115,24 @@ class Forest:
         return zip(self.trees, self._lookup.leaves(volume, price), strict=True)
 
     def predict(self, volume: np.ndarray, price: np.ndarray) -> np.ndarray:
+        volumes, prices = self._grid_edges
+        if len(volumes) * len(prices) > _GRID_CELLS_PER_PAIR * len(volume):
+            return self._mean_of_leaves(volume, price)
+        return self._grid_predictions[np.searchsorted(volumes[:-1], volume), np.searchsorted(prices[:-1], price)]
+
+    def _mean_of_leaves(self, volume: np.ndarray, price: np.ndarray) -> np.ndarray:
         return sum(tree.node_value[leaf] for tree, leaf in self.leaves(volume, price)) / len(self.trees)
 
+    @cached_property
+    def _grid_edges(self) -> list[np.ndarray]:
+        """Each feature's thresholds, and NaN for the values that go right at all of them."""
+        return [np.append(self.thresholds(feature), np.nan) for feature in (0, 1)]
+
+    @cached_property
+    def _grid_predictions(self) -> np.ndarray:
+        volumes, prices = np.meshgrid(*self._grid_edges, indexing="ij")
+        return self._mean_of_leaves(volumes.ravel(), prices.ravel()).reshape(volumes.shape)
+
     @cached_property
     def _lookup(self) -> "_LeafLookup | None":
         splits = np.array([np.count_nonzero(~tree.is_leaf) for tree in self.trees])

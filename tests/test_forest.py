@@ -100,3 +100,15 @@ def test_a_registry_keeps_every_model_and_points_to_one(spark, tmp_path):
     for name, tree_count in (("old", 1), ("new", 2), ("old", 1)):
         registry.promote(name)
         assert len(registry.load(registry.current_name()).trees) == tree_count
+
+
+def test_large_batches_are_predicted_from_a_grid_exactly_as_from_the_trees(spark, monkeypatch):
+    draw = random.Random(6)
+    forest = Forest.from_table(trees_frame(spark, *(random_tree(draw, depth) for depth in range(5))))
+    edges = np.concatenate([forest.thresholds(0), forest.thresholds(1)])
+    values = [*edges, *np.nextafter(edges, math.inf), -math.inf, math.inf, math.nan]
+    pairs = np.array([draw.choices(values, k=2000) for _ in range(2)])
+    expected = sum(tree.node_value[tree.walk(*pairs)] for tree in forest.trees) / 5
+    np.testing.assert_array_equal(forest.predict(*pairs), expected)
+    monkeypatch.setattr(Forest, "leaves", lambda *_: pytest.fail("a later batch went through the trees"))
+    np.testing.assert_array_equal(forest.predict(*pairs[:, ::-1]), expected[::-1])
