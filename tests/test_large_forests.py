@@ -11,6 +11,7 @@ from marketbars.models.exact_trees import grow_forest
 from marketbars.models.store import load_forest, save_model
 from marketbars.models.training import MLLIB_ROWS_SETTING, ForestSettings, fit_forest, in_repeatable_order
 from marketbars.plans import experiments
+from marketbars.queries import training
 from marketbars.schema import FEATURES, LABEL
 from tests.test_training import examples_frame
 
@@ -21,6 +22,11 @@ def every_table_is_large(configure, monkeypatch):
     monkeypatch.setattr(RandomForestRegressor, "fit", lambda *_: pytest.fail("the rows were handed to MLlib"))
 
 
+@pytest.fixture
+def without_numbering_copies(monkeypatch):
+    monkeypatch.setattr("marketbars.models.training._runs_of_copies", lambda _: pytest.fail("a needless shuffle"))
+
+
 @pytest.fixture(scope="module")
 def steps(spark):
     """Eight combinations of features, each with a volume of its own."""
@@ -66,3 +72,9 @@ def test_depths_are_cross_validated_from_totals(steps, tmp_path):
     depths = experiments.choose_depth(steps, ["id"], str(tmp_path), depths=(1, 3, 4)).collect()
     assert [(row.row_count, row.chosen) for row in depths] == [(2000, False), (2000, True), (2000, False)]
     assert [row.mae for row in depths] == [pytest.approx(50, rel=0.02), 0, 0]
+
+
+def test_the_backtest_shuffles_the_past_once_per_quarter(spark, small_dir, without_numbering_copies):
+    quarters = training.walk_forward_backtest(spark, small_dir).collect()
+    assert len(quarters) == 4
+    assert sum(row.mae for row in quarters) < sum(row.baseline_mae for row in quarters)
