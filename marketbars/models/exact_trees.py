@@ -5,7 +5,8 @@ one level per Spark query:
 
 1. Every block totals its rows per tree and node.
 2. A window over those totals tells each block what lies to its left, and what the whole node holds.
-3. Every block rates each threshold between its own values from running sums.
+3. Every block rates the thresholds between its own values from running sums. Only those nodes, and
+   those slices of their rows, are passed over whose totals prove that they hold no winner.
 4. The best threshold of each node wins. Only these winners leave the cluster.
 
 The rows stay where they are from level to level; only totals and candidates are shuffled. Blocks also
@@ -18,10 +19,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from marketbars.models.bootstrap import bootstrap_copies
 from marketbars.models.forest import LEAF, MAX_TREE_NODES, MAX_TREES, Forest, Tree
 from marketbars.models.training import TrainingError
 from marketbars.operators.series import Series
@@ -36,11 +38,16 @@ TIE_TOLERANCE = 1e-9
 # A left side whose total differs from its fair share by less than this is rounding noise, not gain.
 _NOISE = 1e-13
 
-_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(12)])
-_COPIES_BY_TICKET = np.searchsorted(_POISSON_CDF, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
+_MIN_SLICE_ROWS = 256
+_SLICE_ROWS_PER_NODE = 32
+
+# Rows are passed over only if they miss the best gain by this share, far more than ties or rounding make up.
+_MARGIN = 1e-6
 
 _NODE = {"tree": pa.int32(), "node": pa.int32(), "feature": pa.int32()}
-_TOTALS = pa.schema(_NODE | {"block": pa.int32()} | dict.fromkeys(["weight", "total", "top"], pa.float64()))
+_TOTALS = pa.schema(
+    _NODE | {"block": pa.int32()} | dict.fromkeys(["weight", "total", "deficit", "bottom", "top"], pa.float64())
+)
 _CANDIDATES = pa.schema(
     _NODE
     | dict.fromkeys(["threshold", "gain", "left_weight", "left_total", "node_weight", "node_total"], pa.float64())
@@ -81,7 +88,24 @@ class _Level:
     def copies(self, draws: np.ndarray, tree_no: int) -> np.ndarray:
         if self.bootstrap_numbers is None:
             return np.ones(len(draws), np.uint8)
-        return _bootstrap_copies(draws, self.bootstrap_numbers[tree_no])
+        return bootstrap_copies(draws, self.bootstrap_numbers[tree_no])
+
+    @property
+    def width(self) -> int:
+        """How many nodes the level has room for. That is also the number of the first."""
+        return 2**self.depth
+
+    def places(self, pairs: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+        """For each tree, the place in the level of each pair's node, or ``width`` if it ends in an earlier leaf."""
+        for (_, leaf), numbers in zip(self.forest.leaves(*pairs), self.node_numbers, strict=True):
+            yield np.where(numbers >= self.width, numbers - self.width, self.width).astype(np.intp)[leaf]
+
+    def cells(self, block: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Group the rows that no threshold so far parts: each row's cell, and one pair of features per cell."""
+        pairs = [block[name].to_numpy() for name in FEATURES]
+        volume_rank, price_rank = (np.searchsorted(self.forest.thresholds(n), pairs[n]) for n in (0, 1))
+        _, firsts, cells = np.unique(volume_rank << 32 | price_rank, return_index=True, return_inverse=True)
+        return cells, [values[firsts] for values in pairs]
 
 
 def grow_tree(rows: DataFrame, identity: Sequence[str], max_depth: int = 6) -> GrownTree:
@@ -163,9 +187,8 @@ def _best_splits(blocks: DataFrame, level: _Level) -> list[Row]:
     along_feature = Window.partitionBy(*_NODE).orderBy("block")
     to_the_left = along_feature.rowsBetween(Window.unboundedPreceding, -1)
     whole_node = along_feature.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    surroundings = totals.select(
-        "block",
-        *_NODE,
+    surroundings = totals.repartition("tree", "node").select(
+        "*",
         F.zeroifnull(F.sum("weight").over(to_the_left)).alias("weight_before"),
         F.zeroifnull(F.sum("total").over(to_the_left)).alias("total_before"),
         F.coalesce(F.lag("top").over(along_feature), F.lit(math.inf)).alias("value_before"),
@@ -174,7 +197,7 @@ def _best_splits(blocks: DataFrame, level: _Level) -> list[Row]:
     )
     candidates = (
         blocks.groupBy("block")
-        .cogroup(_by_block(surroundings).groupBy("block"))
+        .cogroup(_by_block(_promising_blocks(surroundings)).groupBy("block"))
         .applyInArrow(lambda block, around: _rate_block(level, block, around), from_arrow_schema(_CANDIDATES))
     )
     rivals = Window.partitionBy("tree", "node")
@@ -187,6 +210,29 @@ def _best_splits(blocks: DataFrame, level: _Level) -> list[Row]:
     )
 
 
+def _promising_blocks(surroundings: DataFrame) -> DataFrame:
+    """The blocks of each node in which a threshold could match the best of those that lie between blocks.
+
+    A gain grows with the ``excess`` of the left total over its fair share. A run of rows can lower that by no
+    more than their own share and their ``deficit``, which bounds the excess anywhere between its two ends.
+    """
+    weight, total, weight_before = F.col("node_weight"), F.col("node_total"), F.col("weight_before")
+    mean, weight_after = total / weight, weight_before + F.col("weight")
+    excess_before = F.abs(F.col("total_before") - weight_before * mean)
+    excess_after = F.abs(F.col("total_before") + F.col("total") - weight_after * mean)
+    slack = F.col("weight") * F.greatest(mean, F.lit(0.0)) + F.col("deficit") + _NOISE * F.abs(total)
+    most_excess = F.greatest(excess_before, excess_after) + slack
+
+    def gain(excess: Column, left_weight: Column) -> Column:
+        return excess * excess * weight / F.greatest(left_weight * (weight - left_weight), F.lit(1.0))
+
+    divides = (F.col("value_before") < F.col("bottom")) & (excess_before > 2 * _NOISE * F.abs(total))
+    reached = F.when(divides, gain(excess_before, weight_before)).otherwise(0.0)
+    bound = F.greatest(gain(most_excess, weight_before), gain(most_excess, weight_after))
+    rated = surroundings.withColumn("best", F.max(reached).over(Window.partitionBy("tree", "node")))
+    return rated.where(bound >= F.col("best") * (1 - _MARGIN))
+
+
 def _apply_split(tree: GrownTree, split: Row) -> None:
     node = tree[split.node] = Node(split.node_weight, split.node_total)
     if split.gain > 0:
@@ -212,30 +258,38 @@ def _as_portable(tree: GrownTree) -> Tree:
 
 
 def _total_block(level: _Level, block: pa.Table) -> pa.Table:
-    origin = {name: block[name][0].as_py() for name in ("block", "feature")}
-    totals = [
-        origin | {"tree": tree, "node": node, "weight": weights.sum(), "total": volumes.sum(), "top": values[-1]}
-        for tree, node, values, weights, volumes in _rows_by_node(level, block)
-    ]
+    """For each tree and node of the level, the weight and volume of the block's rows in it, and their top value.
+
+    ``deficit`` is what their negative volumes take from the total. No value of the block is below ``bottom``.
+    """
+    block, values = _in_value_order(block)
+    origin = {name: block[name][0].as_py() for name in ("block", "feature")} | {"bottom": values[0]}
+    cells, pairs = level.cells(block)
+    by_cell = np.argsort(cells, kind="stable")
+    starts = np.flatnonzero(np.diff(cells[by_cell], prepend=-1))
+    draws, volumes = (block[name].to_numpy()[by_cell] for name in ("draw", LABEL))
+    negative = np.flatnonzero(volumes < 0)
+    positions, totals = by_cell.astype(np.int32), []
+    for tree, places in enumerate(level.places(pairs)):
+        copies = level.copies(draws, tree)
+        weights = copies.astype(np.float64)
+        weight = np.bincount(places, np.add.reduceat(weights, starts))
+        total = np.bincount(places, np.add.reduceat(np.multiply(weights, volumes, out=weights), starts))
+        deficit = np.bincount(places[cells[by_cell[negative]]], copies[negative] * -volumes[negative], len(weight))
+        last = np.zeros(len(weight), np.int32)
+        np.maximum.at(last, places, np.maximum.reduceat(positions * (copies > 0), starts))
+        for place in np.flatnonzero(weight[: level.width]).tolist():
+            sums = {"weight": weight[place], "total": total[place], "deficit": float(deficit[place])}
+            totals.append(origin | {"tree": tree, "node": level.width + place, "top": values[last[place]]} | sums)
     return pa.Table.from_pylist(totals, _TOTALS)
 
 
 def _rate_block(level: _Level, block: pa.Table, surroundings: pa.Table) -> pa.Table:
     """The thresholds of a block that could still win their node. One lies before each new value."""
-    around = {(row["tree"], row["node"]): row for row in surroundings.to_pylist()}
     candidates = []
-    for tree, node, values, weights, volumes in _rows_by_node(level, block):
-        known = around[tree, node]
-        weight, total = known["node_weight"], known["node_total"]
+    for known, values, left_weight, left_total in _promising_rows(level, block, surroundings):
         previous = np.concatenate([[known["value_before"]], values[:-1]])
-        left_weight = np.concatenate([[known["weight_before"]], weights[:-1]]).cumsum()
-        left_total = np.concatenate([[known["total_before"]], volumes[:-1]]).cumsum()
-
-        excess = left_total - left_weight * (total / weight)
-        divides = (previous < values) & (np.abs(excess) > _NOISE * abs(total))
-        gain = np.divide(
-            excess * excess * weight, left_weight * (weight - left_weight), np.zeros(len(values)), where=divides
-        )
+        gain = _gain(left_weight, left_total, known["node_weight"], known["node_total"], previous < values)
         for place in _contenders(gain):
             lower, upper = previous[place], values[place]
             threshold = min((lower + upper) / 2, np.nextafter(upper, -math.inf))
@@ -244,29 +298,102 @@ def _rate_block(level: _Level, block: pa.Table, surroundings: pa.Table) -> pa.Ta
     return pa.Table.from_pylist(candidates, _CANDIDATES)
 
 
+def _gain(
+    left_weight: np.ndarray,
+    left_total: np.ndarray,
+    weight: np.ndarray | float,
+    total: np.ndarray | float,
+    can_split: np.ndarray,
+    noise: float = _NOISE,
+) -> np.ndarray:
+    """By how much each split lowers the squared error of a node with this ``weight`` and ``total``."""
+    excess = left_total - left_weight * (total / weight)
+    divides = can_split & (np.abs(excess) > noise * abs(total))
+    pairs = left_weight * (weight - left_weight)
+    return np.divide(excess * excess * weight, pairs, np.zeros(excess.shape), where=divides)
+
+
 def _contenders(gain: np.ndarray) -> np.ndarray:
     """The best place and those before it that tie with it. Later ties lose on their threshold."""
     best = gain.argmax()
     return np.flatnonzero(gain[: best + 1] >= gain[best] * (1 - TIE_TOLERANCE))
 
 
-def _rows_by_node(level: _Level, block: pa.Table) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each tree and node of the level, the block's rows in it: ascending values, weights and volumes."""
+def _promising_rows(
+    level: _Level, block: pa.Table, surroundings: pa.Table
+) -> Iterator[tuple[dict, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each tree and node: its surroundings, the ascending values worth rating, and the sums left of each."""
+    around = {(row["tree"], row["node"]): row for row in surroundings.to_pylist()}
+    if not around:
+        return
+    is_open = np.zeros((len(level.node_numbers), level.width + 1), bool)
+    is_open[surroundings["tree"].to_numpy(), surroundings["node"].to_numpy() - level.width] = True
+    cells, pairs = level.cells(block)
+    open_nodes = sum(is_open[tree, places] for tree, places in enumerate(level.places(pairs)))
+    block, values = _in_value_order(block.append_column("cell", pa.array(cells)).filter(open_nodes[cells] > 0))
+    draws, volumes, cells = (block[name].to_numpy() for name in ("draw", LABEL, "cell"))
+    # Each slice begins with a new value, so a threshold lies before it.
+    starts = np.unique(np.searchsorted(values, values[:: max(_MIN_SLICE_ROWS, _SLICE_ROWS_PER_NODE * level.width)]))
+    shape, negative = (len(starts), level.width + 1), np.flatnonzero(volumes < 0)
+    first_slots = np.repeat(np.arange(len(starts)) * shape[1], np.diff(starts, append=len(values)))
+
+    def per_slice(slots: np.ndarray, amount: np.ndarray) -> np.ndarray:
+        return np.bincount(slots, amount, math.prod(shape)).reshape(shape).T
+
+    for tree, places in enumerate(level.places(pairs)):
+        if not (present := np.flatnonzero(is_open[tree]).tolist()):
+            continue
+        nodes = [around[tree, level.width + place] for place in present]
+        slots = places.take(cells)
+        slots += first_slots
+        copies = level.copies(draws, tree)
+        weights = copies.astype(np.float64)
+        amounts = weights, weights * volumes
+        sums = np.stack([per_slice(slots, amount)[present] for amount in amounts])
+        deficit = per_slice(slots[negative], -amounts[1][negative])[present]
+        before = np.concatenate([_fields(nodes, "weight_before", "total_before"), sums[:, :, :-1]], 2).cumsum(2)
+        wanted = np.zeros(shape, bool)
+        wanted[:, present] = _promising_slices(sums, before, _fields(nodes, "node_weight", "node_total"), deficit).T
+
+        kept = np.flatnonzero(wanted.take(slots) & (copies > 0))
+        kept_places = (slots[kept] - first_slots[kept]).astype(np.int16)
+        ends = np.bincount(kept_places).cumsum()[present[:-1]]
+        for node_no, rows in enumerate(np.split(kept[np.argsort(kept_places, kind="stable")], ends)):
+            slices = first_slots[rows] // shape[1]
+            running = np.stack([np.concatenate([[0.0], amount[rows[:-1]]]) for amount in amounts]).cumsum(1)
+            within_slice = running - running[:, np.searchsorted(slices, slices)]
+            yield nodes[node_no], values[rows], *(before[:, node_no, slices] + within_slice)
+
+
+def _promising_slices(sums: np.ndarray, before: np.ndarray, whole: np.ndarray, deficit: np.ndarray) -> np.ndarray:
+    """By node and slice, whether a threshold in it could match the best of those that lie between slices.
+
+    The arguments pair weight and total: of each slice, of all ``before`` it, and of the ``whole`` node. The gains
+    within a slice are bounded as in ``_promising_blocks``.
+    """
+    (weight, total), after, filled = whole, before + sums, sums[0] > 0
+    is_inner = filled & (before[0] > before[0, :, :1])
+    best = _gain(*before, weight, total, is_inner, 2 * _NOISE).max(axis=1, keepdims=True)
+
+    mean = total / weight
+    excess = np.maximum(*(np.abs(left_total - left_weight * mean) for left_weight, left_total in (before, after)))
+    excess += sums[0] * np.maximum(mean, 0) + deficit + _NOISE * abs(total)
+    fewest_pairs = np.minimum(*(left_weight * (weight - left_weight) for left_weight in (before[0], after[0])))
+    promising = filled & ~(excess * excess * weight / np.maximum(fewest_pairs, 1) < best * (1 - _MARGIN))
+
+    # The first threshold of a slice depends on the last value of the node's previous one.
+    in_order = promising[filled]
+    promising[filled] = in_order | np.append(in_order[1:], False)
+    return promising
+
+
+def _fields(nodes: Sequence[dict], *names: str) -> np.ndarray:
+    """Each named field as a column with one row per node."""
+    return np.array([[[node[name]] for node in nodes] for name in names])
+
+
+def _in_value_order(block: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The block sorted by its own feature, and that feature's values."""
     feature = FEATURES[block["feature"][0].as_py()]
-    block = block.sort_by(feature)
-    draws, values, volumes, *pairs = (block[name].to_numpy() for name in ("draw", feature, LABEL, *FEATURES))
-    for tree_no, ((_, leaf), numbers) in enumerate(zip(level.forest.leaves(*pairs), level.node_numbers, strict=True)):
-        copies = level.copies(draws, tree_no)
-        nodes = np.where(copies > 0, numbers[leaf], 0)
-        by_node = np.argsort(nodes, kind="stable")
-        ends = np.bincount(nodes, minlength=numbers[-1] + 1).cumsum()
-        for node in numbers[numbers >= 2**level.depth].tolist():
-            if len(rows := by_node[ends[node - 1] : ends[node]]):
-                weights = copies[rows].astype(np.float64)
-                yield tree_no, node, values[rows], weights, weights * volumes[rows]
-
-
-def _bootstrap_copies(draws: np.ndarray, bootstrap_no: int) -> np.ndarray:
-    """Poisson(1) counts that depend only on row and bootstrap, by multiply-shift hashing of the row's draw."""
-    multiplier = np.random.default_rng(bootstrap_no).integers(2**64, dtype=np.uint64) | np.uint64(1)
-    return _COPIES_BY_TICKET[(draws.view(np.uint64) * multiplier) >> np.uint64(48)]
+    block = block.take(np.argsort(block[feature].to_numpy()))
+    return block, block[feature].to_numpy()

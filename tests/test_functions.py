@@ -75,3 +75,11 @@ def test_search_among_thousands_of_boundaries(spark):
     boundaries = [text for (text,) in spark.range(0, 100_000, 5).select(as_boundary(["id"])).collect()]
     found = with_boundaries_below(rows, "below", ["id"], boundaries).toArrow().to_pydict()
     assert found["below"] == [min(max(math.ceil(value / 5), 0), len(boundaries)) for value in found["id"]]
+
+
+def test_search_orders_by_several_columns_with_nulls_first(spark):
+    ascending = [(name, value) for name in (None, "", "A", "B") for value in (None, -1.0, 0.0, math.inf, math.nan)]
+    rows = spark.createDataFrame(ascending, "name string, value double")
+    boundaries = [text for (text,) in rows.select(as_boundary(rows.columns)).collect()][::3]
+    found = with_boundaries_below(rows, "below", rows.columns, boundaries).collect()
+    assert [row.below for row in found] == [math.ceil(place / 3) for place in range(len(ascending))]
