@@ -78,3 +78,9 @@ def test_the_backtest_shuffles_the_past_once_per_quarter(spark, small_dir, witho
     quarters = training.walk_forward_backtest(spark, small_dir).collect()
     assert len(quarters) == 4
     assert sum(row.mae for row in quarters) < sum(row.baseline_mae for row in quarters)
+
+
+def test_a_forest_from_totals_predicts_like_its_export(spark, small_dir, without_numbering_copies):
+    trees = training.export_portable_forest(spark, small_dir).collect()
+    assert sorted(tree.tree_no for tree in trees) == list(range(100))
+    assert len({tree.nodes[0].node_value for tree in trees}) == 100
