@@ -84,3 +84,9 @@ def test_a_forest_from_totals_predicts_like_its_export(spark, small_dir, without
     trees = training.export_portable_forest(spark, small_dir).collect()
     assert sorted(tree.tree_no for tree in trees) == list(range(100))
     assert len({tree.nodes[0].node_value for tree in trees}) == 100
+
+
+def test_a_forest_from_totals_answers_alike_after_reloading(spark, small_dir, without_numbering_copies):
+    answers = training.train_and_serve(spark, small_dir).toArrow().to_pandas()
+    assert (answers.loaded_prediction.notna() == answers.accepted).all()
+    assert answers.fitted_prediction.equals(answers.loaded_prediction)
