@@ -90,3 +90,8 @@ def test_a_forest_from_totals_answers_alike_after_reloading(spark, small_dir, wi
     answers = training.train_and_serve(spark, small_dir).toArrow().to_pandas()
     assert (answers.loaded_prediction.notna() == answers.accepted).all()
     assert answers.fitted_prediction.equals(answers.loaded_prediction)
+
+
+def test_retraining_shuffles_its_train_rows_once(spark, small_dir, without_numbering_copies):
+    (result,) = training.retrain_and_promote(spark, small_dir).collect()
+    assert result.new_mae < result.baseline_mae
