@@ -95,3 +95,15 @@ def test_a_forest_from_totals_answers_alike_after_reloading(spark, small_dir, wi
 def test_retraining_shuffles_its_train_rows_once(spark, small_dir, without_numbering_copies):
     (result,) = training.retrain_and_promote(spark, small_dir).collect()
     assert result.new_mae < result.baseline_mae
+
+
+def assert_accurate(predictions):
+    rows = predictions.toArrow().to_pandas()
+    train, test = rows[rows.subset == "train"], rows[rows.subset == "test"]
+    assert rows.prediction.between(train.volume.min(), train.volume.max()).all()
+    assert (test.volume - test.prediction).abs().mean() < (test.volume - train.volume.mean()).abs().mean() / 2
+    assert test.volume.rank().corr(test.prediction.rank()) > 0.5
+
+
+def test_the_served_forest_from_totals_beats_the_mean(spark, medium_dir, without_numbering_copies):
+    assert_accurate(training.train_served_forest(spark, medium_dir))
