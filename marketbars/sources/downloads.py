@@ -1,6 +1,7 @@
 """An unpacked download: ``etfs/*.csv``, ``stocks/*.csv`` and top-level ``symbols*.csv``."""
 
 import io
+import math
 from collections.abc import Iterator
 from pathlib import PurePosixPath
 from urllib.parse import urlsplit
@@ -28,6 +29,7 @@ from marketbars.sources.text_blocks import BLOCK_SCHEMA, map_files, read_blocks
 from marketbars.storage import Location, materialize, shared_folder
 
 FILES_PER_BATCH = 100_000
+_SCAN_PARTITIONS_PER_TASK = 16
 _CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 _PRICE_FOLDERS = "{" + ",".join(ASSET_CLASSES) + "}"
 _HIDDEN_NAME = r"/[_.][^/]*\z"
@@ -49,8 +51,8 @@ class Download:
         self._root = root
         self._whole_file_bytes = whole_file_bytes
         self._uri = Location(spark, root).uri()
-        contents = spark.read.format("binaryFile").options(**_CSV_FILES).load(root)
-        files = self._with_paths(contents).withColumn("file_text", F.col("content").cast("string"))
+        self._contents = spark.read.format("binaryFile").options(**_CSV_FILES).load(root)
+        files = self._with_paths(self._contents).withColumn("file_text", F.col("content").cast("string"))
         is_large = F.col("_metadata.file_size") > whole_file_bytes
         self._whole_files = files.where(~is_large).select("file_path", "file_text")
         self._large_files = files.where(is_large).select("file_path", "stored_path")
@@ -98,13 +100,18 @@ class Download:
             prices = rows.where(is_price_file(F.col("file_path")))
             return prices if only is None else lookup_join(prices, only, ["file_path"], "left_semi", [row_id])
 
-        lines = price_lines(wanted(self._whole_files))
+        lines = price_lines(wanted(self._whole_files).coalesce(self._parsing_tasks()))
         if not wanted(self._large_files).isEmpty():
             lines = lines.unionByName(wanted(self._lines_of_large_files(), "line_no"))
         if (hidden := self.hidden_files()) is not None:
             lines = lines.unionByName(self._lines_by_blocks(wanted(hidden)))
         return lines
 
+    def _parsing_tasks(self) -> int:
+        """Spark starts a task for every 32 files, however small, and that costs more than parsing them does."""
+        merged = math.ceil(self._contents.rdd.getNumPartitions() / _SCAN_PARTITIONS_PER_TASK)
+        return max(merged, task_count(self._spark), 2 * self._spark.sparkContext.defaultParallelism)
+
     def _lines_by_blocks(self, files: DataFrame) -> DataFrame:
         spread = files.repartition(task_count(self._spark), "file_path")
         return price_lines(self._as_smaller_files(spread), block_no="block_no")

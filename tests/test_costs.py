@@ -13,6 +13,7 @@ from marketbars.plans.etl import load_download
 from marketbars.plans.maintenance import BarStore, FeatureStore
 from marketbars.queries import features, quality
 from marketbars.sources import published
+from marketbars.sources.downloads import Download
 from tests.comparison import assert_same_table
 from tests.made_up import bar, frame, price_text, update, write_folder, write_tables
 
@@ -78,3 +79,11 @@ def test_the_number_of_sorted_files_follows_the_rows(spark, tmp_path, monkeypatc
     assert len(list(tmp_path.glob("part-*"))) == 20
     in_order = sorted((row["symbol"], row["bar_id"]) for row in BARS)
     assert written.sort("row_no").select("symbol", "bar_id").collect() == in_order
+
+
+def test_many_small_price_files_share_few_tasks(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "4m")
+    tasks = max(8, 2 * spark.sparkContext.defaultParallelism)
+    source = write_folder(tmp_path / "source", {f"etfs/S{n}.csv": price_text(range(3)) for n in range(5 * tasks)})
+    rows = Download(spark, source).price_rows()
+    assert (rows.rdd.getNumPartitions(), rows.count()) == (tasks, 15 * tasks)
