@@ -170,3 +170,12 @@ def test_the_prediction_log_is_standard_csv(spark, tmp_path):
     assert header == ["call_id", "vol_prediction", "duration (in seconds)"]
     read_back = [(int(number), text, float(seconds)) for number, text, seconds in records]
     assert read_back == [(number, text or "", seconds) for number, text, seconds in rows]
+
+
+def test_a_selection_of_many_small_files_is_parsed_by_few_tasks(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "4m")
+    tasks = max(8, 2 * spark.sparkContext.defaultParallelism)
+    source = write_folder(tmp_path / "source", {f"etfs/S{n}.csv": price_text(range(3)) for n in range(5 * tasks)})
+    rows = Download(spark, source).price_rows(only=small_table(spark, [("etfs/S7.csv",)], "file_path string"))
+    assert rows.rdd.getNumPartitions() == tasks
+    assert [row.symbol for row in rows.collect()] == ["S7"] * 3
