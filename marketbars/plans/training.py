@@ -118,9 +118,9 @@ def train_light_forest(
     drawn independently.
     """
     table = with_row_position(read_published(spark, features_path))
-    identity = ["bar_id"] if "bar_id" in table.columns else table.columns
-    split = split_by_chance(training_rows(table), identity, seed=settings.seed)
-    return train_forest(split.drop(*ROW_POSITION), model_path, settings)
+    identity = ["bar_id"] if "bar_id" in table.columns else []
+    split = split_by_chance(training_rows(table), identity or table.columns, seed=settings.seed)
+    return train_forest(split.drop(*ROW_POSITION), model_path, settings, identity)
 
 
 def publish_split(split: DataFrame, output: str) -> DataFrame:

@@ -113,3 +113,7 @@ def test_each_segment_is_shuffled_once(steps, tmp_path, without_numbering_copies
     examples = steps.withColumn("asset_class", F.when(F.col("id") < 1000, "etfs").otherwise("stocks"))
     reports = experiments.train_per_segment(examples, "asset_class", ["id"], str(tmp_path)).collect()
     assert [row[:4] for row in reports] == [("etfs", 800, 200, 0.0), ("stocks", 800, 200, 0.0)]
+
+
+def test_the_light_forest_from_totals_beats_the_mean(spark, medium_dir, without_numbering_copies):
+    assert_accurate(training.train_default_forest(spark, medium_dir))
