@@ -11,8 +11,9 @@ from marketbars.models.exact_trees import grow_forest
 from marketbars.models.store import load_forest, save_model
 from marketbars.models.training import MLLIB_ROWS_SETTING, ForestSettings, fit_forest, in_repeatable_order
 from marketbars.plans import experiments
-from marketbars.queries import training
+from marketbars.queries import ingestion, ingestion_sql, training
 from marketbars.schema import FEATURES, LABEL
+from tests.comparison import assert_same_table, run_sql
 from tests.test_training import examples_frame
 
 
@@ -117,3 +118,8 @@ def test_each_segment_is_shuffled_once(steps, tmp_path, without_numbering_copies
 
 def test_the_light_forest_from_totals_beats_the_mean(spark, medium_dir, without_numbering_copies):
     assert_accurate(training.train_default_forest(spark, medium_dir))
+
+
+def test_a_resumed_flow_trains_from_totals_on_all_its_rows(spark, small_dir):
+    stages = ingestion.run_flow_resumable(spark, small_dir).toArrow()
+    assert_same_table(stages, run_sql(small_dir, ingestion_sql.FLOW_STAGE_COUNTS))
