@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from pathlib import PurePosixPath
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.functions.csv_text import header_layout
@@ -15,7 +15,7 @@ from marketbars.functions.urls import decode_path
 from marketbars.operators.joins import lookup_join
 from marketbars.schema import PRICE_HEADERS
 from marketbars.session import task_count
-from marketbars.sources.folders import TaskFolder, list_files, original_path
+from marketbars.sources.folders import TaskFolder, list_files, original_path, read_files
 from marketbars.sources.price_text import (
     LINE_ORDER,
     WHOLE_FILE_BYTES,
@@ -29,7 +29,9 @@ from marketbars.sources.text_blocks import BLOCK_SCHEMA, map_files, read_blocks
 from marketbars.storage import Location, materialize, shared_folder
 
 FILES_PER_BATCH = 100_000
-_SCAN_PARTITIONS_PER_TASK = 16
+_BYTES_PER_TASK = 32 << 20
+# Opening a file takes about as long as parsing this much of it.
+_OPENING_BYTES = 1 << 10
 _CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 _PRICE_FOLDERS = "{" + ",".join(ASSET_CLASSES) + "}"
 _HIDDEN_NAME = r"/[_.][^/]*\z"
@@ -38,10 +40,13 @@ _HIDDEN_NAME = r"/[_.][^/]*\z"
 class Download:
     """Reads the price rows and the listings of a download folder.
 
+    Tasks list the folder once, into a table, because a scan would list and filter every file on a
+    single thread. Only a store that nothing but Spark can open is left to such a scan.
+
     Files up to ``whole_file_bytes`` are read whole, so that each line meets its header without a
     shuffle. Larger price files are split across tasks and joined with their headers. Larger symbol
-    lists, whose cells may hold line breaks, are cut into blocks of records. So are the price files
-    that Spark hides, because their names start with ``_`` or ``.``; tasks list and open these themselves.
+    lists, whose cells may hold line breaks, are cut into blocks of records. So are the larger price
+    files that Spark hides, because their names start with ``_`` or ``.``.
     """
 
     row_order = LINE_ORDER
@@ -51,18 +56,23 @@ class Download:
         self._root = root
         self._whole_file_bytes = whole_file_bytes
         self._uri = Location(spark, root).uri()
-        self._contents = spark.read.format("binaryFile").options(**_CSV_FILES).load(root)
-        files = self._with_paths(self._contents).withColumn("file_text", F.col("content").cast("string"))
-        is_large = F.col("_metadata.file_size") > whole_file_bytes
-        self._whole_files = files.where(~is_large).select("file_path", "file_text")
-        self._large_files = files.where(is_large).select("file_path", "stored_path")
+        self._is_scanned = not TaskFolder.reaches(self._uri)
+        if self._is_scanned:
+            scan = spark.read.format("binaryFile").options(**_CSV_FILES).load(root)
+            self._files = self._with_paths(scan).withColumn("bytes", F.col("_metadata.file_size"))
+        else:
+            self._files = materialize(self._list_files(), "files")
+        is_large = F.col("bytes") > whole_file_bytes
+        self._whole_files = self._files.where(~is_large)
+        self._large_files = self._files.where(is_large).select("file_path", "stored_path")
 
     def listings(self) -> DataFrame:
         """All symbol lists together. Only their own files are opened."""
-        large = self._large_files.where(is_symbol_list(F.col("file_path")))
+        is_list = is_symbol_list(F.col("file_path"))
+        texts, large = self._texts(self._whole_files.where(is_list)), self._large_files.where(is_list)
         if large.isEmpty():
-            return parse_listings(self._whole_files)
-        return parse_listings(self._whole_files.union(self._as_smaller_files(large).drop("block_no")))
+            return parse_listings(texts)
+        return parse_listings(texts.union(self._as_smaller_files(large).drop("block_no")))
 
     def price_rows(self, only: DataFrame | None = None) -> DataFrame:
         """The rows of both asset classes from one scan, each with its ``row_order`` columns.
@@ -73,22 +83,21 @@ class Download:
 
     def price_files(self) -> DataFrame:
         """The ``file_path`` of every price file, and the ``path`` under which it is stored."""
-        files = list_files(self._spark, self._root).select(original_path(F.col("path")).alias("file_path"), "path")
+        files = self._list_files().select("file_path", F.col("stored_path").alias("path"))
         return files.where(is_price_file(F.col("file_path")))
 
     def hidden_files(self) -> DataFrame | None:
         """The price files that no scan or stream of Spark sees, if there are any."""
         if not Location(self._spark, self._root).has_match(f"{_PRICE_FOLDERS}/[_.]*"):
             return None
-        return self.price_files().where(F.col("path").rlike(_HIDDEN_NAME)).withColumnRenamed("path", "stored_path")
+        return self._list_files().where(is_price_file(F.col("file_path")) & _is_hidden()).drop("bytes")
 
     def rows_of_hidden_files(self, files: DataFrame) -> DataFrame:
         return parse_price_lines(self._lines_by_blocks(files))
 
     def audit(self) -> DataFrame:
         """One row per file below the root, strays included. See ``audit_lines``."""
-        paths = list_files(self._spark, self._root).select(original_path(F.col("path")).alias("file_path"))
-        return audit_lines(paths, self._price_lines())
+        return audit_lines(self._list_files().select("file_path"), self._price_lines())
 
     def arriving_lines(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """A stream of the text lines of price files as they land. See ``price_rows_of_batch``."""
@@ -100,17 +109,32 @@ class Download:
             prices = rows.where(is_price_file(F.col("file_path")))
             return prices if only is None else lookup_join(prices, only, ["file_path"], "left_semi", [row_id])
 
-        lines = price_lines(wanted(self._whole_files).coalesce(self._parsing_tasks()))
-        if not wanted(self._large_files).isEmpty():
+        lines, large = price_lines(self._texts(wanted(self._whole_files))), wanted(self._large_files)
+        if not large.where(~_is_hidden()).isEmpty():
             lines = lines.unionByName(wanted(self._lines_of_large_files(), "line_no"))
-        if (hidden := self.hidden_files()) is not None:
+        hidden = self.hidden_files() if self._is_scanned else self._large_files.where(_is_hidden())
+        if hidden is not None and not hidden.isEmpty():
             lines = lines.unionByName(self._lines_by_blocks(wanted(hidden)))
         return lines
 
-    def _parsing_tasks(self) -> int:
-        """Spark starts a task for every 32 files, however small, and that costs more than parsing them does."""
-        merged = math.ceil(self._contents.rdd.getNumPartitions() / _SCAN_PARTITIONS_PER_TASK)
-        return max(merged, task_count(self._spark), 2 * self._spark.sparkContext.defaultParallelism)
+    def _list_files(self) -> DataFrame:
+        path, files = F.col("path"), list_files(self._spark, self._root)
+        return files.select(original_path(path).alias("file_path"), path.alias("stored_path"), "bytes")
+
+    def _texts(self, files: DataFrame) -> DataFrame:
+        """The ``file_path`` and whole ``file_text`` of files, in tasks whose number follows their bytes."""
+        work = files.agg(F.sum(F.col("bytes") + _OPENING_BYTES)).first()[0] or 0
+        cores = self._spark.sparkContext.defaultParallelism
+        tasks = max(math.ceil(work / _BYTES_PER_TASK), task_count(self._spark), 2 * cores)
+        if self._is_scanned:
+            contents = files.coalesce(tasks)
+        else:
+            shared_folder(self._spark)
+            paths = files.select(F.col("stored_path").alias("path")).repartition(tasks, "path")
+            # In name order a symbol's rows stay together, which lets later scans for one symbol skip the rest.
+            contents = read_files(paths.sortWithinPartitions("path").checkpoint(), self._root)
+            contents = contents.withColumn("file_path", original_path(F.col("path")))
+        return contents.select("file_path", F.col("content").cast("string").alias("file_text"))
 
     def _lines_by_blocks(self, files: DataFrame) -> DataFrame:
         spread = files.repartition(task_count(self._spark), "file_path")
@@ -156,6 +180,10 @@ def price_rows_of_batch(batch: DataFrame) -> DataFrame:
     return parse_price_lines(_mark_rows(lines.join(F.broadcast(_headers_of(lines)), "file_path")))
 
 
+def _is_hidden() -> Column:
+    return F.col("stored_path").rlike(_HIDDEN_NAME)
+
+
 def _numbered_lines(text: DataFrame) -> DataFrame:
     """The non-empty lines of files that were read line by line, possibly by many tasks each."""
     line_no = F.monotonically_increasing_id().alias("line_no")

@@ -29,6 +29,7 @@ from marketbars.storage import Location
 _ESCAPE_MARK = "%%"
 _PLAIN_NAME = re.compile(r"(?:[A-Za-z0-9]|[_.](?=.*\.csv\Z))[A-Za-z0-9._ #+=$^-]*(?<!_)")
 _ENTRIES_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 4 << 20
 
 # Starts the name of a file that is still being written, or whose task was lost.
 _DRAFT = ".draft-"
@@ -53,6 +54,15 @@ class TaskFolder:
     def __init__(self, uri: str):
         self._files, self._root = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
+    @classmethod
+    def reaches(cls, uri: str) -> bool:
+        """Whether there is a folder at ``uri`` that can be opened without Spark's connectors and credentials."""
+        try:
+            folder = cls(uri)
+            return folder._files.get_file_info(folder._root).type == fs.FileType.Directory
+        except (OSError, pa.ArrowException):
+            return False
+
     def entries(self, subfolder: str, recursive: bool) -> Iterator[pa.RecordBatch]:
         """The relative ``path`` of each entry, and its ``bytes`` unless it is a folder, in small batches."""
         for batch in batched(self._walk(subfolder, recursive), _ENTRIES_PER_BATCH):
@@ -106,6 +116,26 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return entries.mapInArrow(descend, schema).where(F.col("bytes").isNotNull())
 
 
+def read_files(files: DataFrame, folder: str) -> DataFrame:
+    """Each relative ``path`` with the binary ``content`` of its file. A task holds a small batch at a time."""
+    uri = Location(files.sparkSession, folder).uri()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        root = TaskFolder(uri)
+        for batch in batches:
+            contents, size = [], 0
+            for done, path in enumerate(batch["path"].to_pylist(), start=1):
+                with root.open(path) as file:
+                    contents.append(file.read())
+                size += len(contents[-1])
+                if size >= _BYTES_PER_BATCH or done == len(batch):
+                    paths = batch["path"][done - len(contents) : done]
+                    yield pa.record_batch({"path": paths, "content": pa.array(contents, pa.binary())})
+                    contents, size = [], 0
+
+    return files.select("path").mapInArrow(read, "path string, content binary")
+
+
 def with_digests(files: DataFrame, folder: str) -> DataFrame:
     """Each relative ``path`` with the SHA-256 ``digest`` of its file, which is read as a stream."""
     uri = Location(files.sparkSession, folder).uri()
