@@ -83,8 +83,8 @@ class Download:
 
     def price_files(self) -> DataFrame:
         """The ``file_path`` of every price file, and the ``path`` under which it is stored."""
-        files = self._list_files().select("file_path", F.col("stored_path").alias("path"))
-        return files.where(is_price_file(F.col("file_path")))
+        files = self._list_files() if self._is_scanned else self._files
+        return files.where(is_price_file(F.col("file_path"))).select("file_path", F.col("stored_path").alias("path"))
 
     def hidden_files(self) -> DataFrame | None:
         """The price files that no scan or stream of Spark sees, if there are any."""

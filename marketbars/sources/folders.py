@@ -86,6 +86,14 @@ class TaskFolder:
     def open(self, path: str) -> pa.NativeFile:
         return self._files.open_input_file(posixpath.join(self._root, path))
 
+    def chunks(self, path: str) -> Iterator[bytes]:
+        """A file's content in pieces. No buffer is larger than its piece, which matters for many small files."""
+        with self.open(path) as file:
+            left = file.size()
+            while left and (chunk := file.read(min(left, _BYTES_PER_BATCH))):
+                left -= len(chunk)
+                yield chunk
+
     @contextmanager
     def create(self, path: str) -> Iterator[pa.NativeFile]:
         """Write a file that appears only when complete, so that a rerun of the task does no harm."""
@@ -143,8 +151,10 @@ def with_digests(files: DataFrame, folder: str) -> DataFrame:
     def digests(paths: pa.Array) -> pa.Array:
         root, found = TaskFolder(uri), []
         for path in paths.to_pylist():
-            with root.open(path) as file:
-                found.append(hashlib.file_digest(file, "sha256").digest())
+            digest = hashlib.sha256()
+            for chunk in root.chunks(path):
+                digest.update(chunk)
+            found.append(digest.digest())
         return pa.array(found, pa.binary())
 
     spread = files.repartition(task_count(files.sparkSession), "path")

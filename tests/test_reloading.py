@@ -1,7 +1,12 @@
+from hashlib import sha256
+
 import pytest
 
 from marketbars.plans.etl import load_download
 from marketbars.plans.reloading import ReloadableTables
+from marketbars.session import small_table
+from marketbars.sources.downloads import Download
+from marketbars.sources.folders import with_digests
 from marketbars.storage import Journal
 from tests.comparison import assert_rows, assert_same_table
 from tests.made_up import price_text, write_folder
@@ -37,3 +42,16 @@ def test_an_update_redoes_only_what_changed_and_equals_a_full_load(spark, tmp_pa
         assert_same_table(stored.drop("load_no").toArrow(), expected.toArrow())
         loads = dict(stored.select("symbol", "load_no").collect())
         assert loads == {"SAME": 0, "NAMED": 1, "_EDIT": 1, "TWO": 1, "NEW": 1}
+
+
+def test_an_update_lists_the_download_once_and_reads_unchanged_files_only_for_digests(spark, tmp_path):
+    source = write_folder(tmp_path, EARLIER)
+    download = Download(spark, source)
+    digests = with_digests(download.price_files(), source).select("file_path", "digest")
+    write_folder(tmp_path, {"etfs/LATE.csv": price_text(range(3))})
+    prices = [path for path in EARLIER if path != "symbols.csv"]
+    assert dict(digests.collect()) == {path: sha256((tmp_path / path).read_bytes()).digest() for path in prices}
+
+    (tmp_path / "stocks/SAME.csv").unlink()
+    changed = small_table(spark, [("stocks/TWO.B.csv",)], "file_path string")
+    assert [row.symbol for row in download.price_rows(only=changed).collect()] == ["TWO"] * 35
