@@ -40,6 +40,11 @@ class Rolling:
     def needed(self) -> int:
         return self.size if self.min_present is None else self.min_present
 
+    @property
+    def is_full_mean(self) -> bool:
+        """Whether this is a mean that tolerates no gap. A null then voids its sum, so nothing is counted."""
+        return self.statistic == "mean" and self.needed == self.size
+
 
 def add_rolling(rows: DataFrame, window: WindowSpec, statistics: Mapping[str, Rolling]) -> DataFrame:
     """Add the named statistics over an ordered window. They all share its one shuffle and sort."""
@@ -59,13 +64,16 @@ def count_in_last(size: int, value: Column | str, window: WindowSpec) -> Column:
 
 def _piece(rolling: Rolling, span: int) -> str:
     """The column with the last ``span`` values: their sum for a mean, and their array for a median."""
-    return f"_{rolling.statistic}_{span}_{rolling.source}"
+    kind = "full_mean" if rolling.is_full_mean else rolling.statistic
+    return f"_{kind}_{span}_{rolling.source}"
 
 
 def _earlier_piece(rolling: Rolling, offset: int, span: int, window: WindowSpec) -> Column:
-    """The piece that ends ``offset`` rows back. A missing value adds nothing, or sorts last."""
+    """The piece that ends ``offset`` rows back. A missing value voids it, adds nothing, or sorts last."""
     source = F.col(rolling.source if span == 1 else _piece(rolling, span))
     piece = F.lag(source, offset).over(window) if offset else source
+    if rolling.is_full_mean:
+        return piece.cast("double")
     if rolling.statistic == "mean":
         return F.coalesce(piece, F.lit(0.0))
     return F.array(F.coalesce(piece, F.lit(float("nan")))) if span == 1 else F.coalesce(piece, F.array())
@@ -89,6 +97,8 @@ def _tiling(size: int) -> Iterator[tuple[int, int]]:
 def _statistic(rolling: Rolling, window: WindowSpec) -> Column:
     size = rolling.size
     gathered = F.col(_piece(rolling, size)) if size in _SPANS[1:] else _gather(rolling, size, window)
+    if rolling.is_full_mean:
+        return gathered / size
     present = count_in_last(size, rolling.source, window)
     if rolling.statistic == "mean":
         return F.when(present >= rolling.needed, gathered / present)

@@ -8,7 +8,6 @@ import hashlib
 import os
 import posixpath
 import re
-import shutil
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -53,6 +52,7 @@ class TaskFolder:
 
     def __init__(self, uri: str):
         self._files, self._root = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+        self._made_folders: set[str] = set()
 
     @classmethod
     def reaches(cls, uri: str) -> bool:
@@ -98,8 +98,11 @@ class TaskFolder:
     def create(self, path: str) -> Iterator[pa.NativeFile]:
         """Write a file that appears only when complete, so that a rerun of the task does no harm."""
         target = posixpath.join(self._root, stored_path(path))
-        draft = posixpath.join(posixpath.dirname(target), f"{_DRAFT}{uuid.uuid4().hex}")
-        self._files.create_dir(posixpath.dirname(target))
+        folder = posixpath.dirname(target)
+        draft = posixpath.join(folder, f"{_DRAFT}{uuid.uuid4().hex}")
+        if folder not in self._made_folders:
+            self._files.create_dir(folder)
+            self._made_folders.add(folder)
         with self._files.open_output_stream(draft, compression=None) as stream:
             yield stream
         self._files.move(draft, target)
@@ -190,8 +193,9 @@ def copy_folder(spark: SparkSession, source: str, folder: str) -> int:
         origin_root, target_root = TaskFolder(origin_uri), TaskFolder(target_uri)
         for batch in batches:
             for file in batch.to_pylist():
-                with origin_root.open(file["stored"]) as reader, target_root.create(file["path"]) as writer:
-                    shutil.copyfileobj(reader, writer, length=8 << 20)
+                with target_root.create(file["path"]) as writer:
+                    for chunk in origin_root.chunks(file["stored"]):
+                        writer.write(chunk)
             yield batch.select(["path"])
 
     stored = F.col("path")

@@ -1,12 +1,18 @@
-"""The tracked flow when its train rows are too many for MLlib to grow the forest itself."""
+"""The tracked flow on many files, and on more train rows than MLlib grows a forest from itself."""
+
+from unittest.mock import Mock
 
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 
 from marketbars.models.training import MLLIB_ROWS_SETTING
+from marketbars.operators.cleaning import clean_bars
+from marketbars.operators.features import with_features
 from marketbars.plans.etl import InvalidDatesError
 from marketbars.plans.flow import Flow
-from tests.made_up import price_text, write_folder
+from marketbars.sources.folders import TaskFolder, copy_folder
+from tests.made_up import bar, bars_frame, price_text, write_folder
+from tests.plans import physical_plan
 
 
 def test_a_flow_that_an_invalid_date_stopped_goes_on_to_train_from_totals(spark, tmp_path, configure, monkeypatch):
@@ -20,3 +26,26 @@ def test_a_flow_that_an_invalid_date_stopped_goes_on_to_train_from_totals(spark,
     flow = Flow(*run)
     assert flow.run().where("stage = 'train'").first().row_count == 40
     assert flow.inventory() == (1, 81, 80, True)
+
+
+def test_fetching_small_files_makes_their_folder_once(tmp_path):
+    folder = TaskFolder(tmp_path.as_uri())
+    folder._files = Mock(wraps=folder._files)
+    for number in range(5):
+        with folder.create(f"etfs/S{number}.csv") as stream:
+            stream.write(b"x")
+    assert (folder._files.create_dir.call_count, len(list(tmp_path.glob("etfs/S*.csv")))) == (1, 5)
+
+
+def test_a_fetch_copies_files_of_any_size_whole(spark, tmp_path):
+    texts = {"etfs/empty.csv": "", "etfs/small.csv": "x", "stocks/large.csv": "1234567" * 1_500_000}
+    assert copy_folder(spark, write_folder(tmp_path / "source", texts), str(tmp_path / "copy")) == 3
+    assert all((tmp_path / "copy" / path).read_text() == text for path, text in texts.items())
+
+
+def test_the_model_features_need_no_counts_and_are_null_around_a_gap(spark):
+    bars = [bar(day=day, volume=None if day == 35 else float(day)) for day in range(70)]
+    featured = with_features(clean_bars(bars_frame(spark, bars)))
+    assert "count(" not in physical_plan(featured, "formatted")
+    expected = [day - 14.5 if 29 <= day < 35 or day >= 65 else None for day in range(70)]
+    assert [row.vol_moving_avg for row in featured.sort("trade_date").collect()] == expected
