@@ -1,5 +1,6 @@
 """Bars that change: choosing between a loaded bar and its restatements, and keeping their history."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -112,12 +113,42 @@ def with_current_features(
     current: DataFrame, is_new: Column | None = None, sized_like: DataFrame | None = None
 ) -> DataFrame:
     """Add both features to current versions, and ``refreshed``: whether a bar in the window ``is_new``."""
+    return _featured(Series.of(current, ["symbol"], CURRENT_ORDER, sized_like), is_new)
 
+
+def newest_with_features(
+    versions: DataFrame,
+    newest: DataFrame,
+    sized_like: DataFrame,
+    is_new: Column | None = None,
+    shuffle: Callable[[DataFrame, int], DataFrame] | None = None,
+) -> DataFrame:
+    """``with_current_features`` for ``newest``, which is ``versions`` reduced to the newest of each bar.
+
+    A short symbol fits one task with all its versions, so one shuffle and one sort serve both steps. A long
+    one may be countless versions of a single bar, so it is taken from ``newest`` and cut into blocks.
+
+    ``shuffle`` deals the short symbols to a number of tasks, by columns that it derives from the symbol.
+    """
+
+    def mark_newest(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        same_day, same_file = (F.lead(name).over(window).eqNullSafe(F.col(name)) for name in CURRENT_ORDER)
+        return rows.withColumn("is_newest", ~(same_day & same_file))
+
+    series = Series.of(newest, ["symbol"], CURRENT_ORDER, sized_like)
+    short = versions.where(~series.is_long.eqNullSafe(True)) if series.is_cut else versions
+    dealt = shuffle(short, series.tasks) if shuffle else short
+    dealt_by = [name for name in dealt.columns if name not in versions.columns]
+    marked = Series.uncut(dealt, ["symbol", *dealt_by], [*CURRENT_ORDER, *VERSION_ORDER]).with_window(mark_newest)
+    featured = _featured(marked.where(F.col("is_newest")), is_new).drop("is_newest", *dealt_by)
+    return _featured(series.where(series.is_long), is_new).unionByName(featured) if series.is_cut else featured
+
+
+def _featured(series: Series, is_new: Column | None) -> DataFrame:
     def add_features(rows: DataFrame, window: WindowSpec) -> DataFrame:
         new_bars = F.lit(0) if is_new is None else count_in_last(WINDOW_BARS, F.when(is_new, True), window)
         return add_rolling(rows.withColumn("refreshed", new_bars > 0), window, MODEL_FEATURES)
 
-    series = Series.of(current, ["symbol"], CURRENT_ORDER, sized_like)
     return series.with_window(add_features, preceding=WINDOW_BARS - 1).rows
 
 

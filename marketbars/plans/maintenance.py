@@ -5,14 +5,16 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketbars.operators.cleaning import clean_bars, rejected_rows
+from marketbars.operators.cleaning import rejected_rows, typed_bars
 from marketbars.operators.joins import lookup_join
 from marketbars.operators.versions import (
     BAR_KEY,
     VERSION_SCHEMA,
+    current_versions,
     loaded_versions,
+    newest_with_features,
+    read_versions,
     superseding_versions,
-    with_current_features,
 )
 from marketbars.plans.stages import stage
 from marketbars.schema import FEATURES, WINDOW_BARS
@@ -52,29 +54,39 @@ class FeatureStore:
         self.table = KeyedTable(spark, path, schema, BAR_KEY, bucket_by="symbol")
 
     def load(self, history: DataFrame) -> None:
+        """Store the features of the history. All but the long symbols go straight to their bucket's task."""
         with stage("loading features"):
-            self.table.replace(with_current_features(loaded_versions(history), sized_like=clean_bars(history)))
+            versions, newest = read_versions(history), loaded_versions(history)
+            featured = newest_with_features(versions, newest, typed_bars(history), shuffle=self.table.gather)
+            self.table.replace(featured, is_gathered=True)
 
     def refresh(self, updates: DataFrame) -> None:
         """Recompute and upsert only the rows whose window a new version enters."""
         with stage("refreshing features"):
             stored = self.table.read(around=updates)
-            changes = materialize(superseding_versions(stored, updates).drop("replaced"), "changed-bars")
+            newer = superseding_versions(_possibly_newer(stored, updates), updates)
+            changes = materialize(newer.drop("replaced"), "changed-bars")
             if changes.isEmpty():
                 return
-            nearby = materialize(_bars_near(stored.select(*changes.columns), changes), "nearby-bars")
-            unchanged = nearby.join(changes.select(*BAR_KEY), list(BAR_KEY), "left_anti")
-            merged = unchanged.withColumn("is_new", F.lit(False)).unionByName(changes.withColumn("is_new", F.lit(True)))
-            recomputed = with_current_features(merged, F.col("is_new"), sized_like=nearby.unionByName(changes))
+            stored, is_new = stored.select(*changes.columns), F.col("is_new")
+            nearby = _bars_near(stored, changes).withColumn("is_new", F.lit(False))
+            versions = nearby.unionByName(changes.withColumn("is_new", F.lit(True)))
+            recomputed = newest_with_features(versions, current_versions(versions), stored.union(changes), is_new)
             self.table.upsert(recomputed.where("refreshed"))
 
 
+def _possibly_newer(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """The stored bars that an update could lose to. A loaded bar outranks only updates without a time."""
+    return stored.where(F.isnotnull("received_at")) if updates.where(F.isnull("received_at")).isEmpty() else stored
+
+
 def _bars_near(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The stored bars of the months that changed, and of enough months around them to fill a window.
 
-    The months are found from one count per symbol and month, which the calendar bounds.
+    The months are found from one count per symbol and month, which the calendar bounds. As one list
+    per symbol they can be broadcast for many symbols, which leaves the stored bars in place.
     """
-    month = F.trunc("trade_date", "month").alias("month")
+    month = F.unix_date(F.trunc("trade_date", "month")).alias("month")
     months = (
         stored.select("symbol", month, F.lit(False).alias("is_change"))
         .union(changes.select("symbol", month, F.lit(True)))
@@ -89,5 +101,6 @@ def _bars_near(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return bars_so_far - F.col("bars") - at_last_change < WINDOW_BARS - 1
 
     needed = months.withColumn("needed", within_reach(F.asc("month")) | within_reach(F.desc("month")))
-    needed = materialize(needed.where("needed").select("symbol", "month"), "changed-months")
-    return lookup_join(stored.withColumn("month", month), needed, needed.columns, "left_semi", BAR_KEY).drop("month")
+    by_symbol = needed.where("needed").groupBy("symbol").agg(F.collect_list("month").alias("months"))
+    listed = lookup_join(stored, materialize(by_symbol, "changed-months"), ["symbol"], "inner", BAR_KEY)
+    return listed.where(F.array_contains("months", month)).drop("months")

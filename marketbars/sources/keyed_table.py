@@ -8,6 +8,7 @@ A folder counts once the table's journal names it. A writer that stops half way
 it was, and writing the same rows twice changes nothing. A table takes one writer at a time.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -21,6 +22,7 @@ from marketbars.storage import Journal, Location
 
 MAX_BUCKETS = 4096
 _BUCKET = "key_bucket"
+_PART = "_bucket_part"
 
 
 class KeyedTable:
@@ -55,10 +57,21 @@ class KeyedTable:
     def exists(self) -> bool:
         return len(self._journal) > 0
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, which hold each key once, the whole content of the table."""
-        buckets = min(2 * task_count(self._spark), MAX_BUCKETS) if self._bucket_by else None
-        self._journal.append({"snapshot": self._write(rows, buckets), "buckets": buckets, "changes": []})
+    def replace(self, rows: DataFrame, is_gathered: bool = False) -> None:
+        """Make ``rows``, which hold each key once, the whole content of the table.
+
+        ``is_gathered`` says that each partition holds few buckets, as after ``gather``. That saves a shuffle.
+        """
+        buckets = self._new_buckets() if self._bucket_by else None
+        self._journal.append({"snapshot": self._write(rows, buckets, is_gathered), "buckets": buckets, "changes": []})
+
+    def gather(self, rows: DataFrame, tasks: int) -> DataFrame:
+        """Shuffle rows into at least ``tasks`` partitions, numbered in a new column, that each hold one bucket.
+
+        A value of ``bucket_by`` is never divided, so windows by it and that column share this shuffle.
+        """
+        parts = self._new_buckets() * math.ceil(tasks / self._new_buckets())
+        return rows.withColumn(_PART, self._bucket(parts)).repartitionById(parts, _PART)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which hold each key once. The snapshot is neither read nor written.
@@ -115,16 +128,19 @@ class KeyedTable:
         state = self._journal.latest()
         return [state["snapshot"], *(change["folder"] for change in state["changes"])] if state else []
 
+    def _new_buckets(self) -> int:
+        return min(2 * task_count(self._spark), MAX_BUCKETS)
+
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(self._bucket_by), buckets).cast("int")
 
-    def _write(self, rows: DataFrame, buckets: int | None = None) -> str:
+    def _write(self, rows: DataFrame, buckets: int | None = None, is_gathered: bool = False) -> str:
         folder, rows = f"{len(self._journal):010d}", rows.to(self._schema)
         writer = rows.write
         if buckets:
             # Rebalancing gathers each bucket, and splits those that are too large for one task.
-            bucketed = rows.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", _BUCKET)
-            writer = bucketed.write.partitionBy(_BUCKET)
+            bucketed = rows.withColumn(_BUCKET, self._bucket(buckets))
+            writer = (bucketed if is_gathered else bucketed.hint("rebalance", _BUCKET)).write.partitionBy(_BUCKET)
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self._data}/{folder}")
         return folder
 

@@ -87,3 +87,19 @@ def test_many_small_price_files_share_few_tasks(spark, tmp_path, configure):
     source = write_folder(tmp_path / "source", {f"etfs/S{n}.csv": price_text(range(3)) for n in range(5 * tasks)})
     rows = Download(spark, source).price_rows()
     assert (rows.rdd.getNumPartitions(), rows.count()) == (tasks, 15 * tasks)
+
+
+def test_a_feature_store_loads_with_about_one_shuffle(spark, tmp_path, configure):
+    configure(BLOCK_ROWS_SETTING, 700)
+    read_again = [bar(symbol, 40, bar_id=10**9 + n, volume=-1.0) for n, symbol in enumerate(["HOT", "S7", "S7"])]
+    history, store = frame(spark, "daily_bars", [*read_again, *BARS]), FeatureStore(spark, str(tmp_path))
+    with counting_rows(spark, "loading features") as rows:
+        store.load(history)
+    assert 1 <= rows["shuffled"] < 1.3
+
+    restated = [update(1, 0, "S7", 25), update(2, 0, "HOT", 690), update(3, 0, "HOT", 2000), update(4, 0, "NEW", 1)]
+    untimed = [update(number, 0, "S9", number % 7, volume=7.0) | {"received_at": None} for number in (5, 10**10)]
+    updates = frame(spark, "bar_updates", restated + untimed)
+    store.refresh(updates)
+    rebuilt = merged_features(history, updates)
+    assert_same_table(store.table.read().select(*rebuilt.columns).toArrow(), rebuilt.toArrow())
