training_serving_skew: shuffle most bars only once

Symptom: Comparing live and final features shuffled about eight times the size of its input.
Evidence: On 3.2 M bars and 250,000 updates it wrote and read 522 MB of shuffle: 127 MB to drop repeats, 103 MB to list 5.4 M pairs of days, 139 MB to join them and 144 MB for one timeline per symbol and asked day.
Fix: A symbol's updates share one timeline, in which later repeats replace earlier ones. Only symbols of over 25,000 rows are still deduplicated first and divided, now into runs of days.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2082 -> 812 s, shuffle 7.06 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 0.96 GB, longest task 38 -> 42 s, peak JVM execution memory of a task 570 -> 545 MB; at 6 GB of input CPU 10188 -> 3390 s, shuffle 45.20 -> 6.17 GB, spill 3.82 -> 0.00 GB, read 10.88 -> 5.77 GB, longest task 83 -> 50 s, peak JVM execution memory of a task 931 -> 545 MB; with hot keys, at 1 GB of input CPU 1715 -> 808 s, shuffle 6.22 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.15 GB, longest task 31 -> 37 s, peak JVM execution memory of a task 604 -> 445 MB.

@@ -1,12 +1,14 @@
 """The features that were available when an update arrived, against those that a trainer sees later.
 
-An update *asks* for the last 30 bars of its symbol before its date. All updates of one symbol and date
-share a timeline: their questions, and the versions of the few earlier days that their windows can reach.
-One pass along it answers them while holding 30 bars, so no update is joined to any bar.
+An update *asks* for the last 30 bars of its symbol before its date. The updates of a symbol share a
+timeline: their questions and the symbol's versions, in order of arrival. One pass along it answers them
+all, so a bar is shuffled once, however many windows hold it, and no update is joined to any bar.
+
+A long symbol has several timelines. Each serves a run of days and gets only what their windows can reach.
 """
 
 import math
-from bisect import bisect_left
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 from itertools import batched, groupby
 
@@ -17,20 +19,24 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketbars.operators.joins import lookup_join
 from marketbars.operators.ranking import top_rows
-from marketbars.operators.versions import delivered_versions, loaded_versions
+from marketbars.operators.series import BLOCK_ROWS_SETTING, MAX_BLOCKS, MIN_BLOCK_ROWS
+from marketbars.operators.versions import delivered_versions, loaded_versions, read_versions
 from marketbars.schema import WINDOW_BARS
 from marketbars.storage import materialize
 
 VIEWS = ("live", "final")
 
 _ALWAYS, _IN_THE_END = -(2**63), 2**63 - 1
-_REACH = pa.schema({"symbol": pa.string(), "asked_day": pa.int32(), "day": pa.int32()})
+_REACH = pa.schema({"symbol": pa.string(), "timeline": pa.int32(), "day": pa.int32(), "in_window": pa.bool_()})
 _ANSWERS = pa.schema(
     {"symbol": pa.string(), "asked_day": pa.int32(), "update_id": pa.int64(), "view": pa.string()}
     | dict.fromkeys(["vol_avg", "adj_avg"], pa.float64())
 )
 _ANSWERS_PER_BATCH = 10_000
 
+# Neighbouring timelines of a long symbol overlap by about a window, which at this size adds a hundredth.
+_TIMELINE_ROWS = 100 * WINDOW_BARS
+
 
 def live_and_final_means(history: DataFrame, updates: DataFrame) -> DataFrame:
     """For each distinct usable update, the means of volume and adjusted close over the 30 bars before its date.
@@ -38,26 +44,66 @@ def live_and_final_means(history: DataFrame, updates: DataFrame) -> DataFrame:
     ``live_vol_avg`` and ``live_adj_avg`` know the history and the updates received strictly earlier, and
     the ``final_`` ones know all. A mean is null without 30 present values.
     """
-    every_version = loaded_versions(history).unionByName(delivered_versions(updates).distinct())
-    timed = every_version.withColumns({"day": F.unix_date("trade_date"), "time": _arrival()})
-    narrow = timed.select("symbol", "day", "source_file", "time", "version_id", "volume", "adj_close")
-    versions = materialize(narrow, "versions")
-    asking = versions.where(F.col("time") > _ALWAYS)
-    reach = materialize(_days_in_reach(versions, asking), "days-in-reach")
-    asked_at = F.explode(F.create_map(F.lit("live"), "time", F.lit("final"), F.lit(_IN_THE_END)))
-    questions = asking.select("symbol", F.col("day").alias("asked_day"), "version_id", asked_at.alias("view", "time"))
+    block_rows = int(history.sparkSession.conf.get(BLOCK_ROWS_SETTING, "0")) or MIN_BLOCK_ROWS
+    is_long = _has_long_symbol(history, updates, block_rows)
+    short = _on_one_timeline(history.where(~is_long), updates.where(~is_long))
+    long = _on_several_timelines(history.where(is_long), updates.where(is_long), min(block_rows, _TIMELINE_ROWS))
+    # An update is shuffled once and then stands for its two questions and, without a view, for its bar.
+    views = F.when(F.col("in_window"), F.lit([None, *VIEWS])).otherwise(F.lit([*VIEWS]))
+    time = F.when(F.col("view") == "final", _IN_THE_END).otherwise(F.col("time"))
     return (
-        lookup_join(versions, reach, ["symbol", "day"], "inner", ["version_id"])
-        .unionByName(questions, allowMissingColumns=True)
-        .repartition("symbol", "asked_day")
-        .sortWithinPartitions("symbol", "asked_day", "time", F.asc_nulls_last("view"), "version_id")
-        .select("symbol", "asked_day", "version_id", "view", "day", "source_file", "volume", "adj_close")
+        short.unionByName(long)
+        .repartition("symbol", "timeline")
+        .withColumn("view", F.explode_outer(F.when(F.col("asks"), views)))
+        .drop("asks", "in_window")
+        .sortWithinPartitions("symbol", "timeline", time, F.asc_nulls_last("view"), "version_id")
+        .select("symbol", "timeline", "version_id", "view", "day", "source_file", "volume", "adj_close")
         .mapInArrow(_answer_timelines, from_arrow_schema(_ANSWERS))
         .groupBy("update_id", "symbol", F.date_from_unix_date("asked_day").alias("trade_date"))
         .agg(*(_in_view(view, mean) for view in VIEWS for mean in ("vol_avg", "adj_avg")))
     )
 
 
+def _has_long_symbol(history: DataFrame, updates: DataFrame, block_rows: int) -> Column:
+    """Whether a row's symbol exceeds a block. This decides where rows are computed, never what is computed."""
+    sizes = history.select("symbol").union(updates.select("symbol")).dropna().groupBy("symbol").count()
+    longest = sizes.where(F.col("count") > block_rows).orderBy(F.desc("count")).take(MAX_BLOCKS)
+    return F.isnotnull("symbol") & F.col("symbol").isin([symbol for symbol, _ in longest])
+
+
+def _on_one_timeline(history: DataFrame, updates: DataFrame) -> DataFrame:
+    """The versions of short symbols. Repeats need no shuffle of their own, as each replaces the one before.
+
+    As in ``loaded_versions``, a bar without an id has no values. Rows without a symbol form no series, so
+    each of their days stays alone.
+    """
+    values = {name: F.when(F.isnotnull("version_id"), F.col(name)) for name in ("volume", "adj_close")}
+    versions = _timed(read_versions(history).withColumns(values).unionByName(delivered_versions(updates)))
+    timeline = F.when(F.isnull("symbol"), F.col("day"))
+    return versions.withColumns({"timeline": timeline, "in_window": F.lit(True), "asks": _has_arrival()})
+
+
+def _on_several_timelines(history: DataFrame, updates: DataFrame, timeline_rows: int) -> DataFrame:
+    """The distinct versions of long symbols, once for each timeline that needs them. An update asks on one."""
+    every_version = loaded_versions(history).unionByName(delivered_versions(updates).distinct())
+    versions = materialize(_timed(every_version), "versions")
+    reach = materialize(_days_in_reach(versions, timeline_rows), "days-in-reach")
+    return (
+        lookup_join(versions, reach, ["symbol", "day"], "inner", ["version_id"])
+        .withColumn("asks", _has_arrival() & (F.col("day") >= F.col("timeline")))
+        .where(F.col("asks") | F.col("in_window"))
+    )
+
+
+def _timed(versions: DataFrame) -> DataFrame:
+    timed = versions.withColumns({"day": F.unix_date("trade_date"), "time": _arrival()})
+    return timed.select("symbol", "day", "source_file", "time", "version_id", "volume", "adj_close")
+
+
+def _has_arrival() -> Column:
+    return F.col("time") > _ALWAYS
+
+
 def _arrival() -> Column:
     """Microseconds since 1970, whatever the session's time zone."""
     since_epoch = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), "received_at")
@@ -68,8 +114,11 @@ def _in_view(view: str, mean: str) -> Column:
     return F.max(F.when(F.col("view") == view, F.col(mean))).alias(f"{view}_{mean}")
 
 
-def _days_in_reach(versions: DataFrame, asking: DataFrame) -> DataFrame:
-    """For each ``asked_day``, every earlier ``day`` back to where its first question finds a full window.
+def _days_in_reach(versions: DataFrame, timeline_rows: int) -> DataFrame:
+    """For each ``timeline``, every ``day`` on which it has questions or that is ``in_window`` for one of them.
+
+    A timeline is named after its first asked day, and takes further ones while it spans ``timeline_rows`` at most.
+    An asked day reaches back to where its first question finds a full window.
 
     Later questions know more bars and so reach no farther. A symbol has one row per day here, with the
     arrivals of that day's first 30 bars, so the calendar bounds its group.
@@ -80,16 +129,23 @@ def _days_in_reach(versions: DataFrame, asking: DataFrame) -> DataFrame:
     days = earliest.groupBy(*day).agg(F.sort_array(F.collect_list("time")).alias("arrivals"))
 
     def look_back(of_symbol: pa.Table) -> pa.Table:
-        rows, pairs = of_symbol.sort_by("day").to_pylist(), []
+        rows, in_window, size = of_symbol.sort_by("day").to_pylist(), {}, math.inf
         for place, asked in enumerate(rows):
-            missing = 0 if asked["first_question"] is None else WINDOW_BARS
+            size += asked["versions"]
+            if asked["first_question"] is None:
+                continue
+            if size > timeline_rows:
+                timeline, size = (asked["symbol"], asked["day"]), asked["versions"]
+            in_window[*timeline, asked["day"]], missing = False, WINDOW_BARS
             while missing > 0 and (place := place - 1) >= 0:
-                pairs.append({"symbol": asked["symbol"], "asked_day": asked["day"], "day": rows[place]["day"]})
+                in_window[*timeline, rows[place]["day"]] = True
                 missing -= bisect_left(rows[place]["arrivals"], asked["first_question"])
+        pairs = [dict(zip(_REACH.names, (*pair, needed), strict=True)) for pair, needed in in_window.items()]
         return pa.Table.from_pylist(pairs, _REACH)
 
-    first_questions = asking.groupBy(*day).agg(F.min("time").alias("first_question"))
-    return days.join(first_questions, day, "left").groupBy("symbol").applyInArrow(look_back, from_arrow_schema(_REACH))
+    first_question = F.min(F.when(_has_arrival(), F.col("time"))).alias("first_question")
+    totals = versions.groupBy(*day).agg(first_question, F.count("*").alias("versions"))
+    return days.join(totals, day).groupBy("symbol").applyInArrow(look_back, from_arrow_schema(_REACH))
 
 
 def _answer_timelines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,13 +156,19 @@ def _answer_timelines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _answer(timeline: Iterator[tuple]) -> Iterator[tuple]:
-    window = {}
-    for symbol, asked_day, version_id, view, day, source_file, *numbers in timeline:
+    """Windows end between days, so only a day's last 30 bars are held. A bar without a file sorts first."""
+    bars, numbers_of = [], {}
+    for symbol, _, version_id, view, day, source_file, *numbers in timeline:
+        start = bisect_left(bars, (day,))
         if view is None:
-            window[day, source_file] = numbers
-            if len(window) > WINDOW_BARS:
-                del window[min(window)]
+            bar = day, source_file is not None, source_file
+            if bar not in numbers_of:
+                insort(bars, bar, lo=start)
+            numbers_of[bar] = numbers
+            if start + WINDOW_BARS < len(bars) and bars[start + WINDOW_BARS][0] == day:
+                del numbers_of[bars.pop(start)]
         else:
-            present = ([bar[place] for bar in window.values() if bar[place] is not None] for place in (0, 1))
+            window = [numbers_of[bar] for bar in bars[max(start - WINDOW_BARS, 0) : start]]
+            present = ([bar[place] for bar in window if bar[place] is not None] for place in (0, 1))
             means = (math.fsum(values) / WINDOW_BARS if len(values) == WINDOW_BARS else None for values in present)
-            yield symbol, asked_day, version_id, view, *means
+            yield symbol, day, version_id, view, *means

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 import pytest
 
+from marketbars.operators.hindsight import live_and_final_means
 from marketbars.operators.joins import BROADCAST_BYTES_SETTING
 from marketbars.operators.series import BLOCK_ROWS_SETTING
 from marketbars.operators.versions import merged_features
@@ -103,3 +104,12 @@ def test_a_feature_store_loads_with_about_one_shuffle(spark, tmp_path, configure
     store.refresh(updates)
     rebuilt = merged_features(history, updates)
     assert_same_table(store.table.read().select(*rebuilt.columns).toArrow(), rebuilt.toArrow())
+
+
+def test_means_in_hindsight_shuffle_a_bar_about_once_however_many_windows_hold_it(spark, configure):
+    configure(BLOCK_ROWS_SETTING, 700)
+    asked = [(symbol, days - back) for symbol, days in SYMBOL_DAYS.items() for back in range(3)]
+    updates = frame(spark, "bar_updates", [update(number, number, *day) for number, day in enumerate(asked)])
+    with counting_rows(spark, "means in hindsight") as rows:
+        assert len(live_and_final_means(frame(spark, "daily_bars", BARS), updates).collect()) == len(asked)
+    assert rows["shuffled"] < 1.7
