@@ -14,14 +14,16 @@ long series gets no cuts, and its plan is the plain one: one shuffle, one sort,
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketbars.functions.search import as_boundary, with_boundaries_below
 from marketbars.schema import SEED
 from marketbars.session import task_count
+from marketbars.storage import cached
 
 BLOCK = "_block"
 BORROWED = "_borrowed"
@@ -57,18 +59,34 @@ class Series:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], sized_like: DataFrame | None = None
+        cls,
+        rows: DataFrame,
+        key: Sequence[str],
+        order: Sequence[str],
+        sized_like: DataFrame | None = None,
+        *,
+        sizes: DataFrame | None = None,
+        sample_once: bool = False,
     ) -> "Series":
         """Measure the series and cut the long ones.
 
         ``sized_like`` is measured in place of ``rows`` when it is cheaper to compute, such as the
         same rows before an aggregation.
+
+        That takes one scan of the keys and, if a series is long, another for the cuts. With ``sizes``, a stored
+        table of each key's ``count``, only the long series are read. With ``sample_once``, one scan serves
+        both steps, but it reads the ``order`` columns even if no series is long.
         """
         measured = (rows if sized_like is None else sized_like).select(*key, *order)
-        long_ids, block_rows, table_rows = _find_long_series(measured, key)
-        if not long_ids:
-            return cls(rows, (*key,), (*order,), estimated_rows=table_rows)
-        is_long, cuts = _choose_cuts(measured, key, order, long_ids, block_rows)
+        share = _sizing_rate(rows.sparkSession) if sample_once else 1.0
+        with cached(measured.sample(share, SEED)) if sample_once else nullcontext(measured) as measured:
+            long, block_rows, table_rows = _find_long_series(measured, share, key, sizes)
+            if not long:
+                return cls(rows, (*key,), (*order,), estimated_rows=table_rows)
+            if sizes is not None:
+                leading_keys = [series.leading_key for series in long if series.leading_key is not None]
+                measured = measured.where(F.col(key[0]).isin(leading_keys) | F.isnull(key[0]))
+            is_long, cuts = _choose_cuts(measured, share, key, order, [series.id for series in long], block_rows)
         blocked = with_boundaries_below(rows, BLOCK, [*key, *order], cuts)
         return cls(blocked, (*key,), (*order,), is_long, estimated_rows=table_rows)
 
@@ -202,31 +220,48 @@ class Series:
         return replace(self, blocked=joined.withColumn(name, value).drop("_series", "_summary"), shuffled=True)
 
 
-def _find_long_series(rows: DataFrame, key: Sequence[str]) -> tuple[list[int], int, float]:
-    """The key hashes of the series that fill two blocks or more, the rows per block and those of the table."""
+def _fixed_block_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(BLOCK_ROWS_SETTING, "0"))
+
+
+def _sizing_rate(spark: SparkSession) -> float:
+    return min(1.0, _SIZING_SAMPLES_PER_BLOCK / (_fixed_block_rows(spark) or MIN_BLOCK_ROWS))
+
+
+def _find_long_series(
+    rows: DataFrame, share: float, key: Sequence[str], known_sizes: DataFrame | None
+) -> tuple[list[Row], int, float]:
+    """The series that fill two blocks or more, the rows per block and those of the table.
+
+    A series' ``id`` is its key hash, and known sizes also give its ``leading_key``. Without them, sizes are
+    estimated from ``rows``, which are a ``share`` of the table.
+    """
     spark = rows.sparkSession
-    fixed = int(spark.conf.get(BLOCK_ROWS_SETTING, "0"))
+    fixed, rate = _fixed_block_rows(spark), _sizing_rate(spark)
     smallest = fixed or MIN_BLOCK_ROWS
-    rate = min(1.0, _SIZING_SAMPLES_PER_BLOCK / smallest)
+    if known_sizes is None:
+        counted, measures = rows.sample(rate / share, SEED), [(F.count("*") / rate).alias("size")]
+    else:
+        counted, measures = known_sizes, [F.sum("count").alias("size"), F.min(key[0]).alias("leading_key")]
     largest_first = (
-        rows.sample(rate, SEED)
-        .select(F.xxhash64(*key).alias("series"))
-        .rollup("series")
-        .agg((F.count("*") / rate).alias("size"))
+        counted.withColumn("_series", F.xxhash64(*key))
+        .rollup("_series")
+        .agg(*measures)
+        .withColumnRenamed("_series", "id")
         .where(F.col("size") >= 2 * smallest)
         .orderBy(F.desc("size"))
     )
     # A series that misses this list is no larger than the list's average, and so than one block.
-    sizes = dict(largest_first.limit(MAX_BLOCKS + 1).collect())
-    table_rows = sizes.pop(None, 0)
+    largest = {series.id: series for series in largest_first.limit(MAX_BLOCKS + 1).collect()}
+    table_rows = largest.pop(None).size if None in largest else 0
     balanced = table_rows / (BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism)
     preferred = fixed or min(max(balanced, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
-    block_rows = math.ceil(max(preferred, sum(sizes.values()) / MAX_BLOCKS))
-    return [series for series, size in sizes.items() if size >= 2 * block_rows], block_rows, table_rows
+    block_rows = math.ceil(max(preferred, sum(series.size for series in largest.values()) / MAX_BLOCKS))
+    return [series for series in largest.values() if series.size >= 2 * block_rows], block_rows, table_rows
 
 
 def _choose_cuts(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], long_ids: list[int], block_rows: int
+    rows: DataFrame, share: float, key: Sequence[str], order: Sequence[str], long_ids: list[int], block_rows: int
 ) -> tuple[Column, list[str]]:
     """A test for the rows of long series, and the positions at which to cut them, ascending."""
     is_long = F.xxhash64(*key).isin(long_ids)
@@ -234,7 +269,7 @@ def _choose_cuts(
     cut = F.struct(*key, *order, as_boundary([*key, *order]).alias("_boundary"))
     boundaries, leading_keys = (
         rows.where(is_long)
-        .sample(rate, SEED)
+        .sample(rate / share, SEED)
         .withColumn("_rank", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
         .where(F.col("_rank") % round(block_rows * rate) == 0)
         .agg(F.sort_array(F.collect_set(cut)).alias("cuts"))

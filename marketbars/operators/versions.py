@@ -122,6 +122,7 @@ def newest_with_features(
     sized_like: DataFrame,
     is_new: Column | None = None,
     shuffle: Callable[[DataFrame, int], DataFrame] | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """``with_current_features`` for ``newest``, which is ``versions`` reduced to the newest of each bar.
 
@@ -129,13 +130,14 @@ def newest_with_features(
     one may be countless versions of a single bar, so it is taken from ``newest`` and cut into blocks.
 
     ``shuffle`` deals the short symbols to a number of tasks, by columns that it derives from the symbol.
+    ``sized_like`` is scanned once at most, and only for the long symbols if their ``sizes`` are known.
     """
 
     def mark_newest(rows: DataFrame, window: WindowSpec) -> DataFrame:
         same_day, same_file = (F.lead(name).over(window).eqNullSafe(F.col(name)) for name in CURRENT_ORDER)
         return rows.withColumn("is_newest", ~(same_day & same_file))
 
-    series = Series.of(newest, ["symbol"], CURRENT_ORDER, sized_like)
+    series = Series.of(newest, ["symbol"], CURRENT_ORDER, sized_like, sizes=sizes, sample_once=sizes is None)
     short = versions.where(~series.is_long.eqNullSafe(True)) if series.is_cut else versions
     dealt = shuffle(short, series.tasks) if shuffle else short
     dealt_by = [name for name in dealt.columns if name not in versions.columns]

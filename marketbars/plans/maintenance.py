@@ -69,38 +69,52 @@ class FeatureStore:
             if changes.isEmpty():
                 return
             stored, is_new = stored.select(*changes.columns), F.col("is_new")
-            nearby = _bars_near(stored, changes).withColumn("is_new", F.lit(False))
+            months = materialize(_months_near(stored, changes), "changed-months")
+            nearby = _bars_near(stored, months).withColumn("is_new", F.lit(False))
             versions = nearby.unionByName(changes.withColumn("is_new", F.lit(True)))
-            recomputed = newest_with_features(versions, current_versions(versions), stored.union(changes), is_new)
+            newest = current_versions(versions)
+            recomputed = newest_with_features(versions, newest, stored.union(changes), is_new, sizes=months)
             self.table.upsert(recomputed.where("refreshed"))
 
 
 def _possibly_newer(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The stored bars that an update could lose to. A loaded bar outranks only updates without a time."""
-    return stored.where(F.isnotnull("received_at")) if updates.where(F.isnull("received_at")).isEmpty() else stored
+    """The stored bars that an update could lose to. A loaded bar outranks only updates without a time.
 
+    Every updated bar is ``refreshed``. Unlike the time, that lets a scan skip files by their statistics.
+    """
+    updated = stored.where(F.col("refreshed") & F.isnotnull("received_at"))
+    return updated if updates.where(F.isnull("received_at")).isEmpty() else stored
+
+
+def _month() -> Column:
+    return F.unix_date(F.trunc("trade_date", "month")).alias("month")
 
-def _bars_near(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The stored bars of the months that changed, and of enough months around them to fill a window.
 
-    The months are found from one count per symbol and month, which the calendar bounds. As one list
-    per symbol they can be broadcast for many symbols, which leaves the stored bars in place.
+def _months_near(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each changed symbol's row ``count``, and its changed ``months`` with enough around them to fill a window.
+
+    The months are found from one count per symbol and month, which the calendar bounds.
     """
-    month = F.unix_date(F.trunc("trade_date", "month")).alias("month")
     months = (
-        stored.select("symbol", month, F.lit(False).alias("is_change"))
-        .union(changes.select("symbol", month, F.lit(True)))
+        stored.select("symbol", _month(), F.lit(False).alias("is_change"))
+        .union(changes.select("symbol", _month(), F.lit(True)))
         .groupBy("symbol", "month")
-        .agg(F.count_if(~F.col("is_change")).alias("bars"), F.bool_or("is_change").alias("changed"))
+        .agg(F.count_if(~F.col("is_change")).alias("bars"), F.count_if("is_change").alias("changes"))
     )
 
     def within_reach(order: Column) -> Column:
         so_far = Window.partitionBy("symbol").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
         bars_so_far = F.sum("bars").over(so_far)
-        at_last_change = F.max(F.when(F.col("changed"), bars_so_far)).over(so_far)
+        at_last_change = F.max(F.when(F.col("changes") > 0, bars_so_far)).over(so_far)
         return bars_so_far - F.col("bars") - at_last_change < WINDOW_BARS - 1
 
-    needed = months.withColumn("needed", within_reach(F.asc("month")) | within_reach(F.desc("month")))
-    by_symbol = needed.where("needed").groupBy("symbol").agg(F.collect_list("month").alias("months"))
-    listed = lookup_join(stored, materialize(by_symbol, "changed-months"), ["symbol"], "inner", BAR_KEY)
-    return listed.where(F.array_contains("months", month)).drop("months")
+    count = F.sum(F.col("bars") + F.col("changes")).over(Window.partitionBy("symbol"))
+    marked = months.withColumn("needed", within_reach(F.asc("month")) | within_reach(F.desc("month")))
+    needed = marked.withColumn("count", count).where("needed")
+    return needed.groupBy("symbol").agg(F.collect_list("month").alias("months"), F.max("count").alias("count"))
+
+
+def _bars_near(stored: DataFrame, months: DataFrame) -> DataFrame:
+    """The stored bars of the listed months. One list per symbol can be broadcast for many symbols."""
+    listed = lookup_join(stored, months.select("symbol", "months"), ["symbol"], "inner", BAR_KEY)
+    return listed.where(F.array_contains("months", _month())).drop("months")

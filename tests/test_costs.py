@@ -15,6 +15,7 @@ from marketbars.plans.maintenance import BarStore, FeatureStore
 from marketbars.queries import features, quality
 from marketbars.sources import published
 from marketbars.sources.downloads import Download
+from marketbars.sources.tables import read_table
 from tests.comparison import assert_same_table
 from tests.made_up import bar, frame, price_text, update, write_folder, write_tables
 
@@ -113,3 +114,19 @@ def test_means_in_hindsight_shuffle_a_bar_about_once_however_many_windows_hold_i
     with counting_rows(spark, "means in hindsight") as rows:
         assert len(live_and_final_means(frame(spark, "daily_bars", BARS), updates).collect()) == len(asked)
     assert rows["shuffled"] < 1.7
+
+
+def test_a_feature_store_reads_the_history_three_times_and_its_table_twice(spark, tmp_path, configure):
+    configure(BLOCK_ROWS_SETTING, 700)
+    delivered = [update(day, 0, "HOT", day) for day in range(0, 2000, 50)] + [update(1, 0, "S7", 25)]
+    delivered += [update(10_000 + number, 0, f"S{number}", 50) for number in range(100)]
+    data_dir = write_tables(tmp_path, daily_bars=BARS, bar_updates=delivered)
+    history, updates = (read_table(spark, data_dir, name) for name in ("daily_bars", "bar_updates"))
+    store = FeatureStore(spark, str(tmp_path / "features"))
+    with counting_rows(spark, "scans of a load") as loading:
+        store.load(history)
+    with counting_rows(spark, "scans of a refresh") as refreshing:
+        store.refresh(updates)
+    rebuilt = merged_features(history, updates)
+    assert_same_table(store.table.read().select(*rebuilt.columns).toArrow(), rebuilt.toArrow())
+    assert (round(loading["read"]), round(refreshing["read"])) == (3, 2)

@@ -118,6 +118,23 @@ def test_a_refresh_writes_only_the_affected_rows_and_equals_a_rebuild(spark, tmp
     assert_same_table(*(rows.select(*BAR_KEY, *FEATURES).toArrow() for rows in (store.table.read(), rebuilt)))
 
 
+def test_a_refresh_of_long_symbols_with_repeats_and_missing_keys(spark, tmp_path, small_blocks):
+    # The missing symbols and the corrupt date are made up for this test.
+    bars = [bar(symbol, day, bar_id=day) for symbol in ("AB", None) for day in range(100)]
+    updates = [update(1, 0, day=50, volume=130.0), update(2, 0, None, 50), update(3, 0, trade_date="?")]
+    store = FeatureStore(spark, str(tmp_path))
+    store.load(frame(spark, "daily_bars", bars + bars))
+    for delivery in ([], updates + updates, [update(4, -1, day=50, volume=0.0)]):
+        store.refresh(frame(spark, "bar_updates", delivery))
+    assert_rows(
+        store.table.read().groupBy("symbol", "refreshed", "vol_moving_avg").count(),
+        [
+            *[("AB", False, None, 29), ("AB", False, 100.0, 41), ("AB", True, 101.0, 30)],
+            *[(None, False, None, 29), (None, False, 100.0, 71), (None, True, None, 1)],
+        ],
+    )
+
+
 def test_the_revision_history_gives_the_bars_of_any_moment(spark):
     updates = [update(1, 10, volume=1.0), update(2, 10, volume=2.0), update(3, 60, day=1, volume=3.0)]
     revisions = revision_history(bars_frame(spark, [bar()]), frame(spark, "bar_updates", updates))
