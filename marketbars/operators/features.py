@@ -17,8 +17,8 @@ from marketbars.storage import materialize
 MODEL_FEATURES = {name: Rolling(source) for name, source in FEATURE_SOURCES.items()}
 
 
-def symbol_series(bars: DataFrame, order: Sequence[str] = SERIES_ORDER) -> Series:
-    return Series.of(bars, ["symbol"], order)
+def symbol_series(bars: DataFrame, order: Sequence[str] = SERIES_ORDER, sizes: DataFrame | None = None) -> Series:
+    return Series.of(bars, ["symbol"], order, sizes=sizes)
 
 
 def roll(series: Series, features: Mapping[str, Rolling] = MODEL_FEATURES) -> Series:
@@ -30,10 +30,16 @@ def roll(series: Series, features: Mapping[str, Rolling] = MODEL_FEATURES) -> Se
 
 
 def with_features(
-    bars: DataFrame, features: Mapping[str, Rolling] = MODEL_FEATURES, order: Sequence[str] = SERIES_ORDER
+    bars: DataFrame,
+    features: Mapping[str, Rolling] = MODEL_FEATURES,
+    order: Sequence[str] = SERIES_ORDER,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """Add rolling statistics per symbol: by default the two 30-bar means that the models use."""
-    return roll(symbol_series(bars, order), features).rows
+    """Add rolling statistics per symbol: by default the two 30-bar means that the models use.
+
+    ``sizes``, a stored table of each symbol's ``count``, saves the scan that looks for long symbols.
+    """
+    return roll(symbol_series(bars, order, sizes), features).rows
 
 
 def training_rows(featured: DataFrame) -> DataFrame:

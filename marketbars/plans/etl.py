@@ -92,13 +92,18 @@ def clean_named_rows(named: DataFrame, outputs: Outputs, stop_on_invalid_dates:
 
 
 def publish_features(
-    bars: DataFrame, outputs: Outputs, row_order: Sequence[str] = SERIES_ORDER[1:], lineage: Sequence[str] = ()
+    bars: DataFrame,
+    outputs: Outputs,
+    row_order: Sequence[str] = SERIES_ORDER[1:],
+    lineage: Sequence[str] = (),
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Write the feature table of cleaned, named bars, warm-up rows included.
 
     ``row_order`` orders the bars of one day. The name comes last, for bars that listings multiplied.
+    ``sizes`` has each symbol's ``count``, if that is stored already.
     """
-    featured = with_features(bars, order=("trade_date", *row_order, "security_name"))
+    featured = with_features(bars, order=("trade_date", *row_order, "security_name"), sizes=sizes)
     return write_feature_table(featured, outputs.features, lineage)
 
 

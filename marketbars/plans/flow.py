@@ -28,7 +28,7 @@ from marketbars.sources.archives import Archives
 from marketbars.sources.downloads import Download
 from marketbars.sources.folders import copy_folder
 from marketbars.sources.published import write_raw_table
-from marketbars.storage import Journal, Location, write_table
+from marketbars.storage import Journal, Location, count_stored, write_table
 
 STAGES = ("fetch", "combine", "clean", "split", "roll", "train")
 FETCH_RETRIES = 3
@@ -86,12 +86,15 @@ class Flow:
     def inventory(self) -> Inventory:
         """What the outputs hold now. A table that does not exist has no count."""
 
-        def counted(path: str, count: Callable[[DataFrame], int] = lambda rows: rows.count()) -> int | None:
-            return count(self._spark.read.parquet(path)) if Location(self._spark, path).exists() else None
+        def counted(path: str, count: Callable[[SparkSession, str], int] = count_stored) -> int | None:
+            return count(self._spark, path) if Location(self._spark, path).exists() else None
+
+        def bad_rows(spark: SparkSession, path: str) -> int:
+            return count_bad_rows(spark.read.schema("open_price double").parquet(path))
 
         tables = counted(self.outputs.raw), counted(self.outputs.features)
         has_model = Location(self._spark, self.outputs.model).exists()
-        return Inventory(counted(self.outputs.invalid_dates, count_bad_rows), *tables, has_model)
+        return Inventory(counted(self.outputs.invalid_dates, bad_rows), *tables, has_model)
 
     def _fetch(self) -> dict:
         """Copy the source folder. Every attempt gets a folder of its own, so no partial copy is used."""
@@ -106,26 +109,32 @@ class Flow:
         fetched = f"{self._work}/{self._outcomes()['fetch']['folder']}"
         download = open_source(self._spark, fetched, self.outputs, self._zipped)
         named = write_table(named_price_rows(download), f"{self._work}/named")
-        return {"row_count": write_raw_table(named, self.outputs.raw).count()}
+        write_raw_table(named, self.outputs.raw)
+        return {"row_count": count_stored(self._spark, self.outputs.raw)}
 
     def _clean(self) -> dict:
         bars = clean_named_rows(self._stored("named"), self.outputs, self._stop_on_invalid_dates)
-        return {"row_count": write_table(bars, f"{self._work}/cleaned").count()}
+        return {"row_count": self._store(bars, "cleaned")}
 
     def _split(self) -> dict:
         """List the series and their sizes. The rows themselves are split by the next stage's shuffle."""
         series = self._stored("cleaned").groupBy("symbol").count()
-        return {"row_count": write_table(series, f"{self._work}/series").count()}
+        return {"row_count": self._store(series, "series")}
 
     def _roll(self) -> dict:
         row_order = (Archives if self._zipped else Download).row_order
-        features = publish_features(self._stored("cleaned"), self.outputs, row_order)
+        features = publish_features(self._stored("cleaned"), self.outputs, row_order, sizes=self._stored("series"))
         return {"row_count": features.where(all_present(*FEATURES)).count()}
 
     def _train(self) -> dict:
         report = train_on_feature_table(self._spark, self.outputs.features, self.outputs.model, self._settings).report
         return {"row_count": report.train_rows, "mae": report.mae, "mse": report.mse}
 
+    def _store(self, rows: DataFrame, name: str) -> int:
+        """Write a table for later stages and return its number of rows."""
+        write_table(rows, f"{self._work}/{name}")
+        return count_stored(self._spark, f"{self._work}/{name}")
+
     def _stored(self, name: str) -> DataFrame:
         return self._spark.read.parquet(f"{self._work}/{name}")
 

@@ -9,14 +9,21 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from marketbars.session import is_single_machine, small_table
+from marketbars.session import default_settings, is_single_machine, small_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Markers and work folders that Spark leaves beside its output. Checksum files add a leading dot.
 _SIDE_FILES = ("_", "spark-staging-")
 
+# Only the newer of Spark's two Parquet sources answers a count from the files' footers.
+_FOOTER_COUNTS = {
+    "spark.sql.sources.useV1SourceList": "avro,csv,json,kafka,orc,text",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -54,6 +61,12 @@ def write_table(rows: DataFrame, path: str, own_prefixes: tuple[str, ...] = ("pa
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def count_stored(spark: SparkSession, path: str) -> int:
+    """The number of rows of a Parquet table, which takes one footer per file instead of a pass over the rows."""
+    with default_settings(spark, _FOOTER_COUNTS):
+        return spark.read.schema(StructType()).parquet(path).count()
+
+
 def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Scan a Parquet table, which is empty for as long as nothing has been written to it."""
     if not Location(spark, path).exists():

@@ -11,6 +11,7 @@ from marketbars.operators.joins import BROADCAST_BYTES_SETTING
 from marketbars.operators.series import BLOCK_ROWS_SETTING
 from marketbars.operators.versions import merged_features
 from marketbars.plans.etl import load_download
+from marketbars.plans.flow import Flow
 from marketbars.plans.maintenance import BarStore, FeatureStore
 from marketbars.queries import features, quality
 from marketbars.sources import published
@@ -130,3 +131,14 @@ def test_a_feature_store_reads_the_history_three_times_and_its_table_twice(spark
     rebuilt = merged_features(history, updates)
     assert_same_table(store.table.read().select(*rebuilt.columns).toArrow(), rebuilt.toArrow())
     assert (round(loading["read"]), round(refreshing["read"])) == (3, 2)
+
+
+def test_a_flow_makes_no_passes_just_to_count_or_size_its_tables(spark, tmp_path):
+    files = {f"etfs/{symbol}.csv": price_text(range(days)) for symbol, days in SYMBOL_DAYS.items()}
+    flow = Flow(spark, write_folder(tmp_path / "source", files), str(tmp_path / "output"), "load")
+    with counting_rows(spark, "scans of a flow") as running:
+        flow.run(stop_after="roll")
+    with counting_rows(spark, "scans of an inventory") as listing:
+        assert flow.inventory() == (0, len(BARS), len(BARS), False)
+    assert (round(running["read"]), round(listing["read"])) == (6, 0)
+    assert spark.conf.get("spark.sql.sources.useV1SourceList", None) is None

@@ -28,6 +28,20 @@ def test_a_flow_that_an_invalid_date_stopped_goes_on_to_train_from_totals(spark,
     assert flow.inventory() == (1, 81, 80, True)
 
 
+def test_a_flow_counts_long_repeated_and_empty_tables_as_they_are_stored(spark, tmp_path, small_blocks):
+    # The corrupt rows are made up for this test.
+    corrupt = {"etfs/B.csv": "Date,Open\n2023-02-30,1\n,\n2023-01-05,\n"}
+    files = corrupt | dict.fromkeys(["etfs/A.csv", "stocks/A.csv"], price_text(range(60)))
+    output = str(tmp_path / "output")
+    first = Flow(spark, write_folder(tmp_path / "first", files), output, "first")
+    assert [row.row_count for row in first.run(stop_after="roll").collect()] == [3, 123, 120, 1, 91]
+    assert first.inventory() == (1, 123, 120, False)
+
+    second = Flow(spark, write_folder(tmp_path / "second", corrupt), output, "second")
+    assert [row.row_count for row in second.run(stop_after="roll").collect()] == [1, 3, 0, 0, 0]
+    assert first.inventory() == (1, 3, 0, False)
+
+
 def test_fetching_small_files_makes_their_folder_once(tmp_path):
     folder = TaskFolder(tmp_path.as_uri())
     folder._files = Mock(wraps=folder._files)
